@@ -1,0 +1 @@
+SELECT * EXCLUDE (origin) FROM ${judged_rows} WHERE origin = 'bronze'

@@ -1,0 +1,37 @@
+"""Helpers for working with the caller's Spark session."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside a ``with`` block and put the earlier ones back after it."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_together[Item](
+    spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]
+) -> None:
+    """Run one Spark action per item at the same time, so that small jobs share the cluster.
+
+    Waits for all of them, then raises the first failure. The jobs keep the caller's job group.
+    """
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    for job in jobs:
+        job.result()

@@ -1,0 +1,84 @@
+"""The few file operations that DataFrame readers and writers do not offer."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_STAGING = "_staging"
+
+
+class Folder:
+    """A folder on any file system that Spark can reach. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        """The full path of a file or folder inside this one."""
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the named child exists, or without a name the folder itself."""
+        return self._fs.exists(self._locate(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The last path segment of everything that matches a glob pattern, in order."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of :meth:`names`, without fetching the others."""
+        matches = self._glob(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file that readers see either whole or not at all."""
+        draft = self.draft_name()
+        stream = self._fs.create(self._locate(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.publish(draft, name)
+
+    def draft_name(self) -> str:
+        """An unused name that Spark's readers overlook, for content that is not yet complete."""
+        return f"{_STAGING}/{uuid4().hex}"
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a draft its final name, which must be free."""
+        destination = self._locate(name)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination):
+            raise FileExistsError(f"{self.child(name)} was created by another writer")
+        if not self._fs.rename(self._locate(draft), destination):
+            raise OSError(f"could not rename {self.child(draft)} to {self.child(name)}")
+
+    def _locate(self, name: str):
+        return self._hadoop_path(self.child(name))
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._locate(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A newly created, uniquely named folder that is removed when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/freightlake-{uuid4().hex}")
+        self._fs.mkdirs(self._locate(""))
+        self._fs.deleteOnExit(self._locate(""))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._locate(""))
+        self._fs.delete(self._locate(""), True)

@@ -1,0 +1,59 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from tempfile import gettempdir
+
+from pyspark.sql import DataFrame, SparkSession
+
+from freightlake.sources.files import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside a ``with`` block, so that a long job cannot fill a disk."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and return a scan of the result.
+
+    Unlike a cache this cuts the lineage, lets later reads prune columns, and tells the optimizer
+    the true size, from which it decides what may be broadcast.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] == "local":
+        return gettempdir()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
