@@ -44,7 +44,9 @@ def speeding_ranking(
     return ranked.where(F.col("driver_rank") <= top)
 
 
-def refuels(silver: DataFrame, min_rise: int = 20, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
+def refuels(
+    silver: DataFrame, min_rise: int = 20, limits: RiskLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The readings at which a vehicle's fuel has risen by at least ``min_rise`` points."""
     fuel_before = F.col("before.fuel_level_pct")
     stops = (

@@ -115,12 +115,11 @@ def milestones(silver: DataFrame) -> DataFrame:
 def journeys(silver: DataFrame) -> DataFrame:
     """The separate journeys under each shipment id, each begun by a creation, and their paths."""
     status, before = F.col("status"), F.col("before")
-    events = (
-        timelines(silver)
-        .scan(before=previous_row("status"))
-        .number_runs("journey_no", before.isNull() | (status == CREATED))
-    )
-    change = F.when(~status.eqNullSafe(before["status"]), F.struct(*EVENT_ORDER, status.alias("path")))
+    is_start = before.isNull() | (status == CREATED)
+    steps = timelines(silver).scan(before=previous_row("status"))
+    events = steps.number_runs("journey_no", is_start)
+    is_change = is_start | (status != before["status"])
+    change = F.when(is_change, F.struct(*EVENT_ORDER, status.alias("path")))
     # A path is written slice by slice, so that no task has to gather an endless journey's events.
     pieces = events.group_by_slice("piece", "journey_no").agg(
         F.min("event_timestamp").alias("started_at"),
@@ -144,26 +143,27 @@ def journeys(silver: DataFrame) -> DataFrame:
 
 
 def overdue(silver: DataFrame) -> DataFrame:
-    """The undelivered shipments that are past their estimate, counting the time they were silent."""
-    timing = ("event_timestamp", "elapsed_minutes", "estimated_delivery_minutes")
-    is_usable = F.least(*(F.col(column).isNotNull() for column in timing))
-    report = F.struct(*EVENT_ORDER, "status", "warehouse", "driver_id", *timing[1:])
-    shipments = silver.groupBy("shipment_id").agg(
-        F.max(F.when(is_usable, report)).alias("latest"), F.bool_or(is_delivery()).alias("delivered")
-    )
-    waiting = present(shipments, "latest").where(~F.col("delivered")).select("shipment_id", "latest.*")
+    """The undelivered shipments that are past their estimate, counting their time of silence."""
+    excess = F.col("elapsed_minutes").cast("long") - F.col("estimated_delivery_minutes")
+    is_usable = F.col("event_timestamp").isNotNull() & excess.isNotNull()
+    report = F.struct(*EVENT_ORDER, "status", "warehouse", "driver_id", excess.alias("excess"))
     silence = F.greatest(whole_minutes_between("event_timestamp", latest_sending(silver)), F.lit(0))
-    excess = F.col("silent_minutes") + F.col("elapsed_minutes") - F.col("estimated_delivery_minutes")
     return (
-        waiting.withColumn("silent_minutes", silence)
+        silver.groupBy("shipment_id")
+        .agg(
+            F.max(F.when(is_usable, report)).alias("latest"),
+            F.bool_or(is_delivery()).alias("is_delivered"),
+        )
+        .where(~F.col("is_delivered"))
+        .select("shipment_id", "latest.*")
         .select(
             "shipment_id",
             "status",
             "warehouse",
             "driver_id",
             F.col("event_timestamp").alias("last_event_at"),
-            "silent_minutes",
-            excess.alias("overdue_minutes"),
+            silence.alias("silent_minutes"),
+            (F.col("excess") + silence).alias("overdue_minutes"),
         )
         .where(F.col("overdue_minutes") > 0)
     )

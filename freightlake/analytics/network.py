@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.analytics.lifecycle import timelines
-from freightlake.functions.clock import micros_between
+from freightlake.functions.clock import in_micros, micros_between
 from freightlake.functions.rules import is_delivery
 from freightlake.operators.asof import asof_join
 from freightlake.operators.graphs import find_roots, shortest_paths
@@ -55,12 +55,13 @@ def lane_performance(silver: DataFrame) -> DataFrame:
 
 def fastest_routes(silver: DataFrame) -> DataFrame:
     """The fastest way from each warehouse to every place it reaches, by lanes' median times."""
-    trips = silver.where(
-        is_delivery() & (F.col("elapsed_minutes") > 0) & (F.col("warehouse") != F.col("destination"))
-    )
-    medians = ranked_values(trips, _LANE, "elapsed_minutes").groupBy(*_LANE)
+    goes_somewhere = F.col("warehouse") != F.col("destination")
+    trips = silver.where(is_delivery() & goes_somewhere & (F.col("elapsed_minutes") > 0))
     lanes = materialize(
-        medians.agg(lower_quantile("elapsed_minutes", 0.5).cast("long")).toDF("source", "target", "cost")
+        ranked_values(trips, _LANE, "elapsed_minutes")
+        .groupBy(*_LANE)
+        .agg(lower_quantile("elapsed_minutes", 0.5).cast("long"))
+        .toDF("source", "target", "cost")
     )
     direct = lanes.toDF("origin", "destination", "direct_minutes")
     routes = shortest_paths(lanes).toDF("origin", "destination", "total_minutes", "legs")
@@ -78,9 +79,8 @@ def knock_on_delays(silver: DataFrame, reach: timedelta = timedelta(hours=24)) -
         .select(*EVENT_ORDER, "shipment_id", "driver_id", "vehicle_id")
     )
     resource = ["kind", "resource"]
-    uses = late.select(
-        *EVENT_ORDER, "shipment_id", F.posexplode(F.array("driver_id", "vehicle_id")).alias(*resource)
-    )
+    used = F.posexplode(F.array("driver_id", "vehicle_id")).alias(*resource)
+    uses = late.select(*EVENT_ORDER, "shipment_id", used)
     preceded = asof_join(
         uses,
         uses.drop("shipment_id"),
@@ -92,7 +92,7 @@ def knock_on_delays(silver: DataFrame, reach: timedelta = timedelta(hours=24)) -
         name="before",
     )
     gap = micros_between("before.event_timestamp", "event_timestamp")
-    cause = F.when(gap <= reach // timedelta(microseconds=1), F.col("before"))
+    cause = F.when(gap <= in_micros(reach), F.col("before"))
     parents = materialize(
         preceded.groupBy(F.col("event_id").alias("node"), "shipment_id").agg(
             F.max(cause)["event_id"].alias("parent")

@@ -1,139 +1,139 @@
-"""The reports as queries on a data folder."""
+"""The reports as queries on the input datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.analytics import fleet, lifecycle, network, sketches, warehouses
 from freightlake.plans.sandbox import empty_lakehouse
-from freightlake.sources.datasets import BRONZE, SILVER
+from freightlake.sources.datasets import BRONZE, SILVER, Inputs
 
 
-def shipment_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_elapsed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each event's time since its shipment began, beside what the sender reported."""
-    return lifecycle.elapsed(SILVER.read(spark, data_dir))
+    return lifecycle.elapsed(SILVER.read(spark, inputs))
 
 
-def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_transitions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every event checked against the flow of statuses."""
-    return lifecycle.transitions(SILVER.read(spark, data_dir))
+    return lifecycle.transitions(SILVER.read(spark, inputs))
 
 
-def shipment_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_state(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each shipment's furthest status, and whether it is still active."""
-    return lifecycle.current_states(SILVER.read(spark, data_dir))
+    return lifecycle.current_states(SILVER.read(spark, inputs))
 
 
-def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_milestones(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each shipment first reached each stage, and how long delivery took."""
-    return lifecycle.milestones(SILVER.read(spark, data_dir))
+    return lifecycle.milestones(SILVER.read(spark, inputs))
 
 
-def shipment_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_journeys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reused shipment ids split into journeys, with their paths through the statuses."""
-    return lifecycle.journeys(SILVER.read(spark, data_dir))
+    return lifecycle.journeys(SILVER.read(spark, inputs))
 
 
-def overdue_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_shipments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The undelivered shipments that are past their estimate."""
-    return lifecycle.overdue(SILVER.read(spark, data_dir))
+    return lifecycle.overdue(SILVER.read(spark, inputs))
 
 
-def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_excursions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The spells in which a shipment was too cold or too hot."""
-    return lifecycle.temperature_excursions(SILVER.read(spark, data_dir))
+    return lifecycle.temperature_excursions(SILVER.read(spark, inputs))
 
 
-def stage_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_dwell_times(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How long each warehouse's shipments wait between statuses."""
-    return warehouses.dwell_times(SILVER.read(spark, data_dir))
+    return warehouses.dwell_times(SILVER.read(spark, inputs))
 
 
-def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_funnel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where each warehouse's weekly cohorts of shipments stop."""
-    return warehouses.delivery_funnel(SILVER.read(spark, data_dir))
+    return warehouses.delivery_funnel(SILVER.read(spark, inputs))
 
 
-def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_backlog(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each warehouse's open shipments at the end of each day."""
-    return warehouses.daily_backlog(SILVER.read(spark, data_dir))
+    return warehouses.daily_backlog(SILVER.read(spark, inputs))
 
 
-def delay_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_onset(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The status in which each warehouse's shipments first become delayed."""
-    return warehouses.delay_onset(SILVER.read(spark, data_dir))
+    return warehouses.delay_onset(SILVER.read(spark, inputs))
 
 
-def delivery_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_survival_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each warehouse's share of shipments still undelivered after each hour."""
-    return warehouses.survival_curve(SILVER.read(spark, data_dir))
+    return warehouses.survival_curve(SILVER.read(spark, inputs))
 
 
-def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Delay and risk counts by warehouse, destination and fragility, with subtotals."""
-    return warehouses.risk_cube(SILVER.read(spark, data_dir))
+    return warehouses.risk_cube(SILVER.read(spark, inputs))
 
 
-def warehouse_rolling_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_rolling_kpi(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each warehouse's volume and delay rate over a rolling week."""
-    return warehouses.rolling_kpi(SILVER.read(spark, data_dir))
+    return warehouses.rolling_kpi(SILVER.read(spark, inputs))
 
 
-def driver_speeding_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_speeding_ranking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten drivers of each warehouse who speed most often."""
-    return fleet.speeding_ranking(SILVER.read(spark, data_dir))
+    return fleet.speeding_ranking(SILVER.read(spark, inputs))
 
 
-def vehicle_refuels(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_refuels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each refuelling, with how low the tank was and how long it had lasted."""
-    return fleet.refuels(SILVER.read(spark, data_dir))
+    return fleet.refuels(SILVER.read(spark, inputs))
 
 
-def vehicle_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_utilisation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How long each vehicle was loaded, and with how many shipments at most."""
-    return fleet.utilisation(SILVER.read(spark, data_dir))
+    return fleet.utilisation(SILVER.read(spark, inputs))
 
 
-def vehicle_driver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_driver_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Who had each vehicle from when to when."""
-    return fleet.driver_history(SILVER.read(spark, data_dir))
+    return fleet.driver_history(SILVER.read(spark, inputs))
 
 
-def fleet_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_pools(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pools of drivers and vehicles that shared use links together."""
-    return fleet.pools(SILVER.read(spark, data_dir))
+    return fleet.pools(SILVER.read(spark, inputs))
 
 
-def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_performance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each lane's punctuality, delivery time and estimate error."""
-    return network.lane_performance(SILVER.read(spark, data_dir))
+    return network.lane_performance(SILVER.read(spark, inputs))
 
 
-def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_routes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fastest way from each warehouse to every place it can reach."""
-    return network.fastest_routes(SILVER.read(spark, data_dir))
+    return network.fastest_routes(SILVER.read(spark, inputs))
 
 
-def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def knock_on_delays(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each late delivery traced back to the one that began its chain."""
-    return network.knock_on_delays(SILVER.read(spark, data_dir))
+    return network.knock_on_delays(SILVER.read(spark, inputs))
 
 
-def delivery_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_odds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The chance that a shipment in each status is ever delivered."""
-    return network.delivery_odds(SILVER.read(spark, data_dir))
+    return network.delivery_odds(SILVER.read(spark, inputs))
 
 
-def approx_telemetry_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_telemetry_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each warehouse's typical and extreme readings, estimated."""
-    return sketches.telemetry_quantiles(SILVER.read(spark, data_dir))
+    return sketches.telemetry_quantiles(SILVER.read(spark, inputs))
 
 
-def approx_shipment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_shipment_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store daily summaries, and estimate distinct shipments by period from those alone."""
     table = sketches.summary_table(empty_lakehouse(spark))
-    table.merge(sketches.daily_summaries(SILVER.read(spark, data_dir)))
+    table.merge(sketches.daily_summaries(SILVER.read(spark, inputs)))
     return sketches.shipment_counts(table.read())
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The shipment, driver and vehicle ids that flood the feed."""
-    return sketches.hot_keys(BRONZE.read(spark, data_dir))
+    return sketches.hot_keys(BRONZE.read(spark, inputs))

@@ -49,9 +49,10 @@ def shipment_counts(summaries: DataFrame) -> DataFrame:
         "month": F.trunc(day, "month"),
         "all": F.lit(None).cast("date"),
     }
-    periods = summaries.withColumns(starts).unpivot(summaries.columns, list(starts), "grain", "start")
     return (
-        periods.groupBy("warehouse", "grain", "start")
+        summaries.withColumns(starts)
+        .unpivot(summaries.columns, list(starts), "grain", "start")
+        .groupBy("warehouse", "grain", "start")
         .agg(
             F.coalesce("start", F.min(day)).alias("period_start"),
             F.sum("total_events").alias("total_events"),
@@ -84,7 +85,9 @@ def telemetry_quantiles(silver: DataFrame, measures: Sequence[str] = TELEMETRY)
     )
 
 
-def hot_keys(bronze: DataFrame, columns: Sequence[str] = ID_COLUMNS, share: float = 0.01) -> DataFrame:
+def hot_keys(
+    bronze: DataFrame, columns: Sequence[str] = ID_COLUMNS, share: float = 0.01
+) -> DataFrame:
     """The ids found in at least ``share`` of the rows that have one, in a single pass.
 
     A frequent-items sketch counts within a tenth of ``share``, so reporting from three quarters of
@@ -104,6 +107,8 @@ def hot_keys(bronze: DataFrame, columns: Sequence[str] = ID_COLUMNS, share: floa
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )
-    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})"))
-    estimates = merged.select("key_column", frequent.alias("key_value", "approx_rows"), "total_rows")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {listed})")
+    estimates = merged.select(
+        "key_column", F.inline(frequent).alias("key_value", "approx_rows"), "total_rows"
+    )
     return estimates.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

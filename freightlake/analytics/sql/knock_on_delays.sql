@@ -12,7 +12,8 @@ WITH RECURSIVE late AS (
         AND (parent.driver_id = child.driver_id OR parent.vehicle_id = child.vehicle_id)
     GROUP BY child.event_id, child.shipment_id
 ), chains AS (
-    SELECT *, event_id AS root_event_id, 0::BIGINT AS depth FROM parents WHERE parent_event_id IS NULL
+    SELECT *, event_id AS root_event_id, 0::BIGINT AS depth
+    FROM parents WHERE parent_event_id IS NULL
     UNION ALL
     SELECT parents.*, root_event_id, depth + 1
     FROM chains JOIN parents ON parents.parent_event_id = chains.event_id

@@ -14,7 +14,8 @@ WITH loads AS (
         ) AS covered_to,
         (
             SELECT count(*) FROM loads other
-            WHERE other.vehicle_id = own.vehicle_id AND own.starts BETWEEN other.starts AND other.ends
+            WHERE other.vehicle_id = own.vehicle_id
+                AND own.starts BETWEEN other.starts AND other.ends
         ) AS on_board
     FROM loads own
 )

@@ -39,7 +39,7 @@ def dwell_times(silver: DataFrame) -> DataFrame:
 
 
 def delivery_funnel(silver: DataFrame) -> DataFrame:
-    """How far each warehouse's weekly cohort of shipments got. A skipped stage counts as reached."""
+    """How far each warehouse's weekly cohorts got. A skipped stage counts as reached."""
     furthest = F.col("furthest")
     shipments = _by_first_event(silver, F.max("delivery_progress").alias("furthest"))
 

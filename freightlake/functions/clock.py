@@ -4,6 +4,8 @@ Dates and hours are UTC. They are worked out from the instant itself, so they do
 time zone of the session or the machine.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +72,11 @@ def week_start(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "week")
 
 
+def in_micros(length: timedelta) -> int:
+    """A length of time in the unit of :func:`micros_between`."""
+    return length // timedelta(microseconds=1)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact time from ``start`` to ``end`` in microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

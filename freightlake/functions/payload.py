@@ -6,7 +6,10 @@ from pyspark.sql import types as T
 
 from freightlake.schema import PAYLOAD
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# What JSON allows between the quotes of a string, and as a number.
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\d.eE+-])"
+
 _STRING_MARK = "s"
 
 # The kinds of JSON value, told by their first character once strings are marked.
@@ -45,13 +48,23 @@ def encode_payload() -> Column:
     return F.to_json(F.struct(*PAYLOAD.names), {"ignoreNullFields": "false"})
 
 
+def blank_values(text: Column) -> Column:
+    """JSON text with ``"0"`` for each string value and ``0`` for each number.
+
+    Names, kinds of value and any faults stay, so messages of one shape give the same text.
+    """
+    up_to_next_value = rf'\G((?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)'
+    value = f'(?:("){_CHARACTERS}"|{_NUMBER})'
+    return F.regexp_replace(text, up_to_next_value + value, r"$1$2\0$2")
+
+
 def field_kinds(text: Column) -> Column:
     """The top-level fields of a JSON object, as an array of ``(field_name, json_kind)``.
 
     A repeated name is listed once. Text that is not one JSON object gives null.
     """
     # Read as text, 12 and "12" look alike, so every string literal gets a mark first.
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(text, f'"({_CHARACTERS})"', f'"{_STRING_MARK}$1"')
     fields = parse_object(marked, T.MapType(T.StringType(), T.StringType()))
 
     def describe(values: Column) -> Column:

@@ -3,69 +3,81 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlake.analytics.lifecycle import timelines
 from freightlake.functions.rules import NORMAL
-from freightlake.operators.keyed import present
+from freightlake.operators.ordered import previous_row
 from freightlake.operators.skew import lookup
 from freightlake.sources.scratch import materialize
 
-# Each reading, the fixed risk that watches it, and the least spread that its sensor can resolve.
-_SENSORS = {
+# Each measure, the fixed risk that watches it, and the least spread that its sensor can resolve.
+_MEASURES = {
     "temperature_c": ("temperature_risk", 0.5),
     "vehicle_speed_kmh": ("speed_risk", 2.0),
-    "fuel_level_pct": ("fuel_risk", 2.0),
+    "fuel_used_pct": ("fuel_risk", 2.0),
 }
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+_IDENTITY = ("event_id", "vehicle_id", "shipment_id", "event_timestamp")
+# The distance from the 10th to the 90th percentile of a normal distribution, in deviations.
+_DECILE_SPAN = 2.563
 _RANK_ACCURACY = 1_000
 
 
-def vehicle_baselines(silver: DataFrame, min_readings: int = 12) -> DataFrame:
-    """Each vehicle's ``typical`` value and ``spread`` per sensor; null with too few readings.
+def telemetry(silver: DataFrame) -> DataFrame:
+    """The measures of each timed event of a known vehicle, null where they say nothing.
 
-    They come from the median and the quartiles, which the spikes being looked for cannot move.
+    A standing vehicle's speed tells nothing of how it is driven. A fuel level rises and falls all
+    day, so what counts is the fuel used since the reading before, unless the tank was filled.
+    """
+    speed = F.col("vehicle_speed_kmh")
+    used = F.col("before.fuel_level_pct").cast("double") - F.col("fuel_level_pct")
+    events = timelines(silver, "vehicle_id").scan(before=previous_row("fuel_level_pct"))
+    return events.rows.select(
+        *_IDENTITY,
+        F.nanvl("temperature_c", F.lit(None)).alias("temperature_c"),
+        F.when(speed > 0, speed).cast("double").alias("vehicle_speed_kmh"),
+        F.when(used >= 0, used).alias("fuel_used_pct"),
+        *(risk for risk, _ in _MEASURES.values()),
+    )
+
+
+def vehicle_baselines(readings: DataFrame, min_readings: int = 12) -> DataFrame:
+    """Each vehicle's ``typical`` value and ``spread`` per measure; null with too few readings.
+
+    They come from the median and the outer deciles, which the spikes being looked for cannot move.
     """
 
-    def baseline(sensor: str, resolution: float) -> Column:
-        quartiles = F.percentile_approx(_reading(sensor), [0.25, 0.5, 0.75], _RANK_ACCURACY)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(resolution))
-        learned = F.struct(quartiles[1].alias("typical"), spread.alias("spread"))
-        return F.when(F.count(_reading(sensor)) >= min_readings, learned).alias(f"usual_{sensor}")
+    def baseline(measure: str, resolution: float) -> Column:
+        deciles = F.percentile_approx(measure, [0.1, 0.5, 0.9], _RANK_ACCURACY)
+        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(resolution))
+        learned = F.struct(deciles[1].alias("typical"), spread.alias("spread"))
+        return F.when(F.count(measure) >= min_readings, learned).alias(f"usual_{measure}")
 
-    vehicles = present(silver, "vehicle_id").groupBy("vehicle_id")
-    return vehicles.agg(*(baseline(sensor, step) for sensor, (_, step) in _SENSORS.items()))
+    vehicles = readings.groupBy("vehicle_id")
+    return vehicles.agg(*(baseline(measure, step) for measure, (_, step) in _MEASURES.items()))
 
 
-def flag_anomalies(events: DataFrame, baselines: DataFrame, threshold: float = 3.5) -> DataFrame:
+def flag_anomalies(readings: DataFrame, baselines: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per reading that lies more than ``threshold`` spreads from its vehicle's typical one.
 
     ``score`` is that distance with its sign. ``missed_by_limits`` marks the readings that the fixed
-    risk limits call normal, such as a refrigerated truck at room temperature.
+    risk limits call normal, such as a refrigerated truck at room temperature or siphoned fuel.
     """
-    identity = ["event_id", "vehicle_id", "shipment_id", "event_timestamp"]
-    risks = [risk for risk, _ in _SENSORS.values()]
-    readings = present(events, "vehicle_id").select(*identity, *_SENSORS, *risks)
 
-    def judged(sensor: str, risk: str) -> Column:
-        usual = F.col(f"usual_{sensor}")
+    def judged(measure: str, risk: str) -> Column:
+        usual = F.col(f"usual_{measure}")
         return F.struct(
-            F.lit(sensor).alias("measure"),
-            _reading(sensor).alias("reading"),
+            F.lit(measure).alias("measure"),
+            F.col(measure).alias("reading"),
             usual["typical"].alias("typical"),
-            ((_reading(sensor) - usual["typical"]) / usual["spread"]).alias("score"),
+            ((F.col(measure) - usual["typical"]) / usual["spread"]).alias("score"),
             (F.col(risk) == NORMAL).alias("missed_by_limits"),
         )
 
-    verdicts = F.array(*(judged(sensor, risk) for sensor, (risk, _) in _SENSORS.items()))
-    scored = lookup(readings, baselines, ["vehicle_id"]).select(*identity, F.inline(verdicts))
+    verdicts = F.array(*(judged(measure, risk) for measure, (risk, _) in _MEASURES.items()))
+    scored = lookup(readings, baselines, ["vehicle_id"]).select(*_IDENTITY, F.inline(verdicts))
     return scored.where(F.abs("score") > threshold)
 
 
 def find_anomalies(silver: DataFrame) -> DataFrame:
     """Learn the baselines from a table and flag that same table's odd readings."""
-    return flag_anomalies(silver, materialize(vehicle_baselines(silver)))
-
-
-def _reading(sensor: str) -> Column:
-    value = F.nanvl(F.col(sensor).cast("double"), F.lit(None))
-    # Standing still says nothing about how a vehicle is driven.
-    return F.when(value > 0, value) if sensor == "vehicle_speed_kmh" else value
+    readings = materialize(telemetry(silver))
+    return flag_anomalies(readings, materialize(vehicle_baselines(readings)))

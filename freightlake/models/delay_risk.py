@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.rules import is_delivery
-from freightlake.models.features import FEATURES, booking_inputs, is_held_out, with_features
+from freightlake.models.features import (
+    FEATURES,
+    booking_inputs,
+    is_held_out,
+    with_features,
+    with_prior,
+)
 from freightlake.operators.keyed import present
 from freightlake.sources.scratch import materialize
 
@@ -30,18 +36,17 @@ class DelayRiskModel:
 
     @classmethod
     def fit(cls, deliveries: DataFrame, path: str) -> "DelayRiskModel":
-        """Learn from deliveries whose ``is_delayed`` is known, and save the model in a new folder."""
-        count = deliveries.count()
-        if not count:
-            raise ValueError("there are no deliveries to learn from")
+        """Learn from deliveries with a known ``is_delayed``, saving the model in a new folder."""
+        examples = _with_features(deliveries).select(
+            FEATURES, F.col("is_delayed").cast("double").alias("label"), F.lit(1.0).alias("weight")
+        )
         learner = LogisticRegression(
-            family="binomial",
             maxIter=_MAX_ITERATIONS,
-            regParam=_PRIOR_PRECISION / count,
+            regParam=_PRIOR_PRECISION / (deliveries.count() + 1),
             standardization=False,
+            weightCol="weight",
         )
-        label = F.col("is_delayed").cast("double").alias("label")
-        learner.fit(_with_features(deliveries).select(FEATURES, label)).save(path)
+        learner.fit(with_prior(examples, _FEATURE_SLOTS, 0.0, 1.0)).save(path)
         return cls.load(path)
 
     @classmethod

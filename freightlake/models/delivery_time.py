@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import minutes_between
@@ -15,16 +15,18 @@ from freightlake.models.features import (
     estimate_minutes,
     is_held_out,
     with_features,
+    with_prior,
 )
 from freightlake.operators.asof import asof_join
 from freightlake.operators.keyed import present
-from freightlake.schema import STAGES
+from freightlake.schema import EVENT_ORDER, STAGES
 from freightlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _OPEN_STAGES = range(1, len(STAGES))
 _TIMING = ("event_timestamp", "elapsed_minutes", "estimated_delivery_minutes")
+_INPUTS = ("event_id", "warehouse", "is_fragile", "delivery_progress", *_TIMING)
 _FEATURE_SLOTS = 2**9
 # An example further than this from its stage's median, in natural logarithms, gets no weight.
 _OUTLIER_DISTANCE = 1.5
@@ -47,16 +49,14 @@ class DeliveryTimeModel:
         stage = F.col("delivery_progress")
         label = F.log(F.col("actual_minutes") / estimate_minutes())
         medians = dict(examples.groupBy(stage).agg(F.percentile_approx(label, 0.5)).collect())
-        if not medians:
-            raise ValueError("there are no delivered shipments to learn from")
-        median = F.coalesce(*(F.when(stage == number, value) for number, value in medians.items()))
+        median = F.lit([medians.get(number, 0.0) for number in range(len(STAGES))])[stage]
         closeness = 1 - F.pow((label - median) / _OUTLIER_DISTANCE, 2)
         weighted = _with_features(examples.where(closeness > 0)).select(
             FEATURES, label.alias("label"), F.pow(closeness, 2).alias("weight")
         )
         # The normal equations need a single pass over the examples.
         learner = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
-        learner.fit(weighted).save(path)
+        learner.fit(with_prior(weighted, _FEATURE_SLOTS, -1.0, 0.0)).save(path)
         return cls.load(path)
 
     @classmethod
@@ -67,8 +67,8 @@ class DeliveryTimeModel:
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted_minutes`` to a batch or stream of classified events."""
         share = F.exp(F.least(F.col("prediction"), F.lit(_MAX_LOG_SHARE)))
-        predicted = self._regression.transform(_with_features(events))
-        return predicted.select(*events.columns, (share * estimate_minutes()).alias("predicted_minutes"))
+        minutes = (share * estimate_minutes()).alias("predicted_minutes")
+        return self._regression.transform(_with_features(events)).select(*events.columns, minutes)
 
 
 def labelled_events(silver: DataFrame) -> DataFrame:
@@ -76,10 +76,8 @@ def labelled_events(silver: DataFrame) -> DataFrame:
 
     ``is_test`` marks those delivered in the last week.
     """
-    under_way = present(silver, *_TIMING).where(F.col("delivery_progress").isin(*_OPEN_STAGES))
-    inputs = ("event_id", "warehouse", "is_fragile", "delivery_progress", *_TIMING)
     followed = asof_join(
-        under_way.select("shipment_id", *inputs),
+        _under_way(silver).select("shipment_id", *_INPUTS),
         silver.where(is_delivery()).select("shipment_id", "event_timestamp"),
         ["shipment_id"],
         row_time="event_timestamp",
@@ -89,7 +87,7 @@ def labelled_events(silver: DataFrame) -> DataFrame:
         name="delivery",
     )
     return present(followed, "delivery").select(
-        *inputs,
+        *_INPUTS,
         is_held_out("delivery.event_timestamp", silver).alias("is_test"),
         minutes_between("event_timestamp", "delivery.event_timestamp").alias("actual_minutes"),
     )
@@ -108,17 +106,42 @@ def train_and_evaluate(silver: DataFrame, path: str) -> DataFrame:
     return predicted.select("event_id", "is_test", "actual_minutes", "predicted_minutes")
 
 
+def expected_arrivals(model: DeliveryTimeModel, silver: DataFrame) -> DataFrame:
+    """When each shipment whose latest event shows it under way is due, and whether that is late."""
+    report = F.struct(*EVENT_ORDER, "status", *(c for c in _INPUTS if c not in EVENT_ORDER))
+    latest = (
+        present(silver, "event_timestamp")
+        .groupBy("shipment_id")
+        .agg(F.max(report).alias("latest"))
+        .select("shipment_id", "latest.*")
+    )
+    remaining = F.col("predicted_minutes")
+    due = F.unix_seconds("event_timestamp") + F.ceil(remaining * 60)
+    return model.predict(_under_way(latest)).select(
+        "shipment_id",
+        "status",
+        F.col("event_timestamp").alias("last_event_at"),
+        F.timestamp_seconds(due).alias("expected_at"),
+        (remaining > _booked_minutes_left()).alias("is_expected_late"),
+    )
+
+
 def median_errors(predicted: DataFrame) -> Row:
     """The median absolute error in minutes of the ``model`` and of the ``booked`` estimate."""
-    guesses = {
-        "model": F.col("predicted_minutes"),
-        "booked": F.col("estimated_delivery_minutes").cast("long") - F.col("elapsed_minutes"),
-    }
+    guesses = {"model": F.col("predicted_minutes"), "booked": _booked_minutes_left()}
     errors = {name: F.abs(guess - F.col("actual_minutes")) for name, guess in guesses.items()}
     medians = [F.percentile_approx(error, 0.5).alias(name) for name, error in errors.items()]
     return predicted.agg(*medians).first()
 
 
+def _under_way(events: DataFrame) -> DataFrame:
+    return present(events, *_TIMING).where(F.col("delivery_progress").isin(*_OPEN_STAGES))
+
+
+def _booked_minutes_left() -> Column:
+    return F.col("estimated_delivery_minutes").cast("long") - F.col("elapsed_minutes")
+
+
 def _with_features(events: DataFrame) -> DataFrame:
     stage = F.col("delivery_progress")
     used = F.log((F.greatest("elapsed_minutes", F.lit(0)) + 1.0) / estimate_minutes())

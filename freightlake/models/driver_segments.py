@@ -33,12 +33,10 @@ def driver_profiles(
 
 def segment(profiles: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Add each profile's ``segment``, by k-means on the traits scaled to equal spread."""
-    statistics = F.struct(
-        F.count("*").alias("profiles"),
-        F.array(*(F.avg(trait) for trait in TRAITS)).alias("means"),
-        F.array(*(F.stddev_pop(trait) for trait in TRAITS)).alias("spreads"),
-    )
-    profiles, (count, means, spreads) = materialize_with(profiles, statistics)
+    profiles = materialize(profiles)
+    count, means, spreads = profiles.agg(
+        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
+    ).first()
     if not count:
         return profiles.withColumn("segment", F.lit(0))
     scaled = [

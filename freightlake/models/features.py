@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.analytics.lifecycle import latest_sending
-from freightlake.functions.clock import utc_date, utc_hour
+from freightlake.functions.clock import in_micros, utc_date, utc_hour
 
 FEATURES = "features"
 
@@ -17,11 +17,12 @@ HOLDOUT = timedelta(days=7)
 
 _USUAL_ESTIMATE_MINUTES = 720
 _HOURS_PER_DAYPART = 4
+_PRIOR_WEIGHT = 0.01
 
 
 def is_held_out(instant: str, silver: DataFrame) -> Column:
     """Whether an instant lies in the period that is kept back for judging a model."""
-    start = F.unix_micros(latest_sending(silver)) - HOLDOUT // timedelta(microseconds=1)
+    start = F.unix_micros(latest_sending(silver)) - in_micros(HOLDOUT)
     return F.unix_micros(instant) > start
 
 
@@ -53,3 +54,14 @@ def with_features(rows: DataFrame, inputs: Mapping[str, Column], size: int) -> D
     columns = {f"_input_{name}": value for name, value in inputs.items()}
     hasher = FeatureHasher(inputCols=list(columns), outputCol=FEATURES, numFeatures=size)
     return hasher.transform(rows.withColumns(columns)).drop(*columns)
+
+
+def with_prior(examples: DataFrame, size: int, *labels: float) -> DataFrame:
+    """Add one featureless example of negligible ``weight`` for each ``label``.
+
+    They decide what a model predicts when there is no history yet, or only one kind of outcome.
+    """
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(labels))).alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
+    )
+    return examples.unionByName(with_features(prior, {"nothing": F.lit(0.0)}, size))

@@ -1,36 +1,44 @@
-"""The models as queries on a data folder. Fitted models are saved in the scratch folder."""
+"""The models as queries on the input datasets. Fitted models are saved in the scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.models import anomalies, delay_risk, delivery_time, volume_forecast
 from freightlake.models.driver_segments import driver_profiles, segment
-from freightlake.sources.datasets import SILVER
-from freightlake.sources.scratch import scratch_folder
+from freightlake.sources.datasets import SILVER, Inputs
+from freightlake.sources.scratch import materialize, scratch_folder
 
 
-def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_risk_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Train and save the delay model; return its probability for every past delivery."""
-    silver = SILVER.read(spark, data_dir)
+    silver = SILVER.read(spark, inputs)
     model = delay_risk.train(silver, f"{scratch_folder(spark)}/delay_risk")
     return delay_risk.evaluate(model, silver)
 
 
-def delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_time_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Train and save the remaining-time model; return its prediction at every tracking event."""
     path = f"{scratch_folder(spark)}/delivery_time"
-    return delivery_time.train_and_evaluate(SILVER.read(spark, data_dir), path)
+    return delivery_time.train_and_evaluate(SILVER.read(spark, inputs), path)
 
 
-def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_shipment_eta(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The expected time of delivery of every shipment under way, learned from all of history."""
+    silver = SILVER.read(spark, inputs)
+    examples = materialize(delivery_time.labelled_events(silver))
+    model = delivery_time.DeliveryTimeModel.fit(examples, f"{scratch_folder(spark)}/delivery_time")
+    return delivery_time.expected_arrivals(model, silver)
+
+
+def daily_volume_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each warehouse's forecast and actual new shipments on each day of the last week."""
-    return volume_forecast.backtest_week(SILVER.read(spark, data_dir))
+    return volume_forecast.backtest_week(SILVER.read(spark, inputs))
 
 
-def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Drivers grouped into four styles by speed, speeding and running low on fuel."""
-    return segment(driver_profiles(SILVER.read(spark, data_dir)))
+    return segment(driver_profiles(SILVER.read(spark, inputs)))
 
 
-def telemetry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The readings that are odd for their vehicle, whether or not a fixed limit catches them."""
-    return anomalies.find_anomalies(SILVER.read(spark, data_dir))
+    return anomalies.find_anomalies(SILVER.read(spark, inputs))

@@ -12,7 +12,7 @@ from freightlake.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected links ``(a, b)`` a ``component`` shared by all it reaches.
+    """Give each ``node`` of the links ``(a, b)`` a ``component`` shared by all that it reaches.
 
     Every pass renames each node after the first of itself and its neighbours in a hashed order,
     and merges nodes that get the same name. The graph shrinks geometrically, so even a long chain

@@ -1,6 +1,7 @@
 """Where an absorbing Markov chain ends, and after how many moves."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,6 @@ from freightlake.sources.scratch import materialize
 MAX_DIRECT_TRANSITIONS = 2_500
 
 _TOLERANCE = 1e-13
-_RESULT = "state string, moves long, goal_probability double, expected_moves double"
 
 
 def absorption(
@@ -45,10 +45,13 @@ def _solve_directly(transitions: DataFrame, goal: str) -> DataFrame:
     has_way = to_goal > 0
     while (wider := has_way | (between @ has_way > 0)).sum() > has_way.sum():
         has_way = wider
-    probability = np.where(has_way, solution[:, 0].clip(0, 1), 0.0)
-    expected = solution[:, 1].clip(min=1)
-    result = list(zip(states, total.tolist(), probability.tolist(), expected.tolist(), strict=True))
-    return transitions.sparkSession.createDataFrame(result, _RESULT)
+    result = {
+        "state": pa.array(states, pa.string()),
+        "moves": total,
+        "goal_probability": np.where(has_way, solution[:, 0].clip(0, 1), 0.0),
+        "expected_moves": solution[:, 1].clip(min=1),
+    }
+    return transitions.sparkSession.createDataFrame(pa.table(result))
 
 
 def _solve_by_iteration(transitions: DataFrame, goal: str) -> DataFrame:

@@ -33,7 +33,9 @@ def sample_slices(rows: DataFrame, row_count: int | None = None) -> tuple[DataFr
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def slices_per_key(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> dict:
+def slices_per_key(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> dict[int, int]:
     """How many slices each hot key needs, by the key's ``xxhash64``. Other keys are left out."""
     sampled = sample_slices(rows.select(F.xxhash64(*keys).alias("key")), row_count)
     if sampled is None:
@@ -48,7 +50,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: dict | None = None,
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, spreading hot keys over many tasks.
 
@@ -68,5 +70,5 @@ def lookup(
     return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _literal_map(entries: dict) -> Column:
-    return F.create_map(*(F.lit(number) for entry in entries.items() for number in entry))
+def _literal_map(entries: dict[int, int]) -> Column:
+    return F.expr(f"map({', '.join(f'{key}L, {value}' for key, value in entries.items())})")

@@ -22,7 +22,7 @@ from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import KeyedTable, Layout
 
 # An aggregate over events, given how many times each event counts.
-type Measure = Callable[[Column], Column]
+Measure = Callable[[Column], Column]
 
 
 def _shipments(_weight: Column) -> Column:
@@ -66,11 +66,11 @@ class Mart:
         grouped = present(star.with_calendar(events), self.group[0]).groupBy(*self.group)
         return grouped.agg(*self._aggregates())
 
-    def from_star(self, lake: Lakehouse) -> DataFrame:
-        """The mart from the stored fact and dimensions."""
+    def from_star(self, gold: star.Star) -> DataFrame:
+        """The mart from the fact and its dimensions."""
         key = self.dimension.key
-        facts = present(star.follow_keys(lake, *self.also_reads), key)
-        members = self.dimension.table(lake).read()
+        facts = present(gold.follow_keys(*self.also_reads), key)
+        members = gold.members[self.dimension]
         if self.group != self.dimension.columns:
             return facts.join(members, key).groupBy(*self.group).agg(*self._aggregates())
         # A group is one member, so only its totals need to meet the dimension.
@@ -82,17 +82,14 @@ class Mart:
 
         Each keyword names an output column and the suffix of the measure columns that fill it.
         """
-        cells = [
-            F.struct(
-                F.lit(measure).alias("measure"),
-                *(F.col(measure + end).cast("double").alias(name) for name, end in suffixes.items()),
-            )
-            for measure in self.measures
-        ]
+
+        def cell(measure: str) -> Column:
+            values = [F.col(measure + end).cast("double").alias(to) for to, end in suffixes.items()]
+            return F.struct(F.lit(measure).alias("measure"), *values)
+
         label = F.concat_ws(":", *(F.col(key).cast("string") for key in self.keys))
-        return rows.select(
-            F.lit(self.name).alias("mart"), label.alias("group_key"), F.inline(F.array(*cells))
-        )
+        cells = F.inline(F.array(*map(cell, self.measures)))
+        return rows.select(F.lit(self.name).alias("mart"), label.alias("group_key"), cells)
 
     def _aggregates(self) -> list[Column]:
         return [measure(F.lit(1)).alias(name) for name, measure in self.measures.items()]
@@ -154,7 +151,8 @@ MARTS = (WAREHOUSE_KPI, DRIVER_KPI, VEHICLE_KPI, STATUS_KPI, DAILY_KPI)
 
 def write_marts(lake: Lakehouse) -> None:
     """Replace all five marts with those of the stored star."""
-    run_together(lake.spark, lambda mart: mart.table(lake).replace(mart.from_star(lake)), MARTS)
+    gold = star.Star.read(lake)
+    run_together(lake.spark, lambda mart: mart.table(lake).replace(mart.from_star(gold)), MARTS)
 
 
 def compare_date_matches(events: DataFrame) -> DataFrame:
@@ -186,13 +184,14 @@ def merge_and_restate_days(lake: Lakehouse, events: DataFrame) -> list[date]:
     Those are the events' own days and the days of the rows they replace. Returns them. The mart
     goes first: once Silver is merged, a rerun could no longer tell which day an event has left.
     """
-    events = materialize(events)
-    replaced = lake.silver.read().join(events, "event_id", "left_semi")
+    columns = ["event_id", "shipment_id", "event_timestamp", "is_delayed"]
+    changes = materialize(events.select(*columns))
+    replaced = lake.silver.read().join(changes, "event_id", "left_semi")
     event_date = utc_date("event_timestamp").alias("event_date")
-    touched = materialize(events.select(event_date).union(replaced.select(event_date)).distinct())
+    touched = materialize(changes.select(event_date).union(replaced.select(event_date)).distinct())
     days = few_values(touched, "event_date")
 
-    restated = DAILY_KPI.from_events(upsert(lake.silver.read(days), events, ["event_id"]))
-    DAILY_KPI.table(lake).merge(restated, remove=touched)
+    merged_days = upsert(lake.silver.read(days).select(*columns), changes, ["event_id"])
+    DAILY_KPI.table(lake).merge(DAILY_KPI.from_events(merged_days), remove=touched)
     lake.silver.merge(events)
     return days

@@ -17,35 +17,24 @@ from freightlake.sources.targets import Target
 log = logging.getLogger(__name__)
 
 
-def publish(lake: Lakehouse, target: Target) -> None:
-    """Replace the published dimensions, then the fact, then the marts."""
+def publish(lake: Lakehouse, target: Target) -> dict[str, DataFrame]:
+    """Replace the published dimensions, then the fact, then the marts.
 
-    def copy(entry: tuple[str, KeyedTable]) -> None:
-        name, table = entry
-        target.write(name, table.read())
-        log.info("%s published to %s", name, target)
-
-    for tables in _in_publishing_order(lake):
-        run_together(lake.spark, copy, tables.items())
-
-
-def gold_tables(lake: Lakehouse) -> dict[str, KeyedTable]:
-    """The stored Gold tables under their published, upper-case names."""
-    return {name: table for step in _in_publishing_order(lake) for name, table in step.items()}
-
-
-def read_published(lake: Lakehouse, target: Target, name: str) -> DataFrame:
-    """A published table as the target holds it."""
-    return target.read(lake.spark, name, gold_tables(lake)[name].read().schema)
+    Returns each table as the target now holds it, under its published, upper-case name.
+    """
 
+    def copy(entry: tuple[str, KeyedTable]) -> tuple[str, DataFrame]:
+        name, rows = entry[0].upper(), entry[1].read()
+        target.write(name, rows)
+        log.info("%s published to %s", name, target)
+        return name, target.read(lake.spark, name, rows.schema)
 
-def published_row_counts(lake: Lakehouse, target: Target) -> DataFrame:
-    """The rows that the target holds of each of the twelve tables."""
-    published = {
-        name: target.read(lake.spark, name, table.read().schema)
-        for name, table in gold_tables(lake).items()
-    }
-    return row_counts(published)
+    steps = [
+        [(dimension.name, dimension.table(lake)) for dimension in DIMENSIONS],
+        [(FACT, fact_table(lake))],
+        [(mart.name, mart.table(lake)) for mart in MARTS],
+    ]
+    return dict(entry for tables in steps for entry in run_together(lake.spark, copy, tables))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,11 +43,3 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name, rows in tables.items()
     )
-
-
-def _in_publishing_order(lake: Lakehouse) -> list[dict[str, KeyedTable]]:
-    return [
-        {dimension.name.upper(): dimension.table(lake) for dimension in DIMENSIONS},
-        {FACT.upper(): fact_table(lake)},
-        {mart.name.upper(): mart.table(lake) for mart in MARTS},
-    ]

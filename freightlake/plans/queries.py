@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.payload import decode_payload
 from freightlake.operators.keyed import union_all
-from freightlake.plans import bronze, marts, outbox, publish, sandbox, silver, star
+from freightlake.plans import bronze, marts, outbox, sandbox, silver, star
 from freightlake.plans.lakehouse import Lakehouse
+from freightlake.plans.publish import publish, row_counts
 from freightlake.plans.refresh import refresh
 from freightlake.sources.datasets import BRONZE, REGISTER, SCANS, SILVER
 from freightlake.sources.scratch import materialize, scratch_folder
@@ -71,14 +72,14 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star of Silver; return its fact with every key followed to its member."""
     lake = _lakehouse_with_star(spark, data_dir)
-    return star.follow_keys(lake, *star.DIMENSIONS).drop("year", "month", "day")
+    return star.Star.read(lake).follow_keys(*star.DIMENSIONS).drop("year", "month", "day")
 
 
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add refined Bronze to the star of Silver; list each member's key before and after."""
     lake = _lakehouse_with_star(spark, data_dir)
     before = union_all(_listed(d, d.table(lake).read(), "sk_before") for d in star.ENTITIES)
-    star.update_star(lake, materialize(silver.refine(BRONZE.read(spark, data_dir).drop("raw_json"))))
+    star.update_star(lake, silver.refine(BRONZE.read(spark, data_dir)))
     after = union_all(_listed(d, d.table(lake).read(), "sk_after") for d in star.ENTITIES)
 
     keys = star.fact_table(lake).read().select([F.col(d.key).alias(d.name) for d in star.ENTITIES])
@@ -99,8 +100,8 @@ def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_day_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as older reports know it: each event once per active hour of its day."""
-    matched = star.match_by_day(SILVER.read(spark, data_dir), materialize(dim_date(spark, data_dir)))
-    return matched.select(
+    hours = materialize(dim_date(spark, data_dir))
+    return star.match_by_day(SILVER.read(spark, data_dir), hours).select(
         "event_id", "shipment_id", "event_timestamp", "is_delayed", "date_sk", "event_date", "hour"
     )
 
@@ -156,18 +157,14 @@ def gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the twelve Gold tables, publish them to a folder and count their rows there."""
     lake = _lakehouse_with_star(spark, data_dir)
     marts.write_marts(lake)
-    target = FolderTarget(scratch_folder(spark))
-    publish.publish(lake, target)
-    return publish.published_row_counts(lake, target)
+    return row_counts(publish(lake, FolderTarget(scratch_folder(spark))))
 
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh, and count the rows of Silver and of the published tables."""
     lake = sandbox.lakehouse_with_history(spark, data_dir)
-    target = FolderTarget(scratch_folder(spark))
-    refresh(lake, target)
-    merged = publish.row_counts({"SILVER_SHIPMENTS": lake.silver.read()})
-    return merged.union(publish.published_row_counts(lake, target))
+    published = refresh(lake, FolderTarget(scratch_folder(spark)))
+    return row_counts({"SILVER_SHIPMENTS": lake.silver.read(), **published})
 
 
 def _lakehouse_with_star(spark: SparkSession, data_dir: str) -> Lakehouse:

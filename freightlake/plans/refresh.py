@@ -1,6 +1,9 @@
 """The whole batch refresh behind one call."""
 
 import logging
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 
 from freightlake.functions.rules import DEFAULT_LIMITS, RiskLimits
 from freightlake.plans.lakehouse import Lakehouse
@@ -8,10 +11,13 @@ from freightlake.plans.marts import write_marts
 from freightlake.plans.publish import publish
 from freightlake.plans.silver import merge_bronze, merge_new_bronze
 from freightlake.plans.star import DateMatch, write_star
+from freightlake.sources.scratch import scratch_scope
 from freightlake.sources.targets import Target
 
 log = logging.getLogger(__name__)
 
+STAGES = ("silver", "star", "marts", "publish")
+
 
 class StageFailed(RuntimeError):
     """A refresh stopped at ``stage``. The original error is the cause."""
@@ -28,23 +34,28 @@ def refresh(
     limits: RiskLimits = DEFAULT_LIMITS,
     date_match: DateMatch = "hour",
     incremental: bool = False,
-) -> None:
+    stages: Collection[str] = STAGES,
+) -> dict[str, DataFrame]:
     """Merge Bronze into Silver, rebuild the star and the marts, and publish them to ``target``.
 
     Each stage reads what the earlier ones stored, and the first failure ends the run. All stages
-    can be repeated safely, so recovery is simply another call. With ``incremental``, only Bronze
-    rows that no earlier incremental run has seen are merged.
+    can be repeated safely, so recovery is simply another call. A scheduler that wants one task per
+    stage can name the ``stages`` to run. With ``incremental``, only Bronze rows that no earlier
+    incremental run has seen are merged. Returns the tables that were published.
     """
     merge = merge_new_bronze if incremental else merge_bronze
-    stages = {
+    published: dict[str, DataFrame] = {}
+    work = {
         "silver": lambda: merge(lake, limits),
         "star": lambda: write_star(lake, lake.silver.read(), date_match),
         "marts": lambda: write_marts(lake),
-        "publish": lambda: publish(lake, target),
+        "publish": lambda: published.update(publish(lake, target)),
     }
-    for stage, run in stages.items():
+    for stage in sorted(stages, key=STAGES.index):
         log.info("starting the %s stage", stage)
         try:
-            run()
+            with scratch_scope():
+                work[stage]()
         except Exception as error:
             raise StageFailed(stage) from error
+    return published

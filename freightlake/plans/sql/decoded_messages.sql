@@ -12,10 +12,10 @@ WITH texts AS (
         [
             CASE WHEN json_type(value) IN ('BIGINT', 'UBIGINT')
                 THEN try_cast(value::TEXT AS INTEGER) END
-            FOR value IN json_extract(
-                j,
-                ['vehicle_speed_kmh', 'fuel_level_pct', 'estimated_delivery_minutes', 'elapsed_minutes']
-            )
+            FOR value IN json_extract(j, [
+                'vehicle_speed_kmh', 'fuel_level_pct',
+                'estimated_delivery_minutes', 'elapsed_minutes'
+            ])
         ] AS whole
     FROM objects
 )

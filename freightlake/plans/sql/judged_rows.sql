@@ -13,10 +13,9 @@ SELECT *,
             THEN try_cast(event_time AS TIMESTAMPTZ)
     END AS event_timestamp,
     coalesce(
-        list_position(
-            ['CREATED', 'PICKED_UP', 'IN_TRANSIT', 'ARRIVED_AT_HUB', 'OUT_FOR_DELIVERY', 'DELIVERED'],
-            status
-        ),
+        list_position([
+            'CREATED', 'PICKED_UP', 'IN_TRANSIT', 'ARRIVED_AT_HUB', 'OUT_FOR_DELIVERY', 'DELIVERED'
+        ], status),
         0
     )::INTEGER AS delivery_progress,
     elapsed_minutes > estimated_delivery_minutes AS is_delayed,

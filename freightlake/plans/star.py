@@ -4,7 +4,7 @@ A surrogate key is a function of its member alone. Keys therefore survive rebuil
 computes its own instead of looking them up, so the largest table is built without a join.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from freightlake.functions.clock import utc_date, utc_hour
 from freightlake.operators.keyed import present
 from freightlake.plans.lakehouse import EVENT_LAYOUT, Lakehouse
+from freightlake.schema import LINEAGE
 from freightlake.session import run_together
+from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import KeyedTable, Layout
 
-type DateMatch = Literal["hour", "day"]
+DateMatch = Literal["hour", "day"]
 
 FACT = "fact_shipment_events"
 
@@ -84,6 +86,30 @@ ENTITIES = (DRIVER, VEHICLE, WAREHOUSE, DESTINATION)
 DIMENSIONS = (*ENTITIES, STATUS, DATE)
 
 
+@dataclass(frozen=True)
+class Star:
+    """The rows of the fact and of its dimensions."""
+
+    fact: DataFrame
+    members: Mapping[Dimension, DataFrame]
+
+    @classmethod
+    def read(cls, lake: Lakehouse) -> "Star":
+        """The stored star."""
+        return cls(fact_table(lake).read(), {d: d.table(lake).read() for d in DIMENSIONS})
+
+    def follow_keys(self, *dimensions: Dimension) -> DataFrame:
+        """The fact with the columns of the given dimensions. No event is lost.
+
+        Spark broadcasts a dimension if its files are small enough, and else splits skewed keys.
+        """
+        rows = self.fact
+        for dimension in dimensions:
+            joined = rows.join(self.members[dimension], dimension.key, "left")
+            rows = joined.select(*rows.columns, *dimension.columns)
+        return rows
+
+
 def fact_table(lake: Lakehouse) -> KeyedTable:
     """The stored fact."""
     return lake.gold(FACT, EVENT_LAYOUT)
@@ -134,10 +160,8 @@ def write_star(lake: Lakehouse, events: DataFrame, date_match: DateMatch = "hour
 
 
 def update_star(lake: Lakehouse, events: DataFrame) -> None:
-    """Add new and corrected events to the stored star. No member is removed or gets a new key.
-
-    ``events`` is read seven times, so it should be a stored result.
-    """
+    """Add new and corrected events to the stored star. Every member stays, with its key."""
+    events = materialize(events.drop(*LINEAGE.names, "event_time"))
     described = with_calendar(events)
 
     def add_members(dimension: Dimension) -> None:
@@ -149,15 +173,3 @@ def update_star(lake: Lakehouse, events: DataFrame) -> None:
 
     run_together(lake.spark, add_members, DIMENSIONS)
     fact_table(lake).merge(build_fact(events))
-
-
-def follow_keys(lake: Lakehouse, *dimensions: Dimension) -> DataFrame:
-    """The stored fact with the columns of the given stored dimensions. No event is lost.
-
-    Spark broadcasts a dimension if its files are small enough, and else splits skewed keys.
-    """
-    rows = fact_table(lake).read()
-    for dimension in dimensions:
-        joined = rows.join(dimension.table(lake).read(), dimension.key, "left")
-        rows = joined.select(*rows.columns, *dimension.columns)
-    return rows

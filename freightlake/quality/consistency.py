@@ -1,6 +1,6 @@
 """Whether Silver agrees with itself, with the bookings and with the marts built on it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.analytics.lifecycle import latest_sending
@@ -16,7 +16,7 @@ def attribute_conflicts(silver: DataFrame) -> DataFrame:
     # A shipment's events mostly agree on everything, so they are folded before being unpivoted.
     variants = silver.groupBy("shipment_id", *BOOKED_ATTRIBUTES).agg(F.count("*").alias("events"))
     as_text = variants.withColumns({name: F.col(name).cast("string") for name in BOOKED_ATTRIBUTES})
-    cells = as_text.unpivot(["shipment_id", "events"], list(BOOKED_ATTRIBUTES), "attribute", "value")
+    cells = as_text.unpivot(["shipment_id", "events"], None, "attribute", "value")
     values = present(cells, "value").groupBy("shipment_id", "attribute", "value")
     return (
         values.agg(F.sum("events").alias("events"))
@@ -77,3 +77,20 @@ def register_reconciliation(register: DataFrame, silver: DataFrame) -> DataFrame
     }
     judged = ids.select("shipment_id", first_label(findings).alias("finding"), *ids.columns[1:])
     return present(judged, "finding")
+
+
+def place_name_variants(silver: DataFrame) -> DataFrame:
+    """The spellings of a place that differ from its usual one in case, spaces or Unicode form.
+
+    Every job compares text exactly, so each of these splits a row off its place in the marts.
+    """
+    names = silver.unpivot([], ["warehouse", "destination"], "role", "spelling")
+    spellings = present(names, "spelling").groupBy(*names.columns).agg(F.count("*").alias("events"))
+    same_place = Window.partitionBy("role", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    commonest_first = same_place.orderBy(F.desc("events"), "spelling")
+    compared = spellings.select(
+        "*",
+        F.first("spelling").over(commonest_first).alias("usual_spelling"),
+        F.first("events").over(commonest_first).alias("usual_events"),
+    )
+    return compared.where(F.col("spelling") != F.col("usual_spelling"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import parse_iso, utc_date
-from freightlake.functions.payload import field_kinds
+from freightlake.functions.payload import blank_values, field_kinds
 from freightlake.functions.rules import in_range
 from freightlake.schema import PAYLOAD, SEND_ORDER, STAGES
 
@@ -32,7 +32,7 @@ def rule_report(bronze: DataFrame, rules: dict[str, Column] | None = None) -> Da
         F.count("*").alias("checked_rows"),
         *((F.count("*") - F.count_if(rule)).alias(name) for name, rule in rules.items()),
     )
-    failures = days.unpivot(["ingestion_date", "checked_rows"], list(rules), "rule_name", "failed_rows")
+    failures = days.unpivot(["ingestion_date", "checked_rows"], None, "rule_name", "failed_rows")
     rate = (F.col("failed_rows") / F.col("checked_rows")).alias("failure_rate")
     return failures.select("ingestion_date", "rule_name", "checked_rows", "failed_rows", rate)
 
@@ -42,10 +42,9 @@ def field_drift(bronze: DataFrame) -> DataFrame:
 
     Undeclared fields and wrong kinds vanish when a payload is decoded; this is where they show.
     """
-    # Only a message's shape is shuffled to drop replays, not its payload.
-    shape = F.to_json(field_kinds(F.col("raw_json"))).alias("shape")
+    # Messages come in few shapes, so only the shape is shuffled, and each is parsed just once.
     shapes = (
-        bronze.select(*SEND_ORDER, shape)
+        bronze.select(*SEND_ORDER, blank_values(F.col("raw_json")).alias("shape"))
         .distinct()
         .groupBy("shape")
         .agg(
@@ -54,10 +53,9 @@ def field_drift(bronze: DataFrame) -> DataFrame:
             F.max("kafka_timestamp").alias("last_seen_at"),
         )
     )
-    fields = F.from_json("shape", "array<struct<field_name: string, json_kind: string>>")
     is_declared = F.col("field_name").isin(PAYLOAD.names).alias("is_declared")
     return (
-        shapes.select("*", F.inline(fields))
+        shapes.select("*", F.inline(field_kinds(F.col("shape"))))
         .groupBy("field_name", "json_kind", is_declared)
         .agg(
             F.sum("messages").alias("messages"),

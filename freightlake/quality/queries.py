@@ -1,68 +1,86 @@
-"""The audits as queries on a data folder."""
+"""The audits as queries on the input datasets."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlake.plans.sandbox import lakehouse_over_bronze
-from freightlake.quality import consistency, payloads, refinement, transport
-from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER
+from freightlake.plans.sandbox import empty_lakehouse
+from freightlake.plans.star import Star, write_star
+from freightlake.quality import consistency, integrity, payloads, refinement, transport
+from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER, Inputs
 
 
-def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_ranges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The offsets of each ingested batch, and which batches were written twice."""
-    return transport.offset_ranges(BRONZE.read(spark, data_dir))
+    return transport.offset_ranges(BRONZE.read(spark, inputs))
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ranges of offsets that are neither in Bronze nor still on the topic."""
-    return transport.offset_gaps(BRONZE.read(spark, data_dir), MESSAGES.read(spark, data_dir))
+    return transport.offset_gaps(BRONZE.read(spark, inputs), MESSAGES.read(spark, inputs))
 
 
-def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lag(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How late and how out of order each day's events reached Bronze."""
-    return transport.arrival_lag(BRONZE.read(spark, data_dir))
+    return transport.arrival_lag(BRONZE.read(spark, inputs))
 
 
-def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The daily failure rate of each rule that senders should keep."""
-    return payloads.rule_report(BRONZE.read(spark, data_dir))
+    return payloads.rule_report(BRONZE.read(spark, inputs))
 
 
-def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fields and kinds of value in the raw JSON, declared or not."""
-    return payloads.field_drift(BRONZE.read(spark, data_dir))
+    return payloads.field_drift(BRONZE.read(spark, inputs))
 
 
-def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Quarantine the messages that Silver's validation drops, with every reason."""
-    return refinement.quarantine(lakehouse_over_bronze(spark, data_dir))
+    return refinement.quarantine(BRONZE.read(spark, inputs), empty_lakehouse(spark))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fate of each day's Bronze rows on the way to Silver."""
-    return refinement.layer_reconciliation(BRONZE.read(spark, data_dir))
+    return refinement.layer_reconciliation(BRONZE.read(spark, inputs))
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The events sent more than once, and where their copies disagree."""
-    return refinement.duplicate_conflicts(BRONZE.read(spark, data_dir))
+    return refinement.duplicate_conflicts(BRONZE.read(spark, inputs))
 
 
-def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_merge_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What the Silver merge would insert, change or leave stale."""
-    return refinement.merge_preview(BRONZE.read(spark, data_dir), SILVER.read(spark, data_dir))
+    return refinement.merge_preview(BRONZE.read(spark, inputs), SILVER.read(spark, inputs))
 
 
-def shipment_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_attribute_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The shipments whose events disagree on attributes that should stay fixed."""
-    return consistency.attribute_conflicts(SILVER.read(spark, data_dir))
+    return consistency.attribute_conflicts(SILVER.read(spark, inputs))
 
 
-def mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The events and shipments that each mart loses to missing keys."""
-    return consistency.mart_coverage(SILVER.read(spark, data_dir))
+    return consistency.mart_coverage(SILVER.read(spark, inputs))
 
 
-def register_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The shipment ids on which the bookings and the tracked events disagree."""
-    register = REGISTER.read(spark, data_dir)
-    return consistency.register_reconciliation(register, SILVER.read(spark, data_dir))
+    register = REGISTER.read(spark, inputs)
+    return consistency.register_reconciliation(register, SILVER.read(spark, inputs))
+
+
+def place_name_variants(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The misspelt warehouses and destinations, each with the usual spelling."""
+    return consistency.place_name_variants(SILVER.read(spark, inputs))
+
+
+def vehicle_clock_faults(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The vehicles whose scanners report unreadable, future or long-past times."""
+    return transport.clock_faults(SILVER.read(spark, inputs))
+
+
+def star_integrity(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Store the star of Silver, and count each table's missing, repeated and unused keys."""
+    silver, lake = SILVER.read(spark, inputs), empty_lakehouse(spark)
+    write_star(lake, silver)
+    return integrity.star_integrity(Star.read(lake), silver)

@@ -22,28 +22,29 @@ _COMPARED_FIELDS = sorted(set(PAYLOAD.names) - {"event_id"})
 def rejected_events(bronze: DataFrame) -> DataFrame:
     """The messages that validation drops, with all their reasons. Older copies are not judged."""
     reasons = joined_labels(faults()).alias("reasons")
-    invalid = bronze.where(~is_valid()).select(*SEND_ORDER, "event_id", "shipment_id", "raw_json", reasons)
+    reported = ("event_id", "shipment_id", "raw_json")
     # Only the few invalid rows carry their payload; of all others just the order of sending counts.
-    invalid = materialize(invalid.distinct())
+    invalid = materialize(
+        bronze.where(~is_valid()).select(*SEND_ORDER, *reported, reasons).distinct()
+    )
     sent = F.struct(*SEND_ORDER)
     copies = present(bronze, "event_id").select("event_id", *SEND_ORDER)
     rivals = lookup(copies, invalid.select("event_id").distinct(), ["event_id"], "left_semi")
     newest = rivals.groupBy("event_id").agg(F.max(sent).alias("newest"))
     judged = lookup(invalid, newest, ["event_id"], "left")
-    return judged.where(F.col("event_id").isNull() | (sent == F.col("newest"))).select(
-        *MESSAGE_KEY, "event_id", "shipment_id", "raw_json", "reasons"
-    )
+    is_last_word = F.col("event_id").isNull() | (sent == F.col("newest"))
+    return judged.where(is_last_word).select(*MESSAGE_KEY, *reported, "reasons")
 
 
-def quarantine(lake: Lakehouse) -> DataFrame:
-    """Store the :func:`rejected_events` of the lakehouse's Bronze, and return the table."""
+def quarantine(bronze: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Make the :func:`rejected_events` the lakehouse's quarantine table, and return that."""
     table = lake.side_table("quarantine", Layout(MESSAGE_KEY))
-    table.replace(rejected_events(lake.bronze.read()))
+    table.replace(rejected_events(bronze))
     return table.read()
 
 
 def layer_reconciliation(bronze: DataFrame) -> DataFrame:
-    """Per day of ingestion, how many rows are replayed, without id, superseded, accepted, invalid."""
+    """Per day of ingestion, the rows replayed, without id, superseded, accepted or invalid."""
     day = utc_date("ingestion_timestamp").alias("ingestion_date")
     has_id = F.col("event_id").isNotNull().alias("has_id")
     messages = bronze.groupBy(day, has_id, *MESSAGE_KEY).agg(F.count("*").alias("copies"))

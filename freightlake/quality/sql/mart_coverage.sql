@@ -13,6 +13,7 @@ SELECT
     count(*) FILTER (NOT dropped) AS counted_events,
     count(*) FILTER (dropped) AS dropped_events,
     count(DISTINCT shipment_id) FILTER (dropped) AS affected_shipments,
-    count(DISTINCT shipment_id) - count(DISTINCT shipment_id) FILTER (NOT dropped) AS hidden_shipments
+    count(DISTINCT shipment_id) - count(DISTINCT shipment_id) FILTER (NOT dropped)
+        AS hidden_shipments
 FROM verdicts UNPIVOT (dropped FOR mart IN (COLUMNS(* EXCLUDE (shipment_id))))
 GROUP BY mart

@@ -5,7 +5,8 @@ WITH seen AS (
 ), neighbours AS (
     SELECT
         kafka_partition,
-        lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1 AS gap_start,
+        lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1
+            AS gap_start,
         kafka_offset - 1 AS gap_end
     FROM seen
 )

@@ -1,7 +1,8 @@
 WITH outcomes AS (
     SELECT
         (ingestion_timestamp AT TIME ZONE 'UTC')::DATE AS ingestion_date,
-        event_id <> '' AND shipment_id <> '' AND driver_id <> '' AND vehicle_id <> '' AS ids_present,
+        event_id <> '' AND shipment_id <> '' AND driver_id <> '' AND vehicle_id <> ''
+            AS ids_present,
         kafka_key = shipment_id AS key_matches,
         delivery_progress > 0 AS status_known,
         temperature_c BETWEEN -10 AND 25 AS temperature_range,

@@ -1,9 +1,17 @@
 """Whether messages arrive completely, once and in time."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.functions.clock import MICROS_PER_SECOND, micros_between, parse_iso, utc_date
+from freightlake.functions.clock import (
+    MICROS_PER_SECOND,
+    in_micros,
+    micros_between,
+    parse_iso,
+    utc_date,
+)
 from freightlake.operators.keyed import present
 from freightlake.operators.ordered import OrderedGroups, max_before, previous_row
 from freightlake.operators.quantiles import OCCURRENCES, quantile, ranked_values
@@ -64,6 +72,34 @@ def arrival_lag(bronze: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(
+    silver: DataFrame,
+    max_lead: timedelta = timedelta(minutes=5),
+    max_age: timedelta = timedelta(days=365),
+) -> DataFrame:
+    """The vehicles whose scanners have clocks to repair.
+
+    An event's time is faulty if it is ``unreadable``, ``ahead`` of its own sending, or so long
+    before it that the clock ``was_reset``.
+    """
+    age = micros_between("event_timestamp", "kafka_timestamp")
+    faults = {
+        "unreadable": F.count_if(age.isNull()),
+        "ahead": F.count_if(age < -in_micros(max_lead)),
+        "was_reset": F.count_if(age > in_micros(max_age)),
+    }
+    return (
+        present(silver, "vehicle_id")
+        .groupBy("vehicle_id")
+        .agg(
+            F.count("*").alias("events"),
+            *(count.alias(name) for name, count in faults.items()),
+            (sum(faults.values()) / F.count("*")).alias("fault_rate"),
+        )
+        .where(F.col("fault_rate") > 0)
+    )
+
+
 def _offset_runs(offsets: DataFrame) -> DataFrame:
     """Runs of consecutive offsets as ``first`` and ``last``, broken at multiples of 64.
 
@@ -85,4 +121,5 @@ def _offset_runs(offsets: DataFrame) -> DataFrame:
 
     firsts = offsets_without(F.shiftleft("bits", 1))
     lasts = offsets_without(F.shiftrightunsigned("bits", 1))
-    return words.select("kafka_partition", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+    runs = F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last")
+    return words.select("kafka_partition", runs)

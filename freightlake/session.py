@@ -24,14 +24,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def run_together[Item](
-    spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]
-) -> None:
+def run_together(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run one Spark action per item at the same time, so that small jobs share the cluster.
 
-    Waits for all of them, then raises the first failure. The jobs keep the caller's job group.
+    Waits for all of them, then returns their results or raises the first failure. The jobs keep
+    the caller's job group.
     """
     with ThreadPoolExecutor() as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for job in jobs:
-        job.result()
+    return [job.result() for job in jobs]

@@ -1,5 +1,6 @@
 """The five input datasets, each a Parquet file or folder inside a data folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,9 @@ from pyspark.sql.types import StructType
 
 from freightlake import schema
 
+# What a report reads: a data folder, or DataFrames by dataset name, such as a lakehouse's tables.
+Inputs = str | Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -19,9 +23,13 @@ class Dataset:
         """Where the dataset lies in a data folder."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, inputs: Inputs) -> DataFrame:
         """All of its rows."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        if not isinstance(inputs, Mapping):
+            return spark.read.schema(self.schema).parquet(self.path(inputs))
+        if self.name not in inputs:
+            raise LookupError(f"{self.name} is not among the inputs: {', '.join(inputs)}")
+        return inputs[self.name]
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Its rows as a stream, followed by those of any files added later."""

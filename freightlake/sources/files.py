@@ -48,20 +48,20 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        self.rename(draft, name)
 
     def draft_name(self) -> str:
         """An unused name that Spark's readers overlook, for content that is not yet complete."""
         return f"{_STAGING}/{uuid4().hex}"
 
-    def publish(self, draft: str, name: str) -> None:
-        """Give a draft its final name, which must be free."""
-        destination = self._locate(name)
+    def rename(self, name: str, new_name: str) -> None:
+        """Move a file or folder to a name that must be free."""
+        destination = self._locate(new_name)
         self._fs.mkdirs(destination.getParent())
         if self._fs.exists(destination):
-            raise FileExistsError(f"{self.child(name)} was created by another writer")
-        if not self._fs.rename(self._locate(draft), destination):
-            raise OSError(f"could not rename {self.child(draft)} to {self.child(name)}")
+            raise FileExistsError(f"{self.child(new_name)} was created by another writer")
+        if not self._fs.rename(self._locate(name), destination):
+            raise OSError(f"could not rename {self.child(name)} to {self.child(new_name)}")
 
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -54,7 +54,7 @@ class AppendFolder:
         if not self._root.exists(name):
             draft = self._root.draft_name()
             rows.select(*self._schema.names).write.parquet(self._root.child(draft))
-            self._root.publish(draft, name)
+            self._root.rename(draft, name)
         return _scan(self._spark, self._schema, [self._root.child(name)])
 
 

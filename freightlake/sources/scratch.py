@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside a ``with`` block, so that a long job cannot fill a disk."""
+    """Free the scratch folders made inside a ``with`` block when it ends."""
     made: list[TemporaryFolder] = []
     token = _scope.set(made)
     try:

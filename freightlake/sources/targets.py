@@ -6,10 +6,13 @@ Options may hold credentials, so they are left out of a target's printed form an
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from freightlake.sources.files import Folder
+
 
 class Target(Protocol):
     """A place outside the lakehouse that holds named tables."""
@@ -23,15 +26,23 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """One subfolder per table, in any of Spark's file formats."""
+    """One subfolder per table, in any of Spark's file formats.
+
+    A table is swapped in once it is complete, so readers keep the earlier one during a long write
+    and after a failed one. Earlier tables are kept under ``_replaced``.
+    """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write.format(self.format).options(**self.options)
-        writer.mode("overwrite").save(f"{self.path}/{name}")
+        folder = Folder(rows.sparkSession, self.path)
+        draft = folder.draft_name()
+        rows.write.format(self.format).options(**self.options).save(folder.child(draft))
+        if folder.exists(name):
+            folder.rename(name, f"_replaced/{name}-{uuid4().hex}")
+        folder.rename(draft, name)
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.options)
@@ -46,9 +57,7 @@ class DatabaseTarget:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write.format(self.format).options(**self.options)
-        writer.option("dbtable", name).mode("overwrite").save()
+        rows.write.save(format=self.format, mode="overwrite", dbtable=name, **self.options)
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        reader = spark.read.format(self.format).options(**self.options)
-        return reader.option("dbtable", name).load().select(*schema.names)
+        return spark.read.load(format=self.format, dbtable=name, **self.options).toDF(*schema.names)

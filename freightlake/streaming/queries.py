@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.models import delay_risk
 from freightlake.plans import sandbox
-from freightlake.plans.publish import read_published
 from freightlake.plans.refresh import refresh
 from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER
 from freightlake.sources.scratch import scratch_folder
@@ -27,9 +26,7 @@ def topic_to_published_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox.copy_bronze(lake, data_dir)
     sandbox.copy_silver(lake, data_dir)
     ingest(MESSAGES.stream(spark, data_dir), lake).awaitTermination()
-    target = FolderTarget(scratch_folder(spark))
-    refresh(lake, target)
-    return read_published(lake, target, "WAREHOUSE_KPI")
+    return refresh(lake, FolderTarget(scratch_folder(spark)))["WAREHOUSE_KPI"]
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freightlake.functions.clock import micros_between, minutes_between, utc_date
+from freightlake.functions.clock import in_micros, micros_between, minutes_between, utc_date
 from freightlake.functions.rules import is_delivery
 from freightlake.operators.asof import asof_join
 from freightlake.operators.keyed import few_values, present
@@ -43,7 +43,7 @@ def match_pickups(deliveries: DataFrame, pickups: DataFrame, longest_trip: timed
         name="pickup",
     )
     trip = micros_between("pickup.picked_up_at", "delivered_at")
-    pickup = F.when(trip <= longest_trip // timedelta(microseconds=1), F.col("pickup"))
+    pickup = F.when(trip <= in_micros(longest_trip), F.col("pickup"))
     return matched.select(
         *_DELIVERY,
         pickup["pickup_event_id"].alias("pickup_event_id"),

@@ -10,7 +10,7 @@ from freightlake.session import settings
 from freightlake.sources.scratch import materialize, scratch_scope
 from freightlake.sources.tables import BatchId
 
-type BatchHandler = Callable[[DataFrame, BatchId], object]
+BatchHandler = Callable[[DataFrame, BatchId], object]
 
 # Unless the session says otherwise, state lives on disk rather than on the executors' heaps, and
 # session windows are merged before the shuffle so that a hot key does not flood one task.

@@ -7,7 +7,8 @@ WITH marked AS (
     WHERE driver_id IS NOT NULL AND event_timestamp IS NOT NULL
 ), numbered AS (
     SELECT *,
-        count(*) FILTER (follows_pause) OVER (PARTITION BY driver_id ORDER BY event_timestamp) AS shift
+        count(*) FILTER (follows_pause) OVER (PARTITION BY driver_id ORDER BY event_timestamp)
+            AS shift
     FROM marked
 )
 SELECT

@@ -1,6 +1,7 @@
 WITH risks AS (
     SELECT event_id, shipment_id,
-        unnest([fuel_risk, speed_risk, temperature_risk, if(is_delayed, 'DELAYED', 'NORMAL')]) AS alert
+        unnest([fuel_risk, speed_risk, temperature_risk, if(is_delayed, 'DELAYED', 'NORMAL')])
+            AS alert
     FROM ${judged_messages}
     WHERE is_valid
 )

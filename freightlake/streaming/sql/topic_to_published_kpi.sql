@@ -2,7 +2,8 @@ WITH newest AS (
     SELECT * FROM ${judged_rows}
     QUALIFY row_number() OVER (
         PARTITION BY event_id
-        ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC, origin = 'topic' DESC
+        ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC,
+            origin = 'topic' DESC
     ) = 1
 ), refined AS (
     SELECT * EXCLUDE (origin, is_valid) FROM newest WHERE is_valid

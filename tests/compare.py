@@ -28,8 +28,8 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns, or all of them, as sorted tuples."""
-    table = _table(rows)
-    values = (table[name].to_pylist() for name in columns or table.column_names)
+    table = _table(rows.select(list(columns)) if columns else rows)
+    values = (column.to_pylist() for column in table.columns)
     return sorted(zip(*values, strict=True), key=_sort_key)
 
 
