@@ -3,20 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import time_after_run, timelines
+from freightlake.analytics.events import moving_events, time_after_run, timelines
 from freightlake.functions.clock import MICROS_PER_HOUR, hours_between, micros_between
 from freightlake.functions.rules import DEFAULT_LIMITS, RiskLimits
 from freightlake.operators.graphs import connected_components
 from freightlake.operators.keyed import present
 from freightlake.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
 from freightlake.operators.skew import lookup
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import PICKED_UP, STAGES
-from freightlake.sources.scratch import materialize
-
-
-def moving_events(silver: DataFrame) -> DataFrame:
-    """The events that a known driver reported while on the move."""
-    return present(silver, "driver_id").where(F.col("vehicle_speed_kmh") > 0)
 
 
 def speeding_ranking(

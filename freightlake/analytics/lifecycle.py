@@ -7,28 +7,14 @@ by time, then by event id; unless stated otherwise, events without a time are le
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightlake.analytics.events import latest_sending, time_after_run, timelines
 from freightlake.functions.clock import minutes_between, whole_minutes_between
 from freightlake.functions.rules import COLD_RISK, DEFAULT_LIMITS, NORMAL, RiskLimits, is_delivery
 from freightlake.operators.keyed import present
-from freightlake.operators.ordered import OrderedGroups, next_row, previous_row
+from freightlake.operators.ordered import next_row, previous_row
 from freightlake.operators.skew import lookup
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import CREATED, EVENT_ORDER, STAGES
-from freightlake.sources.scratch import materialize
-
-
-def timelines(silver: DataFrame, key: str = "shipment_id") -> OrderedGroups:
-    """The timed events of each shipment, or of each value of another key, in order."""
-    return OrderedGroups.of(present(silver, key, "event_timestamp"), [key], EVENT_ORDER)
-
-
-def latest_sending(silver: DataFrame) -> Column:
-    """When the newest message was sent. This is a table's "now", as event times can be wrong."""
-    return silver.agg(F.max("kafka_timestamp")).scalar()
-
-
-def time_after_run(next_time: str) -> Column:
-    """Aggregates a run's rows to the time of the row after the run; null if there is none."""
-    return F.when(F.count(next_time) == F.count("*"), F.max(next_time))
 
 
 def elapsed(silver: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import timelines
+from freightlake.analytics.events import timelines
 from freightlake.functions.clock import in_micros, micros_between
 from freightlake.functions.rules import is_delivery
 from freightlake.operators.asof import asof_join
@@ -15,8 +15,8 @@ from freightlake.operators.markov import absorption
 from freightlake.operators.ordered import next_row
 from freightlake.operators.quantiles import lower_quantile, quantile, ranked_values
 from freightlake.operators.skew import lookup
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import DELIVERED, EVENT_ORDER
-from freightlake.sources.scratch import materialize
 
 _LANE = ["warehouse", "destination"]
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date
@@ -17,8 +17,8 @@ ID_COLUMNS = ("shipment_id", "driver_id", "vehicle_id")
 
 # 2 ** 14 registers take at most 16 KB and give a standard error of 0.8%.
 _HLL_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 2_000
+# A KLL sketch of this size places a quantile within about 0.15% of its true rank.
+_KLL_SIZE = 2_000
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The tasks' summaries are merged in this many groups first, not all of them in one task.
 _MERGE_GROUPS = 256
@@ -65,23 +65,31 @@ def shipment_counts(summaries: DataFrame) -> DataFrame:
 def telemetry_quantiles(silver: DataFrame, measures: Sequence[str] = TELEMETRY) -> DataFrame:
     """The exact extremes and estimated quantiles of each warehouse's readings, without NaN."""
 
-    def spread(measure: str) -> Column:
+    def summary(measure: str) -> Column:
         value = F.nanvl(F.col(measure).cast("double"), F.lit(None))
-        estimates = F.percentile_approx(value, list(_QUANTILES.values()), _RANK_ACCURACY)
         return F.struct(
             F.lit(measure).alias("measure"),
             F.count(value).alias("readings"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)),
+            F.kll_sketch_agg_double(value, _KLL_SIZE).alias("sketch"),
         )
 
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(_QUANTILES.values())))
     return (
-        present(silver, "warehouse")
-        .groupBy("warehouse")
-        .agg(F.array(*map(spread, measures)).alias("spreads"))
-        .select("warehouse", F.inline("spreads"))
+        _in_merge_groups(present(silver, "warehouse"), "warehouse")
+        .agg(F.array(*map(summary, measures)).alias("summaries"))
+        .select("warehouse", F.inline("summaries"))
         .where(F.col("readings") > 0)
+        .groupBy("warehouse", "measure")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"),
+        )
+        .withColumns({name: estimates[place] for place, name in enumerate(_QUANTILES)})
+        .drop("sketch")
     )
 
 
@@ -95,13 +103,9 @@ def hot_keys(
     """
     tracked, listed = ceil(40 / share), ceil(2 / share)
     ids = present(bronze.unpivot([], list(columns), "key_column", "key_value"), "key_value")
-    partial = (
-        ids.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("key_column", "merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"),
-            F.count("*").alias("total_rows"),
-        )
+    partial = _in_merge_groups(ids, "key_column").agg(
+        F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"),
+        F.count("*").alias("total_rows"),
     )
     merged = partial.groupBy("key_column").agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
@@ -112,3 +116,8 @@ def hot_keys(
         "key_column", F.inline(frequent).alias("key_value", "approx_rows"), "total_rows"
     )
     return estimates.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+
+
+def _in_merge_groups(rows: DataFrame, key: str) -> GroupedData:
+    grouped = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy(key, "merge_group")

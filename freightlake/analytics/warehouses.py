@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import timelines
+from freightlake.analytics.events import timelines
 from freightlake.functions.clock import minutes_between, utc_date, week_start
 from freightlake.functions.rules import COLD_RISK, HEAT_RISK, HIGH_SPEED, LOW_FUEL, is_delivery
 from freightlake.operators.keyed import present, union_all
 from freightlake.operators.ordered import next_row
 from freightlake.operators.quantiles import OCCURRENCES, quantile, ranked_values
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import EVENT_ORDER, STAGES
-from freightlake.sources.scratch import materialize
 
 _WEEK = 7
 

@@ -16,8 +16,9 @@ from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.outbox import publish_scans
 from freightlake.plans.publish import row_counts
 from freightlake.plans.refresh import STAGES, refresh
+from freightlake.runtime.files import Folder
+from freightlake.runtime.session import preferred_settings
 from freightlake.sources import datasets
-from freightlake.sources.files import Folder
 from freightlake.sources.targets import DatabaseTarget, FolderTarget
 from freightlake.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from freightlake.streaming import hourly, road_times, scoring, screening, shifts, tracking
@@ -98,7 +99,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("freightlake").setLevel(logging.INFO)
-    args.run(Invocation(SparkSession.builder.appName("freightlake").getOrCreate(), args))
+    spark = SparkSession.builder.appName("freightlake").getOrCreate()
+    with preferred_settings(spark):
+        args.run(Invocation(spark, args))
 
 
 def _send(call: Invocation) -> None:
@@ -137,6 +140,12 @@ def _compact(call: Invocation) -> None:
     compaction_report(bronze, compact(bronze, call.args.output)).show()
 
 
+def _unused(call: Invocation) -> None:
+    """List the folders that later writes have superseded, which may be expired."""
+    for path in call.lake().unused_paths():
+        print(path)
+
+
 def _train(call: Invocation) -> None:
     """Fit a model to Silver and save it."""
     _TRAINERS[call.args.kind](call.lake().silver.read(), call.model())
@@ -199,6 +208,8 @@ def _parser() -> ArgumentParser:
 
     command(_compact, lake).add_argument("--output", required=True, help="folder to create")
 
+    command(_unused, lake)
+
     train = command(_train, lake)
     train.add_argument("kind", choices=_TRAINERS)
     train.add_argument("--model", required=True, help="folder to create")

@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import timelines
+from freightlake.analytics.events import timelines
+from freightlake.functions.clock import hours_between
 from freightlake.functions.rules import NORMAL
 from freightlake.operators.ordered import previous_row
 from freightlake.operators.skew import lookup
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
 
 # Each measure, the fixed risk that watches it, and the least spread that its sensor can resolve.
 _MEASURES = {
     "temperature_c": ("temperature_risk", 0.5),
     "vehicle_speed_kmh": ("speed_risk", 2.0),
-    "fuel_used_pct": ("fuel_risk", 2.0),
+    "fuel_pct_per_hour": ("fuel_risk", 1.0),
 }
 _IDENTITY = ("event_id", "vehicle_id", "shipment_id", "event_timestamp")
 # The distance from the 10th to the 90th percentile of a normal distribution, in deviations.
@@ -25,16 +26,19 @@ def telemetry(silver: DataFrame) -> DataFrame:
     """The measures of each timed event of a known vehicle, null where they say nothing.
 
     A standing vehicle's speed tells nothing of how it is driven. A fuel level rises and falls all
-    day, so what counts is the fuel used since the reading before, unless the tank was filled.
+    day, so what counts is how fast it fell since the reading before, unless the tank was filled.
     """
     speed = F.col("vehicle_speed_kmh")
     used = F.col("before.fuel_level_pct").cast("double") - F.col("fuel_level_pct")
-    events = timelines(silver, "vehicle_id").scan(before=previous_row("fuel_level_pct"))
+    # The gauge shows whole points, which over less than an hour is too coarse for a rate.
+    hours = F.greatest(hours_between("before.event_timestamp", "event_timestamp"), F.lit(1))
+    before = previous_row("fuel_level_pct", "event_timestamp")
+    events = timelines(silver, "vehicle_id").scan(before=before)
     return events.rows.select(
         *_IDENTITY,
         F.nanvl("temperature_c", F.lit(None)).alias("temperature_c"),
         F.when(speed > 0, speed).cast("double").alias("vehicle_speed_kmh"),
-        F.when(used >= 0, used).alias("fuel_used_pct"),
+        F.when(used >= 0, used / hours).alias("fuel_pct_per_hour"),
         *(risk for risk, _ in _MEASURES.values()),
     )
 
@@ -55,7 +59,7 @@ def vehicle_baselines(readings: DataFrame, min_readings: int = 12) -> DataFrame:
     return vehicles.agg(*(baseline(measure, step) for measure, (_, step) in _MEASURES.items()))
 
 
-def flag_anomalies(readings: DataFrame, baselines: DataFrame, threshold: float = 4.0) -> DataFrame:
+def flag_anomalies(readings: DataFrame, baselines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """One row per reading that lies more than ``threshold`` spreads from its vehicle's typical one.
 
     ``score`` is that distance with its sign. ``missed_by_limits`` marks the readings that the fixed

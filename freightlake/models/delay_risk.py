@@ -17,7 +17,7 @@ from freightlake.models.features import (
     with_prior,
 )
 from freightlake.operators.keyed import present
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +57,9 @@ class DelayRiskModel:
     def score(self, events: DataFrame) -> DataFrame:
         """Add ``delay_probability`` to a batch or stream of classified events."""
         scored = self._regression.transform(_with_features(events))
-        probability = vector_to_array(F.col("probability"))[1].alias("delay_probability")
-        return scored.select(*events.columns, probability)
+        # Further digits would only show in which order the training tasks happened to finish.
+        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        return scored.select(*events.columns, probability.alias("delay_probability"))
 
 
 def labelled_deliveries(silver: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from freightlake.models.features import (
 )
 from freightlake.operators.asof import asof_join
 from freightlake.operators.keyed import present
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import EVENT_ORDER, STAGES
-from freightlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ _FEATURE_SLOTS = 2**9
 # An example further than this from its stage's median, in natural logarithms, gets no weight.
 _OUTLIER_DISTANCE = 1.5
 _MAX_LOG_SHARE = 5.0
+_RANK_ACCURACY = 500
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class DeliveryTimeModel:
         """
         stage = F.col("delivery_progress")
         label = F.log(F.col("actual_minutes") / estimate_minutes())
-        medians = dict(examples.groupBy(stage).agg(F.percentile_approx(label, 0.5)).collect())
+        medians = dict(examples.groupBy(stage).agg(_median(label)).collect())
         median = F.lit([medians.get(number, 0.0) for number in range(len(STAGES))])[stage]
         closeness = 1 - F.pow((label - median) / _OUTLIER_DISTANCE, 2)
         weighted = _with_features(examples.where(closeness > 0)).select(
@@ -130,8 +131,11 @@ def median_errors(predicted: DataFrame) -> Row:
     """The median absolute error in minutes of the ``model`` and of the ``booked`` estimate."""
     guesses = {"model": F.col("predicted_minutes"), "booked": _booked_minutes_left()}
     errors = {name: F.abs(guess - F.col("actual_minutes")) for name, guess in guesses.items()}
-    medians = [F.percentile_approx(error, 0.5).alias(name) for name, error in errors.items()]
-    return predicted.agg(*medians).first()
+    return predicted.agg(*(_median(error).alias(name) for name, error in errors.items())).first()
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, _RANK_ACCURACY)
 
 
 def _under_way(events: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.analytics.fleet import moving_events
+from freightlake.analytics.events import moving_events
 from freightlake.functions.rules import DEFAULT_LIMITS, RiskLimits
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
 
 TRAITS = ("avg_speed", "high_speed_rate", "low_fuel_rate")
 

@@ -7,7 +7,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import latest_sending
+from freightlake.analytics.events import latest_sending
 from freightlake.functions.clock import in_micros, utc_date, utc_hour
 
 FEATURES = "features"

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlake.models import anomalies, delay_risk, delivery_time, volume_forecast
 from freightlake.models.driver_segments import driver_profiles, segment
+from freightlake.runtime.scratch import materialize, scratch_folder
 from freightlake.sources.datasets import SILVER, Inputs
-from freightlake.sources.scratch import materialize, scratch_folder
 
 
 def delay_risk_model(spark: SparkSession, inputs: Inputs) -> DataFrame:

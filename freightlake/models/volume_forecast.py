@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import latest_sending
+from freightlake.analytics.events import latest_sending
 from freightlake.functions.clock import utc_date
 from freightlake.operators.keyed import present
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import CREATED
-from freightlake.sources.scratch import materialize
 
 _WEEK = 7
 

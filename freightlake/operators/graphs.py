@@ -7,8 +7,8 @@ most one pass. Every loop runs until nothing changes; none has a limit on length
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.operators.skew import lookup, slices_per_key
-from freightlake.sources.scratch import materialize
+from freightlake.operators.skew import lookup
+from freightlake.runtime.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,17 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     renamings = []
     links = materialize(_undirected(links))
-    link_count = links.count()
-    while link_count or not renamings:
+    while not renamings or not links.isEmpty():
         names = materialize(_first_neighbours(links))
         renamings.append(names)
         renamed = links
         for end in ("a", "b"):
-            hubs = slices_per_key(links, [end], link_count)
-            renamed = lookup(renamed, names.withColumnRenamed("node", end), [end], hot=hubs)
+            renamed = lookup(renamed, names.withColumnRenamed("node", end), [end], measure=links)
             renamed = renamed.drop(end).withColumnRenamed("component", end)
         links = materialize(_undirected(renamed.where(F.col("a") != F.col("b"))))
-        link_count = links.count()
 
     components = renamings.pop()
     for names in reversed(renamings):
@@ -55,12 +52,10 @@ def find_roots(forest: DataFrame) -> DataFrame:
     while True:
         reached = materialize(reached)
         climbing = reached.where(~F.col("arrived"))
-        under_way = climbing.count()
-        if not under_way:
+        if climbing.isEmpty():
             return reached.select("node", F.col("ancestor").alias("root"), "depth")
         above = reached.toDF("ancestor", "next_ancestor", "next_depth", "next_arrived")
-        hot = slices_per_key(climbing, ["ancestor"], under_way)
-        jumped = lookup(climbing, above, ["ancestor"], hot=hot).select(
+        jumped = lookup(climbing, above, ["ancestor"]).select(
             "node", "next_ancestor", F.col("depth") + F.col("next_depth"), "next_arrived"
         )
         reached = reached.where("arrived").union(jumped)

@@ -33,6 +33,7 @@ def present(rows: DataFrame, *columns: str) -> DataFrame:
     return reduce(lambda kept, column: kept.where(F.col(column).isNotNull()), columns, rows)
 
 
-def few_values(rows: DataFrame, column: Column | str) -> list:
-    """The sorted non-null values of a column that cannot have many, such as a date."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+def distinct_texts(rows: DataFrame, column: Column | str) -> list[str]:
+    """The non-null values of a column that cannot have many, such as a date, as sorted text."""
+    texts = rows.select(column).toDF("value").select(F.col("value").cast("string"))
+    return sorted(text for (text,) in present(texts, "value").distinct().collect())

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
 
 # A chain with at most this many distinct transitions is solved as one small linear system.
 MAX_DIRECT_TRANSITIONS = 2_500

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.operators.ordered import OrderedGroups, group_sum, sum_before
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
 
 OCCURRENCES = "occurrences"
 

@@ -6,69 +6,74 @@ of bounded size. The sample decides only how work is divided, never what the res
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The session setting for the smallest slice worth making, and its default.
 MIN_SLICE_SETTING = "spark.freightlake.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+_DEFAULT_MIN_SLICE_ROWS = 50_000
 
-SAMPLED_ROWS_PER_SLICE = 20
+_SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 65_536
 
 
-def sample_slices(rows: DataFrame, row_count: int | None = None) -> tuple[DataFrame, int] | None:
+def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A sample of the rows, and how many sampled rows stand for one slice.
 
-    None if all rows together fit in a slice. Counts the rows unless ``row_count`` is given.
+    None if all rows together fit in a slice.
     """
     conf = rows.sparkSession.conf
-    total = rows.count() if row_count is None else row_count
-    slices = min(int(conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION, _MAX_SLICES)
-    slice_rows = max(int(conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))), total // slices)
+    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    slices = int(partitions or conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+    smallest = int(conf.get(MIN_SLICE_SETTING, None) or _DEFAULT_MIN_SLICE_ROWS)
+    total = rows.count()
+    slice_rows = max(smallest, total // min(slices, _MAX_SLICES))
     if total <= slice_rows:
         return None
-    per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
+    per_slice = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def slices_per_key(
-    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> dict[int, int]:
-    """How many slices each hot key needs, by the key's ``xxhash64``. Other keys are left out."""
-    sampled = sample_slices(rows.select(F.xxhash64(*keys).alias("key")), row_count)
-    if sampled is None:
-        return {}
-    sample, per_slice = sampled
-    sizes = sample.groupBy("key").agg(F.ceil(F.count("*") / per_slice).alias("slices"))
-    return dict(sizes.where(F.col("slices") > 1).collect())
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: dict[int, int] | None = None,
+    measure: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, spreading hot keys over many tasks.
+    """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
 
-    The rows of a hot key are salted, and its one table row is repeated for every salt. Adaptive
-    execution cannot do this when the table is an aggregate on the same key, the usual case here.
+    A table within Spark's broadcast threshold is left for Spark to broadcast. With a larger one,
+    the rows of each hot key are salted and its table rows repeated for every salt. Adaptive
+    execution cannot do that when the table is an aggregate on the same key, as it often is here.
 
-    ``how`` is an inner join or any left join. ``hot`` is a result of :func:`slices_per_key`;
-    without it ``rows`` is measured first, so it should be cheap to read.
+    ``how`` is an inner join or any left join. Finding the hot keys reads ``rows`` twice more; if
+    that is costly, pass as ``measure`` a cheaper DataFrame with the same keys.
     """
-    hot = slices_per_key(rows, keys) if hot is None else hot
+    measure = rows if measure is None else measure
+    hot = {} if _fits_broadcast(table) else _slices_per_key(measure, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    salts = F.coalesce(_literal_map(hot)[F.xxhash64(*keys)], F.lit(1))
+    needed = F.expr(f"map({', '.join(f'{key}L, {slices}' for key, slices in hot.items())})")
+    salts = F.coalesce(needed[F.xxhash64(*keys)], F.lit(1))
     # The task's number takes part so that even identical rows get different salts.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _literal_map(entries: dict[int, int]) -> Column:
-    return F.expr(f"map({', '.join(f'{key}L, {value}' for key, value in entries.items())})")
+def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many slices each hot key needs, by the key's hash. Other keys are left out."""
+    sampled = sample_slices(rows.select(F.xxhash64(*keys).alias("key")))
+    if sampled is None:
+        return {}
+    sample, per_slice = sampled
+    sizes = sample.groupBy("key").agg(F.ceil(F.count("*") / per_slice).alias("slices"))
+    return dict(sizes.where(F.col("slices") > 1).collect())
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The planner's own test, which PySpark has no call for."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from freightlake.runtime.files import Folder
 from freightlake.schema import BRONZE
 from freightlake.sources.folders import AppendFolder, KeyedFolder
 from freightlake.sources.tables import AppendTable, CatalogTable, KeyedTable, Layout
@@ -54,6 +55,16 @@ class Lakehouse:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
+    def unused_paths(self) -> list[str]:
+        """Folders that no keyed table refers to any more. Expire them while no job is running."""
+        root = Folder(self.spark, self.root)
+        return [
+            path
+            for area in ("silver", "gold", "tables")
+            for name in root.names(f"{area}/*")
+            for path in KeyedFolder(self.spark, root.child(f"{area}/{name}")).unused_paths()
+        ]
+
     def _layer_table(self, layer: str, name: str, layout: Layout) -> KeyedTable:
         if self.namespace:
             return CatalogTable(self.spark, f"{self.namespace}.{layer}_{name}", self.format, layout)

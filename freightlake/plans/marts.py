@@ -7,18 +7,18 @@ suggests: a shipment reported as delivered twice adds two to ``delivered_shipmen
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date
 from freightlake.functions.rules import HIGH_SPEED, LOW_FUEL, is_delivery
-from freightlake.operators.keyed import few_values, present, union_all, upsert
+from freightlake.operators.keyed import distinct_texts, present, union_all, upsert
+from freightlake.operators.skew import lookup
 from freightlake.plans import star
 from freightlake.plans.lakehouse import Lakehouse
-from freightlake.session import run_together
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
+from freightlake.runtime.session import run_together
 from freightlake.sources.tables import KeyedTable, Layout
 
 # An aggregate over events, given how many times each event counts.
@@ -72,7 +72,7 @@ class Mart:
         facts = present(gold.follow_keys(*self.also_reads), key)
         members = gold.members[self.dimension]
         if self.group != self.dimension.columns:
-            return facts.join(members, key).groupBy(*self.group).agg(*self._aggregates())
+            return lookup(facts, members, [key]).groupBy(*self.group).agg(*self._aggregates())
         # A group is one member, so only its totals need to meet the dimension.
         totals = facts.groupBy(key).agg(*self._aggregates())
         return totals.join(members, key).select(*self.group, *self.measures)
@@ -163,7 +163,7 @@ def compare_date_matches(events: DataFrame) -> DataFrame:
     """
     hours = star.DATE.members(star.with_calendar(events))
     active = materialize(hours.groupBy("event_date").agg(F.count("*").alias("active_hours")))
-    weighted = star.with_calendar(events).join(active, "event_date", "left")
+    weighted = lookup(star.with_calendar(events), active, ["event_date"], "left")
     weights = {"_once": F.lit(1), "_by_day": F.coalesce("active_hours", F.lit(1))}
 
     def figures(mart: Mart) -> DataFrame:
@@ -178,7 +178,7 @@ def compare_date_matches(events: DataFrame) -> DataFrame:
     return union_all(figures(mart) for mart in MARTS)
 
 
-def merge_and_restate_days(lake: Lakehouse, events: DataFrame) -> list[date]:
+def merge_and_restate_days(lake: Lakehouse, events: DataFrame) -> list[str]:
     """Merge refined events into Silver and recompute just the days of the daily mart they touch.
 
     Those are the events' own days and the days of the rows they replace. Returns them. The mart
@@ -189,7 +189,7 @@ def merge_and_restate_days(lake: Lakehouse, events: DataFrame) -> list[date]:
     replaced = lake.silver.read().join(changes, "event_id", "left_semi")
     event_date = utc_date("event_timestamp").alias("event_date")
     touched = materialize(changes.select(event_date).union(replaced.select(event_date)).distinct())
-    days = few_values(touched, "event_date")
+    days = distinct_texts(touched, "event_date")
 
     merged_days = upsert(lake.silver.read(days).select(*columns), changes, ["event_id"])
     DAILY_KPI.table(lake).merge(DAILY_KPI.from_events(merged_days), remove=touched)

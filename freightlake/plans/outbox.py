@@ -7,8 +7,8 @@ from freightlake.functions.clock import format_iso, whole_minutes_between
 from freightlake.functions.payload import encode_payload
 from freightlake.operators.asof import asof_join
 from freightlake.operators.keyed import present
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import PAYLOAD
-from freightlake.sources.scratch import materialize
 from freightlake.sources.topics import Topic
 
 

@@ -10,7 +10,7 @@ from freightlake.operators.keyed import union_all
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.marts import MARTS
 from freightlake.plans.star import DIMENSIONS, FACT, fact_table
-from freightlake.session import run_together
+from freightlake.runtime.session import run_together
 from freightlake.sources.tables import KeyedTable
 from freightlake.sources.targets import Target
 

@@ -9,8 +9,8 @@ from freightlake.plans import bronze, marts, outbox, sandbox, silver, star
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.publish import publish, row_counts
 from freightlake.plans.refresh import refresh
+from freightlake.runtime.scratch import materialize, scratch_folder
 from freightlake.sources.datasets import BRONZE, REGISTER, SCANS, SILVER
-from freightlake.sources.scratch import materialize, scratch_folder
 from freightlake.sources.targets import FolderTarget
 from freightlake.sources.topics import FolderTopic
 
@@ -149,7 +149,7 @@ def daily_kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = marts.DAILY_KPI.table(lake)
     daily.replace(marts.DAILY_KPI.from_events(lake.silver.read()))
     days = marts.merge_and_restate_days(lake, silver.refine(lake.bronze.read()))
-    is_restated = F.col("event_date").isin(days).alias("is_restated")
+    is_restated = F.col("event_date").cast("string").isin(days).alias("is_restated")
     return daily.read().select("event_date", *marts.DAILY_KPI.measures, is_restated)
 
 

@@ -11,7 +11,7 @@ from freightlake.plans.marts import write_marts
 from freightlake.plans.publish import publish
 from freightlake.plans.silver import merge_bronze, merge_new_bronze
 from freightlake.plans.star import DateMatch, write_star
-from freightlake.sources.scratch import scratch_scope
+from freightlake.runtime.scratch import scratch_scope
 from freightlake.sources.targets import Target
 
 log = logging.getLogger(__name__)

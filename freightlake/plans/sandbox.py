@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 
 from freightlake.plans.lakehouse import Lakehouse
+from freightlake.runtime.scratch import scratch_folder
 from freightlake.sources.datasets import BRONZE, SILVER
-from freightlake.sources.scratch import scratch_folder
 from freightlake.sources.tables import BatchId
 
 

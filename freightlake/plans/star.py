@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date, utc_hour
 from freightlake.operators.keyed import present
+from freightlake.operators.skew import lookup
 from freightlake.plans.lakehouse import EVENT_LAYOUT, Lakehouse
+from freightlake.runtime.scratch import materialize
+from freightlake.runtime.session import run_together
 from freightlake.schema import LINEAGE
-from freightlake.session import run_together
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import KeyedTable, Layout
 
 DateMatch = Literal["hour", "day"]
@@ -99,13 +100,10 @@ class Star:
         return cls(fact_table(lake).read(), {d: d.table(lake).read() for d in DIMENSIONS})
 
     def follow_keys(self, *dimensions: Dimension) -> DataFrame:
-        """The fact with the columns of the given dimensions. No event is lost.
-
-        Spark broadcasts a dimension if its files are small enough, and else splits skewed keys.
-        """
+        """The fact with the columns of the given dimensions. No event is lost."""
         rows = self.fact
         for dimension in dimensions:
-            joined = rows.join(self.members[dimension], dimension.key, "left")
+            joined = lookup(rows, self.members[dimension], [dimension.key], "left", self.fact)
             rows = joined.select(*rows.columns, *dimension.columns)
         return rows
 
@@ -142,7 +140,7 @@ def match_by_day(events: DataFrame, dim_date: DataFrame) -> DataFrame:
     times. This exists to reproduce their figures. An event without a time appears once.
     """
     dated = events.drop(DATE.key).withColumn("event_date", utc_date("event_timestamp"))
-    return dated.join(dim_date, "event_date", "left")
+    return lookup(dated, dim_date, ["event_date"], "left")
 
 
 def write_star(lake: Lakehouse, events: DataFrame, date_match: DateMatch = "hour") -> None:

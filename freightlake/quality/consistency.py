@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlake.analytics.lifecycle import latest_sending
+from freightlake.analytics.events import latest_sending
 from freightlake.functions.labels import first_label
 from freightlake.operators.keyed import present, union_all
 from freightlake.plans.marts import MARTS

@@ -12,8 +12,8 @@ from freightlake.operators.keyed import present, union_all
 from freightlake.operators.skew import lookup
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.silver import newest_copies
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import MESSAGE_KEY, PAYLOAD, SEND_ORDER
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import Layout
 
 _COMPARED_FIELDS = sorted(set(PAYLOAD.names) - {"event_id"})

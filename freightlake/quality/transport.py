@@ -15,8 +15,8 @@ from freightlake.functions.clock import (
 from freightlake.operators.keyed import present
 from freightlake.operators.ordered import OrderedGroups, max_before, previous_row
 from freightlake.operators.quantiles import OCCURRENCES, quantile, ranked_values
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import MESSAGE_KEY, SEND_ORDER
-from freightlake.sources.scratch import materialize
 
 _WORD_BITS = 64
 

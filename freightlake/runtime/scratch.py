@@ -7,7 +7,7 @@ from tempfile import gettempdir
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlake.sources.files import TemporaryFolder
+from freightlake.runtime.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

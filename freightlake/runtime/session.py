@@ -2,11 +2,23 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PREFERRED = {
+    # Spark's default for instants has no statistics, so a filter on time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream's state lives on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Session windows are merged before the shuffle, so that a hot key does not flood one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -24,6 +36,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def preferred_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply the settings that suit these jobs, except where the session has its own."""
+    unset = {name: value for name, value in _PREFERRED.items() if not spark.conf.get(name, None)}
+    return settings(spark, unset)
+
+
 def run_together(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run one Spark action per item at the same time, so that small jobs share the cluster.
 

@@ -9,7 +9,6 @@ import json
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freightlake.functions.clock import utc_date
-from freightlake.operators.keyed import few_values
+from freightlake.operators.keyed import distinct_texts
+from freightlake.runtime.files import Folder
+from freightlake.runtime.scratch import materialize, scratch_scope
 from freightlake.sources.datasets import stream_parquet
-from freightlake.sources.files import Folder
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import BatchId, Layout
 
 # A day that is spread over this many folders is gathered into one by the next merge.
@@ -75,7 +74,7 @@ class KeyedFolder:
     write) that hold a row it replaces. Of all other stored rows it reads just the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self._spark = spark
         self._root = Folder(spark, path)
         self._layout = layout
@@ -83,14 +82,11 @@ class KeyedFolder:
     def exists(self) -> bool:
         return self._latest() is not None
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         snapshot = self._latest()
         if snapshot is None:
             raise FileNotFoundError(f"no table has been written to {self._root.path}")
-        folders = snapshot.folders
-        if days is not None:
-            wanted = {day.isoformat() for day in days}
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
+        folders = snapshot.folders if days is None else _on_days(snapshot.folders, days)
         return self._scan(StructType.fromJson(snapshot.schema), folders)
 
     def replace(self, rows: DataFrame) -> None:
@@ -109,7 +105,8 @@ class KeyedFolder:
             outdated = incoming.select(*self._layout.keys)
             if remove is not None:
                 outdated = outdated.unionByName(remove.select(*self._layout.keys))
-            folders += self._without(schema, base.folders, outdated)
+            with scratch_scope():
+                folders += self._without(schema, base.folders, outdated)
             progress = progress or base.progress
         self._commit(base, schema, folders, progress)
         return incoming
@@ -127,17 +124,20 @@ class KeyedFolder:
 
     def _without(self, schema: StructType, folders: list[str], outdated: DataFrame) -> list[str]:
         """Folders with the same rows as ``folders``, less those that have an outdated key."""
-        if not folders:
-            return []
-        keys = list(self._layout.keys)
+        keys, day_of = list(self._layout.keys), self._layout.day_of
+        searched = folders
+        if day_of in keys:
+            searched = _on_days(folders, distinct_texts(outdated, utc_date(day_of)))
+        if not searched:
+            return folders
         folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("_folder")
-        stored_keys = self._scan(schema, folders).select(*keys, folder)
+        stored_keys = self._scan(schema, searched).select(*keys, folder)
         # Few incoming rows replace anything. Storing just those keys usually lets Spark broadcast
         # them below, so that the wide stored rows are copied without a shuffle.
         matches = materialize(stored_keys.join(outdated, keys, "left_semi"))
         spread = Counter(map(_day_of, folders))
         crowded = [name for name in folders if spread[_day_of(name)] >= MAX_FOLDERS_PER_DAY]
-        rewritten = {*few_values(matches, "_folder"), *crowded}
+        rewritten = {*distinct_texts(matches, "_folder"), *crowded}
         if not rewritten:
             return folders
         survivors = self._scan(schema, sorted(rewritten)).join(matches, keys, "left_anti")
@@ -155,7 +155,7 @@ class KeyedFolder:
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
-        if self._layout.day_of is None:
+        if self._root.last_name(f"{write}/*.parquet"):
             return [write]
         return [f"{write}/{day}" for day in self._root.names(f"{write}/{_DAY}=*")]
 
@@ -184,5 +184,10 @@ def _day_of(folder: str) -> str:
     return folder.partition(f"{_DAY}=")[2]
 
 
+def _on_days(folders: list[str], days: Collection[str]) -> list[str]:
+    wanted = set(days)
+    return [folder for folder in folders if _day_of(folder) in wanted]
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -5,7 +5,6 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 from operator import and_
 from typing import NamedTuple, Protocol
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
 
 _PROGRESS_PROPERTY = "freightlake.progress"
 
@@ -37,9 +36,12 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns that identify a table's rows, and the instant that divides them into days."""
+    """The columns that identify a table's rows, and the instant that divides them into days.
 
-    keys: tuple[str, ...]
+    If that instant is one of the keys, a merge need not look beyond the days it is given.
+    """
+
+    keys: tuple[str, ...] = ()
     day_of: str | None = None
 
 
@@ -62,8 +64,8 @@ class KeyedTable(Protocol):
     def exists(self) -> bool:
         """Whether the table was ever written."""
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of the given days."""
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given days, written like ``2025-01-09``."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -89,14 +91,16 @@ class CatalogTable:
     spark: SparkSession
     name: str
     format: str
-    layout: Layout = Layout(keys=())
+    layout: Layout = Layout()
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.name)
-        return rows if days is None else rows.where(utc_date(self.layout.day_of).isin(list(days)))
+        if days is None:
+            return rows
+        return rows.where(utc_date(self.layout.day_of).cast("string").isin(list(days)))
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.table(self.name)

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from freightlake.sources.files import Folder
+from freightlake.runtime.files import Folder
 
 
 class Target(Protocol):

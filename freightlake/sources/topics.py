@@ -7,9 +7,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlake.runtime.files import Folder
 from freightlake.schema import MESSAGE
 from freightlake.sources.datasets import stream_parquet
-from freightlake.sources.files import Folder
 from freightlake.sources.folders import AppendFolder
 from freightlake.sources.tables import BatchId
 

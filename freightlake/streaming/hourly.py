@@ -8,8 +8,8 @@ from freightlake.functions.clock import hour_start, parse_iso
 from freightlake.functions.rules import is_delayed, is_delivery, is_valid
 from freightlake.operators.keyed import present
 from freightlake.plans.lakehouse import Lakehouse
+from freightlake.runtime.scratch import materialize
 from freightlake.sources.folders import KeyedFolder
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import BatchId, Layout
 from freightlake.streaming.runner import start_stateful_stream
 from freightlake.streaming.sightings import first_sightings

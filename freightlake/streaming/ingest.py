@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from freightlake.operators.skew import lookup
 from freightlake.plans.bronze import to_bronze
 from freightlake.plans.lakehouse import Lakehouse
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import extend
 from freightlake.sources.folders import AppendFolder
 from freightlake.sources.tables import BatchId
@@ -58,40 +60,26 @@ def ingest(messages: DataFrame, lake: Lakehouse, every: str | None = None) -> St
 def batch_progress(batches: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per batch in :func:`batch_log`: its size, speed, offsets and the backlog it left.
 
-    ``messages`` is what is on the topic now. As with a broker's consumer lag, the backlog is in
-    offsets, so gaps in the offsets count too.
+    ``messages`` is what is on the topic now. A batch's backlog is the messages that later batches
+    took, and those that are still waiting.
     """
-    bounds = messages.groupBy(
-        F.col("msg_topic").alias("kafka_topic"), F.col("msg_partition").alias("kafka_partition")
-    ).agg(F.min("msg_offset").alias("earliest"), F.max("msg_offset").alias("latest"))
-    offsets = F.col("latest") - F.col("earliest") + 1
-    bounds = bounds.withColumn("on_topic", F.sum(offsets).over(Window.partitionBy("kafka_topic")))
-
-    in_order = ("ingestion_timestamp", "batch_id")
-    of_partition = Window.partitionBy("kafka_topic", "kafka_partition").orderBy(*in_order)
-    reached = F.max("last_offset").over(of_partition) - F.col("earliest") + 1
-    advanced = (
-        batches.join(bounds, ["kafka_topic", "kafka_partition"], "left")
-        .withColumn("taken", F.greatest(F.least(reached, offsets), F.lit(0)))
-        .withColumn("advance", F.col("taken") - F.lag("taken", 1, 0).over(of_partition))
-    )
+    reached = batches.groupBy(
+        F.col("kafka_topic").alias("msg_topic"), F.col("kafka_partition").alias("msg_partition")
+    ).agg(F.max("last_offset").alias("reached"))
+    placed = lookup(messages, materialize(reached), ["msg_topic", "msg_partition"], "left")
+    is_waiting = F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached"))
+    waiting = placed.agg(F.count_if(is_waiting)).scalar()
 
     ranges = F.sort_array(F.collect_list(F.array("kafka_partition", "first_offset", "last_offset")))
     written = F.transform(ranges, lambda r: F.format_string("%d:%d-%d", r[0], r[1], r[2]))
-    per_batch = advanced.groupBy("kafka_topic", *in_order, "duration_seconds").agg(
-        F.sum("row_count").alias("row_count"),
-        F.array_join(written, " ").alias("offset_ranges"),
-        F.sum("advance").alias("advance"),
-        F.zeroifnull(F.max("on_topic")).alias("on_topic"),
-    )
-    taken = F.sum("advance").over(Window.partitionBy("kafka_topic").orderBy(*in_order))
-    return per_batch.select(
-        "batch_id",
-        "kafka_topic",
-        "ingestion_timestamp",
-        "row_count",
-        "offset_ranges",
-        "duration_seconds",
-        F.try_divide("row_count", "duration_seconds").alias("rows_per_second"),
-        (F.col("on_topic") - taken).alias("backlog_offsets"),
+    newest_first = Window.partitionBy("kafka_topic").orderBy(F.desc("ingestion_timestamp"))
+    taken_later = F.sum("row_count").over(newest_first) - F.col("row_count")
+    return (
+        batches.groupBy("batch_id", "kafka_topic", "ingestion_timestamp", "duration_seconds")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.try_divide(F.sum("row_count"), "duration_seconds").alias("rows_per_second"),
+            F.array_join(written, " ").alias("offset_ranges"),
+        )
+        .withColumn("backlog_messages", taken_later + waiting)
     )

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlake.models import delay_risk
 from freightlake.plans import sandbox
 from freightlake.plans.refresh import refresh
+from freightlake.runtime.scratch import scratch_folder
 from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER
-from freightlake.sources.scratch import scratch_folder
 from freightlake.sources.targets import FolderTarget
 from freightlake.streaming import hourly, road_times, scoring, screening, shifts, tracking
 from freightlake.streaming.ingest import ingest

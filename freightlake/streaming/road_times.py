@@ -1,7 +1,6 @@
 """Time on the road, from pickup to delivery."""
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -11,12 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from freightlake.functions.clock import in_micros, micros_between, minutes_between, utc_date
 from freightlake.functions.rules import is_delivery
 from freightlake.operators.asof import asof_join
-from freightlake.operators.keyed import few_values, present
+from freightlake.operators.keyed import distinct_texts, present
 from freightlake.operators.skew import lookup
 from freightlake.plans.lakehouse import Lakehouse
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import DELIVERED, PICKED_UP
 from freightlake.sources.folders import KeyedFolder
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import BatchId, Layout
 from freightlake.streaming.runner import start_stream
 
@@ -28,7 +27,7 @@ _DELIVERY = ("delivery_event_id", "shipment_id", "delivered_at")
 
 def road_times(lake: Lakehouse) -> KeyedFolder:
     """The table that :func:`maintain_road_times` keeps current."""
-    return lake.side_table("road_times", Layout(("delivery_event_id",), "delivered_at"))
+    return lake.side_table("road_times", Layout(_DELIVERY, day_of="delivered_at"))
 
 
 def match_pickups(deliveries: DataFrame, pickups: DataFrame, longest_trip: timedelta) -> DataFrame:
@@ -65,7 +64,7 @@ def maintain_road_times(
     those of its own shipments, on the days around its own events.
     """
     matches = road_times(lake)
-    known_pickups = lake.side_table("pickups", Layout(("pickup_event_id",), "picked_up_at"))
+    known_pickups = lake.side_table("pickups", Layout(_PICKUP, day_of="picked_up_at"))
     reach = ceil(longest_trip / timedelta(days=1))
 
     def match(rows: DataFrame, _batch: BatchId) -> None:
@@ -74,11 +73,9 @@ def maintain_road_times(
         new_pickups = events.where(~is_delivery()).drop("status").toDF(*_PICKUP)
         pickups = known_pickups.merge(new_pickups)
         if matches.exists():
-            days = few_values(events, utc_date("event_timestamp"))
-            shipments = materialize(events.select("shipment_id").distinct())
-            affected = _nearby(matches, shipments, days, range(reach + 1)).select(*_DELIVERY)
+            affected = _nearby(matches, events, 0, reach).select(*_DELIVERY)
             deliveries = materialize(deliveries.union(affected).distinct())
-            pickups = materialize(_nearby(known_pickups, shipments, days, range(-reach, reach + 1)))
+            pickups = materialize(_nearby(known_pickups, events, reach, reach))
         matches.merge(match_pickups(deliveries, pickups, longest_trip))
 
     ends = present(silver, "event_timestamp").where(F.col("status").isin(PICKED_UP, DELIVERED))
@@ -86,10 +83,9 @@ def maintain_road_times(
     return start_stream(narrow, lake.checkpoint("road_times"), match, every)
 
 
-def _nearby(
-    table: KeyedFolder, shipments: DataFrame, days: Collection[date], shifts: range
-) -> DataFrame:
-    """The table's rows of the given shipments, on any of the days moved by any of the shifts."""
-    numbers = {day.toordinal() + shift for day in days for shift in shifts}
-    wanted = [date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()]
-    return lookup(table.read(wanted), shipments, ["shipment_id"], "left_semi")
+def _nearby(table: KeyedFolder, events: DataFrame, days_before: int, days_after: int) -> DataFrame:
+    """The table's rows of the events' shipments, on the days around the events."""
+    day = utc_date("event_timestamp")
+    around = F.array(*(F.date_add(day, shift) for shift in range(-days_before, days_after + 1)))
+    stored = table.read(distinct_texts(events, F.explode(around)))
+    return lookup(stored, events.select("shipment_id").distinct(), ["shipment_id"], "left_semi")

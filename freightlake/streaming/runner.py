@@ -6,22 +6,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from freightlake.session import settings
-from freightlake.sources.scratch import materialize, scratch_scope
+from freightlake.runtime.scratch import materialize, scratch_scope
+from freightlake.runtime.session import preferred_settings
 from freightlake.sources.tables import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], object]
 
-# Unless the session says otherwise, state lives on disk rather than on the executors' heaps, and
-# session windows are merged before the shuffle so that a hot key does not flood one task.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 
 def start_stream(
     stream: DataFrame,
@@ -35,17 +25,19 @@ def start_stream(
     With an interval such as ``every="30 seconds"`` the stream runs until it is stopped. Without
     one it takes what is there and ends. After a failure a batch comes again under the same id.
     """
-    context = stream.sparkSession.sparkContext
+    spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # Batches are numbered per checkpoint, and the query's id is the checkpoint's own.
-        batch = BatchId(context.getLocalProperty("sql.streaming.queryId"), number)
+        batch = BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         with scratch_scope():
             handle(rows, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=checkpoint)
+    # A stream keeps the settings that it is started with.
+    with preferred_settings(spark):
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def start_stateful_stream(
@@ -56,12 +48,9 @@ def start_stateful_stream(
     output_mode: Literal["append", "update"] = "update",
 ) -> StreamingQuery:
     """Like :func:`start_stream`, for a stream that keeps state in Spark."""
-    spark = stream.sparkSession
 
     def complete_then_handle(rows: DataFrame, batch: BatchId) -> None:
         # State advances only when a batch is computed in full, even one the handler will skip.
         handle(materialize(rows), batch)
 
-    unset = {k: v for k, v in _STATE_DEFAULTS.items() if spark.conf.get(k, None) is None}
-    with settings(spark, unset):
-        return start_stream(stream, checkpoint, complete_then_handle, every, output_mode)
+    return start_stream(stream, checkpoint, complete_then_handle, every, output_mode)

@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freightlake.models.delay_risk import DelayRiskModel
 from freightlake.operators.keyed import present
-from freightlake.plans.bronze import decode_messages
+from freightlake.plans.bronze import decode_messages, with_position
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.silver import classify
 from freightlake.schema import CREATED, POSITION, extend
 from freightlake.sources.folders import AppendFolder
 from freightlake.streaming.runner import start_stream
-from freightlake.streaming.screening import with_position
 
 
 def delay_scores(lake: Lakehouse) -> AppendFolder:

@@ -9,14 +9,14 @@ from freightlake.functions.clock import parse_iso
 from freightlake.functions.labels import first_label
 from freightlake.functions.rules import DEFAULT_LIMITS, NORMAL, RiskLimits, faults, is_valid
 from freightlake.operators.keyed import present
-from freightlake.operators.skew import lookup, slices_per_key
-from freightlake.plans.bronze import decode_messages
+from freightlake.operators.skew import lookup
+from freightlake.plans.bronze import decode_messages, with_position
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.outbox import with_booking
 from freightlake.plans.silver import classify
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import LINEAGE, PAYLOAD, POSITION, extend
 from freightlake.sources.folders import AppendFolder
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import BatchId
 from freightlake.streaming.runner import start_stateful_stream, start_stream
 from freightlake.streaming.sightings import first_sightings
@@ -58,13 +58,6 @@ def booking_findings(lake: Lakehouse) -> AppendFolder:
     return lake.log("booking_findings", columns)
 
 
-def with_position(decoded: DataFrame) -> DataFrame:
-    """Add the place of each decoded message on the topic, under the topic's own column names."""
-    return decoded.withColumns(
-        {"msg_partition": F.col("kafka_partition"), "msg_offset": F.col("kafka_offset")}
-    )
-
-
 def split_dead_letters(
     messages: DataFrame, lake: Lakehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -126,12 +119,11 @@ def check_bookings(
         "booked_at": booking["created_at"],
         "finding": first_label({"NOT_BOOKED": booking.isNull(), **differences}),
     }
-    hot_ids = slices_per_key(register, ["shipment_id"])
 
     def check(rows: DataFrame, batch: BatchId) -> None:
         events = materialize(rows)
-        shipments = materialize(events.select("shipment_id").distinct())
-        bookings = lookup(register, shipments, ["shipment_id"], "left_semi", hot_ids)
+        shipments = events.select("shipment_id").distinct()
+        bookings = lookup(register, shipments, ["shipment_id"], "left_semi")
         judged = with_booking(events, bookings, "event_timestamp").withColumns(verdict)
         booking_findings(lake).append(present(judged, "finding"), batch)
 

@@ -13,9 +13,9 @@ from freightlake.functions.rules import is_delivery, is_valid
 from freightlake.plans.bronze import decode_messages
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.silver import classify
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import DELIVERED, extend
 from freightlake.sources.folders import AppendFolder, KeyedFolder
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import BatchId, Layout
 from freightlake.streaming.runner import start_stateful_stream, start_stream
 

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from freightlake.functions.rules import DEFAULT_LIMITS, RiskLimits, is_valid
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.silver import classify, newest_copies
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import SEND_ORDER
-from freightlake.sources.scratch import materialize
 from freightlake.sources.tables import BatchId
 from freightlake.streaming.runner import start_stream
 
@@ -28,15 +28,19 @@ def upsert_silver(
     def merge(rows: DataFrame, _batch: BatchId) -> None:
         fresh = newest_copies(rows)
         if lake.silver.exists():
-            fresh = fresh.join(_stored_newer(lake.silver.read(), rows), "event_id", "left_anti")
+            fresh = _unless_outdated(fresh, _stored_since(lake.silver.read(), rows))
         lake.silver.merge(classify(fresh, limits))
 
     return start_stream(bronze.where(is_valid()), lake.checkpoint("silver"), merge, every)
 
 
-def _stored_newer(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The events of ``rows`` whose stored copy was sent later than any of theirs."""
-    sent = F.struct(*SEND_ORDER)
-    # In an inner join a small batch can be broadcast, so that Silver's keys are only scanned.
-    offered = materialize(rows.groupBy("event_id").agg(F.max(sent).alias("offered")))
-    return stored.join(offered, "event_id").where(sent > F.col("offered")).select("event_id")
+def _stored_since(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored copies that were not sent before all of ``rows``. On a timely feed, hardly any."""
+    earliest = rows.agg(F.unix_micros(F.min("kafka_timestamp"))).first()[0]
+    recent = stored.where(F.col("kafka_timestamp") >= F.timestamp_micros(F.lit(earliest)))
+    return materialize(recent.select("event_id", F.struct(*SEND_ORDER).alias("_stored")))
+
+
+def _unless_outdated(fresh: DataFrame, rivals: DataFrame) -> DataFrame:
+    wins = F.col("_stored").isNull() | (F.struct(*SEND_ORDER) >= F.col("_stored"))
+    return fresh.join(rivals, "event_id", "left").where(wins).select(*fresh.columns)

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from freightlake.operators.skew import MIN_SLICE_SETTING
 from freightlake.plans.lakehouse import Lakehouse
-from freightlake.session import settings
-from freightlake.sources.scratch import CHECKPOINT_SETTING, scratch_scope
+from freightlake.runtime.scratch import CHECKPOINT_SETTING, scratch_scope
+from freightlake.runtime.session import settings
 from tests import builders
 
 
@@ -53,8 +53,8 @@ def odd_data(tmp_path_factory):
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Makes even a dozen rows of one key count as a hot key."""
-    with settings(spark, {MIN_SLICE_SETTING: "3"}):
+    """Makes even a dozen rows of one key count as a hot key, and no table as small."""
+    with settings(spark, {MIN_SLICE_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

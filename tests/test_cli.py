@@ -1,10 +1,13 @@
 """The command line, from scans to a report."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from freightlake.catalog import QUERIES
 from freightlake.cli import main
+from freightlake.sources.tables import Layout
 from freightlake.sql_definitions import sql_named
 from tests.compare import assert_same_rows, run_sql
 
@@ -32,6 +35,16 @@ def test_a_query_is_previewed(spark, odd_data, capsys):
     assert "avg_elapsed_minutes" in capsys.readouterr().out
 
 
+def test_superseded_folders_are_listed_but_left_in_place(spark, lake, capsys):
+    table = lake.gold("numbers", Layout())
+    table.replace(spark.range(1))
+    (first,) = Path(lake.root).glob("gold/numbers/rows-*")
+    table.replace(spark.range(2))
+    main(["unused", f"--root={lake.root}"])
+    assert capsys.readouterr().out.split() == [str(first)]
+    assert first.exists()
+
+
 def test_a_job_names_the_option_it_lacks(spark, tmp_path):
     with pytest.raises(SystemExit, match="--topic-folder"):
         main(["stream", "bronze", f"--root={tmp_path}"])

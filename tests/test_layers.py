@@ -188,12 +188,24 @@ def test_restating_moves_an_event_and_removes_its_empty_day(spark, lake):
     daily.replace(marts.DAILY_KPI.from_events(lake.silver.read()).withColumn("year", F.lit(0)))
     corrections = frame(spark, [silver_row("b", 2 * DAY), silver_row("c", None)], SILVER)
 
-    assert marts.merge_and_restate_days(lake, corrections) == [date(2025, 1, 7), date(2025, 1, 8)]
-    assert marts.merge_and_restate_days(lake, corrections) == [date(2025, 1, 8)]
+    assert marts.merge_and_restate_days(lake, corrections) == ["2025-01-07", "2025-01-08"]
+    assert marts.merge_and_restate_days(lake, corrections) == ["2025-01-08"]
     stored = tuples(daily.read(), "event_date", "year", "total_events")
     assert stored == [(date(2025, 1, 6), 0, 1), (date(2025, 1, 8), 2025, 1)]
 
 
+def test_restating_copes_with_the_ends_of_the_calendar(spark, lake):
+    times = ["0001-01-01T00:00:00+02:00", "9999-12-31T23:59:59-02:00"]
+    events = [bronze_row(n, payload(f"e{n}", event_time=time)) for n, time in enumerate(times)]
+    lake.silver.replace(frame(spark, [], SILVER))
+    for _ in range(2):
+        days = marts.merge_and_restate_days(lake, refine(frame(spark, events, BRONZE)))
+    assert days == ["+10000-01-01", "0000-12-31"]
+    daily = marts.DAILY_KPI.table(lake).read()
+    assert tuples(daily, "year", "total_events") == [(0, 1), (10000, 1)]
+    assert lake.silver.read(days).count() == 2
+
+
 def test_published_messages_carry_the_booked_scans(spark, odd_data, any_slices):
     sent = queries.event_messages_publish(spark, odd_data)
     assert_same_rows(sent.select(*PAYLOAD.names), run_sql(sql_named("booked_scans"), odd_data))

@@ -171,7 +171,7 @@ def test_a_reading_is_judged_by_its_own_vehicle(spark, any_slices):
     ]
     found = find_anomalies(frame(spark, rows, SILVER.schema))
     assert tuples(found, "event_id", "measure", "missed_by_limits") == [
-        ("reefer 19", "fuel_used_pct", True),
+        ("reefer 19", "fuel_pct_per_hour", True),
         ("reefer 4", "temperature_c", True),
         ("van 7", "vehicle_speed_kmh", True),
         ("van 8", "temperature_c", False),

@@ -16,8 +16,8 @@ from freightlake.operators.markov import absorption
 from freightlake.operators.ordered import OrderedGroups
 from freightlake.operators.quantiles import lower_quantile, quantile, ranked_values
 from freightlake.operators.skew import lookup
-from freightlake.session import settings
-from freightlake.sources.scratch import materialize
+from freightlake.runtime.scratch import materialize
+from freightlake.runtime.session import settings
 from tests.compare import assert_same_rows, records, tuples
 
 KEYS = ["hot"] * 5 + [None, None, "", "a", "b"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightlake.models import delay_risk
 from freightlake.plans import sandbox
-from freightlake.plans.bronze import decode_messages
+from freightlake.plans.bronze import decode_messages, with_position
 from freightlake.plans.silver import classify
 from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER, Dataset, stream_parquet
 from freightlake.sql_definitions import sql_named
@@ -122,7 +122,7 @@ def test_a_rough_feed_is_scored_like_a_batch(spark, lake, odd_data):
     model = delay_risk.train(SILVER.read(spark, odd_data), path)
     run_odd_rows(lake, MESSAGES, lambda rows, _: scoring.score_new_shipments(rows, path, lake))
     scores = scoring.delay_scores(lake).read()
-    events = screening.with_position(classify(decode_messages(MESSAGES.read(spark, odd_data))))
+    events = with_position(classify(decode_messages(MESSAGES.read(spark, odd_data))))
     created = events.where("status = 'CREATED' AND shipment_id IS NOT NULL")
     assert_same_rows(scores, model.score(created).select(*scores.columns))
     assert all(0 <= probability <= 1 for (probability,) in tuples(scores, "delay_probability"))
@@ -153,7 +153,7 @@ def test_ingestion_reports_offsets_and_backlog(spark, lake, caplog):
 
     assert "batch 0, partition 0: offsets 10 to 11" in caplog.text
     progress = batch_progress(batch_log(lake).read(), spark.read.parquet(str(feed.folder)))
-    assert tuples(progress, "batch_id", "row_count", "offset_ranges", "backlog_offsets") == [
+    assert tuples(progress, "batch_id", "row_count", "offset_ranges", "backlog_messages") == [
         (0, 2, "0:10-11", 4),
         (1, 2, "0:12-12 1:5-5", 2),
     ]

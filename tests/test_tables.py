@@ -1,6 +1,5 @@
 """Stored tables, scratch space and topics."""
 
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -10,11 +9,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from freightlake.runtime.files import Folder
+from freightlake.runtime.scratch import scratch_folder, scratch_scope
 from freightlake.schema import MESSAGE
 from freightlake.sources import folders
-from freightlake.sources.files import Folder
 from freightlake.sources.folders import AppendFolder, KeyedFolder
-from freightlake.sources.scratch import scratch_folder, scratch_scope
 from freightlake.sources.tables import BatchId, CatalogTable, Layout
 from freightlake.sources.topics import FolderTopic, KafkaTopic
 from tests.builders import DAY, at, frame, message
@@ -63,9 +62,18 @@ def test_merge_rewrites_only_the_days_that_hold_replaced_rows(table, rows):
     assert [Path(path).name for path in table.unused_paths()] == ["utc_day=2025-01-06"]
 
 
+def test_a_merge_by_time_does_not_open_other_days(spark, tmp_path, rows):
+    table = KeyedFolder(spark, str(tmp_path), Layout(keys=("k", "t"), day_of="t"))
+    table.replace(rows(("a", 0, 1), ("a", 1, 2)))
+    for file in tmp_path.glob("*/utc_day=2025-01-06/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    table.merge(rows(("a", 1, 9)))
+    assert tuples(table.read(["2025-01-07"]), "v") == [(9,)]
+
+
 def test_reading_days_opens_no_other_files(table, rows):
     table.replace(rows(("a", 0, 1), ("b", 1, 2), ("c", None, 3)))
-    one_day = table.read([date(2025, 1, 7), date(2030, 1, 1)])
+    one_day = table.read(["2025-01-07", "2030-01-01"])
     assert tuples(one_day, "k") == [("b",)]
     assert len(one_day.inputFiles()) == 1
 
@@ -130,7 +138,7 @@ def test_a_catalog_table_is_created_noted_and_replaced(spark, rows):
     assert (table.exists(), table.progress()) == (False, None)
     table.merge(rows(("a", 0, 1), ("b", 1, 2)), progress="it's 7")
     assert table.progress() == "it's 7"
-    assert tuples(table.read([date(2025, 1, 7)]), "k") == [("b",)]
+    assert tuples(table.read(["2025-01-07"]), "k") == [("b",)]
     table.replace(rows(("c", 0, 3)))
     table.append(rows(("d", 0, 4)), BatchId.unique())
     assert tuples(table.read(), "k") == [("c",), ("d",)]
