@@ -43,7 +43,7 @@ class Invocation:
     def lake(self) -> Lakehouse:
         """The lakehouse at ``--root``."""
         args = self.args
-        return Lakehouse(self.spark, args.root, args.bronze, args.namespace, args.table_format)
+        return Lakehouse(self.spark, args.root, args.bronze, args.table_format, args.namespace)
 
     def topic(self) -> Topic:
         """The Kafka topic, or else the folder that stands in for it."""
@@ -225,8 +225,8 @@ def _lakehouse_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--root", required=True, help="folder of the lakehouse")
     options.add_argument("--bronze", help="folder of Bronze, if not under the root")
-    options.add_argument("--namespace", help="keep the three layers as tables in this namespace")
-    options.add_argument("--table-format", default="delta", help="the format of those tables")
+    options.add_argument("--table-format", help="transactional format of the layers, such as delta")
+    options.add_argument("--namespace", help="keep those tables in this namespace of the catalog")
     return options
 
 

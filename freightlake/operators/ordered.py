@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from freightlake.operators.skew import sample_slices
+from freightlake.runtime.scratch import materialize
 
 _SLICE = "_slice"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -138,7 +139,7 @@ class OrderedGroups:
             name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
         }
         # The number of slices has a fixed upper bound, so their summaries are safe to broadcast.
-        carried = F.broadcast(self._carry(scans))
+        carried = F.broadcast(materialize(self._carry(scans)))
         joined = self._sliced.withColumns(within).join(
             carried, F.struct(*self._keys, _SLICE) == F.col("_carried_to"), "left"
         )

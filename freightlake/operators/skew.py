@@ -35,6 +35,12 @@ def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would broadcast the table. This is the planner's own test of its size."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -52,7 +58,7 @@ def lookup(
     that is costly, pass as ``measure`` a cheaper DataFrame with the same keys.
     """
     measure = rows if measure is None else measure
-    hot = {} if _fits_broadcast(table) else _slices_per_key(measure, keys)
+    hot = {} if fits_broadcast(table) else _slices_per_key(measure, keys)
     if not hot:
         return rows.join(table, list(keys), how)
     needed = F.expr(f"map({', '.join(f'{key}L, {slices}' for key, slices in hot.items())})")
@@ -71,9 +77,3 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sample, per_slice = sampled
     sizes = sample.groupBy("key").agg(F.ceil(F.count("*") / per_slice).alias("slices"))
     return dict(sizes.where(F.col("slices") > 1).collect())
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    """The planner's own test, which PySpark has no call for."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

@@ -18,21 +18,27 @@ class Lakehouse:
     """Bronze, Silver and Gold tables, the outputs of streams and their checkpoints.
 
     Everything is a Parquet folder under ``root``, and Bronze may lie elsewhere at ``bronze_path``.
-    With a ``namespace``, the three layers are catalog tables of the given ``format`` instead.
+    With a ``table_format`` such as ``delta``, the three layers are tables of that format instead:
+    in the catalog's ``namespace`` if one is given, and else at the same paths.
     """
 
     spark: SparkSession
     root: str
     bronze_path: str | None = None
+    table_format: str | None = None
     namespace: str | None = None
-    format: str = "delta"
+
+    def __post_init__(self) -> None:
+        if self.namespace and not self.table_format:
+            raise ValueError("tables in a namespace need a table format")
 
     @property
     def bronze(self) -> AppendTable:
         """Every message as it arrived."""
-        if self.namespace:
-            return CatalogTable(self.spark, f"{self.namespace}.bronze_shipments", self.format)
-        return AppendFolder(self.spark, self.bronze_path or f"{self.root}/bronze/shipments", BRONZE)
+        path = self.bronze_path or f"{self.root}/bronze/shipments"
+        if self.table_format:
+            return self._catalog_table("bronze_shipments", path, Layout())
+        return AppendFolder(self.spark, path, BRONZE)
 
     @property
     def silver(self) -> KeyedTable:
@@ -66,6 +72,11 @@ class Lakehouse:
         ]
 
     def _layer_table(self, layer: str, name: str, layout: Layout) -> KeyedTable:
-        if self.namespace:
-            return CatalogTable(self.spark, f"{self.namespace}.{layer}_{name}", self.format, layout)
-        return KeyedFolder(self.spark, f"{self.root}/{layer}/{name}", layout)
+        path = f"{self.root}/{layer}/{name}"
+        if self.table_format:
+            return self._catalog_table(f"{layer}_{name}", path, layout)
+        return KeyedFolder(self.spark, path, layout)
+
+    def _catalog_table(self, name: str, path: str, layout: Layout) -> CatalogTable:
+        address = f"{self.namespace}.{name}" if self.namespace else f"{self.table_format}.`{path}`"
+        return CatalogTable(self.spark, address, self.table_format, layout)

@@ -11,6 +11,9 @@ from freightlake import schema
 # What a report reads: a data folder, or DataFrames by dataset name, such as a lakehouse's tables.
 Inputs = str | Mapping[str, DataFrame]
 
+# A long backlog is worked off in batches of this size, so that a failure loses little progress.
+_BYTES_PER_BATCH = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -45,6 +48,8 @@ def stream_parquet(
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     # The file source takes folders and patterns only, so the last name is written as a pattern.
     parent, separator, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from freightlake.functions.clock import utc_date
 from freightlake.operators.keyed import distinct_texts
+from freightlake.operators.skew import fits_broadcast
 from freightlake.runtime.files import Folder
 from freightlake.runtime.scratch import materialize, scratch_scope
 from freightlake.sources.datasets import stream_parquet
@@ -124,24 +125,26 @@ class KeyedFolder:
 
     def _without(self, schema: StructType, folders: list[str], outdated: DataFrame) -> list[str]:
         """Folders with the same rows as ``folders``, less those that have an outdated key."""
-        keys, day_of = list(self._layout.keys), self._layout.day_of
-        searched = folders
-        if day_of in keys:
-            searched = _on_days(folders, distinct_texts(outdated, utc_date(day_of)))
-        if not searched:
-            return folders
-        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("_folder")
-        stored_keys = self._scan(schema, searched).select(*keys, folder)
-        # Few incoming rows replace anything. Storing just those keys usually lets Spark broadcast
-        # them below, so that the wide stored rows are copied without a shuffle.
-        matches = materialize(stored_keys.join(outdated, keys, "left_semi"))
+        matches = self._locate(schema, folders, outdated)
         spread = Counter(map(_day_of, folders))
         crowded = [name for name in folders if spread[_day_of(name)] >= MAX_FOLDERS_PER_DAY]
         rewritten = {*distinct_texts(matches, "_folder"), *crowded}
+        kept = [name for name in folders if name not in rewritten]
         if not rewritten:
-            return folders
-        survivors = self._scan(schema, sorted(rewritten)).join(matches, keys, "left_anti")
-        return [name for name in folders if name not in rewritten] + self._write(survivors)
+            return kept
+        affected = self._scan(schema, sorted(rewritten))
+        survivors = affected.join(matches, list(self._layout.keys), "left_anti")
+        # Few rows replace anything, so their keys are usually broadcast and the days stay together.
+        return kept + self._write(survivors, gather_days=not fits_broadcast(matches))
+
+    def _locate(self, schema: StructType, folders: list[str], wanted: DataFrame) -> DataFrame:
+        """Those of the wanted keys that are stored, each with its ``_folder``."""
+        keys, day_of = list(self._layout.keys), self._layout.day_of
+        if day_of in keys:
+            folders = _on_days(folders, distinct_texts(wanted, utc_date(day_of)))
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("_folder")
+        stored = self._scan(schema, folders).select(*keys, folder)
+        return materialize(stored.join(wanted, keys, "left_semi"))
 
     def _write(self, rows: DataFrame, gather_days: bool = False) -> list[str]:
         """Store rows in new folders. ``gather_days`` trades a shuffle for fewer, larger files."""

@@ -144,9 +144,10 @@ class CatalogTable:
             changes = changes.unionByName(
                 gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True
             )
-        same_key = reduce(and_, (F.col(f"{self.name}.{k}") == F.col(f"changes.{k}") for k in keys))
-        values = {column: F.col(f"changes.{column}") for column in rows.columns}
-        is_gone = F.col("changes._gone")
-        statement = changes.alias("changes").mergeInto(self.name, same_key)
-        statement = statement.whenMatched(is_gone).delete().whenMatched().update(values)
-        statement.whenNotMatched(~is_gone).insert(values).merge()
+        # Distinct column names spare qualifying the table's, which not every kind of name allows.
+        values = {column: F.col(f"_new_{column}") for column in rows.columns}
+        changes = changes.withColumnsRenamed({column: f"_new_{column}" for column in values})
+        same_key = reduce(and_, (F.col(key) == values[key] for key in keys))
+        statement = changes.mergeInto(self.name, same_key).whenMatched(F.col("_gone")).delete()
+        statement = statement.whenMatched().update(values)
+        statement.whenNotMatched(~F.col("_gone")).insert(values).merge()

@@ -15,6 +15,8 @@ from freightlake.sources.tables import BatchId
 
 DEFAULT_TOPIC = "shipment_events"
 
+# A new stream starts at the oldest message, and works off a long backlog in several batches.
+_READ_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
 # A message counts as sent once every replica has it, and a failed send is tried five more times.
 _DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
 
@@ -33,7 +35,7 @@ class Topic(Protocol):
 class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector must be on the class path.
 
-    ``options`` go to the connector, for credentials or a limit such as ``maxOffsetsPerTrigger``.
+    ``options`` go to the connector, for credentials or to override the defaults above.
     """
 
     spark: SparkSession
@@ -42,7 +44,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        options = self._options(subscribe=self.name, **_READ_OPTIONS)
         records = self.spark.readStream.format("kafka").options(**options).load()
         return records.select(*(F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE.names))
 

@@ -2,6 +2,7 @@
 
 import logging
 import os
+from dataclasses import replace
 from unittest.mock import MagicMock
 
 import pytest
@@ -80,6 +81,14 @@ def test_a_failed_stage_stops_the_run_and_a_rerun_recovers(lake, target, monkeyp
     assert dict(tuples(row_counts(refresh(lake, target)))) == SAMPLE_COUNTS
 
 
+def test_a_first_refresh_can_build_the_layers_in_a_catalog(spark, lake, target):
+    spark.sql("CREATE NAMESPACE logistics")
+    catalogued = replace(lake, table_format="parquet", namespace="logistics")
+    catalogued.bronze.append(lake.bronze.read(), BatchId.unique())
+    assert dict(tuples(row_counts(refresh(catalogued, target)))) == SAMPLE_COUNTS
+    assert spark.table("logistics.gold_status_kpi").count() == 7
+
+
 def test_a_failed_export_leaves_the_earlier_table(spark, target):
     rows = spark.range(3)
     target.write("T", rows)

@@ -191,6 +191,7 @@ def test_a_kafka_topic_reads_from_the_start_and_hides_its_options(spark):
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "shipment_events",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500000000",
         "kafka.ssl.key.password": "made-up",
     }
     assert "made-up" not in repr(topic)
