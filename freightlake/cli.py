@@ -87,7 +87,10 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], ...]] = {
     "shifts": (shifts.maintain_shifts, Invocation.events),
     "road-times": (road_times.maintain_road_times, Invocation.events),
 }
-_TRAINERS = {"delay-risk": delay_risk.train, "delivery-time": delivery_time.train_and_evaluate}
+_TRAINERS = {
+    "delay-risk": delay_risk.train_and_evaluate,
+    "delivery-time": delivery_time.train_and_evaluate,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,6 +1,5 @@
 """How likely a shipment is to be late, judged at the time of booking."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,18 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.rules import is_delivery
-from freightlake.models.features import (
-    FEATURES,
-    booking_inputs,
-    is_held_out,
-    with_features,
-    with_prior,
-)
+from freightlake.models.evaluation import is_held_out, report_quality
+from freightlake.models.features import FEATURES, booking_inputs, with_features, with_prior
 from freightlake.operators.keyed import present
 from freightlake.runtime.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _FEATURE_SLOTS = 2**14
 _MAX_ITERATIONS = 20
 # The penalty is that of a normal prior on each weight, so it fades as the history grows.
@@ -73,11 +65,14 @@ def train(silver: DataFrame, path: str) -> DelayRiskModel:
     return DelayRiskModel.fit(labelled_deliveries(silver).where(~F.col("is_test")), path)
 
 
-def evaluate(model: DelayRiskModel, silver: DataFrame) -> DataFrame:
-    """Score every labelled delivery, and log how well the model ranks the held-out ones."""
-    scored = model.score(labelled_deliveries(silver))
+def train_and_evaluate(silver: DataFrame, path: str) -> DataFrame:
+    """Like :func:`train`, and also report how well the model ranks the held-out deliveries.
+
+    Returns every labelled delivery with its score.
+    """
+    scored = train(silver, path).score(labelled_deliveries(silver))
     scored = materialize(scored.select("event_id", "is_test", "is_delayed", "delay_probability"))
-    log.info("area under the ROC curve on test rows: %s", area_under_roc(scored.where("is_test")))
+    report_quality(silver.sparkSession, path, roc_area=area_under_roc(scored.where("is_test")))
     return scored
 
 

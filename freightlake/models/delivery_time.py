@@ -1,6 +1,5 @@
 """How many minutes remain until a shipment is delivered, judged at each tracking event."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.clock import minutes_between
 from freightlake.functions.rules import is_delivery
+from freightlake.models.evaluation import is_held_out, report_quality
 from freightlake.models.features import (
     FEATURES,
     booking_inputs,
     estimate_minutes,
-    is_held_out,
     with_features,
     with_prior,
 )
@@ -22,8 +21,6 @@ from freightlake.operators.keyed import present
 from freightlake.runtime.scratch import materialize
 from freightlake.schema import EVENT_ORDER, STAGES
 
-log = logging.getLogger(__name__)
-
 _OPEN_STAGES = range(1, len(STAGES))
 _TIMING = ("event_timestamp", "elapsed_minutes", "estimated_delivery_minutes")
 _INPUTS = ("event_id", "warehouse", "is_fragile", "delivery_progress", *_TIMING)
@@ -97,13 +94,13 @@ def labelled_events(silver: DataFrame) -> DataFrame:
 def train_and_evaluate(silver: DataFrame, path: str) -> DataFrame:
     """Fit a model to all but the last week, save it at ``path`` and predict every labelled event.
 
-    Logs the error on the held-out events beside that of the booked estimate.
+    Reports the error on the held-out events beside that of the booked estimate.
     """
     examples = materialize(labelled_events(silver))
     model = DeliveryTimeModel.fit(examples.where(~F.col("is_test")), path)
     predicted = model.predict(examples)
     errors = median_errors(predicted.where("is_test"))
-    log.info("median error on test rows: %s minutes; of the booked estimate: %s", *errors)
+    report_quality(silver.sparkSession, path, **errors.asDict())
     return predicted.select("event_id", "is_test", "actual_minutes", "predicted_minutes")
 
 
@@ -128,8 +125,8 @@ def expected_arrivals(model: DeliveryTimeModel, silver: DataFrame) -> DataFrame:
 
 
 def median_errors(predicted: DataFrame) -> Row:
-    """The median absolute error in minutes of the ``model`` and of the ``booked`` estimate."""
-    guesses = {"model": F.col("predicted_minutes"), "booked": _booked_minutes_left()}
+    """The median absolute error in minutes of the model and of the booked estimate."""
+    guesses = {"model_error": F.col("predicted_minutes"), "booked_error": _booked_minutes_left()}
     errors = {name: F.abs(guess - F.col("actual_minutes")) for name, guess in guesses.items()}
     return predicted.agg(*(_median(error).alias(name) for name, error in errors.items())).first()
 

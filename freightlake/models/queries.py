@@ -10,9 +10,8 @@ from freightlake.sources.datasets import SILVER, Inputs
 
 def delay_risk_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Train and save the delay model; return its probability for every past delivery."""
-    silver = SILVER.read(spark, inputs)
-    model = delay_risk.train(silver, f"{scratch_folder(spark)}/delay_risk")
-    return delay_risk.evaluate(model, silver)
+    path = f"{scratch_folder(spark)}/delay_risk"
+    return delay_risk.train_and_evaluate(SILVER.read(spark, inputs), path)
 
 
 def delivery_time_model(spark: SparkSession, inputs: Inputs) -> DataFrame:

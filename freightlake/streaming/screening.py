@@ -88,18 +88,25 @@ def raise_risk_alerts(
     lake: Lakehouse,
     every: str | None = None,
     limits: RiskLimits = DEFAULT_LIMITS,
+    resend_horizon: str | None = None,
 ) -> StreamingQuery:
     """Append an alert for every risk or delay of a valid event, once however often it is resent.
 
-    Resends can come weeks later, so the alerts raised are remembered for good, on disk.
+    By default the alerts raised are remembered for good, on disk. If senders never resend after a
+    ``resend_horizon`` such as ``"30 days"``, naming it lets Spark forget older ones.
     """
     events = classify(decode_messages(messages).where(is_valid()), limits)
     delay = first_label({"DELAYED": F.col("is_delayed")}, NORMAL)
     risks = F.array_remove(F.array("fuel_risk", "speed_risk", "temperature_risk", delay), NORMAL)
-    alerts = events.select("event_id", "shipment_id", F.explode(risks).alias("alert"))
-    return start_stateful_stream(
-        first_sightings(alerts), lake.checkpoint("risk_alerts"), risk_alerts(lake).append, every
-    )
+    alerts = events.withColumn("alert", F.explode(risks))
+    keys = ["event_id", "shipment_id", "alert"]
+    if resend_horizon:
+        timed = alerts.withWatermark("kafka_timestamp", resend_horizon)
+        new, mode = timed.dropDuplicatesWithinWatermark(keys).select(*keys), "append"
+    else:
+        new, mode = first_sightings(alerts.select(*keys)), "update"
+    checkpoint = lake.checkpoint("risk_alerts")
+    return start_stateful_stream(new, checkpoint, risk_alerts(lake).append, every, mode)
 
 
 def check_bookings(

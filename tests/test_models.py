@@ -1,5 +1,6 @@
 """Models are judged on rows that they did not learn from."""
 
+import json
 import math
 from datetime import timedelta
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from freightlake.models import delay_risk, queries
 from freightlake.models.anomalies import find_anomalies
 from freightlake.models.driver_segments import TRAITS, segment
-from freightlake.models.features import is_held_out
+from freightlake.models.evaluation import QUALITY_FILE, is_held_out
 from freightlake.models.volume_forecast import backtest_week
 from freightlake.sources.datasets import SILVER
 from freightlake.sql_definitions import expand, sql_named
@@ -25,14 +26,14 @@ def area_under_roc(rows):
     return (np.sign(scores[is_late, None] - scores[~is_late]).mean() + 1) / 2
 
 
-def test_delay_risk_ranks_unseen_deliveries_and_is_calibrated(spark, supplied_data):
-    scored = queries.delay_risk_model(spark, supplied_data(0.1))
-    rows = scored.toPandas()
+def test_delay_risk_ranks_unseen_deliveries_and_is_calibrated(spark, supplied_data, tmp_path):
+    silver, path = SILVER.read(spark, supplied_data(0.1)), tmp_path / "model"
+    rows = delay_risk.train_and_evaluate(silver, str(path)).toPandas()
     training, test = rows[~rows.is_test], rows[rows.is_test]
     assert len(test) >= 500
     assert area_under_roc(test) >= 0.75
     assert training.delay_probability.mean() == pytest.approx(training.is_delayed.mean(), abs=0.01)
-    reported = delay_risk.area_under_roc(scored.where("is_test"))
+    reported = json.loads((path / QUALITY_FILE).read_text())["roc_area"]
     assert reported == pytest.approx(area_under_roc(test), abs=0.002)
 
 

@@ -4,6 +4,7 @@ import logging
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -201,7 +202,7 @@ def test_later_pickups_revise_a_match(lake):
 
 
 def test_a_lateness_closes_old_hours_and_frees_their_state(lake):
-    feed = Feed(lake, BRONZE, lambda rows, _: hourly.maintain_hourly_kpi(rows, lake, None, "1 day"))
+    feed = Feed(lake, BRONZE, partial(hourly.maintain_hourly_kpi, lateness="1 day"))
     feed.run([bronze_row(0, payload("a", 0))])
     state = feed.run([bronze_row(1, payload("b", 5 * DAY))]).lastProgress.stateOperators[0]
     feed.run([bronze_row(2, payload("c", 0)), bronze_row(3, payload("d", 5 * DAY))])
@@ -210,6 +211,17 @@ def test_a_lateness_closes_old_hours_and_frees_their_state(lake):
     assert stored == [(at(0), 1), (at(5 * DAY), 2)]
 
 
+def test_a_resend_horizon_frees_old_alerts(lake):
+    def low_fuel(offset, event_id, sent):
+        return message(offset, payload(event_id, fuel_level_pct=5), sent)
+
+    feed = Feed(lake, MESSAGES, partial(screening.raise_risk_alerts, resend_horizon="1 day"))
+    feed.run([low_fuel(0, "a", 0)])
+    query = feed.run([low_fuel(1, "a", HOUR), low_fuel(2, "b", 5 * DAY)])
+    assert tuples(screening.risk_alerts(lake).read(), "event_id") == [("a",), ("b",)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_closed_shipments_are_announced_once_and_forgotten(lake):
     def report(offset, shipment_id, status, sent, happened=None):
         event = payload(f"e{offset}", happened or sent, shipment_id=shipment_id, status=status)
