@@ -71,6 +71,7 @@ def daily_backlog(silver: DataFrame) -> DataFrame:
         .groupBy("warehouse", utc_date("moved_at").alias("event_date"))
         .agg(F.sum(1 - F.col("closes")).alias("opened"), F.sum("closes").alias("closed"))
     )
+    # From here on there is one row per warehouse and day, so no group can outgrow the calendar.
     calendar = days.agg(F.collect_set("event_date")).scalar()
     warehouses = days.select("warehouse").distinct().withColumn("calendar", calendar)
     quiet_days = warehouses.select("warehouse", F.explode("calendar").alias("event_date"))
@@ -130,6 +131,7 @@ def survival_curve(silver: DataFrame) -> DataFrame:
         F.count_if("is_delivered").alias("delivered"),
         F.count_if(~F.col("is_delivered")).alias("censored"),
     )
+    # A warehouse is down to one row per hour by now, however many shipments it has.
     warehouse = Window.partitionBy("warehouse")
     ended = F.col("delivered") + F.col("censored")
     at_risk = F.sum(ended).over(warehouse.orderBy(F.desc("elapsed_hour")))
@@ -180,6 +182,7 @@ def rolling_kpi(silver: DataFrame) -> DataFrame:
         .groupBy("warehouse", "shipment_id", utc_date("event_timestamp").alias("day"))
         .agg(F.count("*").alias("events"), F.count_if("is_delayed").alias("delayed"))
     )
+    # Even a fallback label is down to one row per warehouse and day by now.
     previous_day = F.lag("day").over(Window.partitionBy("warehouse", "shipment_id").orderBy("day"))
     totals = (
         shipment_days.withColumn("gap", F.least(F.datediff("day", previous_day), F.lit(_WEEK)))

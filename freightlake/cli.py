@@ -206,7 +206,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("--export-connector", help="publish through this format, such as jdbc")
     _add_options_file(batch, "--export-options")
     batch.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these")
-    batch.add_argument("--incremental", action="store_true", help="merge only new Bronze rows")
+    batch.add_argument("--incremental", action="store_true", help="apply only new Bronze rows")
     batch.add_argument("--date-match", choices=("hour", "day"), default="hour")
 
     command(_compact, lake).add_argument("--output", required=True, help="folder to create")

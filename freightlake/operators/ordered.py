@@ -106,16 +106,12 @@ class OrderedGroups:
         The rows are counted and sampled first, so they should be cheap to read.
         """
         position = F.struct(F.xxhash64(*keys).alias("_group"), *order)
-        positions = rows.select(position.alias("position"))
-        cuts = _choose_cuts(positions)
+        cuts = _choose_cuts(rows.select(position.alias("position")))
         if not cuts:
             return cls(rows, keys, order, None)
         is_large = F.xxhash64(*keys).isin(sorted({group for group, _ in cuts}))
-        # The cuts become a constant of the plan, so a retried task slices exactly as before.
-        listed = F.lit(f"[{','.join(text for _, text in cuts)}]")
-        constant = F.from_json(listed, ArrayType(positions.schema[0].dataType), _EXACT_JSON)
-        number = F.when(is_large, _count_up_to(constant, len(cuts), position)).otherwise(0)
-        return cls(rows.withColumn(_SLICE, number), keys, order, is_large)
+        sliced = _number_slices(rows, F.when(is_large, position), [text for _, text in cuts])
+        return cls(sliced, keys, order, is_large)
 
     @property
     def rows(self) -> DataFrame:
@@ -191,12 +187,17 @@ def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     return [(group_hash, text) for group_hash, _, text in sorted(cuts)]
 
 
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+def _number_slices(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
+    """Add how many cuts lie at or before each row's position, or 0 if it has none.
 
-    def advance(count: Column, stride: Column) -> Column:
-        reaches = F.get(ascending, count + stride - 1) <= value
-        return F.when(reaches, count + stride).otherwise(count)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    The cuts become constants of the plan, so a retried task slices exactly as before. The binary
+    search through them is one projection per step, which Spark compiles, unlike a lambda.
+    """
+    kind = rows.select(position).schema[0].dataType.toNullable()
+    rows = rows.withColumns({"_position": position.cast(kind), _SLICE: F.lit(0)})
+    for step in reversed(range(len(cuts).bit_length())):
+        midpoints = cuts[2**step - 1 :: 2 ** (step + 1)]
+        constant = F.from_json(F.lit(f"[{','.join(midpoints)}]"), ArrayType(kind), _EXACT_JSON)
+        is_beyond = F.get(constant, F.col(_SLICE)) <= F.col("_position")
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_beyond, 1).otherwise(0))
+    return rows.drop("_position")

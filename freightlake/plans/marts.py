@@ -43,53 +43,44 @@ def _mean(column: str) -> Measure:
 
 @dataclass(frozen=True)
 class Mart:
-    """Measures per group, where the group's columns come from one dimension."""
+    """Measures per group of events.
+
+    A group is named by its ``keys`` and described by its ``details``, all columns of ``dimension``.
+    ``also_reads`` lists other dimensions whose columns the measures use.
+    """
 
     name: str
     dimension: star.Dimension
-    group: tuple[str, ...]
+    keys: tuple[str, ...]
     measures: Mapping[str, Measure]
+    details: tuple[str, ...] = ()
     also_reads: tuple[star.Dimension, ...] = ()
-    label_columns: int = 1
 
     def table(self, lake: Lakehouse) -> KeyedTable:
         """The stored mart."""
-        return lake.gold(self.name, Layout(keys=self.keys))
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        """The leading group columns, which are enough to name a group."""
-        return self.group[: self.label_columns]
+        return lake.gold(self.name, Layout(self.keys))
 
     def from_events(self, events: DataFrame) -> DataFrame:
         """The mart straight from Silver rows."""
-        grouped = present(star.with_calendar(events), self.group[0]).groupBy(*self.group)
-        return grouped.agg(*self._aggregates())
+        counted = present(star.with_calendar(events), self.keys[0])
+        return counted.groupBy(*self.keys, *self.details).agg(*self._aggregates())
 
     def from_star(self, gold: star.Star) -> DataFrame:
         """The mart from the fact and its dimensions."""
-        key = self.dimension.key
+        group, key = (*self.keys, *self.details), self.dimension.key
         facts = present(gold.follow_keys(*self.also_reads), key)
         members = gold.members[self.dimension]
-        if self.group != self.dimension.columns:
-            return lookup(facts, members, [key]).groupBy(*self.group).agg(*self._aggregates())
+        if group != self.dimension.columns:
+            return lookup(facts, members, [key]).groupBy(*group).agg(*self._aggregates())
         # A group is one member, so only its totals need to meet the dimension.
         totals = facts.groupBy(key).agg(*self._aggregates())
-        return totals.join(members, key).select(*self.group, *self.measures)
-
-    def long_form(self, rows: DataFrame, **suffixes: str) -> DataFrame:
-        """One row per group and measure, so that different marts fit in one table.
-
-        Each keyword names an output column and the suffix of the measure columns that fill it.
-        """
-
-        def cell(measure: str) -> Column:
-            values = [F.col(measure + end).cast("double").alias(to) for to, end in suffixes.items()]
-            return F.struct(F.lit(measure).alias("measure"), *values)
+        return totals.join(members, key).select(*group, *self.measures)
 
+    def long_form(self, rows: DataFrame) -> DataFrame:
+        """The mart's rows as one per group and measure, so that all marts fit in one table."""
         label = F.concat_ws(":", *(F.col(key).cast("string") for key in self.keys))
-        cells = F.inline(F.array(*map(cell, self.measures)))
-        return rows.select(F.lit(self.name).alias("mart"), label.alias("group_key"), cells)
+        names = [F.lit(self.name).alias("mart"), label.alias("group_key")]
+        return rows.unpivot(names, list(self.measures), "measure", "measure_value")
 
     def _aggregates(self) -> list[Column]:
         return [measure(F.lit(1)).alias(name) for name, measure in self.measures.items()]
@@ -101,7 +92,7 @@ _delays = _events(lambda: F.col("is_delayed"))
 WAREHOUSE_KPI = Mart(
     "warehouse_kpi",
     star.WAREHOUSE,
-    group=("warehouse",),
+    keys=("warehouse",),
     measures={
         "total_shipments": _shipments,
         "delivered_shipments": _deliveries,
@@ -113,7 +104,7 @@ WAREHOUSE_KPI = Mart(
 DRIVER_KPI = Mart(
     "driver_kpi",
     star.DRIVER,
-    group=("driver_id",),
+    keys=("driver_id",),
     measures={
         "shipments_handled": _shipments,
         "completed_deliveries": _deliveries,
@@ -125,7 +116,7 @@ DRIVER_KPI = Mart(
 VEHICLE_KPI = Mart(
     "vehicle_kpi",
     star.VEHICLE,
-    group=("vehicle_id",),
+    keys=("vehicle_id",),
     measures={
         "avg_fuel": _mean("fuel_level_pct"),
         "low_fuel_events": _events(lambda: F.col("fuel_risk") == LOW_FUEL),
@@ -135,14 +126,14 @@ VEHICLE_KPI = Mart(
 STATUS_KPI = Mart(
     "status_kpi",
     star.STATUS,
-    group=("status", "delivery_progress"),
+    keys=("status", "delivery_progress"),
     measures={"total_events": _events(), "total_shipments": _shipments},
-    label_columns=2,
 )
 DAILY_KPI = Mart(
     "daily_kpi",
     star.DATE,
-    group=("event_date", "year", "month", "day"),
+    keys=("event_date",),
+    details=("year", "month", "day"),
     measures={"total_events": _events(), "total_shipments": _shipments, "delayed_events": _delays},
 )
 
@@ -164,16 +155,16 @@ def compare_date_matches(events: DataFrame) -> DataFrame:
     hours = star.DATE.members(star.with_calendar(events))
     active = materialize(hours.groupBy("event_date").agg(F.count("*").alias("active_hours")))
     weighted = lookup(star.with_calendar(events), active, ["event_date"], "left")
-    weights = {"_once": F.lit(1), "_by_day": F.coalesce("active_hours", F.lit(1))}
+
+    def both_ways(measure: Measure) -> Column:
+        pair = F.struct(measure(F.lit(1)), measure(F.coalesce("active_hours", F.lit(1))))
+        # One declared type for all measures keeps a null mean null when they are unpivoted.
+        return pair.cast("struct<once_value: double, day_match_value: double>")
 
     def figures(mart: Mart) -> DataFrame:
-        aggregates = [
-            measure(weight).alias(name + suffix)
-            for name, measure in mart.measures.items()
-            for suffix, weight in weights.items()
-        ]
-        rows = present(weighted, mart.keys[0]).groupBy(*mart.keys).agg(*aggregates)
-        return mart.long_form(rows, once_value="_once", day_match_value="_by_day")
+        groups = present(weighted, mart.keys[0]).groupBy(*mart.keys)
+        rows = groups.agg(*(both_ways(mart.measures[name]).alias(name) for name in mart.measures))
+        return mart.long_form(rows).select("mart", "group_key", "measure", "measure_value.*")
 
     return union_all(figures(mart) for mart in MARTS)
 

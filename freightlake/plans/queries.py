@@ -56,7 +56,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver, vehicle, warehouse and destination with its surrogate key."""
     events = SILVER.read(spark, data_dir)
-    return union_all(_listed(d, d.members(events), "member_sk") for d in star.ENTITIES)
+    return star.list_entities({entity: entity.members(events) for entity in star.ENTITIES})
 
 
 def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,24 +78,9 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add refined Bronze to the star of Silver; list each member's key before and after."""
     lake = _lakehouse_with_star(spark, data_dir)
-    before = union_all(_listed(d, d.table(lake).read(), "sk_before") for d in star.ENTITIES)
+    before = star.Star.read(lake)
     star.update_star(lake, silver.refine(BRONZE.read(spark, data_dir)))
-    after = union_all(_listed(d, d.table(lake).read(), "sk_after") for d in star.ENTITIES)
-
-    keys = star.fact_table(lake).read().select([F.col(d.key).alias(d.name) for d in star.ENTITIES])
-    usage = keys.unpivot([], None, "dimension", "sk_after").groupBy("dimension", "sk_after").count()
-    return (
-        after.join(before, ["dimension", "member"], "left")
-        .join(usage, ["dimension", "sk_after"], "left")
-        .select(
-            "dimension",
-            "member",
-            F.col("sk_before").isNull().alias("is_new"),
-            "sk_before",
-            "sk_after",
-            F.zeroifnull("count").alias("fact_rows"),
-        )
-    )
+    return star.member_changes(before, star.Star.read(lake))
 
 
 def fact_day_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +120,7 @@ def kpi_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star and its five marts; return one row per mart, group and measure."""
     lake = _lakehouse_with_star(spark, data_dir)
     marts.write_marts(lake)
-    return union_all(m.long_form(m.table(lake).read(), measure_value="") for m in marts.MARTS)
+    return union_all(mart.long_form(mart.table(lake).read()) for mart in marts.MARTS)
 
 
 def kpi_marts_day_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,11 +156,3 @@ def _lakehouse_with_star(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = sandbox.empty_lakehouse(spark)
     star.write_star(lake, SILVER.read(spark, data_dir))
     return lake
-
-
-def _listed(dimension: star.Dimension, members: DataFrame, key_name: str) -> DataFrame:
-    return members.select(
-        F.lit(dimension.name).alias("dimension"),
-        F.col(dimension.columns[0]).alias("member"),
-        F.col(dimension.key).alias(key_name),
-    )

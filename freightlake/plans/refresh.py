@@ -10,7 +10,7 @@ from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.marts import write_marts
 from freightlake.plans.publish import publish
 from freightlake.plans.silver import merge_bronze, merge_new_bronze
-from freightlake.plans.star import DateMatch, write_star
+from freightlake.plans.star import DateMatch, catch_up_star, write_star
 from freightlake.runtime.scratch import scratch_scope
 from freightlake.sources.targets import Target
 
@@ -40,17 +40,23 @@ def refresh(
 
     Each stage reads what the earlier ones stored, and the first failure ends the run. All stages
     can be repeated safely, so recovery is simply another call. A scheduler that wants one task per
-    stage can name the ``stages`` to run. With ``incremental``, only Bronze rows that no earlier
-    incremental run has seen are merged. Returns the tables that were published.
+    stage can name the ``stages`` to run. Returns the tables that were published.
+
+    With ``incremental``, Silver and the star take in only the Bronze rows that no earlier such run
+    has seen. The marts are always rebuilt, as their distinct counts cannot be added up, and so is a
+    star matched by day, in which a new hour changes all of its day's events.
     """
-    merge = merge_new_bronze if incremental else merge_bronze
     published: dict[str, DataFrame] = {}
     work = {
-        "silver": lambda: merge(lake, limits),
+        "silver": lambda: merge_bronze(lake, limits),
         "star": lambda: write_star(lake, lake.silver.read(), date_match),
         "marts": lambda: write_marts(lake),
         "publish": lambda: published.update(publish(lake, target)),
     }
+    if incremental:
+        work["silver"] = lambda: merge_new_bronze(lake, limits)
+    if incremental and date_match == "hour":
+        work["star"] = lambda: catch_up_star(lake)
     for stage in sorted(stages, key=STAGES.index):
         log.info("starting the %s stage", stage)
         try:

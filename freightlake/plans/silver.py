@@ -70,15 +70,19 @@ def merge_new_bronze(
     """
     bronze = lake.bronze.read()
     ingested_at = F.col("ingestion_timestamp")
-
-    def unapplied() -> DataFrame:
-        mark = lake.silver.progress()
-        return bronze.where(ingested_at > F.timestamp_micros(F.lit(int(mark)))) if mark else bronze
-
-    ends = unapplied().groupBy(week_start(ingested_at)).agg(F.max(F.unix_micros(ingested_at)))
+    pending = ingested_after(bronze, lake.silver.progress())
+    ends = pending.groupBy(week_start(ingested_at)).agg(F.max(F.unix_micros(ingested_at)))
     weeks = sorted(ends.collect())[:max_weeks]
     for monday, end in weeks:
-        rows = unapplied().where(ingested_at <= F.timestamp_micros(F.lit(end)))
+        pending = ingested_after(bronze, lake.silver.progress())
+        rows = pending.where(ingested_at <= F.timestamp_micros(F.lit(end)))
         lake.silver.merge(refine(rows, limits), progress=str(end))
         log.info("Bronze of the week of %s merged into Silver", monday)
     return len(weeks)
+
+
+def ingested_after(rows: DataFrame, progress: str | None) -> DataFrame:
+    """The rows ingested after a note left by :func:`merge_new_bronze`; all if there is none."""
+    if progress is None:
+        return rows
+    return rows.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(int(progress))))

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date, utc_hour
-from freightlake.operators.keyed import present
+from freightlake.operators.keyed import present, union_all
 from freightlake.operators.skew import lookup
 from freightlake.plans.lakehouse import EVENT_LAYOUT, Lakehouse
+from freightlake.plans.silver import ingested_after
 from freightlake.runtime.scratch import materialize
 from freightlake.runtime.session import run_together
 from freightlake.schema import LINEAGE
@@ -143,8 +144,10 @@ def match_by_day(events: DataFrame, dim_date: DataFrame) -> DataFrame:
     return lookup(dated, dim_date, ["event_date"], "left")
 
 
-def write_star(lake: Lakehouse, events: DataFrame, date_match: DateMatch = "hour") -> None:
-    """Replace the seven tables with the star of ``events``.
+def write_star(
+    lake: Lakehouse, events: DataFrame, date_match: DateMatch = "hour", progress: str | None = None
+) -> None:
+    """Replace the seven tables with the star of ``events``, and note ``progress`` with the fact.
 
     Dimensions go first, so that a stored fact never has a key that is yet to be written.
     ``date_match="day"`` stores the fact of :func:`match_by_day`.
@@ -154,10 +157,10 @@ def write_star(lake: Lakehouse, events: DataFrame, date_match: DateMatch = "hour
     fact = build_fact(events)
     if date_match == "day":
         fact = match_by_day(fact, DATE.table(lake).read()).select(*fact.columns)
-    fact_table(lake).replace(fact)
+    fact_table(lake).replace(fact, progress)
 
 
-def update_star(lake: Lakehouse, events: DataFrame) -> None:
+def update_star(lake: Lakehouse, events: DataFrame, progress: str | None = None) -> None:
     """Add new and corrected events to the stored star. Every member stays, with its key."""
     events = materialize(events.drop(*LINEAGE.names, "event_time"))
     described = with_calendar(events)
@@ -170,4 +173,43 @@ def update_star(lake: Lakehouse, events: DataFrame) -> None:
         table.merge(dimension.members(both).join(stored, dimension.key, "left_anti"))
 
     run_together(lake.spark, add_members, DIMENSIONS)
-    fact_table(lake).merge(build_fact(events))
+    fact_table(lake).merge(build_fact(events), progress=progress)
+
+
+def catch_up_star(lake: Lakehouse) -> None:
+    """Add to the star what incremental merges have added to Silver since the last call.
+
+    The fact notes for itself how far it has got, so nothing is missed if a run fails between the
+    two. A star without such a note is rebuilt.
+    """
+    applied, goal = fact_table(lake).progress(), lake.silver.progress()
+    if applied is None or goal is None:
+        write_star(lake, lake.silver.read(), progress=goal)
+    elif applied != goal:
+        update_star(lake, ingested_after(lake.silver.read(), applied), progress=goal)
+
+
+def list_entities(members: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """The four entity dimensions as one table of ``dimension``, ``member`` and ``member_sk``."""
+    listed = (members[d].select(F.lit(d.name), *d.columns, d.key) for d in ENTITIES)
+    return union_all(rows.toDF("dimension", "member", "member_sk") for rows in listed)
+
+
+def member_changes(before: Star, after: Star) -> DataFrame:
+    """Each entity's key before and after an update, and the fact rows that then carry it."""
+    old = list_entities(before.members).withColumnRenamed("member_sk", "sk_before")
+    new = list_entities(after.members).withColumnRenamed("member_sk", "sk_after")
+    keys = after.fact.select([F.col(d.key).alias(d.name) for d in ENTITIES])
+    usage = keys.unpivot([], None, "dimension", "sk_after").groupBy("dimension", "sk_after").count()
+    return (
+        new.join(old, ["dimension", "member"], "left")
+        .join(usage, ["dimension", "sk_after"], "left")
+        .select(
+            "dimension",
+            "member",
+            F.col("sk_before").isNull().alias("is_new"),
+            "sk_before",
+            "sk_after",
+            F.zeroifnull("count").alias("fact_rows"),
+        )
+    )

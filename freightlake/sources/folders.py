@@ -90,8 +90,8 @@ class KeyedFolder:
         folders = snapshot.folders if days is None else _on_days(snapshot.folders, days)
         return self._scan(StructType.fromJson(snapshot.schema), folders)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._commit(self._latest(), rows.schema, self._write(rows), progress=None)
+    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
+        self._commit(self._latest(), rows.schema, self._write(rows), progress)
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None

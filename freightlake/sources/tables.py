@@ -67,8 +67,8 @@ class KeyedTable(Protocol):
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given days, written like ``2025-01-09``."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content."""
+    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
+        """Make ``rows`` the whole content, and ``progress`` the note of how far it goes."""
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None
@@ -81,7 +81,7 @@ class KeyedTable(Protocol):
         """
 
     def progress(self) -> str | None:
-        """The latest note left by :meth:`merge`."""
+        """The latest note left by a write."""
 
 
 @dataclass(frozen=True)
@@ -112,8 +112,9 @@ class CatalogTable:
         writer.saveAsTable(self.name, format=self.format, mode="append")
         return rows
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
         rows.write.saveAsTable(self.name, format=self.format, mode="overwrite")
+        self._note(progress or "")
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None
@@ -124,17 +125,20 @@ class CatalogTable:
         else:
             self.replace(rows)
         if progress is not None:
-            self.spark.sql(
-                f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_PROGRESS_PROPERTY}' = :note)",
-                args={"name": self.name, "note": progress},
-            )
+            self._note(progress)
         return rows
 
     def progress(self) -> str | None:
         if not self.exists():
             return None
         properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name})
-        return dict(properties.collect()).get(_PROGRESS_PROPERTY)
+        return dict(properties.collect()).get(_PROGRESS_PROPERTY) or None
+
+    def _note(self, progress: str) -> None:
+        self.spark.sql(
+            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_PROGRESS_PROPERTY}' = :note)",
+            args={"name": self.name, "note": progress},
+        )
 
     def _merge_into(self, rows: DataFrame, remove: DataFrame | None) -> None:
         keys = list(self.layout.keys)

@@ -14,7 +14,7 @@ from freightlake.plans.refresh import STAGES, StageFailed, refresh
 from freightlake.schema import BRONZE
 from freightlake.sources.tables import BatchId
 from freightlake.sources.targets import DatabaseTarget, FolderTarget
-from tests.builders import frame
+from tests.builders import DAY, bronze_row, frame, payload
 from tests.compare import assert_same_rows, tuples
 from tests.sample import BRONZE_ROWS
 
@@ -55,6 +55,21 @@ def test_published_tables_equal_their_sources_after_two_refreshes(lake, target):
         assert_same_rows(published[source.name.upper()], source.table(lake).read())
 
 
+def test_an_incremental_star_catches_up_after_a_run_that_merged_only_silver(spark, lake, target):
+    refresh(lake, target, incremental=True, stages=["silver", "star"])
+    untouched = star.fact_table(lake).read(["2025-01-06"]).inputFiles()
+    for offset, event in enumerate([payload("e09", 9 * DAY, driver_id="D3"), payload("e20")], 20):
+        arrival = frame(spark, [bronze_row(offset, event, sent=offset)], BRONZE)
+        lake.bronze.append(arrival, BatchId.unique())
+        refresh(lake, target, incremental=True, stages=["silver"])
+    published = refresh(lake, target, incremental=True)
+
+    assert set(untouched) < set(star.fact_table(lake).read().inputFiles())
+    assert lake.silver.read().count() == 11
+    assert_same_rows(published["FACT_SHIPMENT_EVENTS"], star.build_fact(lake.silver.read()))
+    assert_same_rows(published["DRIVER_KPI"], marts.DRIVER_KPI.from_events(lake.silver.read()))
+
+
 def test_tables_are_published_in_order_and_without_logging_secrets(lake, target, caplog):
     with caplog.at_level(logging.INFO, "freightlake"):
         for stage in STAGES:
