@@ -16,6 +16,15 @@ from freightlake.functions.rules import HIGH_SPEED, LOW_FUEL, is_delivery
 from freightlake.operators.keyed import distinct_texts, present, union_all, upsert
 from freightlake.operators.skew import lookup
 from freightlake.plans import star
+from freightlake.plans.dimensions import (
+    DATE,
+    DRIVER,
+    STATUS,
+    VEHICLE,
+    WAREHOUSE,
+    Dimension,
+    with_calendar,
+)
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.runtime.scratch import materialize
 from freightlake.runtime.session import run_together
@@ -50,11 +59,11 @@ class Mart:
     """
 
     name: str
-    dimension: star.Dimension
+    dimension: Dimension
     keys: tuple[str, ...]
     measures: Mapping[str, Measure]
     details: tuple[str, ...] = ()
-    also_reads: tuple[star.Dimension, ...] = ()
+    also_reads: tuple[Dimension, ...] = ()
 
     def table(self, lake: Lakehouse) -> KeyedTable:
         """The stored mart."""
@@ -62,7 +71,7 @@ class Mart:
 
     def from_events(self, events: DataFrame) -> DataFrame:
         """The mart straight from Silver rows."""
-        counted = present(star.with_calendar(events), self.keys[0])
+        counted = present(with_calendar(events), self.keys[0])
         return counted.groupBy(*self.keys, *self.details).agg(*self._aggregates())
 
     def from_star(self, gold: star.Star) -> DataFrame:
@@ -91,7 +100,7 @@ _delays = _events(lambda: F.col("is_delayed"))
 
 WAREHOUSE_KPI = Mart(
     "warehouse_kpi",
-    star.WAREHOUSE,
+    WAREHOUSE,
     keys=("warehouse",),
     measures={
         "total_shipments": _shipments,
@@ -99,11 +108,11 @@ WAREHOUSE_KPI = Mart(
         "delayed_events": _delays,
         "avg_elapsed_minutes": _mean("elapsed_minutes"),
     },
-    also_reads=(star.STATUS,),
+    also_reads=(STATUS,),
 )
 DRIVER_KPI = Mart(
     "driver_kpi",
-    star.DRIVER,
+    DRIVER,
     keys=("driver_id",),
     measures={
         "shipments_handled": _shipments,
@@ -111,11 +120,11 @@ DRIVER_KPI = Mart(
         "avg_speed": _mean("vehicle_speed_kmh"),
         "avg_fuel": _mean("fuel_level_pct"),
     },
-    also_reads=(star.STATUS,),
+    also_reads=(STATUS,),
 )
 VEHICLE_KPI = Mart(
     "vehicle_kpi",
-    star.VEHICLE,
+    VEHICLE,
     keys=("vehicle_id",),
     measures={
         "avg_fuel": _mean("fuel_level_pct"),
@@ -125,13 +134,13 @@ VEHICLE_KPI = Mart(
 )
 STATUS_KPI = Mart(
     "status_kpi",
-    star.STATUS,
+    STATUS,
     keys=("status", "delivery_progress"),
     measures={"total_events": _events(), "total_shipments": _shipments},
 )
 DAILY_KPI = Mart(
     "daily_kpi",
-    star.DATE,
+    DATE,
     keys=("event_date",),
     details=("year", "month", "day"),
     measures={"total_events": _events(), "total_shipments": _shipments, "delayed_events": _delays},
@@ -152,9 +161,9 @@ def compare_date_matches(events: DataFrame) -> DataFrame:
     The second is what :func:`~freightlake.plans.star.match_by_day` leads to. Events are weighted
     by the active hours of their day instead of being copied up to 24 times.
     """
-    hours = star.DATE.members(star.with_calendar(events))
+    hours = DATE.members(with_calendar(events))
     active = materialize(hours.groupBy("event_date").agg(F.count("*").alias("active_hours")))
-    weighted = lookup(star.with_calendar(events), active, ["event_date"], "left")
+    weighted = lookup(with_calendar(events), active, ["event_date"], "left")
 
     def both_ways(measure: Measure) -> Column:
         pair = F.struct(measure(F.lit(1)), measure(F.coalesce("active_hours", F.lit(1))))

@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 from freightlake.functions.payload import decode_payload
 from freightlake.operators.keyed import union_all
 from freightlake.plans import bronze, marts, outbox, sandbox, silver, star
+from freightlake.plans.dimensions import (
+    DATE,
+    DIMENSIONS,
+    ENTITIES,
+    STATUS,
+    list_entities,
+    with_calendar,
+)
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.publish import publish, row_counts
 from freightlake.plans.refresh import refresh
@@ -56,23 +64,23 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver, vehicle, warehouse and destination with its surrogate key."""
     events = SILVER.read(spark, data_dir)
-    return star.list_entities({entity: entity.members(events) for entity in star.ENTITIES})
+    return list_entities({entity: entity.members(events) for entity in ENTITIES})
 
 
 def dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status seen, with its stage and surrogate key."""
-    return star.STATUS.members(SILVER.read(spark, data_dir))
+    return STATUS.members(SILVER.read(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour in which an event happened, with its calendar fields and surrogate key."""
-    return star.DATE.members(star.with_calendar(SILVER.read(spark, data_dir)))
+    return DATE.members(with_calendar(SILVER.read(spark, data_dir)))
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star of Silver; return its fact with every key followed to its member."""
     lake = _lakehouse_with_star(spark, data_dir)
-    return star.Star.read(lake).follow_keys(*star.DIMENSIONS).drop("year", "month", "day")
+    return star.Star.read(lake).follow_keys(*DIMENSIONS).drop("year", "month", "day")
 
 
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:

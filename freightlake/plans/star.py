@@ -1,25 +1,28 @@
-"""The Gold star: six dimensions and the fact of shipment events.
-
-A surrogate key is a function of its member alone. Keys therefore survive rebuilds, and the fact
-computes its own instead of looking them up, so the largest table is built without a join.
-"""
+"""The Gold star: the fact of shipment events, stored together with its dimensions."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.functions.clock import utc_date, utc_hour
-from freightlake.operators.keyed import present, union_all
+from freightlake.functions.clock import utc_date
 from freightlake.operators.skew import lookup
+from freightlake.plans.dimensions import (
+    DATE,
+    DIMENSIONS,
+    ENTITIES,
+    Dimension,
+    list_entities,
+    with_calendar,
+)
 from freightlake.plans.lakehouse import EVENT_LAYOUT, Lakehouse
 from freightlake.plans.silver import ingested_after
 from freightlake.runtime.scratch import materialize
 from freightlake.runtime.session import run_together
 from freightlake.schema import LINEAGE
-from freightlake.sources.tables import KeyedTable, Layout
+from freightlake.sources.tables import KeyedTable
 
 DateMatch = Literal["hour", "day"]
 
@@ -41,53 +44,6 @@ FACT_MEASURES = (
 )
 
 
-@dataclass(frozen=True)
-class Dimension:
-    """A dimension: the event columns that describe a member, and the member's surrogate key."""
-
-    name: str
-    key: str
-    columns: tuple[str, ...]
-    make_key: Callable[..., Column] = F.xxhash64
-
-    def table(self, lake: Lakehouse) -> KeyedTable:
-        """The stored dimension."""
-        return lake.gold(self.name, Layout(keys=(self.key,)))
-
-    def key_column(self) -> Column:
-        """The key of the row's member; null if the row has none."""
-        return F.when(F.col(self.columns[0]).isNotNull(), self.make_key(*self.columns))
-
-    def members(self, events: DataFrame) -> DataFrame:
-        """The distinct members among ``events``, each with its key.
-
-        Fails rather than let two members share a key, which for a million members has a chance of
-        about 3 in 100 million.
-        """
-        distinct = present(events.select(*self.columns), self.columns[0]).distinct()
-        key = F.col(self.key)
-        is_unique = F.count("*").over(Window.partitionBy(key)) == 1
-        clash = F.raise_error(F.format_string(f"two members of {self.name} share the key %d", key))
-        keyed = distinct.withColumn(self.key, self.key_column())
-        return keyed.withColumn(self.key, F.when(is_unique, key).otherwise(clash))
-
-
-def _date_key(_event_date: str, year: str, month: str, day: str, hour: str) -> Column:
-    """The hour as a number such as 2025010923."""
-    return ((F.col(year).cast("long") * 100 + F.col(month)) * 100 + F.col(day)) * 100 + F.col(hour)
-
-
-DRIVER = Dimension("dim_driver", "driver_sk", ("driver_id",))
-VEHICLE = Dimension("dim_vehicle", "vehicle_sk", ("vehicle_id",))
-WAREHOUSE = Dimension("dim_warehouse", "warehouse_sk", ("warehouse",))
-DESTINATION = Dimension("dim_destination", "destination_sk", ("destination",))
-STATUS = Dimension("dim_status", "status_sk", ("status", "delivery_progress"))
-DATE = Dimension("dim_date", "date_sk", ("event_date", "year", "month", "day", "hour"), _date_key)
-
-ENTITIES = (DRIVER, VEHICLE, WAREHOUSE, DESTINATION)
-DIMENSIONS = (*ENTITIES, STATUS, DATE)
-
-
 @dataclass(frozen=True)
 class Star:
     """The rows of the fact and of its dimensions."""
@@ -114,24 +70,14 @@ def fact_table(lake: Lakehouse) -> KeyedTable:
     return lake.gold(FACT, EVENT_LAYOUT)
 
 
-def with_calendar(events: DataFrame) -> DataFrame:
-    """Add the columns of the date dimension, all null for an event without a time."""
-    event_date = utc_date("event_timestamp")
-    return events.withColumns(
-        {
-            "event_date": event_date,
-            "year": F.year(event_date),
-            "month": F.month(event_date),
-            "day": F.day(event_date),
-            "hour": utc_hour("event_timestamp"),
-        }
-    )
-
-
-def build_fact(events: DataFrame) -> DataFrame:
-    """One fact row per event. A missing member gives a null key."""
-    keys = [dimension.key_column().alias(dimension.key) for dimension in DIMENSIONS]
-    return with_calendar(events).select("event_id", "shipment_id", *keys, *FACT_MEASURES)
+def build_fact(events: DataFrame, displaced: Mapping[Dimension, DataFrame]) -> DataFrame:
+    """One fact row per event, given any displaced members. A missing member gives a null key."""
+    rows = with_calendar(events)
+    keys = {dimension.key: dimension.usual_key() for dimension in DIMENSIONS}
+    for dimension, members in displaced.items():
+        rows = lookup(rows, materialize(members), dimension.columns, "left")
+        keys[dimension.key] = F.coalesce(dimension.key, dimension.usual_key())
+    return rows.withColumns(keys).select("event_id", "shipment_id", *keys, *FACT_MEASURES)
 
 
 def match_by_day(events: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -153,8 +99,8 @@ def write_star(
     ``date_match="day"`` stores the fact of :func:`match_by_day`.
     """
     described = with_calendar(events)
-    run_together(lake.spark, lambda d: d.table(lake).replace(d.members(described)), DIMENSIONS)
-    fact = build_fact(events)
+    displaced = _store_dimensions(lake, lambda d, table: table.replace(d.members(described)))
+    fact = build_fact(events, displaced)
     if date_match == "day":
         fact = match_by_day(fact, DATE.table(lake).read()).select(*fact.columns)
     fact_table(lake).replace(fact, progress)
@@ -165,15 +111,11 @@ def update_star(lake: Lakehouse, events: DataFrame, progress: str | None = None)
     events = materialize(events.drop(*LINEAGE.names, "event_time"))
     described = with_calendar(events)
 
-    def add_members(dimension: Dimension) -> None:
-        table = dimension.table(lake)
-        stored = table.read()
-        # Stored members take part so that a new key is checked against theirs.
-        both = stored.select(*dimension.columns).union(described.select(*dimension.columns))
-        table.merge(dimension.members(both).join(stored, dimension.key, "left_anti"))
+    def add_members(dimension: Dimension, table: KeyedTable) -> None:
+        table.merge(dimension.members(described, table.read()))
 
-    run_together(lake.spark, add_members, DIMENSIONS)
-    fact_table(lake).merge(build_fact(events), progress=progress)
+    fact = build_fact(events, _store_dimensions(lake, add_members))
+    fact_table(lake).merge(fact, progress=progress)
 
 
 def catch_up_star(lake: Lakehouse) -> None:
@@ -189,12 +131,6 @@ def catch_up_star(lake: Lakehouse) -> None:
         update_star(lake, ingested_after(lake.silver.read(), applied), progress=goal)
 
 
-def list_entities(members: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The four entity dimensions as one table of ``dimension``, ``member`` and ``member_sk``."""
-    listed = (members[d].select(F.lit(d.name), *d.columns, d.key) for d in ENTITIES)
-    return union_all(rows.toDF("dimension", "member", "member_sk") for rows in listed)
-
-
 def member_changes(before: Star, after: Star) -> DataFrame:
     """Each entity's key before and after an update, and the fact rows that then carry it."""
     old = list_entities(before.members).withColumnRenamed("member_sk", "sk_before")
@@ -213,3 +149,18 @@ def member_changes(before: Star, after: Star) -> DataFrame:
             F.zeroifnull("count").alias("fact_rows"),
         )
     )
+
+
+def _store_dimensions(
+    lake: Lakehouse, store: Callable[[Dimension, KeyedTable], None]
+) -> dict[Dimension, DataFrame]:
+    """Store all dimensions at once, and return the displaced members of those that have any."""
+
+    def store_one(dimension: Dimension) -> DataFrame | None:
+        table = dimension.table(lake)
+        store(dimension, table)
+        displaced = dimension.displaced(table.read())
+        return None if displaced.isEmpty() else displaced
+
+    found = zip(DIMENSIONS, run_together(lake.spark, store_one, DIMENSIONS), strict=True)
+    return {dimension: members for dimension, members in found if members is not None}

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from freightlake.analytics.events import latest_sending
 from freightlake.functions.labels import first_label
 from freightlake.operators.keyed import present, union_all
+from freightlake.plans.dimensions import with_calendar
 from freightlake.plans.marts import MARTS
-from freightlake.plans.star import with_calendar
 from freightlake.schema import BOOKED_ATTRIBUTES
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.operators.keyed import present, union_all
-from freightlake.plans.star import DIMENSIONS, FACT, Star
+from freightlake.plans.dimensions import DIMENSIONS
+from freightlake.plans.star import FACT, Star
 
 
 def star_integrity(gold: Star, silver: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The jobs that build Silver and Gold."""
 
 import json
-from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from freightlake.operators.keyed import present
 from freightlake.plans import marts, queries, star
 from freightlake.plans.bronze import compact
+from freightlake.plans.dimensions import DIMENSIONS, ENTITIES, STATUS, VEHICLE, WAREHOUSE
 from freightlake.plans.silver import merge_bronze, merge_new_bronze, refine
 from freightlake.quality.integrity import star_integrity
 from freightlake.schema import BRONZE, PAYLOAD, SILVER
@@ -102,9 +102,9 @@ def test_marts_of_the_sample(spark, lake, date_match, hours):
 
 def test_the_stars_keys_lead_back_to_each_events_own_values(spark, odd_data):
     followed = queries.star_schema_build(spark, odd_data)
-    values = followed.drop(*(dimension.key for dimension in star.DIMENSIONS))
+    values = followed.drop(*(dimension.key for dimension in DIMENSIONS))
     assert_same_rows(values, run_sql(sql_named("dated_events"), odd_data).select(values.columns))
-    for dimension in star.DIMENSIONS:
+    for dimension in DIMENSIONS:
         member = [column for column in dimension.columns if column in values.columns]
         assert_one_to_one(followed, dimension.key, *member)
 
@@ -112,14 +112,14 @@ def test_the_stars_keys_lead_back_to_each_events_own_values(spark, odd_data):
 def test_dimensions_list_each_member_once(spark, odd_data):
     events = records(run_sql(sql_named("dated_events"), odd_data))
     entities = queries.entity_dimensions(spark, odd_data)
-    for dimension in star.ENTITIES:
+    for dimension in ENTITIES:
         members = entities.where(F.col("dimension") == dimension.name)
         seen = {event[dimension.columns[0]] for event in events} - {None}
         assert tuples(members, "member") == [(member,) for member in sorted(seen)]
         assert_one_to_one(members, "member_sk", "member")
 
     statuses = {(event["status"], event["delivery_progress"]) for event in events}
-    assert tuples(queries.dim_status(spark, odd_data), *star.STATUS.columns) == sorted(statuses)
+    assert tuples(queries.dim_status(spark, odd_data), *STATUS.columns) == sorted(statuses)
     hours = {(event["event_date"], event["hour"]) for event in events} - {(None, None)}
     assert tuples(queries.dim_date(spark, odd_data)) == [
         (day, day.year, day.month, day.day, hour, int(f"{day:%Y%m%d}{hour:02}"))
@@ -127,11 +127,20 @@ def test_dimensions_list_each_member_once(spark, odd_data):
     ]
 
 
-def test_members_never_share_a_key(spark):
-    by_length = replace(star.WAREHOUSE, make_key=F.length)
-    events = frame(spark, [silver_row("a"), silver_row("b", warehouse="South")], SILVER)
-    with pytest.raises(Exception, match="two members of dim_warehouse share the key 5"):
-        by_length.members(events).collect()
+def test_members_whose_hashes_clash_get_and_keep_distinct_keys(spark, lake, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+
+    def events(*warehouses):
+        return frame(spark, [silver_row(f"at {w}", warehouse=w) for w in warehouses], SILVER)
+
+    star.write_star(lake, events("B", "D", None))
+    before = tuples(WAREHOUSE.table(lake).read())
+    star.update_star(lake, events("A", "C", "D"))
+    followed = star.Star.read(lake).follow_keys(WAREHOUSE)
+    assert set(before) < set(tuples(WAREHOUSE.table(lake).read()))
+    assert tuples(followed, "event_id", "warehouse") == [(f"at {w}", w) for w in [*"ABCD", None]]
+    with pytest.raises(Exception, match="too many members of dim_warehouse"):
+        WAREHOUSE.members(events(*map(str, range(257)))).collect()
 
 
 def test_matching_by_day_repeats_events_for_active_hours(spark, odd_data):
@@ -166,7 +175,7 @@ def test_updating_a_star_twice_equals_rebuilding_it(spark, lake):
         star.update_star(lake, frame(spark, changes, SILVER))
     gold, merged = star.Star.read(lake), frame(spark, [stored[0], *changes], SILVER)
 
-    assert_same_rows(gold.fact, star.build_fact(merged))
+    assert_same_rows(gold.fact, star.build_fact(merged, {}))
     audit = {name: counts for name, *counts in tuples(star_integrity(gold, merged))}
     assert audit.pop("dim_driver") == [3, 0, 0, 1]
     assert all(counts[1:] == [0, 0, 0] for counts in audit.values())
@@ -175,7 +184,7 @@ def test_updating_a_star_twice_equals_rebuilding_it(spark, lake):
 def test_the_integrity_audit_finds_multiplied_events_and_orphans(spark, lake):
     events = frame(spark, [silver_row("a", 0), silver_row("b", 60, vehicle_id="V2")], SILVER)
     star.write_star(lake, events, date_match="day")
-    vehicles = star.VEHICLE.table(lake)
+    vehicles = VEHICLE.table(lake)
     vehicles.replace(vehicles.read().where("vehicle_id = 'V1'"))
     audit = tuples(star_integrity(star.Star.read(lake), events))
     assert {("fact_shipment_events", 2, 0, 2, 0), ("dim_vehicle", 1, 1, 0, 0)} <= set(audit)

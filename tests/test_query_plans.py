@@ -40,7 +40,7 @@ def test_a_mart_reads_only_its_columns_and_filters_at_the_scan(spark, odd_data,
 
 
 def test_the_fact_is_built_without_a_shuffle_or_join(spark, odd_data, plan_of):
-    used = operators(plan_of(build_fact(SILVER.read(spark, odd_data))))
+    used = operators(plan_of(build_fact(SILVER.read(spark, odd_data), {})))
     assert set(used) <= {"Scan", "ColumnarToRow", "Project"}
 
 

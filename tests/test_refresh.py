@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlake.plans import marts, star
+from freightlake.plans.dimensions import DIMENSIONS, DRIVER
 from freightlake.plans.publish import row_counts
 from freightlake.plans.refresh import STAGES, StageFailed, refresh
 from freightlake.schema import BRONZE
@@ -51,7 +52,7 @@ def test_published_tables_equal_their_sources_after_two_refreshes(lake, target):
     published = refresh(lake, target, incremental=True)
     assert dict(tuples(row_counts(published))) == SAMPLE_COUNTS
     assert_same_rows(published["FACT_SHIPMENT_EVENTS"], star.fact_table(lake).read())
-    for source in (*star.DIMENSIONS, *marts.MARTS):
+    for source in (*DIMENSIONS, *marts.MARTS):
         assert_same_rows(published[source.name.upper()], source.table(lake).read())
 
 
@@ -66,7 +67,7 @@ def test_an_incremental_star_catches_up_after_a_run_that_merged_only_silver(spar
 
     assert set(untouched) < set(star.fact_table(lake).read().inputFiles())
     assert lake.silver.read().count() == 11
-    assert_same_rows(published["FACT_SHIPMENT_EVENTS"], star.build_fact(lake.silver.read()))
+    assert_same_rows(published["FACT_SHIPMENT_EVENTS"], star.build_fact(lake.silver.read(), {}))
     assert_same_rows(published["DRIVER_KPI"], marts.DRIVER_KPI.from_events(lake.silver.read()))
 
 
@@ -85,12 +86,12 @@ def test_a_failed_stage_stops_the_run_and_a_rerun_recovers(lake, target, monkeyp
     with monkeypatch.context() as patch:
         build = star.build_fact
         lost = F.raise_error("lost").cast("boolean")
-        patch.setattr(star, "build_fact", lambda rows: build(rows).withColumn("is_delayed", lost))
+        patch.setattr(star, "build_fact", lambda *args: build(*args).withColumn("is_delayed", lost))
         with pytest.raises(StageFailed, match="star stage"):
             refresh(lake, target)
 
     assert lake.silver.read().count() == 10
-    assert star.DRIVER.table(lake).exists() and not star.fact_table(lake).exists()
+    assert DRIVER.table(lake).exists() and not star.fact_table(lake).exists()
     assert not any(mart.table(lake).exists() for mart in marts.MARTS)
     assert not os.path.exists(target.path)
     assert dict(tuples(row_counts(refresh(lake, target)))) == SAMPLE_COUNTS
