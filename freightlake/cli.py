@@ -22,7 +22,7 @@ from freightlake.sources import datasets
 from freightlake.sources.targets import DatabaseTarget, FolderTarget
 from freightlake.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from freightlake.streaming import hourly, road_times, scoring, screening, shifts, tracking
-from freightlake.streaming.ingest import ingest
+from freightlake.streaming.ingest import batch_log, batch_progress, ingest
 from freightlake.streaming.upsert import upsert_silver
 
 
@@ -87,6 +87,20 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], ...]] = {
     "shifts": (shifts.maintain_shifts, Invocation.events),
     "road-times": (road_times.maintain_road_times, Invocation.events),
 }
+# How to read the table that each of them keeps.
+_STREAM_RESULTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
+    "bronze": lambda lake: lake.bronze.read(),
+    "silver": lambda lake: lake.silver.read(),
+    "dead-letters": lambda lake: screening.dead_letters(lake).read(),
+    "risk-alerts": lambda lake: screening.risk_alerts(lake).read(),
+    "booking-check": lambda lake: screening.booking_findings(lake).read(),
+    "delay-scores": lambda lake: scoring.delay_scores(lake).read(),
+    "shipment-state": tracking.live_states,
+    "closures": lambda lake: tracking.closure_notices(lake).read(),
+    "hourly-kpi": lambda lake: hourly.hourly_kpi(lake).read(),
+    "shifts": lambda lake: shifts.driver_shifts(lake).read(),
+    "road-times": lambda lake: road_times.road_times(lake).read(),
+}
 _TRAINERS = {
     "delay-risk": delay_risk.train_and_evaluate,
     "delivery-time": delivery_time.train_and_evaluate,
@@ -119,6 +133,17 @@ def _stream(call: Invocation) -> None:
     job(*(provide(call) for provide in inputs), call.lake(), call.args.every).awaitTermination()
 
 
+def _result(call: Invocation) -> None:
+    """Read the table that a streaming job keeps."""
+    _deliver(_STREAM_RESULTS[call.args.job](call.lake()), call.args.output)
+
+
+def _progress(call: Invocation) -> None:
+    """Show the rows, offsets, duration and backlog of each ingested batch, newest first."""
+    batches = batch_progress(batch_log(call.lake()).read(), call.topic().read())
+    _deliver(batches.orderBy("ingestion_timestamp", ascending=False), call.args.output)
+
+
 def _refresh(call: Invocation) -> None:
     """Merge Bronze into Silver, rebuild Gold and publish it."""
     args = call.args
@@ -191,6 +216,8 @@ def _parser() -> ArgumentParser:
         return added
 
     lake, topic = _lakehouse_options(), _topic_options()
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="new folder for the result; else it is previewed")
 
     command(_send, topic).add_argument("--data", required=True, help="folder of scans and bookings")
 
@@ -200,6 +227,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--data", help="folder of the bookings or Silver files, if read")
     stream.add_argument("--model", help="folder of a saved delay model, if read")
 
+    command(_result, lake, output).add_argument("job", choices=_STREAM_RESULTS)
+    command(_progress, lake, topic, output)
+
     batch = command(_refresh, lake)
     export = batch.add_mutually_exclusive_group(required=True)
     export.add_argument("--export-folder", help="publish as Parquet under this folder")
@@ -217,10 +247,13 @@ def _parser() -> ArgumentParser:
     train.add_argument("kind", choices=_TRAINERS)
     train.add_argument("--model", required=True, help="folder to create")
 
-    for reader, names in ((command(_report, lake), REPORTS), (command(_query), QUERIES)):
-        reader.add_argument("name", choices=names, metavar="name", help="see the list command")
-        reader.add_argument("--data", required=names is QUERIES, help="folder of input datasets")
-        reader.add_argument("--output", help="new folder for the result; else it is previewed")
+    report = command(_report, lake, output)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="see the list command")
+    report.add_argument("--data", help="folder of the bookings or messages, if read")
+
+    query = command(_query, output)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
+    query.add_argument("--data", required=True, help="folder of the input datasets")
     return parser
 
 

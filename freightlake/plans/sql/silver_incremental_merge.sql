@@ -1,5 +1,5 @@
 WITH weekly AS (
-    SELECT * FROM ${judged_bronze}
+    SELECT * FROM ${checked_bronze}
     QUALIFY row_number() OVER (
         PARTITION BY event_id, date_trunc('week', ingestion_timestamp AT TIME ZONE 'UTC')
         ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC

@@ -2,7 +2,7 @@ WITH messages AS (
     SELECT DISTINCT
         kafka_timestamp, kafka_partition, kafka_offset, ingestion_timestamp, shipment_id,
         event_timestamp
-    FROM ${judged_bronze}
+    FROM ${checked_bronze}
     WHERE event_timestamp IS NOT NULL
 ), lags AS (
     SELECT *,

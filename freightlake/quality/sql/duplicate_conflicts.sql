@@ -1,5 +1,5 @@
 WITH messages AS (
-    SELECT DISTINCT * FROM ${judged_bronze} WHERE event_id IS NOT NULL
+    SELECT DISTINCT * FROM ${checked_bronze} WHERE event_id IS NOT NULL
 ), cells AS (
     SELECT * FROM (
         SELECT COLUMNS([

@@ -11,7 +11,7 @@ WITH fates AS (
             WHEN is_valid THEN 'accepted'
             ELSE 'invalid'
         END AS fate
-    FROM ${judged_bronze}
+    FROM ${checked_bronze}
 )
 SELECT
     ingestion_date,

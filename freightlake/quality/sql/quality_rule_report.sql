@@ -11,7 +11,7 @@ WITH outcomes AS (
         estimated_delivery_minutes BETWEEN 120 AND 1440 AS estimate_range,
         elapsed_minutes >= 0 AS elapsed_range,
         event_timestamp IS NOT NULL AS time_readable
-    FROM ${judged_bronze}
+    FROM ${checked_bronze}
 )
 SELECT
     ingestion_date, rule_name,

@@ -1,7 +1,7 @@
 WITH candidates AS (
     SELECT * FROM ${newest_copies}
     UNION
-    SELECT * FROM ${judged_bronze} WHERE event_id IS NULL
+    SELECT * FROM ${checked_bronze} WHERE event_id IS NULL
 )
 SELECT
     kafka_partition, kafka_offset, event_id, shipment_id, raw_json,

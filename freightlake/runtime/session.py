@@ -8,6 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _PREFERRED = {
+    # No result depends on the time zone, but instants are displayed in it.
+    "spark.sql.session.timeZone": "UTC",
     # Spark's default for instants has no statistics, so a filter on time could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream's state lives on disk rather than on the executors' heaps.

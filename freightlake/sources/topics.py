@@ -4,8 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from freightlake.runtime.files import Folder
 from freightlake.schema import MESSAGE
@@ -16,7 +17,7 @@ from freightlake.sources.tables import BatchId
 DEFAULT_TOPIC = "shipment_events"
 
 # A new stream starts at the oldest message, and works off a long backlog in several batches.
-_READ_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
+_STREAM_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
 # A message counts as sent once every replica has it, and a failed send is tried five more times.
 _DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
 
@@ -24,8 +25,11 @@ _DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
 class Topic(Protocol):
     """A partitioned log of keyed messages."""
 
+    def read(self) -> DataFrame:
+        """The messages that are on the topic now, with the columns of ``schema.MESSAGE``."""
+
     def stream(self) -> DataFrame:
-        """Every message from the earliest on, with the columns of ``schema.MESSAGE``."""
+        """The same as a stream, followed by later messages."""
 
     def send(self, messages: DataFrame) -> None:
         """Publish rows of binary ``key`` and ``value``."""
@@ -43,15 +47,21 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def read(self) -> DataFrame:
+        return self._load(self.spark.read)
+
     def stream(self) -> DataFrame:
-        options = self._options(subscribe=self.name, **_READ_OPTIONS)
-        records = self.spark.readStream.format("kafka").options(**options).load()
-        return records.select(*(F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE.names))
+        return self._load(self.spark.readStream, **_STREAM_OPTIONS)
 
     def send(self, messages: DataFrame) -> None:
         options = self._options(topic=self.name, **_DELIVERY_OPTIONS)
         messages.select("key", "value").write.save(format="kafka", mode="append", **options)
 
+    def _load(self, reader: DataFrameReader | DataStreamReader, **defaults: str) -> DataFrame:
+        options = self._options(subscribe=self.name, **defaults)
+        records = reader.format("kafka").options(**options).load()
+        return records.select(*(F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE.names))
+
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
@@ -67,7 +77,6 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        """The messages that are on the topic now."""
         return self._log.read()
 
     def stream(self) -> DataFrame:

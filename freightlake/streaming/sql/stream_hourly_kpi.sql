@@ -5,6 +5,6 @@ SELECT
     count(DISTINCT shipment_id) AS total_shipments,
     count(DISTINCT event_id) FILTER (status = 'DELIVERED') AS delivered_events,
     count(DISTINCT event_id) FILTER (is_delayed) AS delayed_events
-FROM ${judged_bronze}
+FROM ${checked_bronze}
 WHERE is_valid AND warehouse IS NOT NULL AND event_timestamp IS NOT NULL
 GROUP BY warehouse, hour_start

@@ -1,5 +1,5 @@
 WITH usable AS (
-    SELECT * FROM ${judged_messages} WHERE shipment_id IS NOT NULL AND event_timestamp IS NOT NULL
+    SELECT * FROM ${checked_messages} WHERE shipment_id IS NOT NULL AND event_timestamp IS NOT NULL
 )
 SELECT
     m.kafka_partition AS msg_partition,

@@ -1,5 +1,5 @@
 WITH copies AS (
-    SELECT * EXCLUDE (is_valid), true AS is_streamed FROM ${judged_bronze} WHERE is_valid
+    SELECT * EXCLUDE (is_valid), true AS is_streamed FROM ${checked_bronze} WHERE is_valid
     UNION ALL BY NAME
     SELECT *, false AS is_streamed FROM silver_shipments
 )

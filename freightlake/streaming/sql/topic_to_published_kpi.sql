@@ -1,5 +1,5 @@
 WITH newest AS (
-    SELECT * FROM ${judged_rows}
+    SELECT * FROM ${checked_rows}
     QUALIFY row_number() OVER (
         PARTITION BY event_id
         ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC,

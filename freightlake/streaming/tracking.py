@@ -80,7 +80,8 @@ def announce_closures(
     again, it is a new shipment.
 
     Time is when messages were sent, less ``lateness``. Scanners' clocks can be hours ahead, and
-    one such event would otherwise expire every shipment.
+    one such event would otherwise expire every shipment. A message that is read only after its own
+    timers have run out is ignored here; :func:`track_shipments` still counts it.
     """
     # Every event restarts its shipment's timer for silence; a delivery also starts a shorter one.
     timers = label_array({SILENT: F.lit(True), DELIVERED: is_delivery()})

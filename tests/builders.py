@@ -1,4 +1,4 @@
-"""Input rows for tests, built without Spark. All of them, the corrupted ones too, are made up."""
+"""Input rows for tests, built without Spark. All of them are made up."""
 
 import json
 import math
@@ -133,6 +133,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     def sent_value(earlier: list) -> dict | str | None:
         kind = draw.random()
         if kind < 0.05:
+            # These corrupted messages are made up for the tests.
             return draw.choice([None, "", "busy", '{"event_id": "e1"', "[{}]", "{}", "null"])
         if kind < 0.2 and earlier:
             return draw.choice(earlier)

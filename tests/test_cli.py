@@ -9,7 +9,7 @@ from freightlake.catalog import QUERIES
 from freightlake.cli import main
 from freightlake.sources.tables import Layout
 from freightlake.sql_definitions import sql_named
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_sql, tuples
 
 
 def test_scans_are_sent_ingested_refreshed_and_reported(spark, odd_data, tmp_path):
@@ -21,13 +21,17 @@ def test_scans_are_sent_ingested_refreshed_and_reported(spark, odd_data, tmp_pat
     main(["report", "status_transitions", lake, f"--output={tmp_path}/report"])
     main(["train", "delay-risk", lake, f"--model={tmp_path}/model"])
     main(["stream", "delay-scores", lake, topic, f"--model={tmp_path}/model"])
+    main(["result", "delay-scores", lake, f"--output={tmp_path}/scores"])
+    main(["progress", lake, topic, f"--output={tmp_path}/progress"])
 
     sent = run_sql(sql_named("booked_scans"), odd_data)
     for output in ("export/FACT_SHIPMENT_EVENTS", "compacted", "report"):
         written = spark.read.parquet(str(tmp_path / output))
         assert_same_rows(written.select("event_id"), sent.select(["event_id"]))
-    scores = pq.read_table(tmp_path / "lake/logs/delay_scores")
+    scores = pq.read_table(tmp_path / "scores")
     assert scores.num_rows == sent["status"].to_pylist().count("CREATED")
+    progress = tuples(pq.read_table(tmp_path / "progress"), "row_count", "backlog_messages")
+    assert progress == [(sent.num_rows, 0)]
 
 
 def test_a_query_is_previewed(spark, odd_data, capsys):

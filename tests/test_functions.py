@@ -1,4 +1,4 @@
-"""Column expressions at their edges. The malformed texts are made up for the tests."""
+"""Column expressions at their edges."""
 
 import json
 import math
@@ -48,6 +48,7 @@ def test_iso_times_are_read_with_their_offset_or_as_utc(spark):
 
 
 def test_anything_but_an_iso_time_is_unreadable(spark):
+    # The faulty times are made up for the test.
     texts = [None, "", "now", "2025", "10:30:00", "17/01/2025 9h40", "2025-13-41T09:15:00+00:00"]
     texts += ["2025-02-30T00:00:00Z", "2025-01-01T00:00:00 Europe/Oslo", "2025-01-01T00:00:00Z\n"]
     assert set(evaluate(spark, clock.parse_iso("x"), texts)) == {None}
@@ -81,6 +82,7 @@ def test_bronze_has_its_declared_columns(spark):
 
 
 def test_only_one_well_formed_object_is_readable(spark):
+    # The broken messages are made up for the test.
     whole = '{"event_id": "e1"}'
     broken = [None, "", " ", "busy", "null", "7", whole[:-1], f"[{whole}]", "{'event_id': 'e1'}"]
     broken += [whole + ending for ending in (" x", "]", "}", whole, f",{whole}", ",null")]
@@ -152,6 +154,7 @@ def test_field_kinds_are_those_of_a_json_parser(spark, objects):
 
 
 def test_blanking_values_repairs_nothing(spark):
+    # The malformed values are made up for the test.
     values = ["01", "1.", "1.5.3", "1-2", "-", "1 2", '"a\nb"', '"\\q"', '"open', "tru", '"a""b"']
     assert set(kinds_of(spark, [f'{{"a": {value}}}' for value in values])) == {None}
 

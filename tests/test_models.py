@@ -60,7 +60,7 @@ def test_delay_risk_copes_with_no_history_or_no_delays(spark, history, expected)
 def test_streamed_scores_foretell_delays(spark, supplied_data):
     outcomes = """
         SELECT shipment_id, bool_or(is_delayed) FILTER (status = 'DELIVERED') AS is_delayed
-        FROM ${judged_messages}
+        FROM ${checked_messages}
         GROUP BY shipment_id
         HAVING count_if(status = 'CREATED') = 1 AND count_if(status = 'DELIVERED') = 1
     """
@@ -149,7 +149,7 @@ def test_equal_profiles_share_a_segment(spark):
     assert tuples(segment(profiles), "segment") == [(0,)] * 3
 
 
-def test_a_reading_is_judged_by_its_own_vehicle(spark, any_slices):
+def test_a_reading_is_checked_by_its_own_vehicle(spark, any_slices):
     def drive(vehicle, temperature, speed, oddities, readings=30):
         for n in range(readings):
             usual = {

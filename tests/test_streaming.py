@@ -161,6 +161,16 @@ def test_ingestion_reports_offsets_and_backlog(spark, lake, caplog):
     assert progress.where("duration_seconds > 0 AND rows_per_second > 0").count() == 2
 
 
+def test_a_stream_gets_its_settings_without_changing_the_session(spark, lake):
+    before = spark.conf.getAll
+    Feed(lake, MESSAGES, ingest).run([message(0, payload("e1"))])
+    (file,) = Path(lake.root).glob("bronze/shipments/batch-*/*.parquet")
+    stored = pq.ParquetFile(file)
+    ingestion_times = stored.metadata.row_group(0).column(stored.metadata.num_columns - 1)
+    assert ingestion_times.statistics.has_min_max
+    assert spark.conf.getAll == before
+
+
 def test_running_streams_carry_a_message_into_silver(lake):
     feed = Feed(lake, MESSAGES, ingest)
     ingestion = ingest(feed.stream(), lake, every="1 second")

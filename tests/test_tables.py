@@ -66,7 +66,8 @@ def test_a_merge_by_time_does_not_open_other_days(spark, tmp_path, rows):
     table = KeyedFolder(spark, str(tmp_path), Layout(keys=("k", "t"), day_of="t"))
     table.replace(rows(("a", 0, 1), ("a", 1, 2)))
     for file in tmp_path.glob("*/utc_day=2025-01-06/*.parquet"):
-        file.write_text("corrupted on purpose, so that reading it would fail")
+        # The corruption is made up for the test: opening this file would fail.
+        file.write_text("not Parquet")
     table.merge(rows(("a", 1, 9)))
     assert tuples(table.read(["2025-01-07"]), "v") == [(9,)]
 
