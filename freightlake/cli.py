@@ -170,7 +170,7 @@ def _compact(call: Invocation) -> None:
 
 def _unused(call: Invocation) -> None:
     """List the folders that later writes have superseded, which may be expired."""
-    for path in call.lake().unused_paths():
+    for path in call.lake().unused_paths(call.args.keep):
         print(path)
 
 
@@ -241,7 +241,7 @@ def _parser() -> ArgumentParser:
 
     command(_compact, lake).add_argument("--output", required=True, help="folder to create")
 
-    command(_unused, lake)
+    command(_unused, lake).add_argument("--keep", type=int, default=10, help="snapshots to keep")
 
     train = command(_train, lake)
     train.add_argument("kind", choices=_TRAINERS)

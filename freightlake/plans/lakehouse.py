@@ -61,14 +61,14 @@ class Lakehouse:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def unused_paths(self) -> list[str]:
-        """Folders that no keyed table refers to any more. Expire them while no job is running."""
+    def unused_paths(self, keep: int) -> list[str]:
+        """The folders that the last ``keep`` snapshots of each keyed table no longer use."""
         root = Folder(self.spark, self.root)
         return [
             path
             for area in ("silver", "gold", "tables")
             for name in root.names(f"{area}/*")
-            for path in KeyedFolder(self.spark, root.child(f"{area}/{name}")).unused_paths()
+            for path in KeyedFolder(self.spark, root.child(f"{area}/{name}")).unused_paths(keep)
         ]
 
     def _layer_table(self, layer: str, name: str, layout: Layout) -> KeyedTable:

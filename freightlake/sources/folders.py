@@ -28,7 +28,7 @@ MAX_FOLDERS_PER_DAY = 16
 
 _DAY = "utc_day"
 _SNAPSHOTS = "_snapshots"
-_FOLDER_OF_FILE = rf"(rows-\w+(?:/{_DAY}=[^/]+)?)/[^/]+$"
+_FOLDER_OF_FILE = rf"(rows-\d+-\w+(?:/{_DAY}=[^/]+)?)/[^/]+$"
 
 
 class AppendFolder:
@@ -116,12 +116,18 @@ class KeyedFolder:
         snapshot = self._latest()
         return snapshot.progress if snapshot else None
 
-    def unused_paths(self) -> list[str]:
-        """Folders of earlier or failed writes, which may be expired while no job uses the table."""
-        snapshot = self._latest()
-        used = set(snapshot.folders if snapshot else ())
-        stored = [name for write in self._root.names("rows-*") for name in self._folders_of(write)]
-        return [self._root.child(folder) for folder in stored if folder not in used]
+    def unused_paths(self, keep: int) -> list[str]:
+        """The folders that none of the last ``keep`` snapshots uses, and no later one can.
+
+        They may be expired at any time, unless a reader is still at work on an older snapshot.
+        """
+        latest = self._latest()
+        if latest is None or not 1 <= keep <= latest.number:
+            return []
+        oldest = self._load(_snapshot_name(latest.number - keep + 1))
+        writes = [w for w in self._root.names("rows-*") if int(w.split("-")[1]) <= oldest.number]
+        unused = {name for write in writes for name in self._folders_of(write)} - {*oldest.folders}
+        return [self._root.child(name) for name in sorted(unused)]
 
     def _without(self, schema: StructType, folders: list[str], outdated: DataFrame) -> list[str]:
         """Folders with the same rows as ``folders``, less those that have an outdated key."""
@@ -148,7 +154,7 @@ class KeyedFolder:
 
     def _write(self, rows: DataFrame, gather_days: bool = False) -> list[str]:
         """Store rows in new folders. ``gather_days`` trades a shuffle for fewer, larger files."""
-        write = f"rows-{uuid4().hex}"
+        write = f"rows-{_number_after(self._latest())}-{uuid4().hex}"
         if self._layout.day_of is None:
             rows.write.parquet(self._root.child(write))
         else:
@@ -167,18 +173,27 @@ class KeyedFolder:
 
     def _latest(self) -> _Snapshot | None:
         name = self._root.last_name(f"{_SNAPSHOTS}/*.json")
-        if name is None:
-            return None
+        return self._load(name) if name else None
+
+    def _load(self, name: str) -> _Snapshot:
         return _Snapshot(**json.loads(self._root.read_text(f"{_SNAPSHOTS}/{name}")))
 
     def _commit(
         self, base: _Snapshot | None, schema: StructType, folders: list[str], progress: str | None
     ) -> None:
-        snapshot = _Snapshot(base.number + 1 if base else 1, schema.jsonValue(), folders, progress)
-        name = f"{_SNAPSHOTS}/{snapshot.number:012d}.json"
+        snapshot = _Snapshot(_number_after(base), schema.jsonValue(), folders, progress)
+        name = f"{_SNAPSHOTS}/{_snapshot_name(snapshot.number)}"
         self._root.write_text(name, json.dumps(asdict(snapshot)))
 
 
+def _number_after(snapshot: _Snapshot | None) -> int:
+    return snapshot.number + 1 if snapshot else 1
+
+
+def _snapshot_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
 def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 

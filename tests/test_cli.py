@@ -44,7 +44,7 @@ def test_superseded_folders_are_listed_but_left_in_place(spark, lake, capsys):
     table.replace(spark.range(1))
     (first,) = Path(lake.root).glob("gold/numbers/rows-*")
     table.replace(spark.range(2))
-    main(["unused", f"--root={lake.root}"])
+    main(["unused", f"--root={lake.root}", "--keep=1"])
     assert capsys.readouterr().out.split() == [str(first)]
     assert first.exists()
 

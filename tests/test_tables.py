@@ -1,5 +1,6 @@
 """Stored tables, scratch space and topics."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
@@ -59,7 +60,7 @@ def test_merge_rewrites_only_the_days_that_hold_replaced_rows(table, rows):
     table.merge(rows(("a", 1, 9), ("e", 2, 5)))
     dropped = before - set(table.read().inputFiles())
     assert {Path(file).parent.name for file in dropped} == {"utc_day=2025-01-06"}
-    assert [Path(path).name for path in table.unused_paths()] == ["utc_day=2025-01-06"]
+    assert [Path(path).name for path in table.unused_paths(keep=1)] == ["utc_day=2025-01-06"]
 
 
 def test_a_merge_by_time_does_not_open_other_days(spark, tmp_path, rows):
@@ -96,6 +97,21 @@ def test_a_failed_write_changes_nothing(table, rows, write):
     assert table.progress() == "first"
 
 
+def test_expiring_unused_folders_spares_kept_snapshots_and_unfinished_writes(table, rows):
+    readers = []
+    for value in range(3):
+        table.merge(rows(("a", 0, value), (f"k{value}", 1, value)))
+        readers.append(table.read())
+    # This merge fails only after it has written its rows, like one that is still running.
+    with pytest.raises(Exception, match="lost"):
+        table.merge(rows(("c", 2, 0)), remove=failing(rows(("b", 0, 0))).where("v = 0"))
+
+    assert table.unused_paths(keep=9) == []
+    (unused,) = table.unused_paths(keep=2)
+    shutil.rmtree(unused)
+    assert [len(reader.collect()) for reader in readers[1:]] == [3, 4]
+
+
 def test_a_reader_keeps_the_content_it_started_with(table, rows):
     table.replace(rows(("a", 0, 1)))
     earlier = table.read()
