@@ -17,7 +17,11 @@ from freightlake.schema import PICKED_UP, STAGES
 def speeding_ranking(
     silver: DataFrame, top: int = 10, min_events: int = 5, limits: RiskLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The drivers of each warehouse who speed in the greatest share of their moving events."""
+    """The drivers of each warehouse who speed in the greatest share of their moving events.
+
+    Only drivers with ``min_events`` and at least one offence are ranked. Ties go to the one with
+    more events, then to the smaller id.
+    """
     speeding = F.count_if(F.col("vehicle_speed_kmh") > limits.max_speed_kmh)
     drivers = (
         present(moving_events(silver), "warehouse")
@@ -42,7 +46,11 @@ def speeding_ranking(
 def refuels(
     silver: DataFrame, min_rise: int = 20, limits: RiskLimits = DEFAULT_LIMITS
 ) -> DataFrame:
-    """The readings at which a vehicle's fuel has risen by at least ``min_rise`` points."""
+    """The readings at which a vehicle's fuel has risen by at least ``min_rise`` points.
+
+    A vehicle's readings are compared across all of its shipments. ``was_low`` marks a tank that had
+    already run below the risk limit.
+    """
     fuel_before = F.col("before.fuel_level_pct")
     stops = (
         timelines(silver, "vehicle_id")
@@ -94,7 +102,11 @@ def utilisation(silver: DataFrame) -> DataFrame:
 
 
 def driver_history(silver: DataFrame) -> DataFrame:
-    """Who had each vehicle from when to when: the history that the vehicle dimension lacks."""
+    """Who had each vehicle from when to when: the history that the vehicle dimension lacks.
+
+    Each change starts a new version, even back to an earlier driver. A vehicle's versions follow
+    each other without gaps, and the current one has no ``valid_to``.
+    """
     spells = (
         timelines(present(silver, "driver_id"), "vehicle_id")
         .scan(before=previous_row("driver_id"), after=next_row("event_timestamp"))
@@ -110,7 +122,10 @@ def driver_history(silver: DataFrame) -> DataFrame:
 
 
 def pools(silver: DataFrame) -> DataFrame:
-    """The pools of drivers and vehicles linked by shared use, named after their first driver."""
+    """The pools of drivers and vehicles linked by shared use, named after their first driver.
+
+    Any chain of shared use, however long, puts two members in one pool. Empty ids link nothing.
+    """
     used = silver.where((F.col("driver_id") != "") & (F.col("vehicle_id") != ""))
     # A prefix keeps a driver and a vehicle with the same id apart.
     links = used.select(

@@ -18,7 +18,10 @@ from freightlake.schema import CREATED, EVENT_ORDER, STAGES
 
 
 def elapsed(silver: DataFrame) -> DataFrame:
-    """Each event's minutes since its shipment's first, and how far the sender's figure is off."""
+    """Each event's minutes since its shipment's first, and how far the sender's figure is off.
+
+    Minutes are whole ones. ``drift_minutes`` is positive when the sender reports more than that.
+    """
     timed = present(silver, "event_timestamp")
     events = timed.select("event_id", "shipment_id", "event_timestamp", "elapsed_minutes")
     starts = events.groupBy("shipment_id").agg(F.min("event_timestamp").alias("started_at"))
@@ -34,7 +37,11 @@ def elapsed(silver: DataFrame) -> DataFrame:
 
 
 def transitions(silver: DataFrame) -> DataFrame:
-    """Each event with the status before it, and whether it advances by exactly one stage."""
+    """Each event with the status before it, and whether it advances by exactly one stage.
+
+    A shipment must begin at stage 1. Repeated, skipped, backward and unknown statuses are invalid
+    steps, and so is the new creation under a reused id.
+    """
     steps = timelines(silver).scan(before=previous_row("status", "delivery_progress")).rows
     advances = F.col("delivery_progress") == F.zeroifnull("before.delivery_progress") + 1
     return steps.select(
@@ -80,7 +87,10 @@ def describe_states(states: DataFrame) -> DataFrame:
 
 
 def current_states(silver: DataFrame) -> DataFrame:
-    """Each shipment's furthest status, its first and last event, and whether it is undelivered."""
+    """Each shipment's furthest status, its first and last event, and whether it is undelivered.
+
+    A later event of a lower stage never moves a shipment back. Within a stage the later event wins.
+    """
     return describe_states(combine_states(event_states(silver)))
 
 
@@ -99,7 +109,11 @@ def milestones(silver: DataFrame) -> DataFrame:
 
 
 def journeys(silver: DataFrame) -> DataFrame:
-    """The separate journeys under each shipment id, each begun by a creation, and their paths."""
+    """The separate journeys under each shipment id, each begun by a creation, and their paths.
+
+    ``status_path`` is like ``CREATED>PICKED_UP>LOST``, with a repeated status written once, and
+    ``journeys_on_path`` tells the usual paths from the odd ones.
+    """
     status, before = F.col("status"), F.col("before")
     is_start = before.isNull() | (status == CREATED)
     steps = timelines(silver).scan(before=previous_row("status"))
@@ -129,7 +143,11 @@ def journeys(silver: DataFrame) -> DataFrame:
 
 
 def overdue(silver: DataFrame) -> DataFrame:
-    """The undelivered shipments that are past their estimate, counting their time of silence."""
+    """The undelivered shipments that are past their estimate, counting their time of silence.
+
+    The latest event that reports both elapsed and estimated minutes is carried forward to the
+    table's newest message. That also catches shipments that fell silent while still on time.
+    """
     excess = F.col("elapsed_minutes").cast("long") - F.col("estimated_delivery_minutes")
     is_usable = F.col("event_timestamp").isNotNull() & excess.isNotNull()
     report = F.struct(*EVENT_ORDER, "status", "warehouse", "driver_id", excess.alias("excess"))
@@ -156,7 +174,11 @@ def overdue(silver: DataFrame) -> DataFrame:
 
 
 def temperature_excursions(silver: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Each spell in which a shipment was too cold or too hot. A missing reading does not end it."""
+    """Each spell in which a shipment was too cold or too hot. A missing reading does not end it.
+
+    The spell truly ended between ``ended_at``, its last reading, and ``next_reading_at``, which is
+    null while it lasts. NaN counts as missing here.
+    """
     temperature, risk = F.col("temperature_c"), F.col("risk")
     readings = silver.where(temperature.isNotNull() & ~F.isnan(temperature))
     at_risk = (

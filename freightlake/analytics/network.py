@@ -22,7 +22,11 @@ _LANE = ["warehouse", "destination"]
 
 
 def lane_performance(silver: DataFrame) -> DataFrame:
-    """Each lane's punctuality, delivery time and estimate error, by shipments' first deliveries."""
+    """Each lane's punctuality, delivery time and estimate error, by shipments' first deliveries.
+
+    A lane is a warehouse and a destination. A delivery whose delay is unknown is neither on time
+    nor late, and ``avg_overrun_minutes`` is negative for a lane that beats its estimates.
+    """
     outcome = (*_LANE, "is_delayed", "elapsed_minutes", "estimated_delivery_minutes")
     untimed_last = F.col("event_timestamp").isNull().alias("is_untimed")
     deliveries = (
@@ -54,7 +58,11 @@ def lane_performance(silver: DataFrame) -> DataFrame:
 
 
 def fastest_routes(silver: DataFrame) -> DataFrame:
-    """The fastest way from each warehouse to every place it reaches, by lanes' median times."""
+    """The fastest way from each warehouse to every place it reaches, by lanes' median times.
+
+    A route may change at any destination that is also a warehouse. ``direct_minutes`` is the time
+    of the direct lane, if there is one, so the two show what changing would save.
+    """
     goes_somewhere = F.col("warehouse") != F.col("destination")
     trips = silver.where(is_delivery() & goes_somewhere & (F.col("elapsed_minutes") > 0))
     lanes = materialize(
@@ -111,7 +119,11 @@ def knock_on_delays(silver: DataFrame, reach: timedelta = timedelta(hours=24)) -
 
 
 def delivery_odds(silver: DataFrame) -> DataFrame:
-    """The chance of ever being delivered from each status, if moves go on as observed."""
+    """The chance of ever being delivered from each status, if moves go on as observed.
+
+    Every event moves on to its shipment's next status, or to a dead end if it is the last.
+    ``expected_moves`` is the mean number of moves until delivery or a dead end.
+    """
     events = timelines(silver).scan(after=next_row("status")).rows
     moves = (
         events.where(~is_delivery())

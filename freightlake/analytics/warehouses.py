@@ -16,7 +16,11 @@ _WEEK = 7
 
 
 def dwell_times(silver: DataFrame) -> DataFrame:
-    """How long shipments wait between one status and the next, by the earlier event's warehouse."""
+    """How long shipments wait between one status and the next, by the earlier event's warehouse.
+
+    Every two neighbouring events of a shipment are a step, whatever their statuses. The median and
+    the 90th percentile are exact.
+    """
     events = timelines(silver).scan(after=next_row("status", "event_timestamp")).rows
     steps = present(events, "warehouse", "after").select(
         "warehouse",
@@ -39,7 +43,12 @@ def dwell_times(silver: DataFrame) -> DataFrame:
 
 
 def delivery_funnel(silver: DataFrame) -> DataFrame:
-    """How far each warehouse's weekly cohorts got. A skipped stage counts as reached."""
+    """How far each warehouse's weekly cohorts got. A skipped stage counts as reached.
+
+    A shipment's cohort is the warehouse and week of its first event. ``stopped`` counts those that
+    got no further than a stage, and ``conversion`` is the share of the stage before that reached
+    it.
+    """
     furthest = F.col("furthest")
     shipments = _by_first_event(silver, F.max("delivery_progress").alias("furthest"))
 
@@ -60,7 +69,11 @@ def delivery_funnel(silver: DataFrame) -> DataFrame:
 
 
 def daily_backlog(silver: DataFrame) -> DataFrame:
-    """Each warehouse's open shipments at the end of every day on which any opened or closed."""
+    """Each warehouse's open shipments at the end of every day on which any opened or closed.
+
+    A shipment opens with its first event, at that event's warehouse, and closes for good with its
+    first delivery.
+    """
     delivered_at = F.min(F.when(is_delivery(), F.col("event_timestamp"))).alias("delivered_at")
     moves = _by_first_event(silver, delivered_at).select(
         "warehouse",
@@ -85,7 +98,10 @@ def daily_backlog(silver: DataFrame) -> DataFrame:
 
 
 def delay_onset(silver: DataFrame) -> DataFrame:
-    """The status in which shipments first become delayed, and how many are delivered after it."""
+    """The status in which shipments first become delayed, and how many are delivered after it.
+
+    A shipment counts once, for the warehouse of its first delayed event.
+    """
     delayed_event = F.when(F.col("is_delayed"), F.struct(*EVENT_ORDER, "warehouse", "status"))
     shipments = (
         present(silver, "event_timestamp")
@@ -147,7 +163,11 @@ def survival_curve(silver: DataFrame) -> DataFrame:
 
 
 def risk_cube(silver: DataFrame) -> DataFrame:
-    """Counts for every combination of warehouse, destination and fragility, with all subtotals."""
+    """Counts for every combination of warehouse, destination and fragility, with all subtotals.
+
+    ``rolled_up`` tells a subtotal from a null in the data: it adds 4, 2 and 1 for the three columns
+    that are summed over, so 7 is the grand total. Shipment counts are exact and do not add up.
+    """
     axes = ["warehouse", "destination", "is_fragile"]
     flagged = {
         "delayed_events": F.col("is_delayed"),

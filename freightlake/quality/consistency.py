@@ -12,7 +12,10 @@ from freightlake.schema import BOOKED_ATTRIBUTES
 
 
 def attribute_conflicts(silver: DataFrame) -> DataFrame:
-    """The shipments whose events disagree on a booked attribute, with the value that prevails."""
+    """The shipments whose events disagree on a booked attribute, with the value that prevails.
+
+    Nulls are ignored. The usual value is that of most events, or in a tie the smallest as text.
+    """
     # A shipment's events mostly agree on everything, so they are folded before being unpivoted.
     variants = silver.groupBy("shipment_id", *BOOKED_ATTRIBUTES).agg(F.count("*").alias("events"))
     as_text = variants.withColumns({name: F.col(name).cast("string") for name in BOOKED_ATTRIBUTES})
@@ -31,7 +34,10 @@ def attribute_conflicts(silver: DataFrame) -> DataFrame:
 
 
 def mart_coverage(silver: DataFrame) -> DataFrame:
-    """The events and shipments that each mart loses to a null group, which is why totals differ."""
+    """The events and shipments that each mart loses to a null group, which is why totals differ.
+
+    A shipment is ``affected`` if it loses an event, and ``hidden`` if it loses all of them.
+    """
     shipments = (
         with_calendar(silver)
         .groupBy("shipment_id")

@@ -44,7 +44,11 @@ def quarantine(bronze: DataFrame, lake: Lakehouse) -> DataFrame:
 
 
 def layer_reconciliation(bronze: DataFrame) -> DataFrame:
-    """Per day of ingestion, the rows replayed, without id, superseded, accepted or invalid."""
+    """Per day of ingestion, the rows replayed, without id, superseded, accepted or invalid.
+
+    Each row counts in the first of these that fits, so the five add up to ``bronze_rows``, and the
+    accepted rows are exactly those of a first load of Silver.
+    """
     day = utc_date("ingestion_timestamp").alias("ingestion_date")
     has_id = F.col("event_id").isNotNull().alias("has_id")
     messages = bronze.groupBy(day, has_id, *MESSAGE_KEY).agg(F.count("*").alias("copies"))
@@ -65,7 +69,11 @@ def layer_reconciliation(bronze: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
-    """The events sent more than once, where their copies disagree, and which Silver loses."""
+    """The events sent more than once, where their copies disagree, and which Silver loses.
+
+    A replayed row is the same message, not another copy. ``versions`` counts distinct payloads, and
+    ``loses_valid_copy`` marks an event whose newest copy is invalid although an earlier one is not.
+    """
     copies = present(bronze, "event_id").select(*PAYLOAD.names, *SEND_ORDER)
     partition, offset = (F.min(column) != F.max(column) for column in MESSAGE_KEY)
     resent = copies.groupBy("event_id").agg((partition | offset).alias("resent")).where("resent")
@@ -88,7 +96,11 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
 
 
 def merge_preview(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """What merging would do with each event in Bronze, and which payload fields it would change."""
+    """What merging would do with each event in Bronze, and which payload fields it would change.
+
+    A valid event is an ``INSERT``, an ``UPDATE`` or the ``SAME``. An invalid one is a ``SKIP``, or
+    ``KEEP_STALE`` if Silver holds an earlier copy, which then stays.
+    """
     stored = silver.select("event_id", F.struct(*_COMPARED_FIELDS).alias("stored"))
     changed = _fields_where(lambda name: ~F.col(name).eqNullSafe(F.col("stored")[name]))
     compared = newest_copies(bronze).join(stored, "event_id", "left").withColumn("changed", changed)

@@ -22,7 +22,10 @@ _WORD_BITS = 64
 
 
 def offset_ranges(bronze: DataFrame) -> DataFrame:
-    """The offsets that each batch took from each partition, and whether it was written twice."""
+    """The offsets that each batch took from each partition, and whether it was written twice.
+
+    A batch is the rows that share an ingestion time.
+    """
     ranges = bronze.groupBy("ingestion_timestamp", "kafka_topic", "kafka_partition").agg(
         F.min("kafka_offset").alias("first_offset"),
         F.max("kafka_offset").alias("last_offset"),

@@ -32,6 +32,10 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))

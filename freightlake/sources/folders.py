@@ -7,7 +7,7 @@ a file system with atomic renames and one writer at a time. Neither ever deletes
 
 import json
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
@@ -23,7 +23,7 @@ from freightlake.runtime.scratch import materialize, scratch_scope
 from freightlake.sources.datasets import stream_parquet
 from freightlake.sources.tables import BatchId, Layout
 
-# A day that is spread over this many folders is gathered into one by the next merge.
+# Once a day is spread over this many folders, the next merge gathers the smaller half into one.
 MAX_FOLDERS_PER_DAY = 16
 
 _DAY = "utc_day"
@@ -132,9 +132,7 @@ class KeyedFolder:
     def _without(self, schema: StructType, folders: list[str], outdated: DataFrame) -> list[str]:
         """Folders with the same rows as ``folders``, less those that have an outdated key."""
         matches = self._locate(schema, folders, outdated)
-        spread = Counter(map(_day_of, folders))
-        crowded = [name for name in folders if spread[_day_of(name)] >= MAX_FOLDERS_PER_DAY]
-        rewritten = {*distinct_texts(matches, "_folder"), *crowded}
+        rewritten = {*distinct_texts(matches, "_folder"), *self._fragments(folders)}
         kept = [name for name in folders if name not in rewritten]
         if not rewritten:
             return kept
@@ -143,6 +141,13 @@ class KeyedFolder:
         # Few rows replace anything, so their keys are usually broadcast and the days stay together.
         return kept + self._write(survivors, gather_days=not fits_broadcast(matches))
 
+    def _fragments(self, folders: list[str]) -> Iterator[str]:
+        """The smaller folders of each day that has too many. Large ones are not worth copying."""
+        for day, count in Counter(map(_day_of, folders)).items():
+            if count >= MAX_FOLDERS_PER_DAY:
+                largest_first = sorted(_on_days(folders, [day]), key=self._root.size, reverse=True)
+                yield from largest_first[MAX_FOLDERS_PER_DAY // 2 :]
+
     def _locate(self, schema: StructType, folders: list[str], wanted: DataFrame) -> DataFrame:
         """Those of the wanted keys that are stored, each with its ``_folder``."""
         keys, day_of = list(self._layout.keys), self._layout.day_of

@@ -61,7 +61,10 @@ def booking_findings(lake: Lakehouse) -> AppendFolder:
 def split_dead_letters(
     messages: DataFrame, lake: Lakehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each message to either :func:`usable_events` or :func:`dead_letters`."""
+    """Append each message to either :func:`usable_events` or :func:`dead_letters`.
+
+    Every message is judged alone by Silver's rules, resent copies too.
+    """
     fault = faults()
     problems = {
         "EMPTY": F.zeroifnull(F.octet_length("raw_json")) == 0,
@@ -112,7 +115,11 @@ def raise_risk_alerts(
 def check_bookings(
     messages: DataFrame, register: DataFrame, lake: Lakehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append a finding for each message that has no booking at its time, or contradicts it."""
+    """Append a finding for each message that has no booking at its time, or contradicts it.
+
+    A value that is missing on either side contradicts nothing. Messages without a shipment id or a
+    readable time cannot be checked and are left out.
+    """
     timed = with_position(decode_messages(messages)).select(
         *POSITION.names,
         "event_id",

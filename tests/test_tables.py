@@ -80,12 +80,14 @@ def test_reading_days_opens_no_other_files(table, rows):
     assert len(one_day.inputFiles()) == 1
 
 
-def test_many_small_merges_are_gathered(table, rows, monkeypatch):
+def test_many_small_merges_are_gathered_without_copying_a_large_one(table, rows, monkeypatch):
     monkeypatch.setattr(folders, "MAX_FOLDERS_PER_DAY", 3)
+    large = table.merge(rows(*((f"old{number}", 0, None) for number in range(2000)))).inputFiles()
     for number in range(7):
         table.merge(rows((f"k{number}", 0, number)))
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert tuples(table.read(), "v") == [(number,) for number in range(7)]
+    assert tuples(table.read(), "v") == [(None,)] * 2000 + [(number,) for number in range(7)]
+    assert set(large) < set(table.read().inputFiles())
 
 
 @pytest.mark.parametrize("write", [KeyedFolder.merge, KeyedFolder.replace])
