@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.operators.skew import lookup
-from freightlake.runtime.scratch import materialize
+from freightlake.runtime.scratch import Passes, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every pass renames each node after the first of itself and its neighbours in a hashed order,
     and merges nodes that get the same name. The graph shrinks geometrically, so even a long chain
-    takes few passes, and together they cost little more than the first. See Bögeholz, Brand and
+    takes few passes, and together they cost a few times the first. This follows Bögeholz, Brand and
     Todor, "In-database connected component analysis", ICDE 2020.
     """
-    renamings = []
-    links = materialize(_undirected(links))
+    renamings, passes = [], Passes()
+    links = passes.advance(_undirected(links))
     while not renamings or not links.isEmpty():
         names = materialize(_first_neighbours(links))
         renamings.append(names)
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             renamed = lookup(renamed, names.withColumnRenamed("node", end), [end], measure=links)
             renamed = renamed.drop(end).withColumnRenamed("component", end)
-        links = materialize(_undirected(renamed.where(F.col("a") != F.col("b"))))
+        links = passes.advance(_undirected(renamed.where(F.col("a") != F.col("b"))))
 
     components = renamings.pop()
     for names in reversed(renamings):
@@ -49,8 +49,9 @@ def find_roots(forest: DataFrame) -> DataFrame:
         F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
         is_root.alias("arrived"),
     )
+    passes = Passes()
     while True:
-        reached = materialize(reached)
+        reached = passes.advance(reached)
         climbing = reached.where(~F.col("arrived"))
         if climbing.isEmpty():
             return reached.select("node", F.col("ancestor").alias("root"), "depth")
@@ -71,7 +72,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = edges.select("source", "target", "cost")
     onward = edges.toDF("target", "next_target", "next_cost")
     routes = edges.withColumn("hops", F.lit(1))
-    hops = 1
+    hops, passes = 1, Passes()
     while not (improved := routes.where(F.col("hops") == hops)).isEmpty():
         extended = (
             improved.join(onward, "target")
@@ -79,7 +80,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .select("source", "next_target", F.col("cost") + F.col("next_cost"), F.lit(hops + 1))
         )
         hops += 1
-        routes = materialize(
+        routes = passes.advance(
             routes.union(extended)
             .groupBy("source", "target")
             .agg(F.min(F.struct("cost", "hops")).alias("best"))

@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.runtime.scratch import materialize
+from freightlake.operators.skew import lookup
+from freightlake.runtime.scratch import Passes, materialize
 
 # A chain with at most this many distinct transitions is solved as one small linear system.
 MAX_DIRECT_TRANSITIONS = 2_500
@@ -63,13 +64,13 @@ def _solve_by_iteration(transitions: DataFrame, goal: str) -> DataFrame:
         F.sum(F.when(leaves, moves)).alias("exits"),
         F.sum(F.when(next_state == goal, moves).otherwise(0)).alias("to_goal"),
     )
-    values = materialize(states.withColumns({"chance": F.lit(0.0), "length": F.lit(0.0)}))
+    passes = Passes()
+    values = passes.advance(states.withColumns({"chance": F.lit(0.0), "length": F.lit(0.0)}))
     change = 1.0
     while change > _TOLERANCE:
         successors = values.select(F.col("state").alias("next_state"), "chance", "length")
         ahead = (
-            transitions.where(leaves)
-            .join(successors, "next_state")
+            lookup(transitions.where(leaves), successors, ["next_state"])
             .groupBy("state")
             .agg(*(F.sum(moves * F.col(c)).alias(f"{c}_ahead") for c in ("chance", "length")))
         )
@@ -79,7 +80,7 @@ def _solve_by_iteration(transitions: DataFrame, goal: str) -> DataFrame:
         updated = values.join(ahead, "state", "left").select(
             *states.columns, chance.alias("chance"), length.alias("length"), step.alias("step")
         )
-        values = materialize(updated)
+        values = passes.advance(updated)
         change = values.agg(F.max("step")).first()[0]
     return values.select(
         "state",

@@ -19,9 +19,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    folder = TemporaryFolder(spark, _shared_folder(spark))
-    _scope.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -43,10 +41,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, lets later reads prune columns, and tells the optimizer
     the true size, from which it decides what may be broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_folder(rows.sparkSession))
+
+
+class Passes:
+    """Materializes the passes of a loop, keeping only the latest on disk."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass. The one before can no longer be read afterwards."""
+        earlier, self._latest = self._latest, _new_folder(rows.sparkSession)
+        stored = _store(rows, self._latest)
+        if earlier:
+            earlier.discard()
+        return stored
+
+
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(folder.child("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.child("rows"))
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    _scope.get([]).append(folder)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from freightlake.runtime.files import Folder
-from freightlake.runtime.scratch import scratch_folder, scratch_scope
+from freightlake.runtime.scratch import Passes, scratch_folder, scratch_scope
 from freightlake.schema import MESSAGE
 from freightlake.sources import folders
 from freightlake.sources.folders import AppendFolder, KeyedFolder
@@ -178,6 +178,14 @@ def test_a_scope_frees_only_the_scratch_made_inside_it(spark):
     assert (outer.exists(), inner.exists()) == (True, False)
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.advance(spark.range(3))
+    second = passes.advance(first.where("id > 0"))
+    assert second.count() == 2
+    assert not any(Folder(spark, file).exists() for file in first.inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
