@@ -85,6 +85,7 @@ def knock_on_delays(silver: DataFrame, reach: timedelta = timedelta(hours=24)) -
         present(silver, "event_timestamp")
         .where(is_delivery() & F.col("is_delayed"))
         .select(*EVENT_ORDER, "shipment_id", "driver_id", "vehicle_id")
+        .hint("rebalance")
     )
     resource = ["kind", "resource"]
     used = F.posexplode(F.array("driver_id", "vehicle_id")).alias(*resource)

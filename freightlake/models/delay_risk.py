@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.rules import is_delivery
 from freightlake.models.evaluation import is_held_out, report_quality
-from freightlake.models.features import FEATURES, booking_inputs, with_features, with_prior
+from freightlake.models.features import (
+    BOOKING_COLUMNS,
+    FEATURES,
+    booking_inputs,
+    with_features,
+    with_prior,
+)
 from freightlake.operators.keyed import present
 from freightlake.runtime.scratch import materialize
 
@@ -57,7 +63,10 @@ class DelayRiskModel:
 def labelled_deliveries(silver: DataFrame) -> DataFrame:
     """The deliveries with a known outcome. ``is_test`` marks those sent in the last week."""
     deliveries = present(silver, "is_delayed").where(is_delivery())
-    return deliveries.withColumn("is_test", is_held_out("kafka_timestamp", silver))
+    is_test = is_held_out("kafka_timestamp", silver).alias("is_test")
+    examples = deliveries.select("event_id", is_test, "is_delayed", "destination", *BOOKING_COLUMNS)
+    # Training makes many passes, each of which would otherwise have a task per split of Silver.
+    return materialize(examples.hint("rebalance"))
 
 
 def train(silver: DataFrame, path: str) -> DelayRiskModel:
@@ -70,10 +79,10 @@ def train_and_evaluate(silver: DataFrame, path: str) -> DataFrame:
 
     Returns every labelled delivery with its score.
     """
-    scored = train(silver, path).score(labelled_deliveries(silver))
-    scored = materialize(scored.select("event_id", "is_test", "is_delayed", "delay_probability"))
+    examples = labelled_deliveries(silver)
+    scored = DelayRiskModel.fit(examples.where(~F.col("is_test")), path).score(examples)
     report_quality(silver.sparkSession, path, roc_area=area_under_roc(scored.where("is_test")))
-    return scored
+    return scored.select("event_id", "is_test", "is_delayed", "delay_probability")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -10,6 +10,7 @@ from freightlake.functions.clock import minutes_between
 from freightlake.functions.rules import is_delivery
 from freightlake.models.evaluation import is_held_out, report_quality
 from freightlake.models.features import (
+    BOOKING_COLUMNS,
     FEATURES,
     booking_inputs,
     estimate_minutes,
@@ -23,7 +24,7 @@ from freightlake.schema import EVENT_ORDER, STAGES
 
 _OPEN_STAGES = range(1, len(STAGES))
 _TIMING = ("event_timestamp", "elapsed_minutes", "estimated_delivery_minutes")
-_INPUTS = ("event_id", "warehouse", "is_fragile", "delivery_progress", *_TIMING)
+_INPUTS = ("event_id", "delivery_progress", *BOOKING_COLUMNS)
 _FEATURE_SLOTS = 2**9
 # An example further than this from its stage's median, in natural logarithms, gets no weight.
 _OUTLIER_DISTANCE = 1.5

@@ -10,6 +10,15 @@ from freightlake.functions.clock import utc_date, utc_hour
 
 FEATURES = "features"
 
+# The event columns that :func:`booking_inputs` reads.
+BOOKING_COLUMNS = (
+    "warehouse",
+    "is_fragile",
+    "event_timestamp",
+    "elapsed_minutes",
+    "estimated_delivery_minutes",
+)
+
 _USUAL_ESTIMATE_MINUTES = 720
 _HOURS_PER_DAYPART = 4
 _PRIOR_WEIGHT = 0.01

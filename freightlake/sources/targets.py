@@ -51,7 +51,10 @@ class FolderTarget:
 
 @dataclass(frozen=True)
 class DatabaseTarget:
-    """A database reached by JDBC or by any connector that takes a ``dbtable`` option."""
+    """A database reached by JDBC or by any connector that takes a ``dbtable`` option.
+
+    Every task opens its own connection. With JDBC, the ``numPartitions`` option limits how many.
+    """
 
     format: str = "jdbc"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)

@@ -58,7 +58,9 @@ class KafkaTopic:
         messages.select("key", "value").write.save(format="kafka", mode="append", **options)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, **defaults: str) -> DataFrame:
-        options = self._options(subscribe=self.name, **defaults)
+        # Without a minimum, each partition of the topic, however large, is read by a single task.
+        tasks = self.spark.conf.get("spark.sql.shuffle.partitions")
+        options = self._options(subscribe=self.name, minPartitions=tasks, **defaults)
         records = reader.format("kafka").options(**options).load()
         return records.select(*(F.col(c.removeprefix("msg_")).alias(c) for c in MESSAGE.names))
 

@@ -205,7 +205,7 @@ def test_a_folder_topic_keeps_keys_together_and_offsets_rising(spark, tmp_path):
 
 def test_a_kafka_topic_reads_from_the_start_and_hides_its_options(spark):
     messages = frame(spark, [message(1, "{}")], MESSAGE)
-    session = MagicMock()
+    session = MagicMock(conf=spark.conf)
     configure = session.readStream.format.return_value.options
     configure.return_value.load.return_value = messages.toDF(
         "key", "value", "topic", "partition", "offset", "timestamp"
@@ -217,6 +217,7 @@ def test_a_kafka_topic_reads_from_the_start_and_hides_its_options(spark):
     assert configure.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "shipment_events",
+        "minPartitions": "8",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "500000000",
         "kafka.ssl.key.password": "made-up",
