@@ -47,7 +47,8 @@ class DeliveryTimeModel:
         """
         stage = F.col("delivery_progress")
         label = F.log(F.col("actual_minutes") / estimate_minutes())
-        medians = dict(examples.groupBy(stage).agg(_median(label)).collect())
+        # Coarse labels have few distinct values, so their exact median is cheap and repeatable.
+        medians = dict(examples.groupBy(stage).agg(F.median(F.floor(label * 10) / 10)).collect())
         median = F.lit([medians.get(number, 0.0) for number in range(len(STAGES))])[stage]
         closeness = 1 - F.pow((label - median) / _OUTLIER_DISTANCE, 2)
         weighted = _with_features(examples.where(closeness > 0)).select(
@@ -129,11 +130,9 @@ def median_errors(predicted: DataFrame) -> Row:
     """The median absolute error in minutes of the model and of the booked estimate."""
     guesses = {"model_error": F.col("predicted_minutes"), "booked_error": _booked_minutes_left()}
     errors = {name: F.abs(guess - F.col("actual_minutes")) for name, guess in guesses.items()}
-    return predicted.agg(*(_median(error).alias(name) for name, error in errors.items())).first()
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, _RANK_ACCURACY)
+    return predicted.agg(
+        *(F.percentile_approx(errors[name], 0.5, _RANK_ACCURACY).alias(name) for name in errors)
+    ).first()
 
 
 def _under_way(events: DataFrame) -> DataFrame:

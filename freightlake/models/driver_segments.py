@@ -33,7 +33,8 @@ def driver_profiles(
 
 def segment(profiles: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Add each profile's ``segment``, by k-means on the traits scaled to equal spread."""
-    profiles = materialize(profiles)
+    # The seed picks starting points by position, so the positions have to be repeatable too.
+    profiles = materialize(profiles.sortWithinPartitions(*TRAITS))
     count, means, spreads = profiles.agg(
         F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
     ).first()

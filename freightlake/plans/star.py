@@ -96,7 +96,8 @@ def write_star(
     """Replace the seven tables with the star of ``events``, and note ``progress`` with the fact.
 
     Dimensions go first, so that a stored fact never has a key that is yet to be written.
-    ``date_match="day"`` stores the fact of :func:`match_by_day`.
+    ``date_match="day"`` stores the fact of :func:`match_by_day`. Each table reads its own columns
+    of ``events``, so those should be a stored table.
     """
     described = with_calendar(events)
     displaced = _store_dimensions(lake, lambda d, table: table.replace(d.members(described)))

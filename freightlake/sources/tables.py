@@ -86,7 +86,11 @@ class KeyedTable(Protocol):
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in a Spark catalog whose format has transactions and ``MERGE INTO``."""
+    """A table in a Spark catalog whose format has transactions and ``MERGE INTO``.
+
+    Only Delta Lake recognises a repeated append. With other formats Bronze may hold a batch twice,
+    which Silver's deduplication absorbs.
+    """
 
     spark: SparkSession
     name: str

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from freightlake.operators.keyed import present
 from freightlake.plans import marts, queries, star
-from freightlake.plans.bronze import compact
+from freightlake.plans.bronze import compact, decode_messages
 from freightlake.plans.dimensions import DIMENSIONS, ENTITIES, STATUS, VEHICLE, WAREHOUSE
 from freightlake.plans.silver import merge_bronze, merge_new_bronze, refine
 from freightlake.quality.integrity import star_integrity
-from freightlake.schema import BRONZE, PAYLOAD, SILVER
+from freightlake.schema import BRONZE, LINEAGE, MESSAGE, PAYLOAD, SILVER
 from freightlake.sources import datasets
 from freightlake.sources.tables import BatchId
 from freightlake.sql_definitions import expand, sql_named
@@ -42,6 +42,17 @@ def test_silver_has_its_declared_columns(spark):
     assert refine(frame(spark, BRONZE_ROWS, BRONZE)).dtypes == frame(spark, [], SILVER).dtypes
 
 
+def test_decoding_the_supplied_bronze_again_gives_its_stored_columns(spark, supplied_data):
+    stored = datasets.BRONZE.read(spark, supplied_data(0.1)).drop("ingestion_timestamp")
+    messages = stored.select(*LINEAGE.names).toDF(*MESSAGE.names)
+    assert_same_rows(decode_messages(messages).drop("is_readable"), stored)
+
+
+def test_refining_the_supplied_silver_again_gives_its_stored_columns(spark, supplied_data):
+    stored = datasets.SILVER.read(spark, supplied_data(0.1))
+    assert_same_rows(refine(stored.select(*BRONZE.names)), stored)
+
+
 def test_a_first_load_keeps_newest_copies_if_they_are_valid(lake):
     arrive(lake, BRONZE_ROWS)
     assert merge_bronze(lake) == 10

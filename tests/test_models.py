@@ -86,6 +86,18 @@ def test_delivery_time_predicts_for_every_odd_row(spark, odd_data, any_slices):
     assert all(0 <= row["predicted_minutes"] < math.inf for row in records(predicted))
 
 
+def test_delivery_time_learns_nothing_from_the_last_week(spark, supplied_data):
+    silver = SILVER.read(spark, supplied_data(0.01))
+    time = F.col("event_timestamp")
+    is_test_delivery = (F.col("status") == "DELIVERED") & is_held_out("event_timestamp", silver)
+    postponed = F.when(is_test_delivery, time + F.expr("INTERVAL 1 MILLISECOND")).otherwise(time)
+    first, second = (
+        queries.delivery_time_model(spark, {SILVER.name: rows}).where("NOT is_test")
+        for rows in (silver, silver.withColumn("event_timestamp", postponed).repartition(5))
+    )
+    assert_same_rows(first, second)
+
+
 def test_an_open_shipment_is_due_after_the_time_that_others_took(spark):
     def in_transit(name, elapsed):
         fields = {"shipment_id": name, "status": "IN_TRANSIT", "elapsed_minutes": elapsed}

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and topics."""
 
+import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
@@ -54,6 +55,19 @@ def test_merge_replaces_inserts_and_removes(spark, tmp_path, rows, layout):
         assert tuples(table.read(), "k", "v") == [("a", None), ("b", 7), ("d", 4), ("e", 5)]
 
 
+def test_random_merges_behave_like_a_dictionary(table, rows, monkeypatch, any_slices):
+    monkeypatch.setattr(folders, "MAX_FOLDERS_PER_DAY", 3)
+    draw, expected = random.Random(0), {}
+    for step in range(10):
+        removed = draw.sample("abcdefghij", draw.randrange(3))
+        keys = draw.sample("abcdefghij", draw.randrange(6))
+        changes = [(key, draw.choice([0, 0, 1, None]), step) for key in keys]
+        table.merge(rows(*changes), remove=rows(*((key, 0, 0) for key in removed)))
+        kept = {key: value for key, value in expected.items() if key not in removed}
+        expected = kept | dict.fromkeys(keys, step)
+        assert tuples(table.read(), "k", "v") == sorted(expected.items())
+
+
 def test_merge_rewrites_only_the_days_that_hold_replaced_rows(table, rows):
     table.replace(rows(("a", 0, 1), ("b", 0, 2), ("c", 1, 3), ("d", 2, 4)))
     before = set(table.read().inputFiles())
