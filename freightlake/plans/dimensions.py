@@ -71,6 +71,7 @@ def _date_key(_event_date: str, year: str, month: str, day: str, hour: str) -> C
     return ((F.col(year).cast("long") * 100 + F.col(month)) * 100 + F.col(day)) * 100 + F.col(hour)
 
 
+# The dimensions' published names, key columns and member columns.
 DRIVER = Dimension("dim_driver", "driver_sk", ("driver_id",))
 VEHICLE = Dimension("dim_vehicle", "vehicle_sk", ("vehicle_id",))
 WAREHOUSE = Dimension("dim_warehouse", "warehouse_sk", ("warehouse",))

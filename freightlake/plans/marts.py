@@ -98,6 +98,7 @@ class Mart:
 _deliveries = _events(is_delivery)
 _delays = _events(lambda: F.col("is_delayed"))
 
+# The marts' names, groups and measures, with columns in their published order.
 WAREHOUSE_KPI = Mart(
     "warehouse_kpi",
     WAREHOUSE,

@@ -28,6 +28,7 @@ def extend(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+# The fields of an event's JSON, in the order in which senders write them.
 PAYLOAD = extend(
     event_id=T.StringType(),
     shipment_id=T.StringType(),
@@ -45,6 +46,7 @@ PAYLOAD = extend(
     event_time=T.StringType(),
 )
 
+# A message on the topic: its key and value, and the envelope that the broker adds.
 MESSAGE = extend(
     msg_key=T.BinaryType(),
     msg_value=T.BinaryType(),
@@ -54,8 +56,10 @@ MESSAGE = extend(
     msg_timestamp=T.TimestampType(),
 )
 
+# Where on the topic a message is, as the outputs of streams name it.
 POSITION = extend(msg_partition=T.IntegerType(), msg_offset=T.LongType())
 
+# The columns of a message, in the same order, as Bronze keeps them.
 LINEAGE = extend(
     kafka_key=T.StringType(),
     raw_json=T.StringType(),
@@ -77,6 +81,7 @@ SILVER = extend(
     temperature_risk=T.StringType(),
 )
 
+# A booking, which holds its shipment id from created_at until the id's next booking.
 REGISTER = extend(
     shipment_id=T.StringType(),
     driver_id=T.StringType(),
@@ -88,6 +93,7 @@ REGISTER = extend(
     is_fragile=T.BooleanType(),
 )
 
+# A scanner's reading, before it is joined with its booking and sent.
 SCAN = extend(
     event_id=T.StringType(),
     shipment_id=T.StringType(),
