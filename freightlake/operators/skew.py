@@ -37,8 +37,8 @@ def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark would broadcast the table. This is the planner's own test of its size."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(

@@ -50,6 +50,12 @@ def run_together(spark: SparkSession, action: Callable, items: Iterable) -> list
     Waits for all of them, then returns their results or raises the first failure. The jobs keep
     the caller's job group.
     """
+
+    def in_session(item: object) -> object:
+        # A new thread has no active session, where Spark looks for registered data sources.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return action(item)
+
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
     return [job.result() for job in jobs]

@@ -3,7 +3,7 @@
 import logging
 import random
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
 from uuid import uuid4
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from freightlake.models import delay_risk
 from freightlake.plans import sandbox
 from freightlake.plans.bronze import decode_messages, with_position
+from freightlake.plans.outbox import to_messages
 from freightlake.plans.silver import classify
+from freightlake.schema import PAYLOAD
 from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER, Dataset, stream_parquet
+from freightlake.sources.topics import FolderTopic
 from freightlake.sql_definitions import sql_named
 from freightlake.streaming import hourly, queries, road_times, scoring, screening, shifts, tracking
 from freightlake.streaming.ingest import batch_log, batch_progress, ingest
@@ -26,6 +29,7 @@ from tests.builders import (
     HOUR,
     at,
     bronze_row,
+    frame,
     message,
     odd_tables,
     payload,
@@ -161,6 +165,18 @@ def test_ingestion_reports_offsets_and_backlog(spark, lake, caplog):
     assert progress.where("duration_seconds > 0 AND rows_per_second > 0").count() == 2
 
 
+def test_a_rate_limited_topic_flows_through_catalog_tables(spark, lake):
+    spark.sql("CREATE NAMESPACE streamed")
+    catalogued = replace(lake, table_format="parquet", namespace="streamed")
+    topic = FolderTopic(spark, f"{lake.root}/topic", files_per_batch=1)
+    for event_id in ("a", "b"):
+        topic.send(to_messages(frame(spark, [payload(event_id)], PAYLOAD)))
+    ingest(topic.stream(), catalogued).awaitTermination()
+    upsert_silver(catalogued.bronze.stream(), catalogued).awaitTermination()
+    assert tuples(batch_log(catalogued).read(), "batch_id", "row_count") == [(0, 1), (1, 1)]
+    assert tuples(catalogued.silver.read(), "event_id") == [("a",), ("b",)]
+
+
 def test_a_stream_gets_its_settings_without_changing_the_session(spark, lake):
     before = spark.conf.getAll
     Feed(lake, MESSAGES, ingest).run([message(0, payload("e1"))])
