@@ -12,6 +12,7 @@ WITH loads AS (
             PARTITION BY vehicle_id ORDER BY starts, shipment_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS covered_to,
+        greatest(ends - greatest(starts, covered_to), 0) AS newly_covered,
         (
             SELECT count(*) FROM loads other
             WHERE other.vehicle_id = own.vehicle_id
@@ -23,8 +24,8 @@ SELECT
     vehicle_id,
     count(*) AS loads,
     count(*) FILTER (covered_to IS NULL OR starts > covered_to) AS busy_periods,
-    sum(greatest(ends - greatest(starts, covered_to), 0)) / 3600e6 AS busy_hours,
+    sum(newly_covered) / 3600e6 AS busy_hours,
     max(on_board) AS peak_loads,
-    busy_hours / nullif((max(ends) - min(starts)) / 3600e6, 0) AS utilisation
+    sum(newly_covered) / nullif(max(ends) - min(starts), 0) AS utilisation
 FROM compared
 GROUP BY vehicle_id

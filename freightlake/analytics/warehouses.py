@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.analytics.events import timelines
-from freightlake.functions.clock import minutes_between, utc_date, week_start
+from freightlake.functions.clock import MICROS_PER_MINUTE, micros_between, utc_date, week_start
 from freightlake.functions.rules import COLD_RISK, HEAT_RISK, HIGH_SPEED, LOW_FUEL, is_delivery
 from freightlake.operators.keyed import present, union_all
 from freightlake.operators.ordered import next_row
@@ -26,18 +26,20 @@ def dwell_times(silver: DataFrame) -> DataFrame:
         "warehouse",
         F.col("status").alias("from_status"),
         F.col("after.status").alias("to_status"),
-        minutes_between("event_timestamp", "after.event_timestamp").alias("wait"),
+        micros_between("event_timestamp", "after.event_timestamp").alias("wait"),
     )
     kind_of_step = ["warehouse", "from_status", "to_status"]
     count = F.sum(OCCURRENCES)
+    # Unlike a sum of doubles, an exact sum does not depend on the order of its terms.
+    total = F.sum(F.col("wait").cast("decimal(19)") * F.col(OCCURRENCES)).cast("double")
     return (
         ranked_values(steps, kind_of_step, "wait")
         .groupBy(*kind_of_step)
         .agg(
             count.alias("step_count"),
-            (F.sum(F.col("wait") * F.col(OCCURRENCES)) / count).alias("avg_minutes"),
-            quantile("wait", 0.5).alias("median_minutes"),
-            quantile("wait", 0.9).alias("p90_minutes"),
+            (total / count / MICROS_PER_MINUTE).alias("avg_minutes"),
+            (quantile("wait", 0.5) / MICROS_PER_MINUTE).alias("median_minutes"),
+            (quantile("wait", 0.9) / MICROS_PER_MINUTE).alias("p90_minutes"),
         )
     )
 

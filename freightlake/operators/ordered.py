@@ -175,7 +175,10 @@ def _rows_before(window: WindowSpec) -> WindowSpec:
 
 
 def _choose_cuts(positions: DataFrame) -> list[tuple[int, str]]:
-    """The positions at which slices begin, in order, each as its group's hash and as JSON."""
+    """The positions at which slices begin, in order, each as its group's hash and as JSON.
+
+    The sample, and with it the number of cuts, has a fixed upper size whatever the data's.
+    """
     sampled = sample_slices(positions)
     if sampled is None:
         return []

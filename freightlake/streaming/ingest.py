@@ -72,6 +72,7 @@ def batch_progress(batches: DataFrame, messages: DataFrame) -> DataFrame:
 
     ranges = F.sort_array(F.collect_list(F.array("kafka_partition", "first_offset", "last_offset")))
     written = F.transform(ranges, lambda r: F.format_string("%d:%d-%d", r[0], r[1], r[2]))
+    # This window sees one row per batch, however many messages there are.
     newest_first = Window.partitionBy("kafka_topic").orderBy(F.desc("ingestion_timestamp"))
     taken_later = F.sum("row_count").over(newest_first) - F.col("row_count")
     return (
