@@ -16,7 +16,10 @@ from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.outbox import publish_scans
 from freightlake.plans.publish import row_counts
 from freightlake.plans.refresh import STAGES, refresh
+from freightlake.plans.star import Star
+from freightlake.quality.integrity import star_integrity
 from freightlake.runtime.files import Folder
+from freightlake.runtime.scratch import materialize
 from freightlake.runtime.session import preferred_settings
 from freightlake.sources import datasets
 from freightlake.sources.targets import DatabaseTarget, FolderTarget
@@ -162,6 +165,15 @@ def _refresh(call: Invocation) -> None:
         row_counts(published).show(truncate=False)
 
 
+def _audit(call: Invocation) -> None:
+    """Check the stored star against itself and Silver, and fail if keys are missing or repeated."""
+    lake = call.lake()
+    counts = materialize(star_integrity(Star.read(lake), lake.silver.read()))
+    counts.show(truncate=False)
+    if not counts.where("missing_keys > 0 OR repeated_keys > 0").isEmpty():
+        raise SystemExit("the star has missing or repeated keys")
+
+
 def _compact(call: Invocation) -> None:
     """Copy Bronze to a new folder laid out by day, without replayed rows."""
     bronze = call.lake().bronze.read()
@@ -239,6 +251,7 @@ def _parser() -> ArgumentParser:
     batch.add_argument("--incremental", action="store_true", help="apply only new Bronze rows")
     batch.add_argument("--date-match", choices=("hour", "day"), default="hour")
 
+    command(_audit, lake)
     command(_compact, lake).add_argument("--output", required=True, help="folder to create")
 
     command(_unused, lake).add_argument("--keep", type=int, default=10, help="snapshots to keep")

@@ -120,15 +120,16 @@ def update_star(lake: Lakehouse, events: DataFrame, progress: str | None = None)
 
 
 def catch_up_star(lake: Lakehouse) -> None:
-    """Add to the star what incremental merges have added to Silver since the last call.
+    """Add to the star the Silver rows that were ingested after those it already has.
 
     The fact notes for itself how far it has got, so nothing is missed if a run fails between the
-    two. A star without such a note is rebuilt.
+    two. A star without such a note is rebuilt. Changes to earlier rows, as from new risk limits,
+    need :func:`write_star`.
     """
     applied, goal = fact_table(lake).progress(), lake.silver.progress()
     if applied is None or goal is None:
         write_star(lake, lake.silver.read(), progress=goal)
-    elif applied != goal:
+    else:
         update_star(lake, ingested_after(lake.silver.read(), applied), progress=goal)
 
 

@@ -119,6 +119,8 @@ def check_bookings(
 
     A value that is missing on either side contradicts nothing. Messages without a shipment id or a
     readable time cannot be checked and are left out.
+
+    A register read from plain files is the one found at the start; restart to see new bookings.
     """
     timed = with_position(decode_messages(messages)).select(
         *POSITION.names,

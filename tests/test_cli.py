@@ -7,8 +7,11 @@ import pytest
 
 from freightlake.catalog import QUERIES
 from freightlake.cli import main
+from freightlake.plans.star import write_star
+from freightlake.schema import SILVER
 from freightlake.sources.tables import Layout
 from freightlake.sql_definitions import sql_named
+from tests.builders import frame, silver_row
 from tests.compare import assert_same_rows, run_sql, tuples
 
 
@@ -39,6 +42,15 @@ def test_a_query_is_previewed(spark, odd_data, capsys):
     assert "avg_elapsed_minutes" in capsys.readouterr().out
 
 
+def test_the_audit_fails_once_the_star_falls_behind_silver(spark, lake):
+    lake.silver.merge(frame(spark, [silver_row("a")], SILVER))
+    write_star(lake, lake.silver.read())
+    main(["audit", f"--root={lake.root}"])
+    lake.silver.merge(frame(spark, [silver_row("b")], SILVER))
+    with pytest.raises(SystemExit, match="missing or repeated"):
+        main(["audit", f"--root={lake.root}"])
+
+
 def test_superseded_folders_are_listed_but_left_in_place(spark, lake, capsys):
     table = lake.gold("numbers", Layout())
     table.replace(spark.range(1))

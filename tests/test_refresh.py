@@ -71,6 +71,15 @@ def test_an_incremental_star_catches_up_after_a_run_that_merged_only_silver(spar
     assert_same_rows(published["DRIVER_KPI"], marts.DRIVER_KPI.from_events(lake.silver.read()))
 
 
+def test_an_incremental_star_also_takes_rows_that_a_full_merge_added(spark, lake, target):
+    refresh(lake, target, incremental=True, stages=["silver", "star"])
+    arrival = frame(spark, [bronze_row(20, payload("e20"), sent=20)], BRONZE)
+    lake.bronze.append(arrival, BatchId.unique())
+    refresh(lake, target, stages=["silver"])
+    refresh(lake, target, incremental=True, stages=["star"])
+    assert star.fact_table(lake).read().count() == 11
+
+
 def test_tables_are_published_in_order_and_without_logging_secrets(lake, target, caplog):
     with caplog.at_level(logging.INFO, "freightlake"):
         for stage in STAGES:
