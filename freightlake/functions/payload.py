@@ -55,6 +55,7 @@ def blank_values(text: Column) -> Column:
     """
     up_to_next_value = rf'\G((?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)'
     value = f'(?:("){_CHARACTERS}"|{_NUMBER})'
+    # Group 2 is a quote only for a string, and the backslash keeps the 0 out of the group's number.
     return F.regexp_replace(text, up_to_next_value + value, r"$1$2\0$2")
 
 
@@ -64,7 +65,7 @@ def field_kinds(text: Column) -> Column:
     A repeated name is listed once. Text that is not one JSON object gives null.
     """
     # Read as text, 12 and "12" look alike, so every string literal gets a mark first.
-    marked = F.regexp_replace(text, f'"({_CHARACTERS})"', f'"{_STRING_MARK}$1"')
+    marked = F.regexp_replace(text, rf'\G([^"]*+")({_CHARACTERS}")', f"$1{_STRING_MARK}$2")
     fields = parse_object(marked, T.MapType(T.StringType(), T.StringType()))
 
     def describe(values: Column) -> Column:

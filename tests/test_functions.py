@@ -161,4 +161,5 @@ def test_blanking_values_repairs_nothing(spark):
 
 def test_repeated_names_and_long_notes_have_kinds(spark):
     texts = ['{"a": 1, "\\u0061": 2}', json.dumps({"note": '"\\\n' * 50_000})]
-    assert kinds_of(spark, texts) == [[("a", "number")], [("note", "string")]]
+    cut_off = texts[1][:-2]
+    assert kinds_of(spark, [*texts, cut_off]) == [[("a", "number")], [("note", "string")], None]
