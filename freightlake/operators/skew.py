@@ -5,8 +5,9 @@ of bounded size. The sample decides only how work is divided, never what the res
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the smallest slice worth making, and its default.
@@ -18,15 +19,20 @@ _SLICES_PER_PARTITION = 4
 _MAX_SLICES = 65_536
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, which is sized for the data."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A sample of the rows, and how many sampled rows stand for one slice.
 
     None if all rows together fit in a slice.
     """
-    conf = rows.sparkSession.conf
-    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    slices = int(partitions or conf.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
-    smallest = int(conf.get(MIN_SLICE_SETTING, None) or _DEFAULT_MIN_SLICE_ROWS)
+    spark = rows.sparkSession
+    slices = shuffle_partitions(spark) * _SLICES_PER_PARTITION
+    smallest = int(spark.conf.get(MIN_SLICE_SETTING, None) or _DEFAULT_MIN_SLICE_ROWS)
     total = rows.count()
     slice_rows = max(smallest, total // min(slices, _MAX_SLICES))
     if total <= slice_rows:
@@ -35,10 +41,14 @@ def sample_slices(rows: DataFrame) -> tuple[DataFrame, int] | None:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size, which for stored rows comes from their files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark would broadcast the table. This is the planner's own test of its size."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -64,9 +74,15 @@ def lookup(
     needed = F.expr(f"map({', '.join(f'{key}L, {slices}' for key, slices in hot.items())})")
     salts = F.coalesce(needed[F.xxhash64(*keys)], F.lit(1))
     # The task's number takes part so that even identical rows get different salts.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(*_hashable_columns(rows), F.spark_partition_id()), salts)
+    name = f"_salt_{uuid4().hex}"
+    repeated = table.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn(name, salt).join(repeated, [*keys, name], how).drop(name)
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
 
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -15,6 +15,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, for readers and writers other than Spark's."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The full path of a file or folder inside this one."""
         return f"{self.path}/{name}"
