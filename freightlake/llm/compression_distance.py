@@ -20,13 +20,15 @@ from freightlake.llm.words import NOT_ALPHANUMERIC, Words
 
 _WINDOW_WORDS = 6
 _STEM_BYTES = range(4, 13)
-# A stem marks toxic text if it is this many times as frequent there, by this log-likelihood ratio.
-_MIN_LIFT = 12
-_MIN_EVIDENCE = 8
+# A stem marks toxic text if it is this many times as frequent there.
+_MIN_LIFT = 10
+# More texts offer more stems that pass by chance, so the odds asked for grow with their number.
+_ODDS_PER_TEXT = 3
 _SHORTEST_MATCH = 4
 _MAX_DICTIONARY_BYTES = 110 * 2**10
-_SEGMENT_BYTES = 1024
-_TRAINING_SAMPLES = 8
+_HEADER_BYTES = 300
+# The trainer needs several samples, and trims the ends of what it is given.
+_PADDING = [bytes(8)] * 4
 # Every window and dictionary has this. Its match pays a compressed block's overhead, so that each
 # further match shows in the length.
 _LEAD_IN = bytes(range(1, 13))
@@ -91,7 +93,7 @@ def _toxic_stems(
     if not toxic_words or not ordinary_words:
         return {}
     expected = np.array([[toxic_words], [ordinary_words]]) / (toxic_words + ordinary_words)
-    candidates = {}
+    needed, candidates = np.log(_ODDS_PER_TEXT * np.count_nonzero(lengths[is_toxic])), {}
     for size in _STEM_BYTES:
         stems = pc.binary_slice(vocabulary, 0, size).dictionary_encode()
         found, texts = distinct_pairs(stems.indices.to_numpy()[places], owners)
@@ -99,7 +101,7 @@ def _toxic_stems(
         counts = np.array([np.bincount(kind, minlength=len(stems.dictionary)) for kind in kinds])
         rates = counts / expected
         evidence = (counts * np.log(np.maximum(rates, 1e-9) / counts.sum(axis=0))).sum(axis=0)
-        for at in np.flatnonzero((evidence > _MIN_EVIDENCE) & (rates[0] > _MIN_LIFT * rates[1])):
+        for at in np.flatnonzero((evidence > needed) & (rates[0] > _MIN_LIFT * rates[1])):
             candidates[stems.dictionary[at].as_py()] = (evidence[at], size, int(counts[0, at]))
 
     chosen, beginnings = {}, set()
@@ -112,7 +114,7 @@ def _toxic_stems(
 
 
 def _lookalikes(stems: tuple[bytes, ...], ordinary_words: pa.Array) -> Counter:
-    """The parts of the stems that harmless words have too, with the number of such words."""
+    """The longest parts of the stems that harmless words have too, and how many words do."""
     if not stems:
         return Counter()
     parts = ahocorasick.Automaton()
@@ -123,21 +125,18 @@ def _lookalikes(stems: tuple[bytes, ...], ordinary_words: pa.Array) -> Counter:
     parts.make_automaton()
     words = ordinary_words.to_numpy(zero_copy_only=False)
     harmless = b" " + b"".join(word for word in words if not word.startswith(stems))
-    return Counter(part for _, part in parts.iter(harmless.decode("latin-1")))
+    found = Counter(part for _, part in parts.iter(harmless.decode("latin-1")))
+    inner = {part[1:] for part in found} | {part[:-1] for part in found}
+    return Counter({part: count for part, count in found.items() if part not in inner})
 
 
 def _train(fragments: Counter) -> bytes:
-    """A dictionary of the fragments, or of the more frequent ones if not all fit."""
+    """A dictionary of the fragments, or of those that the trainer prefers if not all fit."""
     if not fragments:
         return b""
-    # A fragment is in more of the samples the more frequent it is, which is what the trainer ranks.
-    samples = []
-    for level in range(_TRAINING_SAMPLES):
-        frequent = [part for part, count in fragments.most_common() if count >= 2**level]
-        samples.append(_LEAD_IN + b"\0".join(frequent) + _LEAD_IN)
-    trained = zstandard.train_dictionary(
-        _MAX_DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=8, split_point=1.0
-    )
+    samples = [*_PADDING, *(part + b"\0" for part, _ in fragments.most_common()), *_PADDING]
+    size = min(sum(map(len, samples)), _MAX_DICTIONARY_BYTES)
+    trained = zstandard.train_dictionary(size + _HEADER_BYTES, samples, k=size, d=8, split_point=1)
     return trained.as_bytes()
 
 
@@ -149,7 +148,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         compression_params=zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_LAZY2,
             min_match=_STEM_BYTES.start + 1,
-            search_log=4,
+            search_log=6,
             write_content_size=False,
         ),
     )

@@ -103,12 +103,13 @@ def _window_evidence(classes: list[np.ndarray], is_toxic: np.ndarray) -> np.ndar
 
 
 def _summarise(classes: list[np.ndarray], window_evidence: np.ndarray) -> np.ndarray:
-    """Features of each text: the evidence in its worst passage, and that in all of it."""
-    summaries = np.zeros((len(classes), 2))
-    for summary, windows in zip(summaries, classes):
+    """One feature per text, from the evidence in its worst passage and that in all of it."""
+    summaries = []
+    for windows in classes:
         running = np.append(0, np.cumsum(window_evidence[windows]))
-        summary[:] = (running - np.minimum.accumulate(running)).max(), max(running[-1], 0)
-    return with_intercept(np.sqrt(summaries))
+        worst = (running - np.minimum.accumulate(running)).max()
+        summaries.append(np.sqrt(worst) + np.sqrt(max(running[-1], 0)))
+    return with_intercept(np.array(summaries))
 
 
 def _is_first_of_its_kind(words: Words) -> np.ndarray:
