@@ -96,9 +96,10 @@ def estimate_prior(features: np.ndarray, is_trusted: np.ndarray) -> float:
     is_even = np.arange(len(features)) % 2 == 0
     for half in (is_even, ~is_even):
         ranks[half] = features[half] @ fit_logistic(features[~half], is_trusted[~half])
-    ordered = is_trusted[np.argsort(-ranks, kind="stable")]
-    counts = np.array([[ordered.sum()], [(~ordered).sum()]])
-    shares = np.cumsum([ordered, ~ordered], axis=1) / counts
+    _, places = np.unique(-ranks, return_inverse=True)
+    above = np.cumsum([np.bincount(places, kind) for kind in (is_trusted, ~is_trusted)], axis=1)
+    counts = above[:, -1:]
+    shares = above / counts
     shares = shares[:, (shares > 0).all(axis=0)]
 
     slack = np.sqrt(np.log(4 / _BOUND_FAILURE_CHANCE) / (2 * counts)).sum()

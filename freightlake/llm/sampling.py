@@ -25,7 +25,7 @@ class SampleSize:
 
 @dataclass(frozen=True)
 class Sample:
-    """Whole texts in a random order, their labels, and how many labelled rows each stands for."""
+    """Whole texts in the order drawn, their labels, and how many labelled rows each stands for."""
 
     texts: pa.Array
     labels: np.ndarray
@@ -59,7 +59,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, size: SampleSize) -
     count = F.create_map(*(F.lit(part) for pair in counts.items() for part in pair))[F.col("label")]
     # This is about the row's rank among those of its label, were they shuffled.
     ranked = labels.withColumn("rank", uniform("doc_id", "label") * count)
-    chosen = ranked.where(F.col("rank") < size.max_rows).orderBy("rank").limit(size.max_rows)
+    chosen = ranked.where(F.col("rank") < 2 * size.max_rows).orderBy("rank").limit(size.max_rows)
     candidates = store(
         documents.select("doc_id", text_or_empty())
         .join(F.broadcast(chosen), "doc_id")

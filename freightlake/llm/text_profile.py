@@ -57,9 +57,10 @@ class TextProfile:
         """Features for a linear model: how far each measure is above, and below, what is usual."""
         measures = _measure(texts, self.common_words)
         words, shares = measures[:, :1], measures[:, 1:]
-        distances = np.arcsinh((shares - self.centres) / self.spreads)
-        distances *= words / (words + _TELLING_WORDS)
-        return with_intercept(np.maximum(np.hstack([distances, -distances]), 0))
+        distances = (shares - self.centres) / self.spreads
+        # Differences within one spread are noise, which a model of few examples would fit.
+        excesses = np.log(np.maximum(np.hstack([distances, -distances]), 1))
+        return with_intercept(excesses * words / (words + _TELLING_WORDS))
 
 
 def _measure(texts: pa.Array, common_words: np.ndarray) -> np.ndarray:
