@@ -43,6 +43,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """Lists of bytes as one Arrow array, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different pairs of numbers from 0 to 2**31, in order."""
     keys = np.sort(a.astype(np.int64) << 32 | b)

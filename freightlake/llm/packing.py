@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightlake.llm.arrays import bounds_of, owners_of
+from freightlake.llm.arrays import as_binaries, bounds_of, owners_of
 from freightlake.llm.batches import chunks, text_or_empty
 from freightlake.llm.frames import spare_name, spread, store
 from freightlake.llm.tokenization import TOKEN_ID, TextEncoder
@@ -86,14 +86,12 @@ def _pieces(
     copies[:, 1:] %= 2
     lengths = np.repeat(np.tile(powers, len(doc_tokens)), copies.ravel())
     owners, cuts = owners_of(bounds_of(copies.sum(axis=1))), bounds_of(lengths)
-    buffers = [None, pa.py_buffer(cuts * TOKEN_ID.itemsize), pa.py_buffer(ids)]
-    token_ids = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "start": cuts[:-1] - bounds_of(doc_tokens)[owners],
             "length": lengths,
             "doc_tokens": doc_tokens[owners],
-            "token_ids": token_ids.cast(pa.binary()),
+            "token_ids": as_binaries(ids, cuts * TOKEN_ID.itemsize).cast(pa.binary()),
         }
     )

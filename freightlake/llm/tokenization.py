@@ -7,24 +7,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from freightlake.llm.arrays import as_lists
-from freightlake.llm.words import Words
+from freightlake.llm.arrays import as_binaries, as_lists
+from freightlake.llm.words import Words, flat_bytes
 
 # Token ids are kept as bytes, each an unsigned little-endian 32-bit number.
 TOKEN_ID = np.dtype("<u4")
 
-_PROBE = " It's 12.5%,\tsaid\n\nZoë  -- twice\r\n(!) and\vso\fon "
+_PROBE = " It's 12.5%,\tsaid\n\nZoë  -- twice,\r\n(!) e.g. and\vso\fon...\" ".encode()
 _MAX_CACHED_WORDS = 750_000
 _WORDS_PER_CALL = 256
 # Stands between the words of one call, so that their ids can be told apart afterwards.
-_DIVIDER = "~"
+_DIVIDER = b" ~ "
 
 
 class TextEncoder:
     """Gives exactly the tokenizer's ids, without special tokens, truncation or padding.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and as most words are
-    frequent ones, remembering them saves most of the work. Any other tokenizer gets whole texts.
+    If the tokenizer drops white space and parts punctuation from letters, a text's ids are those of
+    its words, and as most words are frequent ones, remembering them saves most of the work. Any
+    other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -32,37 +33,50 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        whole, self._divider, *by_word = self._encode([_PROBE, _DIVIDER, *_PROBE.split()])
-        self._is_by_word = whole == b"".join(by_word) and len(self._divider) == TOKEN_ID.itemsize
+        whole, self._divider = self._encode([_PROBE, _DIVIDER])
+        self._is_by_word = (
+            len(self._divider) == TOKEN_ID.itemsize
+            and self._encode_by_word(pa.array([_PROBE]))[0].as_py() == whole
+        )
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as ``TOKEN_ID`` bytes."""
-        if not self._is_by_word:
-            whole = _decoded(texts.cast(pa.large_binary()).to_pylist())
-            return pa.array(self._encode(whole), pa.large_binary())
-        words = Words.of(texts)
+        if self._is_by_word:
+            return self._encode_by_word(texts)
+        return pa.array(self._encode(texts.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(_detach_punctuation(texts))
         vocabulary, places = words.distinct()
-        ids = self._look_up(vocabulary.to_numpy(zero_copy_only=False).tolist()).take(places)
+        ids = self._look_up(vocabulary.to_numpy(zero_copy_only=False)).take(places)
         return pc.binary_join(as_lists(ids, words.bounds), pa.scalar(b"", pa.large_binary()))
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
+    def _look_up(self, words: np.ndarray) -> pa.Array:
         if len(self._known) > _MAX_CACHED_WORDS:
             self._known.clear()
-        new = [word for word in words if word not in self._known]
+        known = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        new = words[known.is_null().to_numpy(zero_copy_only=False)].tolist()
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._known.update(zip(new, chain.from_iterable(map(self._encode_words, calls))))
-        return pa.array(list(map(self._known.get, words)), pa.large_binary())
+        ids = list(chain.from_iterable(map(self._encode_words, calls)))
+        self._known.update(zip(new, ids))
+        return pc.replace_with_mask(known, known.is_null(), pa.array(ids, pa.large_binary()))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        (together,) = self._encode(_decoded([f" {_DIVIDER} ".encode().join(words)]))
+        (together,) = self._encode([_DIVIDER.join(words)])
         apart = together.split(self._divider)
         # A word can have the divider's id too, and then there are too many parts.
-        return apart if len(apart) == len(words) else self._encode(_decoded(words))
+        return apart if len(apart) == len(words) else self._encode(words)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
 
 
-def _decoded(texts: list[bytes]) -> list[str]:
-    return [text.decode(errors="replace") for text in texts]
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a small letter and a stop or comma, so that fewer words differ."""
+    content, bounds = flat_bytes(texts)
+    codes = np.frombuffer(content, np.uint8)
+    marks = np.flatnonzero((codes[1:] == ord(".")) | (codes[1:] == ord(","))) + 1
+    marks = marks[(codes[marks - 1] >= ord("a")) & (codes[marks - 1] <= ord("z"))]
+    return as_binaries(np.insert(codes, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from freightlake.llm.arrays import as_lists, bounds_of, covered, owners_of
+from freightlake.llm.arrays import as_binaries, as_lists, bounds_of, covered, owners_of
 
 # The bytes that part words. All are ASCII, so no character of several bytes is ever cut.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -42,9 +42,7 @@ class Words:
         begins[text_starts] = inside[text_starts]
 
         letters = (content.lower() if lower else content).translate(None, separators)
-        offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
-        spellings = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+        spellings = as_binaries(letters, np.append(np.flatnonzero(begins[inside]), len(letters)))
         return cls(spellings, np.searchsorted(np.flatnonzero(begins), text_bounds))
 
     def __len__(self) -> int:
