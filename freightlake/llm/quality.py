@@ -1,28 +1,30 @@
 """A quality classifier that needs examples of good text only.
 
-It learns from trusted documents and from the unlabelled corpus, which is a mixture of good and bad
-ones. The share of good ones is estimated as in Garg et al., "Mixture proportion estimation and PU
-learning", NeurIPS 2021. Training follows Kiryo et al., "Positive-unlabeled learning with
-non-negative risk estimator", NeurIPS 2017.
+It learns from trusted documents and from the whole unlabelled corpus, which is a mixture of good
+and bad ones. One pass counts every document into a histogram of bounded size, on which both the
+share of good documents is estimated and the risk is minimised.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.llm.batches import from_text
+from freightlake.llm.arrays import as_lists
+from freightlake.llm.batches import from_text, text_or_empty
 from freightlake.llm.frames import spread
-from freightlake.llm.logistic import fit_logistic, sigmoid
-from freightlake.llm.sampling import Sample, SampleSize, labelled_sample
+from freightlake.llm.logistic import sigmoid
+from freightlake.llm.positive_unlabelled import Histogram
+from freightlake.llm.sampling import SampleSize, labelled_sample
 from freightlake.llm.text_profile import TextProfile
 
-_BOUND_FAILURE_CHANCE = 0.1
-_LEARNING_RATES = np.linspace(0.5, 0, 2_000)
-_MOMENTUM = 0.9
-_RIDGE = 0.2
+# A text's bin is given by its two largest departures, each graded by these thresholds.
+_GRADES = (1e-9, 0.25, 0.5, 1, 1.5, 2.25, 3)
+# Features are added up as whole numbers of this unit, so that no sum depends on the partitioning.
+_UNIT = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -37,18 +39,6 @@ class QualityModel:
     coefficients: np.ndarray
     prior: float
 
-    @classmethod
-    def from_sample(cls, sample: Sample) -> "QualityModel":
-        """Learn from texts whose label says whether they are trusted or unlabelled."""
-        is_trusted = sample.labels.astype(bool)
-        if is_trusted.all() or not is_trusted.any():
-            return cls(None, np.empty(0), 1.0)
-        profile = TextProfile.of(sample[is_trusted].texts)
-        features = profile.departures(sample.texts)
-        prior = estimate_prior(features, is_trusted)
-        coefficients = minimise_risk(features[is_trusted], features[~is_trusted], prior)
-        return cls(profile, coefficients, prior)
-
     def scores(self, texts: pa.Array) -> np.ndarray:
         """How good each of a chunk of texts is, from 0 to 1."""
         if self.profile is None:
@@ -57,13 +47,21 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, trusted: DataFrame, size: SampleSize = SampleSize()
+    documents: DataFrame, trusted: DataFrame, size: SampleSize = SampleSize(max_bytes=6 * 2**20)
 ) -> QualityModel:
-    """Learn from a sample of ``documents`` (``doc_id``, ``text``) and of the ``trusted`` ids."""
-    roles = trusted.select("doc_id", F.lit(True).alias("label")).union(
-        documents.select("doc_id", F.lit(False))
-    )
-    return QualityModel.from_sample(labelled_sample(documents, roles, size))
+    """Learn from all ``documents`` (``doc_id``, ``text``), of which ``trusted`` lists good ones.
+
+    What is usual in good text, which sets the scale of the features, is taken from a sample of the
+    trusted documents that ``size`` bounds.
+    """
+    trusted = trusted.select("doc_id", F.lit(True).alias("label")).distinct()
+    sample = labelled_sample(documents, trusted, size)
+    if not len(sample):
+        return QualityModel(None, np.empty(0), 1.0)
+    profile = TextProfile.of(sample.texts)
+    histogram = _count_corpus(documents, trusted, profile)
+    prior = histogram.estimate_prior()
+    return QualityModel(profile, histogram.minimise_risk(prior), prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -84,50 +82,28 @@ def _score(model: QualityModel) -> Column:
     return F.when(F.col("text").rlike(r"\S"), score).otherwise(0.0)
 
 
-def estimate_prior(features: np.ndarray, is_trusted: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
-
-    Rows are ranked by a model of being trusted that was fitted on the other half. Near the top
-    nearly all are positive, so there the two kinds appear in the ratio sought. The cut is where
-    that ratio has its lowest upper bound. One standard error is then taken off, because too high a
-    prior makes the classifier accept bad text, while a slightly low one does no harm.
-    """
-    ranks = np.empty(len(features))
-    is_even = np.arange(len(features)) % 2 == 0
-    for half in (is_even, ~is_even):
-        ranks[half] = features[half] @ fit_logistic(features[~half], is_trusted[~half])
-    _, places = np.unique(-ranks, return_inverse=True)
-    above = np.cumsum([np.bincount(places, kind) for kind in (is_trusted, ~is_trusted)], axis=1)
-    counts = above[:, -1:]
-    shares = above / counts
-    shares = shares[:, (shares > 0).all(axis=0)]
-
-    slack = np.sqrt(np.log(4 / _BOUND_FAILURE_CHANCE) / (2 * counts)).sum()
-    best = shares[:, np.argmin((shares[1] + slack) / shares[0])]
-    error = np.sqrt(((1 - best) / (best * counts.ravel())).sum())
-    return float(min(best[1] / best[0] * np.exp(-error), 1.0))
-
-
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The coefficients of a linear classifier with the least non-negative risk by sigmoid loss.
-
-    The risk on negatives is that on the unlabelled rows, less what their positives contribute. An
-    estimate of it below zero can only come from overfitting, and the step then raises it again.
-    """
-
-    def acceptance(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ coefficients)
-        return scores.mean(), rows.T @ (scores * (1 - scores)) / len(rows)
-
-    coefficients, velocity = np.zeros((2, positives.shape[1]))
-    for rate in _LEARNING_RATES:
-        of_positives, positive_slope = acceptance(positives)
-        of_unlabelled, unlabelled_slope = acceptance(unlabelled)
-        negative_slope = unlabelled_slope - prior * positive_slope
-        if of_unlabelled >= prior * of_positives:
-            slope = negative_slope - prior * positive_slope
-        else:
-            slope = -negative_slope
-        velocity = _MOMENTUM * velocity + slope + _RIDGE * coefficients / len(positives)
-        coefficients = coefficients - rate * velocity
-    return coefficients
+def _count_corpus(documents: DataFrame, trusted: DataFrame, profile: TextProfile) -> Histogram:
+    """The histogram of all documents. It has at most about 100,000 bins, and usually far fewer."""
+    binned = from_text(partial(_bin, profile=profile), "bin long, units array<long>")
+    half = (F.hash(text_or_empty()) >= 0).alias("half")
+    rows = spread(documents).select("doc_id", half, binned.alias("binned"))
+    totals = F.array(*(F.sum(F.col("binned.units")[at]) for at in range(profile.width)))
+    bins = (
+        rows.join(trusted, "doc_id", "left")
+        .groupBy("half", "binned.bin")
+        .agg(totals.alias("units"), F.count("label").alias("good"), F.count("*").alias("all"))
+        .toArrow()
+        .sort_by([("half", "ascending"), ("bin", "ascending")])
+    )
+    units, good, everything, halves = (bins[n].to_numpy() for n in ("units", "good", "all", "half"))
+    return Histogram(np.stack(units) * _UNIT / everything[:, None], good, everything, halves)
+
+
+def _bin(texts: pa.Array, profile: TextProfile) -> tuple[np.ndarray, pa.Array]:
+    features = profile.departures(texts)
+    departures = features[:, 1:]
+    largest = np.argsort(-departures, axis=1, kind="stable")[:, :2]
+    grades = np.digitize(np.take_along_axis(departures, largest, axis=1), _GRADES)
+    bins = np.hstack([largest, grades]) @ 256 ** np.arange(4)
+    units = np.rint(features / _UNIT).astype(np.int64)
+    return bins, as_lists(units.ravel(), np.arange(len(units) + 1) * profile.width)

@@ -97,7 +97,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Fit the quality model, trusting the documents that are labelled good and not held out."""
     trusted = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     documents = read_table(spark, data_dir, "documents")
-    return fit_quality_model(documents.where(~_is_held_out()), trusted.where(~_is_held_out()))
+    return fit_quality_model(documents, trusted.where(~_is_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,15 @@ from freightlake.llm.batches import text_or_empty
 from freightlake.llm.frames import store
 
 _MAX_LABELS = 1_000
-# No single text may take more of a sample's bytes than one in this many.
 _FEWEST_TEXTS = 16
 
 
 @dataclass(frozen=True)
 class SampleSize:
-    """The most texts, and the most bytes of text, that are collected for fitting a model."""
+    """The most texts, and the most bytes of text, that are collected for fitting a model.
+
+    A text that would take over a sixteenth of the bytes is not drawn.
+    """
 
     max_rows: int = 6_000
     max_bytes: int = 12 * 2**20

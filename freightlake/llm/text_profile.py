@@ -53,8 +53,13 @@ class TextProfile:
         low, centres, high = np.percentile(shares, [10, 50, 90], axis=0)
         return cls(common_words, centres, np.maximum(high - low, _SMALLEST_SPREAD))
 
+    @property
+    def width(self) -> int:
+        """The number of features that :meth:`departures` gives a text."""
+        return 1 + 2 * len(self.centres)
+
     def departures(self, texts: pa.Array) -> np.ndarray:
-        """Features for a linear model: how far each measure is above, and below, what is usual."""
+        """A constant 1, and how far each measure is above, and below, what is usual."""
         measures = _measure(texts, self.common_words)
         words, shares = measures[:, :1], measures[:, 1:]
         distances = (shares - self.centres) / self.spreads
