@@ -17,8 +17,12 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _COMPLETE_ISO = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
-# Groups: the date, hours and minutes, seconds, the offset. Only the date is required.
-_PARTIAL_ISO = rf"^(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?({_OFFSET})?)?\z"
+# Groups: year, the date's separator if any, month, day, hour, minute, second and offset. Only the
+# date is required.
+_PARTIAL_ISO = (
+    r"^(\d{4})(-?)(\d\d)\2(\d\d)"
+    rf"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?({_OFFSET})?)?\z"
+)
 
 
 def parse_iso(column: str) -> Column:
@@ -32,8 +36,9 @@ def parse_iso(column: str) -> Column:
         found = F.regexp_extract(text, _PARTIAL_ISO, group)
         return F.when(found == "", default).otherwise(found)
 
-    seconds = F.translate(part(3, ":00"), ",", ".")
-    completed = F.concat(part(1), F.lit("T"), part(2, "00:00"), seconds, part(4, "Z"))
+    day = F.concat_ws("-", part(1), part(3), part(4))
+    time = F.translate(F.concat_ws(":", *(part(group, "00") for group in (5, 6, 7))), ",", ".")
+    completed = F.concat(day, F.lit("T"), time, part(8, "Z"))
     readable = F.when(text.rlike(_COMPLETE_ISO), text).when(text.rlike(_PARTIAL_ISO), completed)
     return readable.try_cast("timestamp")
 

@@ -1,15 +1,28 @@
 """The JSON form of a shipment event."""
 
+from collections.abc import Callable
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freightlake.schema import PAYLOAD
+from freightlake.schema import PAYLOAD, extend
 
 # What JSON allows between the quotes of a string, and as a number.
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?![\d.eE+-])"
 
+_TEXT_FIELDS = [field.name for field in PAYLOAD if field.dataType == T.StringType()]
+_NUMBER_IN_TEXT_FIELD = rf'("(?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+)({_NUMBER})'
+
+# The field in which Spark's parser leaves a text that it had trouble with.
+_FAULT = "_faulty_text"
+_FAULTS = {_FAULT: T.StringType()}
+_NAME_FAULTS = {"columnNameOfCorruptRecord": _FAULT}
+_STANDARD_QUOTES = {"allowSingleQuotes": "false"}
+
+_END_MARK = f"end_{uuid4().hex}"
 _STRING_MARK = "s"
 
 # The kinds of JSON value, told by their first character once strings are marked.
@@ -22,25 +35,42 @@ _KIND_BY_INITIAL = {
 }
 
 
-def parse_object(text: Column, schema: T.StructType | T.MapType) -> Column:
-    """Parse text that is exactly one well-formed JSON object; anything else gives null.
+def is_one_object(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON object.
 
-    On its own, ``from_json`` cannot tell broken text from an empty object, and it ignores whatever
-    follows the first value. Parsing the text as the head of a two-element list exposes both.
+    On its own, ``from_json`` ignores whatever follows the first value. So the text is parsed as the
+    head of a list, which must reach an end mark that no sender can know.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    marks = F.from_json(listed, f"array<struct<{_END_MARK}: boolean>>", _STANDARD_QUOTES)
+    expected = (F.struct(F.lit(mark).cast("boolean").alias(_END_MARK)) for mark in (None, True))
+    return marks.eqNullSafe(F.array(*expected))
+
 
-    def head_of_pair(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+def decode_payload(text: Column) -> Column:
+    """The payload in the text's leading JSON object, or null if there is no well-formed one.
+
+    A missing or wrongly typed field is null alone, except that a text field takes any value as it
+    was written. Single quotes, non-finite numbers and trailing text are accepted.
+    """
 
-    # Passing the list to a lambda parses it once, however often the lambda looks at it.
-    return F.get(F.transform(F.array(values), head_of_pair), 0)
+    def checked(parsed: Column) -> Column:
+        # Spark can read on past a syntax error in a declared field, and it respells fractions.
+        texts = F.concat_ws("\n", F.lit(""), *(parsed[name] for name in _TEXT_FIELDS))
+        is_plain = parsed[_FAULT].isNull() & ~texts.rlike(r"\n-?\d++\.\d")
+        is_well_formed = F.from_json(text, extend(**_FAULTS), _NAME_FAULTS)[_FAULT].isNull()
+        as_written = F.regexp_replace(text, _NUMBER_IN_TEXT_FIELD, '$1"$2"')
+        plain = F.when(is_plain, parsed.dropFields(_FAULT))
+        return plain.when(is_well_formed, F.from_json(as_written, PAYLOAD))
 
+    return _with_value(F.from_json(text, extend(PAYLOAD, **_FAULTS), _NAME_FAULTS), checked)
 
-def decode_payload(text: Column) -> Column:
-    """The payload as a struct, in which a missing or wrongly typed field is null alone."""
-    return parse_object(text, PAYLOAD)
+
+def quoted_integer(text: Column, name: str) -> Column:
+    """The number in a JSON object's top-level field, if that is a string of up to nine digits."""
+    field = _STRING_MARK + name
+    value = _parse_marked(text, extend(**{field: T.StringType()}))[field]
+    return F.regexp_extract(value, rf"^{_STRING_MARK}([0-9]{{1,9}})\z", 1).try_cast("int")
 
 
 def encode_payload() -> Column:
@@ -64,9 +94,6 @@ def field_kinds(text: Column) -> Column:
 
     A repeated name is listed once. Text that is not one JSON object gives null.
     """
-    # Read as text, 12 and "12" look alike, so every string literal gets a mark first.
-    marked = F.regexp_replace(text, rf'\G([^"]*+")({_CHARACTERS}")', f"$1{_STRING_MARK}$2")
-    fields = parse_object(marked, T.MapType(T.StringType(), T.StringType()))
 
     def describe(values: Column) -> Column:
         return F.transform(
@@ -77,7 +104,18 @@ def field_kinds(text: Column) -> Column:
             ),
         )
 
-    return F.get(F.transform(F.array(fields), describe), 0)
+    return _with_value(_parse_marked(text, T.MapType(T.StringType(), T.StringType())), describe)
+
+
+def _parse_marked(text: Column, schema: T.StructType | T.MapType) -> Column:
+    """Parse one JSON object with a mark before every string, as 12 and "12" would look alike."""
+    marked = F.regexp_replace(text, rf'\G([^"]*+")({_CHARACTERS}")', f"$1{_STRING_MARK}$2")
+    return F.when(is_one_object(text), F.from_json(marked, schema))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value to a lambda computes it once, however often the lambda looks at it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _kind(marked_value: Column) -> Column:

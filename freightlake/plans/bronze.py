@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date
-from freightlake.functions.payload import decode_payload
+from freightlake.functions.payload import decode_payload, is_one_object
 from freightlake.schema import LINEAGE, MESSAGE, MESSAGE_KEY
 
+_OFFSETS_PER_STRETCH = 500_000
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """The lineage and payload columns of each message, for a batch or a stream.
@@ -17,14 +19,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     lineage = renamed.withColumns({c: F.col(c).cast("string") for c in ("kafka_key", "raw_json")})
     # Filters cannot move below a generator. Without it, each would parse the JSON again.
     payload = F.explode_outer(F.array(decode_payload(F.col("raw_json")))).alias("payload")
-    decoded = lineage.select("*", payload).select(
-        *LINEAGE.names, "payload.*", F.col("payload").isNotNull().alias("is_readable")
-    )
-    # Spark reads the text "Infinity" as a number, but of all texts only "NaN" is a reading.
-    temperature = F.col("temperature_c")
-    return decoded.withColumn(
-        "temperature_c", F.when(F.abs(temperature) != float("inf"), temperature)
-    )
+    is_readable = is_one_object(F.col("raw_json")).alias("is_readable")
+    return lineage.select("*", payload).select(*LINEAGE.names, "payload.*", is_readable)
 
 
 def with_position(decoded: DataFrame) -> DataFrame:
@@ -40,15 +36,28 @@ def to_bronze(messages: DataFrame, ingested_at: Column | None = None) -> DataFra
     return decode_messages(messages).drop("is_readable").withColumn("ingestion_timestamp", stamp)
 
 
+def without_replays(bronze: DataFrame) -> DataFrame:
+    """Each message once, with its ``message_date``.
+
+    One shuffle brings together both the copies of a message and the rows of a file, which holds
+    whole stretches of offsets from one day.
+    """
+    stretch = {
+        "message_date": utc_date("kafka_timestamp"),
+        "_stretch": F.floor(F.col("kafka_offset") / _OFFSETS_PER_STRETCH),
+    }
+    gathered = bronze.withColumns(stretch).repartition("kafka_partition", *stretch)
+    return gathered.dropDuplicates([*MESSAGE_KEY, *stretch]).drop("_stretch")
+
+
 def compact(bronze: DataFrame, path: str) -> DataFrame:
     """Copy Bronze to a new folder divided by ``message_date``, without replayed rows.
 
-    Each day gets as few files as its size allows, and the input is left alone. Returns the copy.
+    Each day gets few, large files, and the input is left alone. Returns the copy.
     """
-    once = bronze.dropDuplicates(list(MESSAGE_KEY))
-    dated = once.withColumn("message_date", utc_date("kafka_timestamp"))
-    dated.hint("rebalance", "message_date").write.partitionBy("message_date").parquet(path)
-    return bronze.sparkSession.read.schema(dated.schema).parquet(path)
+    once = without_replays(bronze)
+    once.write.partitionBy("message_date").parquet(path)
+    return bronze.sparkSession.read.schema(once.schema).parquet(path)
 
 
 def compaction_report(bronze: DataFrame, compacted: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ SELECT
     j ->> 'destination' AS destination,
     j ->> 'status' AS status,
     CASE WHEN json_type(j, 'temperature_c') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-            OR (j ->> 'temperature_c') = 'NaN'
+            OR (j ->> 'temperature_c') SIMILAR TO 'NaN|[+-]?Infinity|[+-]INF'
         THEN (j ->> 'temperature_c')::DOUBLE END AS temperature_c,
     whole[1] AS vehicle_speed_kmh,
     whole[2] AS fuel_level_pct,

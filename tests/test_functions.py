@@ -42,6 +42,8 @@ def test_iso_times_are_read_with_their_offset_or_as_utc(spark):
         "2025-03-09 02:30",
         "2025-03-09T04:30+02",
         "2025-03-08T23:00:00,000-0330",
+        "20250309T023000Z",
+        "2025-03-09T08+05:30",
     ]
     instants = evaluate(spark, clock.parse_iso("x"), texts)
     assert set(instants) == {datetime(2025, 3, 9, 2, 30, tzinfo=UTC)}
@@ -81,23 +83,45 @@ def test_bronze_has_its_declared_columns(spark):
     assert records(bronze)[0].items() >= payload("e1", ingestion_timestamp=at(5)).items()
 
 
-def test_only_one_well_formed_object_is_readable(spark):
+def test_a_malformed_object_gives_no_field(spark):
     # The broken messages are made up for the test.
-    whole = '{"event_id": "e1"}'
-    broken = [None, "", " ", "busy", "null", "7", whole[:-1], f"[{whole}]", "{'event_id': 'e1'}"]
-    broken += [whole + ending for ending in (" x", "]", "}", whole, f",{whole}", ",null")]
-    *others, readable = decode(spark, *broken, f" {whole}\n")
+    start = '{"event_id": "e1"'
+    broken = [None, "", " ", "busy", "null", "7", start, f"[{start}}}]"]
+    broken += [f'{start}, "warehouse": {value}, "x": 1}}' for value in ('"a\\q', "[1 2]", "01")]
+    *others, readable = decode(spark, *broken, f" {start}}}\n")
     assert (readable["is_readable"], readable["event_id"]) == (True, "e1")
     assert [row["raw_json"] for row in others] == broken
     assert not any(row["is_readable"] or row["event_id"] for row in others)
 
 
+def test_a_leading_object_is_decoded_although_it_is_not_the_one_json_object(spark):
+    # The sloppy messages are made up for the test.
+    whole = '{"event_id": "e1"}'
+    endings = (" x", ' "', "]", "}", whole, f",{whole}", ",null", ",null] junk", ",{}] junk")
+    rows = decode(spark, "{'event_id': 'e1'}", *(whole + ending for ending in endings))
+    assert {(row["is_readable"], row["event_id"]) for row in rows} == {(False, "e1")}
+
+
+def test_a_number_in_a_text_field_stays_as_it_was_written(spark):
+    numbers = ["1.50", "1e3", "-0.0", "12345678901234567890.5", "12345678901234567890"]
+    rows = decode(spark, *(f'{{"driver_id": {number}, "fuel_level_pct": 5}}' for number in numbers))
+    assert [(row["driver_id"], row["fuel_level_pct"]) for row in rows] == [(n, 5) for n in numbers]
+
+
+def test_only_the_temperature_can_be_infinite(spark):
+    words = ["Infinity", "+Infinity", "+INF", "-Infinity", "-INF"]
+    written = words + [f'"{word}"' for word in words]
+    rows = decode(spark, *(f'{{"fuel_level_pct": {w}, "temperature_c": {w}}}' for w in written))
+    assert [row["temperature_c"] for row in rows] == ([math.inf] * 3 + [-math.inf] * 2) * 2
+    assert {row["fuel_level_pct"] for row in rows} == {None}
+
+
 @pytest.mark.parametrize(
     ("field", "written", "expected"),
     [
         ("fuel_level_pct", ["12", 1.5, 3_000_000_000, "", [1], {"a": 1}, True], [None] * 7),
         ("driver_id", [12, True, [1], {"a": 1}, ""], ["12", "true", "[1]", '{"a":1}', ""]),
-        ("temperature_c", [3, "3", "Infinity", False], [3.0, None, None, None]),
+        ("temperature_c", [3, "3", "Infinity", False], [3.0, None, math.inf, None]),
         ("is_fragile", ["true", 1], [None, None]),
     ],
 )

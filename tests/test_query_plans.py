@@ -7,7 +7,7 @@ import pytest
 from freightlake.catalog import REPORTS
 from freightlake.functions.rules import is_valid
 from freightlake.plans import queries
-from freightlake.plans.bronze import decode_messages
+from freightlake.plans.bronze import decode_messages, without_replays
 from freightlake.plans.silver import classify, refine
 from freightlake.plans.star import build_fact
 from freightlake.sources.datasets import BRONZE, MESSAGES, SILVER
@@ -50,6 +50,11 @@ def test_refining_drops_copies_before_its_one_shuffle(spark, odd_data, plan_of):
     assert used.index("WindowGroupLimit") < used.index("Exchange")
 
 
-def test_a_payload_is_parsed_once_however_many_filters_follow(spark, odd_data, plan_of):
-    valid = decode_messages(MESSAGES.read(spark, odd_data)).where(is_valid())
-    assert plan_of(classify(valid)).count("from_json(") == 1
+def test_filters_do_not_make_a_payload_be_parsed_again(spark, odd_data, plan_of):
+    decoded = decode_messages(MESSAGES.read(spark, odd_data)).drop("is_readable")
+    plan = plan_of(classify(decoded.where(is_valid())))
+    assert plan.count("array(from_json(") == sum("from_json(" in s for s in plan.split("\n\n")) == 1
+
+
+def test_compaction_takes_one_shuffle(spark, odd_data, plan_of):
+    assert operators(plan_of(without_replays(BRONZE.read(spark, odd_data)))).count("Exchange") == 1
