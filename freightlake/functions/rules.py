@@ -84,3 +84,8 @@ def is_delayed() -> Column:
 def is_delivery() -> Column:
     """Whether the event reports a delivery."""
     return F.col("status") == DELIVERED
+
+
+def is_under_way(last_created_at: Column, last_delivered_at: Column) -> Column:
+    """Whether a shipment id is in use: it was never delivered, or has been created anew since."""
+    return F.coalesce(last_created_at > last_delivered_at, last_delivered_at.isNull())

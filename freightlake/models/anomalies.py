@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freightlake.analytics.events import timelines
 from freightlake.functions.clock import hours_between
 from freightlake.functions.rules import NORMAL
+from freightlake.operators.keyed import present, union_all
 from freightlake.operators.ordered import previous_row
 from freightlake.operators.skew import lookup
 from freightlake.runtime.scratch import materialize
@@ -23,7 +24,7 @@ _RANK_ACCURACY = 1_000
 
 
 def telemetry(silver: DataFrame) -> DataFrame:
-    """The measures of each timed event of a known vehicle, null where they say nothing.
+    """The measures of each event of a known vehicle, null where they say nothing.
 
     A standing vehicle's speed tells nothing of how it is driven. A fuel level rises and falls all
     day, so what counts is how fast it fell since the reading before, unless the tank was filled.
@@ -33,8 +34,9 @@ def telemetry(silver: DataFrame) -> DataFrame:
     # The gauge shows whole points, which over less than an hour is too coarse for a rate.
     hours = F.greatest(hours_between("before.event_timestamp", "event_timestamp"), F.lit(1))
     before = previous_row("fuel_level_pct", "event_timestamp")
-    events = timelines(silver, "vehicle_id").scan(before=before)
-    return events.rows.select(
+    timed = timelines(silver, "vehicle_id").scan(before=before).rows
+    untimed = present(silver, "vehicle_id").where(F.col("event_timestamp").isNull())
+    return union_all([timed, untimed]).select(
         *_IDENTITY,
         F.nanvl("temperature_c", F.lit(None)).alias("temperature_c"),
         F.when(speed > 0, speed).cast("double").alias("vehicle_speed_kmh"),
@@ -44,19 +46,27 @@ def telemetry(silver: DataFrame) -> DataFrame:
 
 
 def vehicle_baselines(readings: DataFrame, min_readings: int = 12) -> DataFrame:
-    """Each vehicle's ``typical`` value and ``spread`` per measure; null with too few readings.
+    """Each vehicle's ``typical`` value and ``spread`` per measure.
 
     They come from the median and the outer deciles, which the spikes being looked for cannot move.
+    With fewer than ``min_readings`` they are those of the whole fleet, and marked as such.
     """
 
-    def baseline(measure: str, resolution: float) -> Column:
+    def baseline(measure: str, is_fleet: bool) -> Column:
         deciles = F.percentile_approx(measure, [0.1, 0.5, 0.9], _RANK_ACCURACY)
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(resolution))
-        learned = F.struct(deciles[1].alias("typical"), spread.alias("spread"))
-        return F.when(F.count(measure) >= min_readings, learned).alias(f"usual_{measure}")
+        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(_MEASURES[measure][1]))
+        mark = F.lit(is_fleet).alias("is_fleet_baseline")
+        return F.struct(deciles[1].alias("typical"), spread.alias("spread"), mark)
 
-    vehicles = readings.groupBy("vehicle_id")
-    return vehicles.agg(*(baseline(measure, step) for measure, (_, step) in _MEASURES.items()))
+    def usual(measure: str) -> Column:
+        own = F.when(F.count(measure) >= min_readings, baseline(measure, False))
+        return own.alias(f"usual_{measure}")
+
+    def or_fleet(measure: str) -> Column:
+        return F.coalesce(f"usual_{measure}", readings.agg(baseline(measure, True)).scalar())
+
+    vehicles = readings.groupBy("vehicle_id").agg(*map(usual, _MEASURES))
+    return vehicles.withColumns({f"usual_{measure}": or_fleet(measure) for measure in _MEASURES})
 
 
 def flag_anomalies(readings: DataFrame, baselines: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -72,6 +82,7 @@ def flag_anomalies(readings: DataFrame, baselines: DataFrame, threshold: float =
             F.lit(measure).alias("measure"),
             F.col(measure).alias("reading"),
             usual["typical"].alias("typical"),
+            usual["is_fleet_baseline"].alias("is_fleet_baseline"),
             ((F.col(measure) - usual["typical"]) / usual["spread"]).alias("score"),
             (F.col(risk) == NORMAL).alias("missed_by_limits"),
         )

@@ -20,7 +20,9 @@ from freightlake.operators.keyed import present
 from freightlake.runtime.scratch import materialize
 
 _FEATURE_SLOTS = 2**14
-_MAX_ITERATIONS = 20
+# Training ends when the loss changes by less than this share, however many passes that takes.
+_TOLERANCE = 1e-7
+_NO_LIMIT = 2**31 - 1
 # The penalty is that of a normal prior on each weight, so it fades as the history grows.
 _PRIOR_PRECISION = 0.5
 _ROC_BINS = 1_000
@@ -39,7 +41,8 @@ class DelayRiskModel:
             FEATURES, F.col("is_delayed").cast("double").alias("label"), F.lit(1.0).alias("weight")
         )
         learner = LogisticRegression(
-            maxIter=_MAX_ITERATIONS,
+            maxIter=_NO_LIMIT,
+            tol=_TOLERANCE,
             regParam=_PRIOR_PRECISION / (deliveries.count() + 1),
             standardization=False,
             weightCol="weight",

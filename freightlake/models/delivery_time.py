@@ -6,8 +6,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from freightlake.analytics.events import latest_sending
 from freightlake.functions.clock import minutes_between
-from freightlake.functions.rules import is_delivery
+from freightlake.functions.rules import is_delivery, is_under_way
 from freightlake.models.evaluation import is_held_out, report_quality
 from freightlake.models.features import (
     BOOKING_COLUMNS,
@@ -20,15 +21,14 @@ from freightlake.models.features import (
 from freightlake.operators.asof import asof_join
 from freightlake.operators.keyed import present
 from freightlake.runtime.scratch import materialize
-from freightlake.schema import EVENT_ORDER, STAGES
+from freightlake.schema import CREATED, EVENT_ORDER, STAGES
 
 _OPEN_STAGES = range(1, len(STAGES))
 _TIMING = ("event_timestamp", "elapsed_minutes", "estimated_delivery_minutes")
 _INPUTS = ("event_id", "delivery_progress", *BOOKING_COLUMNS)
 _FEATURE_SLOTS = 2**9
-# An example further than this from its stage's median, in natural logarithms, gets no weight.
-_OUTLIER_DISTANCE = 1.5
-_MAX_LOG_SHARE = 5.0
+# An example this far from its stage's median, in natural logarithms, has a quarter of the weight.
+_OUTLIER_DISTANCE = 1.0
 _RANK_ACCURACY = 500
 
 
@@ -43,15 +43,16 @@ class DeliveryTimeModel:
         """Learn from events with ``actual_minutes``, and save the model in a new folder.
 
         Wrong clocks make some targets years long, and reused ids make others seconds. So examples
-        are weighted by their closeness to the median of their stage (Tukey's biweight).
+        are weighted by their closeness to the median of their stage (Geman and McClure's weights),
+        which leaves none of them out.
         """
         stage = F.col("delivery_progress")
         label = F.log(F.col("actual_minutes") / estimate_minutes())
         # Coarse labels have few distinct values, so their exact median is cheap and repeatable.
         medians = dict(examples.groupBy(stage).agg(F.median(F.floor(label * 10) / 10)).collect())
         median = F.lit([medians.get(number, 0.0) for number in range(len(STAGES))])[stage]
-        closeness = 1 - F.pow((label - median) / _OUTLIER_DISTANCE, 2)
-        weighted = _with_features(examples.where(closeness > 0)).select(
+        closeness = 1 / (1 + F.pow((label - median) / _OUTLIER_DISTANCE, 2))
+        weighted = _with_features(examples).select(
             FEATURES, label.alias("label"), F.pow(closeness, 2).alias("weight")
         )
         # The normal equations need a single pass over the examples.
@@ -64,9 +65,12 @@ class DeliveryTimeModel:
         """Read a model saved by :meth:`fit`."""
         return cls(LinearRegressionModel.load(path))
 
-    def predict(self, events: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes`` to a batch or stream of classified events."""
-        share = F.exp(F.least(F.col("prediction"), F.lit(_MAX_LOG_SHARE)))
+    def predict(self, events: DataFrame, max_share: float = 150.0) -> DataFrame:
+        """Add ``predicted_minutes`` to a batch or stream of classified events.
+
+        Absurd inputs could give any figure, so none is above ``max_share`` times the promised time.
+        """
+        share = F.least(F.exp("prediction"), F.lit(max_share))
         minutes = (share * estimate_minutes()).alias("predicted_minutes")
         return self._regression.transform(_with_features(events)).select(*events.columns, minutes)
 
@@ -107,22 +111,30 @@ def train_and_evaluate(silver: DataFrame, path: str) -> DataFrame:
 
 
 def expected_arrivals(model: DeliveryTimeModel, silver: DataFrame) -> DataFrame:
-    """When each shipment whose latest event shows it under way is due, and whether that is late."""
+    """When each shipment under way is due, and whether that is later than promised.
+
+    A delivery, timed or not, ends a shipment, and only a later creation starts its id anew. One
+    that has been silent for longer than it should have needed is due at the table's newest message.
+    """
+    time = F.col("event_timestamp")
     report = F.struct(*EVENT_ORDER, "status", *(c for c in _INPUTS if c not in EVENT_ORDER))
+    # A delivery whose scanner had lost the time must still end its shipment.
+    delivered_at = F.max(F.when(is_delivery(), F.greatest(time, "kafka_timestamp")))
+    created_at = F.max(F.when(F.col("status") == CREATED, time))
     latest = (
-        present(silver, "event_timestamp")
-        .groupBy("shipment_id")
-        .agg(F.max(report).alias("latest"))
-        .select("shipment_id", "latest.*")
+        silver.groupBy("shipment_id")
+        .agg(F.max(report).alias("latest"), is_under_way(created_at, delivered_at).alias("is_open"))
+        .where("is_open")
+        .select("shipment_id", "latest.*", latest_sending(silver).alias("now"))
     )
-    remaining = F.col("predicted_minutes")
-    due = F.unix_seconds("event_timestamp") + F.ceil(remaining * 60)
+    predicted = F.timestamp_seconds(F.unix_seconds(time) + F.ceil(F.col("predicted_minutes") * 60))
+    due = F.greatest(predicted, "now")
     return model.predict(_under_way(latest)).select(
         "shipment_id",
         "status",
-        F.col("event_timestamp").alias("last_event_at"),
-        F.timestamp_seconds(due).alias("expected_at"),
-        (remaining > _booked_minutes_left()).alias("is_expected_late"),
+        time.alias("last_event_at"),
+        due.alias("expected_at"),
+        (minutes_between(time, due) > _booked_minutes_left()).alias("is_expected_late"),
     )
 
 

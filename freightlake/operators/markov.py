@@ -1,90 +1,52 @@
 """Where an absorbing Markov chain ends, and after how many moves."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightlake.operators.keyed import present
 from freightlake.operators.skew import lookup
 from freightlake.runtime.scratch import Passes, materialize
 
-# A chain with at most this many distinct transitions is solved as one small linear system.
-MAX_DIRECT_TRANSITIONS = 2_500
+_TOLERANCE = 1e-14
+# What a path adds up: its chance of going on, of having reached the goal, and its moves so far.
+_AMOUNTS = ("onward", "goal_probability", "expected_moves")
 
-_TOLERANCE = 1e-13
 
-
-def absorption(
-    transitions: DataFrame, goal: str, max_direct: int = MAX_DIRECT_TRANSITIONS
-) -> DataFrame:
+def absorption(transitions: DataFrame, goal: str) -> DataFrame:
     """Solve the chain given by counts of ``(state, next_state, moves)``.
 
     The chain ends at ``goal`` and at a null ``next_state``, and every state must lead to one of
     the two. Returns per ``state`` its ``moves``, ``goal_probability`` and ``expected_moves``.
+
+    Each pass joins the table of paths to itself, which doubles their length, until hardly any
+    chance of going on is left. A chain that takes a million moves needs about 25 passes.
     """
     transitions = materialize(transitions.select("state", "next_state", "moves"))
-    solve = _solve_directly if transitions.count() <= max_direct else _solve_by_iteration
-    return solve(transitions, goal)
-
-
-def _solve_directly(transitions: DataFrame, goal: str) -> DataFrame:
-    rows = transitions.collect()
-    states = sorted({row.state for row in rows})
-    index = {state: number for number, state in enumerate(states)}
-    between = np.zeros((len(states), len(states)))
-    to_goal = np.zeros(len(states))
-    total = np.zeros(len(states), dtype=np.int64)
-    for state, next_state, moves in rows:
-        total[index[state]] += moves
-        if next_state == goal:
-            to_goal[index[state]] += moves
-        elif next_state is not None:
-            between[index[state], index[next_state]] += moves
-
-    solution = np.linalg.solve(np.diag(total) - between, np.column_stack([to_goal, total]))
-    # The solver leaves rounding noise where the answer is exactly 0.
-    has_way = to_goal > 0
-    while (wider := has_way | (between @ has_way > 0)).sum() > has_way.sum():
-        has_way = wider
-    result = {
-        "state": pa.array(states, pa.string()),
-        "moves": total,
-        "goal_probability": np.where(has_way, solution[:, 0].clip(0, 1), 0.0),
-        "expected_moves": solution[:, 1].clip(min=1),
-    }
-    return transitions.sparkSession.createDataFrame(pa.table(result))
-
-
-def _solve_by_iteration(transitions: DataFrame, goal: str) -> DataFrame:
-    """Jacobi iteration, in which a state's moves to itself are solved for instead of repeated."""
-    moves, next_state = F.col("moves"), F.col("next_state")
-    leaves = ~next_state.eqNullSafe(F.col("state"))
-    states = transitions.groupBy("state").agg(
-        F.sum(moves).alias("moves"),
-        F.sum(F.when(leaves, moves)).alias("exits"),
-        F.sum(F.when(next_state == goal, moves).otherwise(0)).alias("to_goal"),
+    totals = materialize(transitions.groupBy("state").agg(F.sum("moves").alias("total")))
+    share, end = F.col("moves") / F.col("total"), F.col("next_state")
+    paths = lookup(transitions, totals, ["state"]).select(
+        "state",
+        F.when(end != goal, end).alias("next_state"),
+        F.when(end != goal, share).otherwise(0.0).alias("onward"),
+        F.when(end == goal, share).otherwise(0.0).alias("goal_probability"),
+        share.alias("expected_moves"),
     )
     passes = Passes()
-    values = passes.advance(states.withColumns({"chance": F.lit(0.0), "length": F.lit(0.0)}))
-    change = 1.0
-    while change > _TOLERANCE:
-        successors = values.select(F.col("state").alias("next_state"), "chance", "length")
-        ahead = (
-            lookup(transitions.where(leaves), successors, ["next_state"])
-            .groupBy("state")
-            .agg(*(F.sum(moves * F.col(c)).alias(f"{c}_ahead") for c in ("chance", "length")))
-        )
-        chance = (F.col("to_goal") + F.zeroifnull("chance_ahead")) / F.col("exits")
-        length = (moves + F.zeroifnull("length_ahead")) / F.col("exits")
-        step = F.greatest(chance - F.col("chance"), 1 - F.col("length") / length)
-        updated = values.join(ahead, "state", "left").select(
-            *states.columns, chance.alias("chance"), length.alias("length"), step.alias("step")
-        )
-        values = passes.advance(updated)
-        change = values.agg(F.max("step")).first()[0]
-    return values.select(
-        "state",
-        "moves",
-        F.col("chance").alias("goal_probability"),
-        F.col("length").alias("expected_moves"),
+    while (paths := passes.advance(paths)).agg(F.sum("onward") > _TOLERANCE).first()[0]:
+        paths = _doubled(paths)
+    solved = paths.groupBy("state").agg(
+        F.least(F.sum("goal_probability"), F.lit(1.0)).alias("goal_probability"),
+        F.greatest(F.sum("expected_moves"), F.lit(1.0)).alias("expected_moves"),
+    )
+    return totals.withColumnRenamed("total", "moves").join(solved, "state")
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    unfinished = present(paths, "next_state").select("state", "next_state", "onward")
+    first_halves = unfinished.toDF("start", "state", "chance")
+    second_halves = lookup(first_halves, paths, ["state"]).select(
+        "start", "next_state", *(F.col("chance") * F.col(amount) for amount in _AMOUNTS)
     )
+    settled = paths.withColumns({"next_state": F.lit(None), "onward": F.lit(0.0)})
+    both = settled.union(second_halves).groupBy("state", "next_state")
+    return both.agg(*(F.sum(amount).alias(amount) for amount in _AMOUNTS))

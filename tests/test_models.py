@@ -8,11 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from freightlake.analytics.events import latest_sending
+from freightlake.analytics.lifecycle import journeys, overdue
 from freightlake.models import delay_risk, queries
 from freightlake.models.anomalies import find_anomalies
 from freightlake.models.driver_segments import TRAITS, segment
 from freightlake.models.evaluation import QUALITY_FILE, is_held_out
 from freightlake.models.volume_forecast import backtest_week
+from freightlake.operators.keyed import keep_latest
 from freightlake.sources.datasets import SILVER
 from freightlake.sql_definitions import expand, sql_named
 from freightlake.streaming.queries import stream_delay_scoring
@@ -113,6 +116,16 @@ def test_an_open_shipment_is_due_after_the_time_that_others_took(spark):
     assert all(abs(row["expected_at"] - at(60)) < timedelta(minutes=5) for row in records(due))
 
 
+def test_expected_arrivals_agree_with_the_other_reports(spark, supplied_data):
+    silver = SILVER.read(spark, supplied_data(0.1))
+    due = queries.open_shipment_eta(spark, supplied_data(0.1))
+    assert due.count() > 200
+    assert due.where(F.col("expected_at") < latest_sending(silver)).isEmpty()
+    assert due.where("NOT is_expected_late").join(overdue(silver), "shipment_id").isEmpty()
+    last_journeys = keep_latest(journeys(silver), ["shipment_id"], ["journey_no"])
+    assert due.join(last_journeys.where("is_delivered"), "shipment_id").isEmpty()
+
+
 def test_the_forecast_beats_each_warehouses_mean(spark, supplied_data):
     forecast = queries.daily_volume_forecast(spark, supplied_data(0.1)).toPandas()
     rows = forecast.merge(run_sql(sql_named("last_week_volumes"), supplied_data(0.1)).to_pandas())
@@ -181,11 +194,15 @@ def test_a_reading_is_checked_by_its_own_vehicle(spark, any_slices):
         *drive("reefer", 3.0, 90, faults),
         *drive("van", 17.0, 40, {7: {"vehicle_speed_kmh": 92}, 8: {"temperature_c": 85.0}}),
         *drive("new", 17.0, 40, {1: {"temperature_c": 85.0}}, readings=3),
+        silver_row("untimed", None, vehicle_id="reefer", temperature_c=19.0),
     ]
     found = find_anomalies(frame(spark, rows, SILVER.schema))
     assert tuples(found, "event_id", "measure", "missed_by_limits") == [
+        ("new 1", "temperature_c", False),
         ("reefer 19", "fuel_pct_per_hour", True),
         ("reefer 4", "temperature_c", True),
+        ("untimed", "temperature_c", True),
         ("van 7", "vehicle_speed_kmh", True),
         ("van 8", "temperature_c", False),
     ]
+    assert tuples(found.where("is_fleet_baseline"), "event_id") == [("new 1",)]

@@ -177,13 +177,19 @@ def test_shortest_paths_equal_floyd_warshall(spark):
     assert tuples(found) == sorted((*ends, *route) for ends, route in best.items())
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["directly", "by iteration"])
-def test_absorption_of_a_chain_with_loops_and_a_trap(spark, max_direct):
+def test_absorption_of_a_chain_that_nearly_always_alternates(spark):
+    rows = [("a", "b", 99), ("a", "goal", 1), ("b", "a", 99), ("b", None, 1)]
+    chain = stored(spark, rows, "state string, next_state string, moves long")
+    solved = tuples(absorption(chain, "goal"), "goal_probability", "expected_moves")
+    assert solved == [pytest.approx((99 / 199, 100)), pytest.approx((100 / 199, 100))]
+
+
+def test_absorption_of_a_chain_with_loops_and_a_trap(spark):
     moves = Counter({("a", "a"): 900, ("a", "b"): 50, ("a", "trap"): 50})
     moves.update({("b", "a"): 1, ("b", "goal"): 99, ("trap", "trap"): 3, ("trap", None): 1})
     rows = [(*step, count) for step, count in moves.items()]
     chain = stored(spark, rows, "state string, next_state string, moves long")
-    found = {row.pop("state"): row for row in records(absorption(chain, "goal", max_direct))}
+    found = {row.pop("state"): row for row in records(absorption(chain, "goal"))}
     # From a = b / 2 and b = 0.99 + a / 100, and likewise for the number of moves.
     assert found["a"] == pytest.approx(
         {"moves": 1000, "goal_probability": 99 / 199, "expected_moves": 2500 / 199}
