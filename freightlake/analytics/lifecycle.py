@@ -55,22 +55,24 @@ def transitions(silver: DataFrame) -> DataFrame:
     )
 
 
-def event_states(events: DataFrame) -> DataFrame:
-    """The state that each timed event alone would give its shipment."""
+def event_states(events: DataFrame, *more: Column) -> DataFrame:
+    """The state that each timed event alone would give its shipment, with any ``more`` columns."""
     return present(events, "event_timestamp").select(
         "shipment_id",
         F.struct("delivery_progress", *EVENT_ORDER, "status").alias("furthest"),
         F.col("event_timestamp").alias("first_event_at"),
         F.col("event_timestamp").alias("last_event_at"),
+        *more,
     )
 
 
-def combine_states(states: DataFrame) -> DataFrame:
+def combine_states(states: DataFrame, *more: Column) -> DataFrame:
     """One state per shipment. States can be combined in any order and any number of times."""
     return states.groupBy("shipment_id").agg(
         F.max("furthest").alias("furthest"),
         F.min("first_event_at").alias("first_event_at"),
         F.max("last_event_at").alias("last_event_at"),
+        *more,
     )
 
 

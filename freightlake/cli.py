@@ -4,6 +4,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from freightlake.models import delay_risk, delivery_time
 from freightlake.plans.bronze import compact, compaction_report
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.outbox import publish_scans
-from freightlake.plans.publish import row_counts
+from freightlake.plans.publish import locations, row_counts
+from freightlake.plans.quarantine import quarantine, replay
 from freightlake.plans.refresh import STAGES, refresh
+from freightlake.plans.repair import repair_star
 from freightlake.plans.star import Star
 from freightlake.quality.integrity import star_integrity
 from freightlake.runtime.files import Folder
@@ -85,12 +88,12 @@ _STREAMS: dict[str, tuple[Callable[..., StreamingQuery], ...]] = {
     "booking-check": (screening.check_bookings, Invocation.messages, Invocation.register),
     "delay-scores": (scoring.score_new_shipments, Invocation.messages, Invocation.model),
     "shipment-state": (tracking.track_shipments, Invocation.messages),
-    "closures": (tracking.announce_closures, Invocation.messages),
+    "open-shipments": (tracking.track_open_shipments, Invocation.messages),
     "hourly-kpi": (hourly.maintain_hourly_kpi, Invocation.bronze),
     "shifts": (shifts.maintain_shifts, Invocation.events),
     "road-times": (road_times.maintain_road_times, Invocation.events),
 }
-# How to read the table that each of them keeps.
+# How to read the table that each of them keeps, and that of the expire command.
 _STREAM_RESULTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "bronze": lambda lake: lake.bronze.read(),
     "silver": lambda lake: lake.silver.read(),
@@ -99,6 +102,7 @@ _STREAM_RESULTS: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "booking-check": lambda lake: screening.booking_findings(lake).read(),
     "delay-scores": lambda lake: scoring.delay_scores(lake).read(),
     "shipment-state": tracking.live_states,
+    "open-shipments": tracking.open_shipments,
     "closures": lambda lake: tracking.closure_notices(lake).read(),
     "hourly-kpi": lambda lake: hourly.hourly_kpi(lake).read(),
     "shifts": lambda lake: shifts.driver_shifts(lake).read(),
@@ -180,10 +184,30 @@ def _compact(call: Invocation) -> None:
     compaction_report(bronze, compact(bronze, call.args.output)).show()
 
 
-def _unused(call: Invocation) -> None:
-    """List the folders that later writes have superseded, which may be expired."""
-    for path in call.lake().unused_paths(call.args.keep):
-        print(path)
+def _paths(call: Invocation) -> None:
+    """List where other tools can read Silver and the Gold tables."""
+    for name, location in locations(call.lake()).items():
+        print(f"{name}\t{location}")
+
+
+def _expire(call: Invocation) -> None:
+    """Catch up with the topic, then announce and free the delivered and the silent shipments."""
+    lake = call.lake()
+    tracking.track_shipments(call.messages(), lake).awaitTermination()
+    tracking.announce_closures(lake, timedelta(hours=call.args.silent_hours))
+
+
+def _replay(call: Invocation) -> None:
+    """Quarantine Bronze's rejected messages, and merge those that can be repaired into Silver."""
+    lake = call.lake()
+    quarantine(lake.bronze.read(), lake)
+    replay(lake).groupBy("outcome").count().show()
+
+
+def _repair(call: Invocation) -> None:
+    """Store a sound copy of the damaged star in a data folder."""
+    damage = repair_star(Star.inherited(call.spark, call.args.data), call.lake())
+    damage.groupBy("lost_keys").count().show()
 
 
 def _train(call: Invocation) -> None:
@@ -253,8 +277,10 @@ def _parser() -> ArgumentParser:
 
     command(_audit, lake)
     command(_compact, lake).add_argument("--output", required=True, help="folder to create")
-
-    command(_unused, lake).add_argument("--keep", type=int, default=10, help="snapshots to keep")
+    command(_paths, lake)
+    command(_replay, lake)
+    command(_repair, lake).add_argument("--data", required=True, help="folder of the damaged star")
+    command(_expire, lake, topic).add_argument("--silent-hours", type=float, default=24)
 
     train = command(_train, lake)
     train.add_argument("kind", choices=_TRAINERS)

@@ -16,10 +16,5 @@ def joined_labels(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *_labels(conditions))
 
 
-def label_array(conditions: Mapping[str, Column]) -> Column:
-    """The names of all conditions that are true, as an array."""
-    return F.array_compact(F.array(*_labels(conditions)))
-
-
 def _labels(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.when(condition, name) for name, condition in conditions.items()]

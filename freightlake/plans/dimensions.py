@@ -20,7 +20,8 @@ from freightlake.sources.tables import KeyedTable, Layout
 _SPARE_BITS = 8
 
 
-def _hashed_key(*columns: str) -> Column:
+def hashed_key(*columns: str) -> Column:
+    """The key that a member gets unless another has the same hash."""
     return F.shiftleft(F.xxhash64(*columns), _SPARE_BITS)
 
 
@@ -31,7 +32,7 @@ class Dimension:
     name: str
     key: str
     columns: tuple[str, ...]
-    make_key: Callable[..., Column] = _hashed_key
+    make_key: Callable[..., Column] = hashed_key
 
     def table(self, lake: Lakehouse) -> KeyedTable:
         """The stored dimension."""

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from freightlake.runtime.files import Folder
 from freightlake.schema import BRONZE
 from freightlake.sources.folders import AppendFolder, KeyedFolder
 from freightlake.sources.tables import AppendTable, CatalogTable, KeyedTable, Layout
@@ -38,7 +37,7 @@ class Lakehouse:
         path = self.bronze_path or f"{self.root}/bronze/shipments"
         if self.table_format:
             return self._catalog_table("bronze_shipments", path, Layout())
-        return AppendFolder(self.spark, path, BRONZE)
+        return AppendFolder(self.spark, path, BRONZE, day_of="ingestion_timestamp")
 
     @property
     def silver(self) -> KeyedTable:
@@ -61,16 +60,6 @@ class Lakehouse:
         """The folder in which a stream records its progress."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def unused_paths(self, keep: int) -> list[str]:
-        """The folders that the last ``keep`` snapshots of each keyed table no longer use."""
-        root = Folder(self.spark, self.root)
-        return [
-            path
-            for area in ("silver", "gold", "tables")
-            for name in root.names(f"{area}/*")
-            for path in KeyedFolder(self.spark, root.child(f"{area}/{name}")).unused_paths(keep)
-        ]
-
     def _layer_table(self, layer: str, name: str, layout: Layout) -> KeyedTable:
         path = f"{self.root}/{layer}/{name}"
         if self.table_format:

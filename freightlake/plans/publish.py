@@ -1,4 +1,4 @@
-"""Copying the twelve Gold tables to the analytics store."""
+"""Handing the tables to others: as copies in the analytics store, or where they are."""
 
 import logging
 from collections.abc import Mapping
@@ -37,6 +37,13 @@ def publish(lake: Lakehouse, target: Target) -> dict[str, DataFrame]:
     return dict(entry for tables in steps for entry in run_together(lake.spark, copy, tables))
 
 
+def locations(lake: Lakehouse) -> dict[str, str]:
+    """Where other tools can read Silver and each of the twelve Gold tables in place."""
+    tables = {"silver_shipments": lake.silver, FACT: fact_table(lake)}
+    tables |= {source.name: source.table(lake) for source in (*DIMENSIONS, *MARTS)}
+    return {name: table.location for name, table in tables.items()}
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``table_name`` and ``row_count`` per table."""
     return union_all(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from freightlake.functions.payload import decode_payload
 from freightlake.operators.keyed import union_all
-from freightlake.plans import bronze, marts, outbox, sandbox, silver, star
+from freightlake.operators.skew import lookup
+from freightlake.plans import bronze, marts, outbox, quarantine, sandbox, silver, star
 from freightlake.plans.dimensions import (
     DATE,
     DIMENSIONS,
@@ -15,9 +16,11 @@ from freightlake.plans.dimensions import (
     with_calendar,
 )
 from freightlake.plans.lakehouse import Lakehouse
-from freightlake.plans.publish import publish, row_counts
+from freightlake.plans.publish import locations, publish, row_counts
 from freightlake.plans.refresh import refresh
+from freightlake.plans.repair import repair_star
 from freightlake.runtime.scratch import materialize, scratch_folder
+from freightlake.schema import MESSAGE_KEY
 from freightlake.sources.datasets import BRONZE, REGISTER, SCANS, SILVER
 from freightlake.sources.targets import FolderTarget
 from freightlake.sources.topics import FolderTopic
@@ -86,7 +89,7 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add refined Bronze to the star of Silver; list each member's key before and after."""
     lake = _lakehouse_with_star(spark, data_dir)
-    before = star.Star.read(lake)
+    before = materialize(list_entities(star.Star.read(lake).members))
     star.update_star(lake, silver.refine(BRONZE.read(spark, data_dir)))
     return star.member_changes(before, star.Star.read(lake))
 
@@ -160,6 +163,45 @@ def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts({"SILVER_SHIPMENTS": lake.silver.read(), **published})
 
 
+def refreshed_tables_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh existing tables, and join Silver to the star as a plain Parquet reader finds them."""
+    lake, target = sandbox.lakehouse_with_history(spark, data_dir), scratch_folder(spark)
+    refresh(lake, FolderTarget(target), stages=["star", "marts"])
+    refresh(lake, FolderTarget(target))
+    tables = {name: spark.read.parquet(path) for name, path in locations(lake).items()}
+    gold = star.Star(tables[star.FACT], {d: tables[d.name] for d in DIMENSIONS})
+    lineage = tables[SILVER.name].select("event_id", *MESSAGE_KEY)
+    return lineage.join(gold.follow_keys(*DIMENSIONS), "event_id", "full").select(
+        *lineage.columns,
+        *("shipment_id", "fuel_level_pct", "is_delayed", "event_timestamp"),
+        *(dimension.columns[0] for dimension in DIMENSIONS),
+        "hour",
+    )
+
+
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the inherited star as a sound one; return its events and what each had lost."""
+    lake = sandbox.empty_lakehouse(spark)
+    damage = repair_star(star.Star.inherited(spark, data_dir), lake)
+    events = star.Star.read(lake).follow_keys(*DIMENSIONS)
+    members = (column for dimension in (*ENTITIES, STATUS) for column in dimension.columns)
+    described = ("event_id", "shipment_id", "event_timestamp", *members, "event_date", "hour")
+    return events.select(*described).join(damage, "event_id")
+
+
+def rejected_events_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover what can be of Bronze's rejected messages; return each one's outcome in Silver."""
+    lake = sandbox.lakehouse_with_history(spark, data_dir)
+    quarantine.quarantine(lake.bronze.read(), lake)
+    reported = (*MESSAGE_KEY, "event_id", "shipment_id", "fuel_level_pct", "vehicle_speed_kmh")
+    outcomes = quarantine.replay(lake).select(*reported, "outcome")
+    stored = lake.silver.read().select("event_id", "kafka_offset", "fuel_risk")
+    stored = stored.toDF("event_id", "silver_offset", "silver_fuel_risk")
+    stored = materialize(stored.join(outcomes, "event_id", "left_semi"))
+    joined = lookup(outcomes, stored, ["event_id"], "left")
+    return joined.select(*outcomes.columns, "silver_offset", "silver_fuel_risk")
+
+
 def _lakehouse_with_star(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = sandbox.empty_lakehouse(spark)
     star.write_star(lake, SILVER.read(spark, data_dir))

@@ -1,6 +1,7 @@
 """Silver: one row per event, validated and classified."""
 
 import logging
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,7 @@ def merge_bronze(lake: Lakehouse, limits: RiskLimits = DEFAULT_LIMITS) -> int:
     Refined rows always win, and no stored event is deleted. Returns the number of refined rows.
     """
     action = "merged into" if lake.silver.exists() else "written as the first load of"
-    refined = lake.silver.merge(refine(lake.bronze.read(), limits)).count()
+    refined = lake.silver.merge(refine(lake.bronze.read(), limits))
     log.info("%d refined rows %s Silver", refined, action)
     return refined
 
@@ -68,19 +69,25 @@ def merge_new_bronze(
     Silver notes with each merge the last ingestion time it holds, so a stopped run resumes at the
     first week not yet applied. ``max_weeks`` ends the run early. Returns the weeks applied.
     """
-    bronze = lake.bronze.read()
     ingested_at = F.col("ingestion_timestamp")
-    pending = ingested_after(bronze, lake.silver.progress())
-    ends = pending.groupBy(week_start(ingested_at)).agg(F.max(F.unix_micros(ingested_at)))
-    weeks = sorted(ends.collect())[:max_weeks]
+    by_week = pending_bronze(lake).groupBy(week_start(ingested_at))
+    weeks = sorted(by_week.agg(F.max(F.unix_micros(ingested_at))).collect())[:max_weeks]
     for monday, end in weeks:
-        pending = ingested_after(bronze, lake.silver.progress())
-        rows = pending.where(ingested_at <= F.timestamp_micros(F.lit(end)))
+        rows = pending_bronze(lake).where(ingested_at <= F.timestamp_micros(F.lit(end)))
         lake.silver.merge(refine(rows, limits), progress=str(end))
         log.info("Bronze of the week of %s merged into Silver", monday)
     return len(weeks)
 
 
+def pending_bronze(lake: Lakehouse) -> DataFrame:
+    """The Bronze rows that no incremental merge has applied. Older days are not even listed."""
+    progress = lake.silver.progress()
+    if progress is None:
+        return lake.bronze.read()
+    first_day = date(1970, 1, 1) + timedelta(microseconds=int(progress))
+    return ingested_after(lake.bronze.read_recent(first_day.isoformat()), progress)
+
+
 def ingested_after(rows: DataFrame, progress: str | None) -> DataFrame:
     """The rows ingested after a note left by :func:`merge_new_bronze`; all if there is none."""
     if progress is None:

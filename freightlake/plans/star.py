@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlake.functions.clock import utc_date
@@ -22,6 +22,7 @@ from freightlake.plans.silver import ingested_after
 from freightlake.runtime.scratch import materialize
 from freightlake.runtime.session import run_together
 from freightlake.schema import LINEAGE
+from freightlake.sources.datasets import STAR, Inputs
 from freightlake.sources.tables import KeyedTable
 
 DateMatch = Literal["hour", "day"]
@@ -56,6 +57,12 @@ class Star:
         """The stored star."""
         return cls(fact_table(lake).read(), {d: d.table(lake).read() for d in DIMENSIONS})
 
+    @classmethod
+    def inherited(cls, spark: SparkSession, inputs: Inputs) -> "Star":
+        """The star among the input datasets, which another system stored and may have damaged."""
+        members = {dimension: STAR[dimension.name].read(spark, inputs) for dimension in DIMENSIONS}
+        return cls(STAR["fact_events"].read(spark, inputs), members)
+
     def follow_keys(self, *dimensions: Dimension) -> DataFrame:
         """The fact with the columns of the given dimensions. No event is lost."""
         rows = self.fact
@@ -133,9 +140,9 @@ def catch_up_star(lake: Lakehouse) -> None:
         update_star(lake, ingested_after(lake.silver.read(), applied), progress=goal)
 
 
-def member_changes(before: Star, after: Star) -> DataFrame:
-    """Each entity's key before and after an update, and the fact rows that then carry it."""
-    old = list_entities(before.members).withColumnRenamed("member_sk", "sk_before")
+def member_changes(before: DataFrame, after: Star) -> DataFrame:
+    """Each entity's key in an earlier list and after an update, and the fact rows that carry it."""
+    old = before.withColumnRenamed("member_sk", "sk_before")
     new = list_entities(after.members).withColumnRenamed("member_sk", "sk_after")
     keys = after.fact.select([F.col(d.key).alias(d.name) for d in ENTITIES])
     usage = keys.unpivot([], None, "dimension", "sk_after").groupBy("dimension", "sk_after").count()

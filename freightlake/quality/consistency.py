@@ -92,7 +92,8 @@ def place_name_variants(silver: DataFrame) -> DataFrame:
     """
     names = silver.unpivot([], ["warehouse", "destination"], "role", "spelling")
     spellings = present(names, "spelling").groupBy(*names.columns).agg(F.count("*").alias("events"))
-    same_place = Window.partitionBy("role", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    evenly_spaced = F.trim(F.regexp_replace("spelling", r"[\s\p{Z}]+", " "))
+    same_place = Window.partitionBy("role", F.collate(evenly_spaced, "UNICODE_CI"))
     commonest_first = same_place.orderBy(F.desc("events"), "spelling")
     compared = spellings.select(
         "*",

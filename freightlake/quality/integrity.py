@@ -8,15 +8,15 @@ from freightlake.plans.dimensions import DIMENSIONS
 from freightlake.plans.star import FACT, Star
 
 
-def star_integrity(gold: Star, silver: DataFrame) -> DataFrame:
+def star_integrity(gold: Star, events: DataFrame) -> DataFrame:
     """Per table of the star, how its keys compare with those that are asked of it.
 
-    A dimension is asked for the fact's keys, and the fact for Silver's events. ``missing_keys`` and
+    A dimension is asked for the fact's keys, and the fact for the ``events``. ``missing_keys`` and
     ``repeated_keys`` make joins lose or multiply events, and must be 0. ``unused_keys`` are
     harmless in a dimension, where corrections leave them behind.
     """
     audits = [_audit(d.name, d.key, gold.members[d], gold.fact) for d in DIMENSIONS]
-    return union_all([*audits, _audit(FACT, "event_id", gold.fact, silver)])
+    return union_all([*audits, _audit(FACT, "event_id", gold.fact, events)])
 
 
 def _audit(name: str, key: str, table: DataFrame, askers: DataFrame) -> DataFrame:

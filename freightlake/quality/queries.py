@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightlake.plans.quarantine import quarantine, quarantine_table
 from freightlake.plans.sandbox import empty_lakehouse
-from freightlake.plans.star import Star, write_star
+from freightlake.plans.star import Star
 from freightlake.quality import consistency, integrity, payloads, refinement, transport
+from freightlake.schema import MESSAGE_KEY
 from freightlake.sources.datasets import BRONZE, MESSAGES, REGISTER, SILVER, Inputs
 
 
@@ -35,7 +37,10 @@ def payload_field_drift(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def rejected_events(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Quarantine the messages that Silver's validation drops, with every reason."""
-    return refinement.quarantine(BRONZE.read(spark, inputs), empty_lakehouse(spark))
+    lake = empty_lakehouse(spark)
+    quarantine(BRONZE.read(spark, inputs), lake)
+    reported = (*MESSAGE_KEY, "event_id", "shipment_id", "raw_json", "reasons")
+    return quarantine_table(lake).read().select(*reported)
 
 
 def layer_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -80,7 +85,6 @@ def vehicle_clock_faults(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def star_integrity(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Store the star of Silver, and count each table's missing, repeated and unused keys."""
-    silver, lake = SILVER.read(spark, inputs), empty_lakehouse(spark)
-    write_star(lake, silver)
-    return integrity.star_integrity(Star.read(lake), silver)
+    """Count the missing, repeated and unused keys in each table of the inherited star."""
+    inherited = Star.inherited(spark, inputs)
+    return integrity.star_integrity(inherited, inherited.fact)

@@ -7,6 +7,7 @@ WITH spellings AS (
 SELECT *, first(spelling) OVER place AS usual_spelling, first(events) OVER place AS usual_events
 FROM spellings
 WINDOW place AS (
-    PARTITION BY role, nfc_normalize(lower(trim(spelling))) ORDER BY events DESC, spelling
+    PARTITION BY role, nfc_normalize(lower(trim(regexp_replace(spelling, '[\s\pZ]+', ' ', 'g'))))
+    ORDER BY events DESC, spelling
 )
 QUALIFY spelling <> usual_spelling

@@ -37,10 +37,6 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a folder."""
-        return self._fs.getContentSummary(self._locate(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))
@@ -72,6 +68,10 @@ class Folder:
         if not self._fs.rename(self._locate(name), destination):
             raise OSError(f"could not rename {self.child(name)} to {self.child(new_name)}")
 
+    def set_aside(self, name: str) -> None:
+        """Move superseded content under ``_replaced``, where it stays until someone expires it."""
+        self.rename(name, f"_replaced/{name.lstrip('_')}-{uuid4().hex}")
+
     def _locate(self, name: str):
         return self._hadoop_path(self.child(name))
 

@@ -103,3 +103,43 @@ SCAN = extend(
     fuel_level_pct=T.IntegerType(),
     scanned_at=T.TimestampType(),
 )
+
+# The tables of a star that earlier refreshes stored.
+STAR = {
+    "dim_driver": extend(driver_id=T.StringType(), driver_sk=T.LongType()),
+    "dim_vehicle": extend(vehicle_id=T.StringType(), vehicle_sk=T.LongType()),
+    "dim_warehouse": extend(warehouse=T.StringType(), warehouse_sk=T.LongType()),
+    "dim_destination": extend(destination=T.StringType(), destination_sk=T.LongType()),
+    "dim_status": extend(
+        status=T.StringType(), delivery_progress=T.IntegerType(), status_sk=T.LongType()
+    ),
+    "dim_date": extend(
+        event_date=T.DateType(),
+        year=T.IntegerType(),
+        month=T.IntegerType(),
+        day=T.IntegerType(),
+        hour=T.IntegerType(),
+        date_sk=T.LongType(),
+    ),
+    "fact_events": extend(
+        event_id=T.StringType(),
+        shipment_id=T.StringType(),
+        driver_sk=T.LongType(),
+        vehicle_sk=T.LongType(),
+        warehouse_sk=T.LongType(),
+        destination_sk=T.LongType(),
+        status_sk=T.LongType(),
+        date_sk=T.LongType(),
+        temperature_c=T.DoubleType(),
+        vehicle_speed_kmh=T.IntegerType(),
+        fuel_level_pct=T.IntegerType(),
+        is_fragile=T.BooleanType(),
+        estimated_delivery_minutes=T.IntegerType(),
+        elapsed_minutes=T.IntegerType(),
+        is_delayed=T.BooleanType(),
+        event_timestamp=T.TimestampType(),
+        fuel_risk=T.StringType(),
+        speed_risk=T.StringType(),
+        temperature_risk=T.StringType(),
+    ),
+}

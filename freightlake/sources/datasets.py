@@ -1,4 +1,4 @@
-"""The five input datasets, each a Parquet file or folder inside a data folder."""
+"""The input datasets, each a Parquet file or folder inside a data folder."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -60,5 +60,6 @@ BRONZE = Dataset("bronze_shipments", schema.BRONZE)
 SILVER = Dataset("silver_shipments", schema.SILVER)
 REGISTER = Dataset("shipment_register", schema.REGISTER)
 SCANS = Dataset("shipment_scans", schema.SCAN)
+STAR = {name: Dataset(f"gold_{name}", columns) for name, columns in schema.STAR.items()}
 
-ALL = (MESSAGES, BRONZE, SILVER, REGISTER, SCANS)
+ALL = (MESSAGES, BRONZE, SILVER, REGISTER, SCANS, *STAR.values())

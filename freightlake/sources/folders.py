@@ -1,78 +1,85 @@
 """Tables in plain Parquet folders, for clusters without a transactional table format.
 
 Parquet cannot be changed in place, and overwriting a folder destroys it before the new content is
-safe. So both kinds of table write to a new folder and make it visible with one rename. They need
-a file system with atomic renames and one writer at a time. Neither ever deletes a file.
+safe. So both kinds of table write aside, and rename the result into place once it is complete.
+They need a file system with atomic renames and one writer at a time. Neither ever deletes a file.
 """
 
 import json
-from collections import Counter
-from collections.abc import Collection, Iterator
-from dataclasses import asdict, dataclass
-from uuid import uuid4
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from freightlake.functions.clock import utc_date
 from freightlake.operators.keyed import distinct_texts
-from freightlake.operators.skew import fits_broadcast
 from freightlake.runtime.files import Folder
 from freightlake.runtime.scratch import materialize, scratch_scope
+from freightlake.schema import extend
 from freightlake.sources.datasets import stream_parquet
 from freightlake.sources.tables import BatchId, Layout
 
-# Once a day is spread over this many folders, the next merge gathers the smaller half into one.
-MAX_FOLDERS_PER_DAY = 16
-
 _DAY = "utc_day"
-_SNAPSHOTS = "_snapshots"
-_FOLDER_OF_FILE = rf"(rows-\d+-\w+(?:/{_DAY}=[^/]+)?)/[^/]+$"
+_NO_DAY = "unknown"
+_UP_TO = "up-to-"
+_ROWS = "rows"
+_MARKER = f"{_ROWS}/_marker.json"
+_READY = "_ready"
+_OUTDATED = "outdated.json"
 
 
 class AppendFolder:
     """An :class:`~freightlake.sources.tables.AppendTable` with one subfolder per batch.
 
-    Parquet files that were in the folder before belong to the table too, which Spark's own
-    streaming file sink does not allow.
+    With ``day_of``, batches are filed under the last UTC day that this column has in them. Parquet
+    files that were in the folder before belong to the table too, which Spark's own streaming file
+    sink does not allow.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, day_of: str | None = None
+    ):
         self._spark = spark
         self._root = Folder(spark, path)
         self._schema = schema
+        self._day_of = day_of
 
     def read(self) -> DataFrame:
         return _scan(self._spark, self._schema, [self._root.path] if self._root.exists() else [])
 
+    def read_recent(self, first_day: str) -> DataFrame:
+        names = self._root.names("[^_.]*")
+        recent = [name for name in names if not _UP_TO <= name < _UP_TO + first_day]
+        return _scan(self._spark, self._schema, [self._root.child(name) for name in recent])
+
     def stream(self) -> DataFrame:
         return stream_parquet(self._spark, self._root.path, self._schema)
 
     def append(self, rows: DataFrame, batch: BatchId) -> DataFrame:
         name = f"batch-{batch}"
-        if not self._root.exists(name):
+        anywhere = f"{_UP_TO}*/{name}" if self._day_of else name
+        if not self._root.names(anywhere):
             draft = self._root.draft_name()
             rows.select(*self._schema.names).write.parquet(self._root.child(draft))
-            self._root.rename(draft, name)
-        return _scan(self._spark, self._schema, [self._root.child(name)])
+            self._root.rename(draft, f"{self._day_folder(draft)}/{name}" if self._day_of else name)
+        return _scan(self._spark, self._schema, [self._root.child(anywhere)])
 
-
-@dataclass(frozen=True)
-class _Snapshot:
-    """The folders that make up a keyed table after one write."""
-
-    number: int
-    schema: dict
-    folders: list[str]
-    progress: str | None
+    def _day_folder(self, draft: str) -> str:
+        written = _scan(self._spark, self._schema, [self._root.child(draft)])
+        last_day = written.agg(utc_date(F.max(self._day_of)).cast("string")).first()[0]
+        return _UP_TO + (last_day or "")
 
 
 class KeyedFolder:
-    """A :class:`~freightlake.sources.tables.KeyedTable` whose content is a list of subfolders.
+    """A :class:`~freightlake.sources.tables.KeyedTable` with one folder of Parquet files per day.
+
+    :attr:`location` holds the current rows and no others, so any Parquet reader can use it. A merge
+    reads just the keys of the stored rows, and rewrites only the files that hold a replaced one.
 
-    A merge writes the incoming rows once, and rewrites only the subfolders (one day of one earlier
-    write) that hold a row it replaces. Of all other stored rows it reads just the keys.
+    A write that fails changes nothing, and a switch to its files that is cut short is finished by
+    the next use of the table. There is no isolation: a DataFrame that was read before a write
+    cannot be used after it. Superseded files end up under ``_replaced``, which nothing reads.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
@@ -80,137 +87,124 @@ class KeyedFolder:
         self._root = Folder(spark, path)
         self._layout = layout
 
+    @property
+    def location(self) -> str:
+        return self._root.child(_ROWS)
+
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._marker() is not None
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
-        snapshot = self._latest()
-        if snapshot is None:
-            raise FileNotFoundError(f"no table has been written to {self._root.path}")
-        folders = snapshot.folders if days is None else _on_days(snapshot.folders, days)
-        return self._scan(StructType.fromJson(snapshot.schema), folders)
+        schema = self._schema()
+        if days is None:
+            return self._scan(schema, [_ROWS])
+        stored = {f"{_DAY}={day}" for day in days}.intersection(self._root.names(f"{_ROWS}/*"))
+        return self._scan(schema, [f"{_ROWS}/{name}" for name in sorted(stored)])
+
+    def read_from(self, first_day: Column) -> DataFrame:
+        """The rows of a constant date and of all later ones. No other file is opened."""
+        columns = extend(self._schema(), **{_DAY: StringType()})
+        dated = self._spark.read.schema(columns).parquet(self.location)
+        return dated.where(F.col(_DAY).try_cast("date") >= first_day).drop(_DAY)
 
     def replace(self, rows: DataFrame, progress: str | None = None) -> None:
-        self._commit(self._latest(), rows.schema, self._write(rows), progress)
+        draft = self._root.draft_name()
+        self._write(rows, draft)
+        if self._layout.day_of and not self._root.last_name(f"{draft}/{_ROWS}/{_DAY}=*"):
+            # Other readers need at least one file to learn the columns from.
+            rows.limit(0).write.parquet(self._root.child(f"{draft}/{_ROWS}/{_DAY}={_NO_DAY}"))
+        self._publish(draft, rows.schema, progress, [_ROWS] if self.exists() else [])
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None
-    ) -> DataFrame:
-        base = self._latest()
-        schema = StructType.fromJson(base.schema) if base else rows.schema
+    ) -> int:
+        if not self.exists():
+            self.replace(rows, progress)
+            return self.read().count()
+        schema, draft = self._schema(), self._root.draft_name()
         if _column_types(rows.schema) != _column_types(schema):
             raise ValueError(f"the rows do not have the columns of {self._root.path}")
-        folders = self._write(rows, gather_days=True)
-        incoming = self._scan(schema, folders)
-        if base:
-            outdated = incoming.select(*self._layout.keys)
-            if remove is not None:
-                outdated = outdated.unionByName(remove.select(*self._layout.keys))
-            with scratch_scope():
-                folders += self._without(schema, base.folders, outdated)
-            progress = progress or base.progress
-        self._commit(base, schema, folders, progress)
-        return incoming
+        self._write(rows.select(*schema.names), draft)
+        outdated = self._scan(schema, [f"{draft}/{_ROWS}"]).select(*self._layout.keys)
+        count = outdated.count()
+        if remove is not None:
+            outdated = outdated.unionByName(remove.select(*self._layout.keys))
+        with scratch_scope():
+            files = self._copy_without(outdated, draft)
+        self._publish(draft, schema, progress or self.progress(), [*files, _MARKER])
+        return count
 
     def progress(self) -> str | None:
-        snapshot = self._latest()
-        return snapshot.progress if snapshot else None
-
-    def unused_paths(self, keep: int) -> list[str]:
-        """The folders that none of the last ``keep`` snapshots uses, and no later one can.
-
-        They may be expired at any time, unless a reader is still at work on an older snapshot.
-        """
-        latest = self._latest()
-        if latest is None or not 1 <= keep <= latest.number:
-            return []
-        oldest = self._load(_snapshot_name(latest.number - keep + 1))
-        writes = [w for w in self._root.names("rows-*") if int(w.split("-")[1]) <= oldest.number]
-        unused = {name for write in writes for name in self._folders_of(write)} - {*oldest.folders}
-        return [self._root.child(name) for name in sorted(unused)]
-
-    def _without(self, schema: StructType, folders: list[str], outdated: DataFrame) -> list[str]:
-        """Folders with the same rows as ``folders``, less those that have an outdated key."""
-        matches = self._locate(schema, folders, outdated)
-        rewritten = {*distinct_texts(matches, "_folder"), *self._fragments(folders)}
-        kept = [name for name in folders if name not in rewritten]
-        if not rewritten:
-            return kept
-        affected = self._scan(schema, sorted(rewritten))
-        survivors = affected.join(matches, list(self._layout.keys), "left_anti")
-        # Few rows replace anything, so their keys are usually broadcast and the days stay together.
-        return kept + self._write(survivors, gather_days=not fits_broadcast(matches))
-
-    def _fragments(self, folders: list[str]) -> Iterator[str]:
-        """The smaller folders of each day that has too many. Large ones are not worth copying."""
-        for day, count in Counter(map(_day_of, folders)).items():
-            if count >= MAX_FOLDERS_PER_DAY:
-                largest_first = sorted(_on_days(folders, [day]), key=self._root.size, reverse=True)
-                yield from largest_first[MAX_FOLDERS_PER_DAY // 2 :]
-
-    def _locate(self, schema: StructType, folders: list[str], wanted: DataFrame) -> DataFrame:
-        """Those of the wanted keys that are stored, each with its ``_folder``."""
+        marker = self._marker()
+        return marker and marker["progress"]
+
+    def _copy_without(self, outdated: DataFrame, draft: str) -> list[str]:
+        """Find the files that hold an outdated key, and add their other rows to the draft."""
         keys, day_of = list(self._layout.keys), self._layout.day_of
-        if day_of in keys:
-            folders = _on_days(folders, distinct_texts(wanted, utc_date(day_of)))
-        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1).alias("_folder")
-        stored = self._scan(schema, folders).select(*keys, folder)
-        return materialize(stored.join(wanted, keys, "left_semi"))
-
-    def _write(self, rows: DataFrame, gather_days: bool = False) -> list[str]:
-        """Store rows in new folders. ``gather_days`` trades a shuffle for fewer, larger files."""
-        write = f"rows-{_number_after(self._latest())}-{uuid4().hex}"
-        if self._layout.day_of is None:
-            rows.write.parquet(self._root.child(write))
+        stored = self.read(distinct_texts(outdated, utc_date(day_of)) if day_of in keys else None)
+        file = F.substring_index("_metadata.file_path", "/", -3 if day_of else -2).alias("_file")
+        matches = materialize(stored.select(*keys, file).join(outdated, keys, "left_semi"))
+        files = distinct_texts(matches, "_file")
+        if files:
+            others = self._scan(stored.schema, files).join(matches, keys, "left_anti")
+            self._write(others.select(*stored.columns), draft)
+        return files
+
+    def _write(self, rows: DataFrame, draft: str) -> None:
+        """Add rows to a draft, gathered so that each day gets as few files as its size allows."""
+        if day_of := self._layout.day_of:
+            day = F.coalesce(utc_date(day_of).cast("string"), F.lit(_NO_DAY))
+            writer = rows.withColumn(_DAY, day).hint("rebalance", _DAY).write.partitionBy(_DAY)
         else:
-            dated = rows.withColumn(_DAY, utc_date(self._layout.day_of))
-            dated = dated.hint("rebalance", _DAY) if gather_days else dated
-            dated.write.partitionBy(_DAY).parquet(self._root.child(write))
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self._root.last_name(f"{write}/*.parquet"):
-            return [write]
-        return [f"{write}/{day}" for day in self._root.names(f"{write}/{_DAY}=*")]
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        return _scan(self._spark, schema, [self._root.child(folder) for folder in folders])
+            writer = rows.write
+        writer.mode("append").parquet(self._root.child(f"{draft}/{_ROWS}"))
 
-    def _latest(self) -> _Snapshot | None:
-        name = self._root.last_name(f"{_SNAPSHOTS}/*.json")
-        return self._load(name) if name else None
-
-    def _load(self, name: str) -> _Snapshot:
-        return _Snapshot(**json.loads(self._root.read_text(f"{_SNAPSHOTS}/{name}")))
-
-    def _commit(
-        self, base: _Snapshot | None, schema: StructType, folders: list[str], progress: str | None
+    def _publish(
+        self, draft: str, schema: StructType, progress: str | None, outdated: list[str]
     ) -> None:
-        snapshot = _Snapshot(_number_after(base), schema.jsonValue(), folders, progress)
-        name = f"{_SNAPSHOTS}/{_snapshot_name(snapshot.number)}"
-        self._root.write_text(name, json.dumps(asdict(snapshot)))
-
-
-def _number_after(snapshot: _Snapshot | None) -> int:
-    return snapshot.number + 1 if snapshot else 1
-
+        marker = {"columns": schema.jsonValue(), "progress": progress}
+        self._root.write_text(f"{draft}/{_MARKER}", json.dumps(marker))
+        if not outdated:
+            self._root.rename(f"{draft}/{_ROWS}", _ROWS)
+            return
+        self._root.write_text(f"{draft}/{_OUTDATED}", json.dumps(outdated))
+        self._root.rename(draft, _READY)
+        self._switch()
+
+    def _switch(self) -> None:
+        """Exchange the outdated files for the ready ones. Every step can be repeated."""
+        for name in json.loads(self._root.read_text(f"{_READY}/{_OUTDATED}")):
+            if not self._root.exists(f"{_READY}/old/{name}"):
+                self._root.rename(name, f"{_READY}/old/{name}")
+        if self._root.exists(f"{_READY}/{_ROWS}"):
+            self._move_in(_ROWS)
+        self._root.set_aside(_READY)
+
+    def _move_in(self, name: str) -> None:
+        if not self._root.exists(name):
+            self._root.rename(f"{_READY}/{name}", name)
+            return
+        for child in self._root.names(f"{_READY}/{name}/*"):
+            self._move_in(f"{name}/{child}")
+
+    def _marker(self) -> dict | None:
+        if self._root.exists(_READY):
+            self._switch()
+        return json.loads(self._root.read_text(_MARKER)) if self._root.exists(_MARKER) else None
+
+    def _schema(self) -> StructType:
+        marker = self._marker()
+        if marker is None:
+            raise FileNotFoundError(f"no table has been written to {self._root.path}")
+        return StructType.fromJson(marker["columns"])
 
-def _snapshot_name(number: int) -> str:
-    return f"{number:012d}.json"
+    def _scan(self, schema: StructType, names: list[str]) -> DataFrame:
+        return _scan(self._spark, schema, [self._root.child(name) for name in names])
 
 
 def _scan(spark: SparkSession, schema: StructType, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def _day_of(folder: str) -> str:
-    return folder.partition(f"{_DAY}=")[2]
-
-
-def _on_days(folders: list[str], days: Collection[str]) -> list[str]:
-    wanted = set(days)
-    return [folder for folder in folders if _day_of(folder) in wanted]
-
-
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -51,6 +51,9 @@ class AppendTable(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def read_recent(self, first_day: str) -> DataFrame:
+        """At least the rows from a day like ``2025-01-09`` on, with as few others as is cheap."""
+
     def stream(self) -> DataFrame:
         """All rows as a stream, followed by later appends."""
 
@@ -61,6 +64,10 @@ class AppendTable(Protocol):
 class KeyedTable(Protocol):
     """A table with one row per key. A write that fails leaves the earlier content readable."""
 
+    @property
+    def location(self) -> str:
+        """The path or name at which other tools can read the current rows."""
+
     def exists(self) -> bool:
         """Whether the table was ever written."""
 
@@ -72,12 +79,12 @@ class KeyedTable(Protocol):
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None
-    ) -> DataFrame:
+    ) -> int:
         """Insert ``rows`` or let them replace the rows of their keys; create the table if need be.
 
         ``rows`` must be unique by key. Stored rows whose key is in ``remove`` but not in ``rows``
         disappear. ``progress`` is a note of how far the writer has got, kept with the table.
-        Returns a cheap scan of ``rows``.
+        Returns the number of ``rows``.
         """
 
     def progress(self) -> str | None:
@@ -97,6 +104,10 @@ class CatalogTable:
     format: str
     layout: Layout = Layout()
 
+    @property
+    def location(self) -> str:
+        return self.name
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -106,6 +117,10 @@ class CatalogTable:
             return rows
         return rows.where(utc_date(self.layout.day_of).cast("string").isin(list(days)))
 
+    def read_recent(self, first_day: str) -> DataFrame:
+        # Transactional formats skip old files by their statistics.
+        return self.read()
+
     def stream(self) -> DataFrame:
         return self.spark.readStream.table(self.name)
 
@@ -122,7 +137,7 @@ class CatalogTable:
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None
-    ) -> DataFrame:
+    ) -> int:
         rows = materialize(rows)
         if self.exists():
             self._merge_into(rows, remove)
@@ -130,7 +145,7 @@ class CatalogTable:
             self.replace(rows)
         if progress is not None:
             self._note(progress)
-        return rows
+        return rows.count()
 
     def progress(self) -> str | None:
         if not self.exists():

@@ -6,7 +6,6 @@ Options may hold credentials, so they are left out of a target's printed form an
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,7 +40,7 @@ class FolderTarget:
         draft = folder.draft_name()
         rows.write.format(self.format).options(**self.options).save(folder.child(draft))
         if folder.exists(name):
-            folder.rename(name, f"_replaced/{name}-{uuid4().hex}")
+            folder.set_aside(name)
         folder.rename(draft, name)
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:

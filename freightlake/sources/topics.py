@@ -1,18 +1,20 @@
 """The message topic that carries shipment events: Kafka, or a folder that stands in for it."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from freightlake.operators.ordered import OrderedGroups, sum_before
 from freightlake.runtime.files import Folder
+from freightlake.runtime.scratch import materialize
 from freightlake.schema import MESSAGE
 from freightlake.sources.datasets import stream_parquet
 from freightlake.sources.folders import AppendFolder
-from freightlake.sources.tables import BatchId
 
 DEFAULT_TOPIC = "shipment_events"
 
@@ -20,6 +22,7 @@ DEFAULT_TOPIC = "shipment_events"
 _STREAM_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
 # A message counts as sent once every replica has it, and a failed send is tried five more times.
 _DELIVERY_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5"}
+_END_OFFSETS = "_end_offsets.json"
 
 
 class Topic(Protocol):
@@ -70,7 +73,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages. As on a broker, offsets rise but may have gaps."""
+    """Parquet files of messages. As on a broker, each partition's offsets follow each other."""
 
     spark: SparkSession
     path: str
@@ -79,28 +82,42 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return self._log.read()
+        return AppendFolder(self.spark, self.path, MESSAGE).read()
 
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, MESSAGE, self.files_per_batch)
 
     def send(self, messages: DataFrame) -> None:
-        first_offset = self._next_offset()
-        enveloped = messages.select(
+        folder = Folder(self.spark, self.path)
+        last_send = folder.last_name("send-*")
+        # Each send notes where the partitions end, so that the next need not read the topic.
+        noted = last_send and json.loads(folder.read_text(f"{last_send}/{_END_OFFSETS}"))
+        ends = dict(noted or _end_offsets(self.read()))
+        draft = folder.draft_name()
+        self._enveloped(messages, ends).write.parquet(folder.child(draft))
+        ends.update(_end_offsets(self.spark.read.schema(MESSAGE).parquet(folder.child(draft))))
+        folder.write_text(f"{draft}/{_END_OFFSETS}", json.dumps(list(ends.items())))
+        number = int(last_send.removeprefix("send-")) + 1 if last_send else 0
+        folder.rename(draft, f"send-{number:012}")
+
+    def _enveloped(self, messages: DataFrame, ends: dict[int, int]) -> DataFrame:
+        dealt = messages.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
-            F.lit(self.name).alias("msg_topic"),
             F.pmod(F.hash("key"), F.lit(self.partitions)).alias("msg_partition"),
-            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
-            F.current_timestamp().alias("msg_timestamp"),
+            F.monotonically_increasing_id().alias("turn"),
         )
-        self._log.append(enveloped, BatchId.unique())
-
-    @property
-    def _log(self) -> AppendFolder:
-        return AppendFolder(self.spark, self.path, MESSAGE)
-
-    def _next_offset(self) -> int:
-        if not Folder(self.spark, self.path).exists():
-            return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        in_turn = OrderedGroups.of(materialize(dealt), ["msg_partition"], ["turn"])
+        starts = F.lit([ends.get(partition, 0) for partition in range(self.partitions)])
+        envelope = {
+            "msg_topic": F.lit(self.name),
+            "msg_offset": starts[F.col("msg_partition")] + F.col("before"),
+            "msg_timestamp": F.current_timestamp(),
+        }
+        numbered = in_turn.scan(before=sum_before(F.lit(1))).rows
+        return numbered.withColumns(envelope).select(*MESSAGE.names)
+
+
+def _end_offsets(messages: DataFrame) -> list[Row]:
+    """Each partition with the offset that its next message gets."""
+    return messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect()

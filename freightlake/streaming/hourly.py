@@ -29,7 +29,8 @@ def maintain_hourly_kpi(
 
     Spark remembers on disk which ids each hour has seen, and a batch adds only its new ones to the
     stored counts, so its cost does not grow with history. By default any past hour can still be
-    corrected. A ``lateness`` such as ``"30 days"`` closes older hours and frees their ids.
+    corrected. With a ``lateness`` such as ``"30 days"``, an hour takes only what was sent within
+    that time of its start, and its ids are then freed. A scanner's wrong clock closes no hour.
     """
     event_id = F.col("event_id")
     counted = {
@@ -40,10 +41,15 @@ def maintain_hourly_kpi(
     }
     entries = F.create_map(*(part for name, id_ in counted.items() for part in (F.lit(name), id_)))
     events = bronze.where(is_valid()).withColumn("hour_start", hour_start(parse_iso("event_time")))
-    members = present(events, *_GROUP).select(*_GROUP, F.explode(entries).alias("measure", "id"))
-    members = present(members, "id")
+    members = events.select(*_GROUP, "kafka_timestamp", F.explode(entries).alias("measure", "id"))
+    members = present(members, *_GROUP, "id")
     if lateness:
-        members = members.withWatermark("hour_start", lateness)
+        closes_at = F.col("hour_start") + F.lit(lateness).cast("interval")
+        timely = members.where(F.col("kafka_timestamp") < closes_at)
+        watched = timely.withWatermark("kafka_timestamp", lateness)
+        new, mode = watched.dropDuplicatesWithinWatermark([*_GROUP, "measure", "id"]), "append"
+    else:
+        new, mode = first_sightings(members.drop("kafka_timestamp")), "update"
     table = hourly_kpi(lake)
 
     def add(new_members: DataFrame, batch: BatchId) -> None:
@@ -58,5 +64,5 @@ def maintain_hourly_kpi(
             counts = both.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in counted))
         table.merge(counts, progress=str(batch))
 
-    new_members = first_sightings(members).drop("id")
-    return start_stateful_stream(new_members, lake.checkpoint("hourly_kpi"), add, every)
+    checkpoint = lake.checkpoint("hourly_kpi")
+    return start_stateful_stream(new.select(*_GROUP, "measure"), checkpoint, add, every, mode)

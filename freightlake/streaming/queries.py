@@ -68,10 +68,18 @@ def stream_shipment_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_state_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments announced as delivered or silent, whose state was then freed."""
     lake = sandbox.empty_lakehouse(spark)
-    tracking.announce_closures(MESSAGES.stream(spark, data_dir), lake).awaitTermination()
+    tracking.track_shipments(MESSAGES.stream(spark, data_dir), lake).awaitTermination()
+    tracking.announce_closures(lake)
     return tracking.closure_notices(lake).read()
 
 
+def stream_open_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of the shipments that are under way after the topic's last message."""
+    lake = sandbox.empty_lakehouse(spark)
+    tracking.track_open_shipments(MESSAGES.stream(spark, data_dir), lake).awaitTermination()
+    return tracking.open_shipments(lake)
+
+
 def stream_hourly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's hourly events, shipments, deliveries and delays, streamed from Bronze."""
     lake = sandbox.empty_lakehouse(spark)

@@ -70,8 +70,8 @@ def maintain_road_times(
     def match(rows: DataFrame, _batch: BatchId) -> None:
         events = materialize(rows)
         deliveries = events.where(is_delivery()).drop("status").toDF(*_DELIVERY)
-        new_pickups = events.where(~is_delivery()).drop("status").toDF(*_PICKUP)
-        pickups = known_pickups.merge(new_pickups)
+        pickups = events.where(~is_delivery()).drop("status").toDF(*_PICKUP)
+        known_pickups.merge(pickups)
         if matches.exists():
             affected = _nearby(matches, events, 0, reach).select(*_DELIVERY)
             deliveries = materialize(deliveries.union(affected).distinct())

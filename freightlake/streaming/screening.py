@@ -9,7 +9,6 @@ from freightlake.functions.clock import parse_iso
 from freightlake.functions.labels import first_label
 from freightlake.functions.rules import DEFAULT_LIMITS, NORMAL, RiskLimits, faults, is_valid
 from freightlake.operators.keyed import present
-from freightlake.operators.skew import lookup
 from freightlake.plans.bronze import decode_messages, with_position
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.outbox import with_booking
@@ -138,8 +137,9 @@ def check_bookings(
 
     def check(rows: DataFrame, batch: BatchId) -> None:
         events = materialize(rows)
-        shipments = events.select("shipment_id").distinct()
-        bookings = lookup(register, shipments, ["shipment_id"], "left_semi")
+        # Spark broadcasts a small batch's ids, and splits a hot id when it joins stored tables.
+        shipments = materialize(events.select("shipment_id").distinct())
+        bookings = register.join(shipments, "shipment_id", "left_semi")
         judged = with_booking(events, bookings, "event_timestamp").withColumns(verdict)
         booking_findings(lake).append(present(judged, "finding"), batch)
 

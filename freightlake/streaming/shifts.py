@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freightlake.functions.clock import MICROS_PER_SECOND, micros_between, period_number
+from freightlake.functions.clock import MICROS_PER_SECOND, micros_between, period_number, utc_date
 from freightlake.functions.rules import is_delivery
 from freightlake.operators.keyed import present
 from freightlake.plans.lakehouse import Lakehouse
@@ -18,7 +18,7 @@ from freightlake.streaming.runner import start_stream
 
 def driver_shifts(lake: Lakehouse) -> KeyedFolder:
     """The table that :func:`maintain_shifts` keeps current."""
-    return lake.side_table("driver_shifts", Layout(("driver_id", "started_at"), "started_at"))
+    return lake.side_table("driver_shifts", Layout(("driver_id", "ended_at"), "ended_at"))
 
 
 def maintain_shifts(
@@ -52,7 +52,7 @@ def maintain_shifts(
         reached = None
         if table.exists():
             spans = materialize(spans)
-            reached = materialize(_within_reach(table.read(), spans, pause))
+            reached = materialize(_within_reach(table, spans, pause))
             spans = spans.unionByName(reached)
         table.merge(_join_up(spans, pause), remove=reached, progress=str(batch))
 
@@ -79,8 +79,10 @@ def _join_up(spans: DataFrame, pause: int) -> DataFrame:
     return _fold(marked, F.count_if("_is_start").over(by_start))
 
 
-def _within_reach(shifts: DataFrame, spans: DataFrame, pause: int) -> DataFrame:
-    """The stored shifts that the new spans could change."""
+def _within_reach(table: KeyedFolder, spans: DataFrame, pause: int) -> DataFrame:
+    """The stored shifts that the new spans could change. Days that ended before are not read."""
+    earliest = spans.agg(F.unix_seconds(F.min("started_at"))).first()[0]
+    shifts = table.read_from(utc_date(F.timestamp_seconds(F.lit(earliest).cast("long") - pause)))
     extents = spans.groupBy("driver_id").agg(
         F.min("started_at").alias("_from"), F.max("ended_at").alias("_to")
     )

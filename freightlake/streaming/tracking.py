@@ -1,30 +1,74 @@
-"""Following shipments live."""
+"""Following shipments live.
 
+A shipment's state holds only least and greatest values, so the order and repetition of messages do
+not matter and none is ever too late. States are kept in tables, not in Spark. The live table has
+just the shipments under way, and the states of closed ones are appended to an archive.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlake.analytics.lifecycle import combine_states, describe_states, event_states
-from freightlake.functions.labels import label_array
-from freightlake.functions.rules import is_delivery, is_valid
+from freightlake.functions.rules import is_delivery, is_under_way, is_valid
+from freightlake.operators.keyed import present, union_all
 from freightlake.plans.bronze import decode_messages
 from freightlake.plans.lakehouse import Lakehouse
 from freightlake.plans.silver import classify
-from freightlake.runtime.scratch import materialize
-from freightlake.schema import DELIVERED, extend
+from freightlake.runtime.scratch import materialize, scratch_scope
+from freightlake.schema import CREATED, DELIVERED, SEND_ORDER, SILVER, extend
 from freightlake.sources.folders import AppendFolder, KeyedFolder
 from freightlake.sources.tables import BatchId, Layout
-from freightlake.streaming.runner import start_stateful_stream, start_stream
+from freightlake.streaming.runner import start_stream
 
 SILENT = "SILENT"
 
+_WHEREABOUTS = ("status", "driver_id", "vehicle_id", "warehouse", "destination")
+
+
+def track_shipments(
+    messages: DataFrame, lake: Lakehouse, every: str | None = None
+) -> StreamingQuery:
+    """Fold each batch into its shipments' states, and archive those that are delivered.
+
+    A batch reads and rewrites only the live table. A straggler of an archived shipment waits there
+    for :func:`announce_closures`, and never makes it active again.
+    """
+    return _FURTHEST.follow(messages, lake, every)
+
 
 def live_states(lake: Lakehouse) -> DataFrame:
-    """Each shipment's state as :func:`track_shipments` last stored it."""
-    return describe_states(_state_table(lake).read())
+    """The state of every shipment that :func:`track_shipments` has seen, archived or not."""
+    return describe_states(combine_states(_FURTHEST.all_states(lake)))
+
+
+def announce_closures(lake: Lakehouse, silence: timedelta = timedelta(hours=24)) -> None:
+    """Announce the shipments that were delivered or have fallen silent, and archive the latter.
+
+    Call this when :func:`track_shipments` has run dry, as a shipment whose messages are still
+    unread would seem silent. Time is when messages were sent, because scanners' clocks can be hours
+    ahead. A delivery is announced once. So is each ``silence`` of a shipment that is undelivered,
+    and if it is heard of again it returns to the live table. A call that fails can be repeated.
+    """
+    live, heard = _FURTHEST.live(lake), F.col("last_heard_at")
+    if not live.exists():
+        return
+    with scratch_scope():
+        states = _FURTHEST.all_states(lake)
+        now = F.timestamp_micros(F.lit(states.agg(F.unix_micros(F.max(heard))).first()[0] or 0))
+        is_silent = heard <= now - F.lit(silence)
+        shipments = _FURTHEST.combine(states).select("*", "furthest.*")
+        closed = shipments.where(is_delivery() | is_silent)
+        notices = closed.withColumn("reason", F.when(is_delivery(), DELIVERED).otherwise(SILENT))
+        closure_notices(lake).append(_unannounced(notices, lake), BatchId.unique())
+
+        _FURTHEST.archive(lake).append(live.read().where(is_silent), BatchId.unique())
+        live.replace(live.read().where(~is_silent))
 
 
 def closure_notices(lake: Lakehouse) -> AppendFolder:
@@ -36,81 +80,112 @@ def closure_notices(lake: Lakehouse) -> AppendFolder:
         delivery_progress=T.IntegerType(),
         last_event_at=T.TimestampType(),
         last_heard_at=T.TimestampType(),
-        expired_at=T.TimestampType(),
     )
     return lake.log("closure_notices", columns)
 
 
-def track_shipments(
+def track_open_shipments(
     messages: DataFrame, lake: Lakehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Fold each batch of messages into the stored state of their shipments.
+    """Keep a table of the shipments under way, from which a delivery removes its row at once.
 
-    A state holds only least and greatest values, so order and repetition do not matter and a late
-    event cannot reopen a delivered shipment. The table is the only state; Spark holds none.
+    Ids get reused, so a creation after all deliveries of an id opens it again. Nothing else does,
+    and silence closes nothing. To tell, a batch looks up its own ids in the archive.
     """
-    table = _state_table(lake)
-
-    def fold(rows: DataFrame, _batch: BatchId) -> None:
-        states = combine_states(rows)
-        if table.exists():
-            news = materialize(states)
-            known = table.read().join(news, "shipment_id", "left_semi")
-            states = combine_states(news.unionByName(known))
-        table.merge(states)
-
-    states = event_states(_valid_events(messages))
-    return start_stream(states, lake.checkpoint("shipment_state"), fold, every)
-
-
-def announce_closures(
-    messages: DataFrame,
-    lake: Lakehouse,
-    every: str | None = None,
-    *,
-    silence: timedelta = timedelta(hours=24),
-    settling: timedelta = timedelta(hours=1),
-    lateness: timedelta = timedelta(minutes=30),
-) -> StreamingQuery:
-    """Announce shipments that were delivered or have fallen silent, and forget them.
+    return _OPEN.follow(messages, lake, every)
+
+
+def open_shipments(lake: Lakehouse) -> DataFrame:
+    """The shipments that :func:`track_open_shipments` has under way, as last reported."""
+    return _OPEN.live_states(lake).select(
+        "shipment_id",
+        *(f"latest.{name}" for name in _WHEREABOUTS),
+        "created_at",
+        F.col("latest.event_timestamp").alias("last_event_at"),
+        "previous_delivery_at",
+    )
+
 
-    A delivery is announced once no further report of it has come for ``settling``. A shipment is
-    silent if it is undelivered and unheard of for ``silence``. After that long Spark drops its
-    state either way, so state is bounded by the shipments heard of recently. If the id turns up
-    again, it is a new shipment.
+@dataclass(frozen=True)
+class _Tracker:
+    """How events become states, how a shipment's states become one, and when that is open.
 
-    Time is when messages were sent, less ``lateness``. Scanners' clocks can be hours ahead, and
-    one such event would otherwise expire every shipment. A message that is read only after its own
-    timers have run out is ignored here; :func:`track_shipments` still counts it.
+    ``can_reopen`` says that a shipment's archived state is needed to tell whether it is open.
     """
-    # Every event restarts its shipment's timer for silence; a delivery also starts a shorter one.
-    timers = label_array({SILENT: F.lit(True), DELIVERED: is_delivery()})
-    reason = F.col("reason")
-    wait = F.when(reason == DELIVERED, _interval(settling)).otherwise(_interval(silence))
-    expired = (
-        _valid_events(messages)
-        .withWatermark("kafka_timestamp", _interval(lateness))
-        .withColumn("reason", F.explode(timers))
-        .groupBy("shipment_id", "reason", F.session_window("kafka_timestamp", wait))
-        .agg(
-            F.max(F.struct("delivery_progress", "event_timestamp", "status")).alias("furthest"),
-            F.max("event_timestamp").alias("last_event_at"),
-            F.max("kafka_timestamp").alias("last_heard_at"),
-        )
-        .select("*", "furthest.*", F.col("session_window.end").alias("expired_at"))
+
+    name: str
+    states_of: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
+    is_open: Callable[[], Column]
+    can_reopen: bool
+
+    def live(self, lake: Lakehouse) -> KeyedFolder:
+        return lake.side_table(self.name, Layout(("shipment_id",)))
+
+    def archive(self, lake: Lakehouse) -> AppendFolder:
+        return lake.log(f"{self.name}_archive", self._no_states(lake).schema)
+
+    def live_states(self, lake: Lakehouse) -> DataFrame:
+        return self.live(lake).read() if self.live(lake).exists() else self._no_states(lake)
+
+    def all_states(self, lake: Lakehouse) -> DataFrame:
+        return self.live_states(lake).unionByName(self.archive(lake).read())
+
+    def follow(self, messages: DataFrame, lake: Lakehouse, every: str | None) -> StreamingQuery:
+        live, archive = self.live(lake), self.archive(lake)
+
+        def fold(rows: DataFrame, batch: BatchId) -> None:
+            states = materialize(self.combine(rows))
+            if live.exists():
+                stored = self.all_states(lake) if self.can_reopen else live.read()
+                known = stored.join(states, "shipment_id", "left_semi")
+                states = materialize(self.combine(union_all([states, known])))
+            archive.append(states.where(~self.is_open()), batch)
+            live.merge(states.where(self.is_open()), remove=states)
+
+        events = classify(decode_messages(messages).where(is_valid()))
+        return start_stream(self.states_of(events), lake.checkpoint(self.name), fold, every)
+
+    def _no_states(self, lake: Lakehouse) -> DataFrame:
+        return self.combine(self.states_of(lake.spark.read.schema(SILVER).parquet()))
+
+
+def _furthest_states(events: DataFrame) -> DataFrame:
+    return event_states(events, F.col("kafka_timestamp").alias("last_heard_at"))
+
+
+def _combine_furthest(states: DataFrame) -> DataFrame:
+    return combine_states(states, F.max("last_heard_at").alias("last_heard_at"))
+
+
+def _is_undelivered() -> Column:
+    return F.col("furthest.status") != DELIVERED
+
+
+def _latest_states(events: DataFrame) -> DataFrame:
+    time = F.col("event_timestamp")
+    return present(events, "event_timestamp").select(
+        "shipment_id",
+        F.struct(time, *SEND_ORDER, *_WHEREABOUTS).alias("latest"),
+        F.when(F.col("status") == CREATED, time).alias("created_at"),
+        F.when(is_delivery(), time).alias("previous_delivery_at"),
     )
-    notices = expired.where((reason == DELIVERED) | ~is_delivery())
-    checkpoint = lake.checkpoint("closure_notices")
-    return start_stateful_stream(notices, checkpoint, closure_notices(lake).append, every, "append")
 
 
-def _state_table(lake: Lakehouse) -> KeyedFolder:
-    return lake.side_table("shipment_state", Layout(("shipment_id",), day_of="last_event_at"))
+def _combine_latest(states: DataFrame) -> DataFrame:
+    return states.groupBy("shipment_id").agg(*(F.max(c).alias(c) for c in states.columns[1:]))
+
+
+def _is_under_way() -> Column:
+    return is_under_way(F.col("created_at"), F.col("previous_delivery_at"))
 
 
-def _valid_events(messages: DataFrame) -> DataFrame:
-    return classify(decode_messages(messages).where(is_valid()))
+_FURTHEST = _Tracker("shipment_state", _furthest_states, _combine_furthest, _is_undelivered, False)
+_OPEN = _Tracker("open_shipments", _latest_states, _combine_latest, _is_under_way, True)
 
 
-def _interval(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
+def _unannounced(notices: DataFrame, lake: Lakehouse) -> DataFrame:
+    """A shipment has one delivery, and a silence for each time that it was last heard of."""
+    occasion = F.struct("shipment_id", F.when(F.col("reason") == SILENT, F.col("last_heard_at")))
+    earlier = closure_notices(lake).read().select(occasion.alias("occasion"))
+    return notices.withColumn("occasion", occasion).join(earlier, "occasion", "left_anti")

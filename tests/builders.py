@@ -95,7 +95,7 @@ def frame(spark: SparkSession, rows: list[dict], columns: StructType) -> DataFra
 
 
 def write_data_folder(folder: Path, **rows: list[dict]) -> str:
-    """Write all five datasets, each with the rows given under its name or else empty."""
+    """Write all datasets, each with the rows given under its name or else empty."""
     for dataset in datasets.ALL:
         pq.write_table(table(rows.get(dataset.name, []), dataset.schema), dataset.path(str(folder)))
     return str(folder)
@@ -169,9 +169,29 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         "shipment_messages": log(message, 2**32 + 150, stored),
         "shipment_register": with_repeats(register),
         "shipment_scans": with_repeats(scans),
+        **_damaged_star(silver, draw),
     }
 
 
+def _damaged_star(events: list[dict], draw: random.Random) -> dict[str, list[dict]]:
+    """Dimensions with shared and doubled keys, and a fact with orphans, repeats and disputes."""
+    tables = {}
+    for name in ("driver", "vehicle", "warehouse", "destination", "status"):
+        columns = schema.STAR[f"dim_{name}"].names
+        members = [event for event in events if event[columns[0]] is not None]
+        rows = [draw.choice(members) | {columns[-1]: key} for key in [*range(8), 3, 4]]
+        tables[f"gold_dim_{name}"] = rows + rows[:1] * 5
+    hour = {"event_date": MONDAY.date(), "year": 2025, "month": 1, "day": 6, "date_sk": 0}
+    tables["gold_dim_date"] = [hour | {"hour": number} for number in (0, 0, 1, 100)]
+
+    keys = [name for name in schema.STAR["fact_events"].names if name.endswith("_sk")]
+    values = [0, 0, 0, None, 2**40, *range(8)]
+    fact = [event | {key: draw.choice(values) for key in keys} for event in events]
+    fact += [row | {"date_sk": number} for row in fact[:20] for number in (1, 1, 2)]
+    fact += [fact[0] | {"elapsed_minutes": n} for n in range(30)] + [fact[30] | {"driver_sk": -1}]
+    return tables | {"gold_fact_events": fact}
+
+
 def _temperature_risk(degrees: float | None) -> str:
     if degrees is None or 0 <= degrees <= 22:
         return "NORMAL"

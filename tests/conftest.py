@@ -51,6 +51,8 @@ def free_scratch_space():
 @pytest.fixture(scope="session")
 def supplied_data():
     """Gives the data folder of a scale factor."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     return lambda scale: str(root / f"sf{scale}")
 

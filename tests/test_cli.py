@@ -9,7 +9,6 @@ from freightlake.catalog import QUERIES
 from freightlake.cli import main
 from freightlake.plans.star import write_star
 from freightlake.schema import SILVER
-from freightlake.sources.tables import Layout
 from freightlake.sql_definitions import sql_named
 from tests.builders import frame, silver_row
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -25,12 +24,16 @@ def test_scans_are_sent_ingested_refreshed_and_reported(spark, odd_data, tmp_pat
     main(["train", "delay-risk", lake, f"--model={tmp_path}/model"])
     main(["stream", "delay-scores", lake, topic, f"--model={tmp_path}/model"])
     main(["result", "delay-scores", lake, f"--output={tmp_path}/scores"])
+    main(["replay", lake])
+    main(["expire", lake, topic])
+    main(["result", "closures", lake, f"--output={tmp_path}/closures"])
     main(["progress", lake, topic, f"--output={tmp_path}/progress"])
 
     sent = run_sql(sql_named("booked_scans"), odd_data)
     for output in ("export/FACT_SHIPMENT_EVENTS", "compacted", "report"):
         written = spark.read.parquet(str(tmp_path / output))
         assert_same_rows(written.select("event_id"), sent.select(["event_id"]))
+    assert pq.read_table(tmp_path / "closures").num_rows > 0
     scores = pq.read_table(tmp_path / "scores")
     assert scores.num_rows == sent["status"].to_pylist().count("CREATED")
     progress = tuples(pq.read_table(tmp_path / "progress"), "row_count", "backlog_messages")
@@ -51,14 +54,14 @@ def test_the_audit_fails_once_the_star_falls_behind_silver(spark, lake):
         main(["audit", f"--root={lake.root}"])
 
 
-def test_superseded_folders_are_listed_but_left_in_place(spark, lake, capsys):
-    table = lake.gold("numbers", Layout())
-    table.replace(spark.range(1))
-    (first,) = Path(lake.root).glob("gold/numbers/rows-*")
-    table.replace(spark.range(2))
-    main(["unused", f"--root={lake.root}", "--keep=1"])
-    assert capsys.readouterr().out.split() == [str(first)]
-    assert first.exists()
+def test_the_listed_paths_hold_a_repaired_star(spark, lake, odd_data, capsys):
+    main(["repair", f"--root={lake.root}", f"--data={odd_data}"])
+    capsys.readouterr()
+    main(["paths", f"--root={lake.root}"])
+    paths = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    repaired = run_sql(sql_named("star_repair"), odd_data)
+    assert len(paths) == 13
+    assert pq.read_table(paths["fact_shipment_events"]).num_rows == repaired.num_rows
 
 
 def test_a_job_names_the_option_it_lacks(spark, tmp_path):

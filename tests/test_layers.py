@@ -10,7 +10,7 @@ from freightlake.operators.keyed import present
 from freightlake.plans import marts, queries, star
 from freightlake.plans.bronze import compact, decode_messages
 from freightlake.plans.dimensions import DIMENSIONS, ENTITIES, STATUS, VEHICLE, WAREHOUSE
-from freightlake.plans.silver import merge_bronze, merge_new_bronze, refine
+from freightlake.plans.silver import merge_bronze, merge_new_bronze, pending_bronze, refine
 from freightlake.quality.integrity import star_integrity
 from freightlake.schema import BRONZE, LINEAGE, MESSAGE, PAYLOAD, SILVER
 from freightlake.sources import datasets
@@ -82,6 +82,16 @@ def test_incremental_merges_resume_where_they_stopped(lake):
     assert (merge_new_bronze(lake), fuel_levels(lake)) == (1, {"a": 10, "b": 30})
 
 
+def test_an_incremental_merge_lists_no_bronze_of_earlier_days(lake):
+    for day in range(3):
+        arrive(lake, [bronze_row(day, payload(f"e{day}"), day * DAY)])
+        if day == 1:
+            merge_new_bronze(lake)
+    assert tuples(pending_bronze(lake), "event_id") == [("e2",)]
+    days = {file.split("/")[-3] for file in pending_bronze(lake).inputFiles()}
+    assert days == {"up-to-2025-01-07", "up-to-2025-01-08"}
+
+
 def test_compaction_drops_only_replays_and_leaves_a_file_per_day(spark, odd_data, tmp_path):
     once = compact(datasets.BRONZE.read(spark, odd_data), str(tmp_path / "once"))
     twice = compact(once, str(tmp_path / "twice"))

@@ -103,10 +103,20 @@ def test_a_rough_feed_gives_the_batch_result(lake, odd_data, name):
     assert_same_rows(job.output(lake).read(), run_sql(sql_named(name), odd_data))
 
 
-def test_a_rough_feed_gives_the_batch_states(lake, odd_data):
+def test_a_rough_feed_gives_the_batch_states_and_notices(lake, odd_data):
     run_odd_rows(lake, MESSAGES, tracking.track_shipments)
-    expected = run_sql(sql_named("stream_shipment_state"), odd_data)
-    assert_same_rows(tracking.live_states(lake), expected)
+    for _ in range(2):
+        states = run_sql(sql_named("stream_shipment_state"), odd_data)
+        assert_same_rows(tracking.live_states(lake), states)
+        tracking.announce_closures(lake)
+        notices = run_sql(sql_named("stream_state_expiry"), odd_data)
+        assert_same_rows(tracking.closure_notices(lake).read(), notices)
+
+
+def test_a_rough_feed_leaves_the_open_shipments(lake, odd_data):
+    run_odd_rows(lake, MESSAGES, tracking.track_open_shipments)
+    expected = run_sql(sql_named("stream_open_shipments"), odd_data)
+    assert_same_rows(tracking.open_shipments(lake), expected)
 
 
 def test_a_rough_feed_leaves_the_newest_valid_copies_in_silver(lake, odd_data):
@@ -180,7 +190,7 @@ def test_a_rate_limited_topic_flows_through_catalog_tables(spark, lake):
 def test_a_stream_gets_its_settings_without_changing_the_session(spark, lake):
     before = spark.conf.getAll
     Feed(lake, MESSAGES, ingest).run([message(0, payload("e1"))])
-    (file,) = Path(lake.root).glob("bronze/shipments/batch-*/*.parquet")
+    (file,) = Path(lake.root).glob("bronze/shipments/*/batch-*/*.parquet")
     stored = pq.ParquetFile(file)
     ingestion_times = stored.metadata.row_group(0).column(stored.metadata.num_columns - 1)
     assert ingestion_times.statistics.has_min_max
@@ -219,6 +229,16 @@ def test_a_late_event_unites_two_shifts(lake):
     assert stored == [(at(20 * HOUR), 3), (at(32.01 * HOUR), 1)]
 
 
+def test_a_batch_of_shifts_opens_no_file_of_long_ago(lake):
+    feed = Feed(lake, SILVER, shifts.maintain_shifts)
+    feed.run([silver_row(f"on {day}", day * DAY) for day in (0, 9)])
+    (old,) = Path(shifts.driver_shifts(lake).location).glob("*-01-06/*.parquet")
+    # The corruption is made up for the test: opening this file would fail.
+    old.write_text("not Parquet")
+    feed.run([silver_row("new", 9 * DAY + HOUR)])
+    assert tuples(shifts.driver_shifts(lake).read(["2025-01-15"]), "events") == [(2,)]
+
+
 def test_later_pickups_revise_a_match(lake):
     feed = Feed(lake, SILVER, road_times.maintain_road_times)
     feed.run([silver_row("d", 2 * DAY, status="DELIVERED")])
@@ -227,14 +247,14 @@ def test_later_pickups_revise_a_match(lake):
         assert tuples(road_times.road_times(lake).read(), "pickup_event_id") == [(expected,)]
 
 
-def test_a_lateness_closes_old_hours_and_frees_their_state(lake):
-    feed = Feed(lake, BRONZE, partial(hourly.maintain_hourly_kpi, lateness="1 day"))
-    feed.run([bronze_row(0, payload("a", 0))])
-    state = feed.run([bronze_row(1, payload("b", 5 * DAY))]).lastProgress.stateOperators[0]
-    feed.run([bronze_row(2, payload("c", 0)), bronze_row(3, payload("d", 5 * DAY))])
-    assert state.numRowsTotal == 2
+def test_a_lateness_follows_the_sending_time_and_frees_old_hours(lake):
+    feed = Feed(lake, BRONZE, partial(hourly.maintain_hourly_kpi, lateness="6 hours"))
+    feed.run([bronze_row(0, payload("a", 0)), bronze_row(1, payload("clock ahead", 9 * HOUR))])
+    feed.run([bronze_row(2, payload("a", 0), 5), bronze_row(3, payload("punctual", 5), 5)])
+    late = [bronze_row(4 + day, payload(f"of day {day}", day * DAY), 5 * DAY) for day in (0, 5)]
+    assert feed.run(late).lastProgress.stateOperators[0].numRowsTotal == 2
     stored = tuples(hourly.hourly_kpi(lake).read(), "hour_start", "total_events")
-    assert stored == [(at(0), 1), (at(5 * DAY), 2)]
+    assert stored == [(at(0), 2), (at(9 * HOUR), 1), (at(5 * DAY), 1)]
 
 
 def test_a_resend_horizon_frees_old_alerts(lake):
@@ -248,21 +268,36 @@ def test_a_resend_horizon_frees_old_alerts(lake):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
-def test_closed_shipments_are_announced_once_and_forgotten(lake):
-    def report(offset, shipment_id, status, sent, happened=None):
-        event = payload(f"e{offset}", happened or sent, shipment_id=shipment_id, status=status)
-        return message(offset, event, sent)
+def report(offset, shipment_id, status, sent, happened=None):
+    event = payload(f"e{offset}", happened or sent, shipment_id=shipment_id, status=status)
+    return message(offset, event, sent)
+
 
-    def notices():
-        return tuples(tracking.closure_notices(lake).read(), "shipment_id", "reason", "status")
+def test_closed_shipments_are_announced_once_and_leave_the_live_table(lake):
+    def after(*reports):
+        feed.run(list(reports))
+        tracking.announce_closures(lake)
+        live = pq.read_table(f"{lake.root}/tables/shipment_state/rows")["shipment_id"]
+        notices = tuples(tracking.closure_notices(lake).read(), "shipment_id", "reason")
+        return sorted(live.to_pylist()), notices
 
-    feed = Feed(lake, MESSAGES, tracking.announce_closures)
-    feed.run([report(0, "done", "CREATED", 0), report(1, "quiet", "IN_TRANSIT", 0, 900 * DAY)])
-    assert notices() == []
-    feed.run([report(2, "done", "DELIVERED", 60), report(3, "done", "DELIVERED", 61)])
-    feed.run([report(4, "busy", "CREATED", 10 * HOUR)])
-    assert notices() == [("done", "DELIVERED", "DELIVERED")]
-    state = feed.run([report(5, "busy", "PICKED_UP", 30 * HOUR)]).lastProgress.stateOperators[0]
+    feed = Feed(lake, MESSAGES, tracking.track_shipments)
+    done, quiet = ("done", "DELIVERED"), ("quiet", "SILENT")
+    clock_ahead = report(1, "quiet", "IN_TRANSIT", 0, 900 * DAY)
+    assert after(report(0, "done", "CREATED", 0), clock_ahead) == (["done", "quiet"], [])
+    assert after(report(2, "done", "DELIVERED", 60)) == (["quiet"], [done])
+    straggler = report(3, "done", "IN_TRANSIT", 3 * HOUR, 30)
+    assert after(straggler, report(4, "busy", "CREATED", 2 * DAY)) == (["busy"], [done, quiet])
     feed.replay_last_batch()
-    assert notices() == [("done", "DELIVERED", "DELIVERED"), ("quiet", "SILENT", "IN_TRANSIT")]
-    assert state.numRowsTotal == 1
+    revived = [report(5, "quiet", "DELIVERED", 2 * DAY), report(6, "done", "DELIVERED", 2 * DAY)]
+    assert after(*revived) == (["busy"], [done, ("quiet", "DELIVERED"), quiet])
+
+
+def test_only_a_later_creation_opens_a_delivered_id_again(lake):
+    feed = Feed(lake, MESSAGES, tracking.track_open_shipments)
+    steps = [("CREATED", 1, 1), ("DELIVERED", 5, 0), ("CREATED", 5, 0), ("IN_TRANSIT", 9, 0)]
+    for offset, (status, minutes, rows) in enumerate([*steps, ("CREATED", 6, 1)]):
+        feed.run([report(offset, "S1", status, minutes)])
+        assert tracking.open_shipments(lake).count() == rows
+    reopened = tuples(tracking.open_shipments(lake), "status", "created_at", "previous_delivery_at")
+    assert reopened == [("IN_TRANSIT", at(6), at(5))]

@@ -1,23 +1,26 @@
 """Stored tables, scratch space and topics."""
 
 import random
-import shutil
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from freightlake.quality.transport import offset_gaps
 from freightlake.runtime.files import Folder
 from freightlake.runtime.scratch import Passes, scratch_folder, scratch_scope
 from freightlake.schema import MESSAGE
-from freightlake.sources import folders
 from freightlake.sources.folders import AppendFolder, KeyedFolder
 from freightlake.sources.tables import BatchId, CatalogTable, Layout
 from freightlake.sources.topics import FolderTopic, KafkaTopic
+from freightlake.streaming.ingest import ingest
 from tests.builders import DAY, at, frame, message
 from tests.compare import assert_same_rows, tuples
 
@@ -55,8 +58,7 @@ def test_merge_replaces_inserts_and_removes(spark, tmp_path, rows, layout):
         assert tuples(table.read(), "k", "v") == [("a", None), ("b", 7), ("d", 4), ("e", 5)]
 
 
-def test_random_merges_behave_like_a_dictionary(table, rows, monkeypatch, any_slices):
-    monkeypatch.setattr(folders, "MAX_FOLDERS_PER_DAY", 3)
+def test_random_merges_behave_like_a_dictionary(table, rows, any_slices):
     draw, expected = random.Random(0), {}
     for step in range(10):
         removed = draw.sample("abcdefghij", draw.randrange(3))
@@ -66,6 +68,7 @@ def test_random_merges_behave_like_a_dictionary(table, rows, monkeypatch, any_sl
         kept = {key: value for key, value in expected.items() if key not in removed}
         expected = kept | dict.fromkeys(keys, step)
         assert tuples(table.read(), "k", "v") == sorted(expected.items())
+        assert tuples(pq.read_table(table.location), "k", "v") == sorted(expected.items())
 
 
 def test_merge_rewrites_only_the_days_that_hold_replaced_rows(table, rows):
@@ -74,7 +77,6 @@ def test_merge_rewrites_only_the_days_that_hold_replaced_rows(table, rows):
     table.merge(rows(("a", 1, 9), ("e", 2, 5)))
     dropped = before - set(table.read().inputFiles())
     assert {Path(file).parent.name for file in dropped} == {"utc_day=2025-01-06"}
-    assert [Path(path).name for path in table.unused_paths(keep=1)] == ["utc_day=2025-01-06"]
 
 
 def test_a_merge_by_time_does_not_open_other_days(spark, tmp_path, rows):
@@ -94,14 +96,16 @@ def test_reading_days_opens_no_other_files(table, rows):
     assert len(one_day.inputFiles()) == 1
 
 
-def test_many_small_merges_are_gathered_without_copying_a_large_one(table, rows, monkeypatch):
-    monkeypatch.setattr(folders, "MAX_FOLDERS_PER_DAY", 3)
-    large = table.merge(rows(*((f"old{number}", 0, None) for number in range(2000)))).inputFiles()
-    for number in range(7):
-        table.merge(rows((f"k{number}", 0, number)))
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
-    assert tuples(table.read(), "v") == [(None,)] * 2000 + [(number,) for number in range(7)]
-    assert set(large) < set(table.read().inputFiles())
+def test_shuffled_rows_give_one_file_per_day(table, rows):
+    table.replace(rows(*((f"k{n}", n % 5, n) for n in range(500))).repartition(16))
+    assert len(table.read().inputFiles()) == 5
+
+
+def test_new_keys_are_added_without_copying_their_day(table, rows):
+    table.replace(rows(("a", 0, 1)))
+    before = set(table.read().inputFiles())
+    assert table.merge(rows(("b", 0, 2), ("c", 0, 3))) == 2
+    assert before < set(table.read().inputFiles())
 
 
 @pytest.mark.parametrize("write", [KeyedFolder.merge, KeyedFolder.replace])
@@ -113,26 +117,25 @@ def test_a_failed_write_changes_nothing(table, rows, write):
     assert table.progress() == "first"
 
 
-def test_expiring_unused_folders_spares_kept_snapshots_and_unfinished_writes(table, rows):
-    readers = []
-    for value in range(3):
-        table.merge(rows(("a", 0, value), (f"k{value}", 1, value)))
-        readers.append(table.read())
-    # This merge fails only after it has written its rows, like one that is still running.
-    with pytest.raises(Exception, match="lost"):
-        table.merge(rows(("c", 2, 0)), remove=failing(rows(("b", 0, 0))).where("v = 0"))
-
-    assert table.unused_paths(keep=9) == []
-    (unused,) = table.unused_paths(keep=2)
-    shutil.rmtree(unused)
-    assert [len(reader.collect()) for reader in readers[1:]] == [3, 4]
+def test_a_merge_that_stops_at_any_rename_is_applied_wholly_or_not_at_all(table, rows, monkeypatch):
+    before = ([("a", 1), ("b", 2)], "first")
+    after = ([("a", 9), ("b", 2), ("c", 9)], "second")
+    rename = Folder.rename
+    for allowed in count():
+        table.replace(rows(("a", 0, 1), ("b", 0, 2)), progress="first")
+        outcomes = iter([rename] * allowed + [MagicMock(side_effect=ConnectionError)])
+        with monkeypatch.context() as patch, suppress(ConnectionError):
+            patch.setattr(Folder, "rename", lambda *args, todo=outcomes: next(todo)(*args))
+            table.merge(rows(("a", 0, 9), ("c", 1, 9)), progress="second")
+            break
+        assert (tuples(table.read(), "k", "v"), table.progress()) in (before, after)
+    assert (tuples(table.read(), "k", "v"), table.progress()) == after
 
 
-def test_a_reader_keeps_the_content_it_started_with(table, rows):
+def test_a_table_can_be_replaced_by_what_is_read_from_it(table, rows):
     table.replace(rows(("a", 0, 1)))
-    earlier = table.read()
-    table.replace(earlier.withColumn("v", F.col("v") + 1))
-    assert (tuples(earlier, "v"), tuples(table.read(), "v")) == ([(1,)], [(2,)])
+    table.replace(table.read().withColumn("v", F.col("v") + 1))
+    assert tuples(table.read(), "v") == [(2,)]
 
 
 def test_progress_stays_until_a_merge_notes_more(table, rows):
@@ -206,15 +209,16 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_folder_topic_keeps_keys_together_and_offsets_rising(spark, tmp_path):
-    topic = FolderTopic(spark, str(tmp_path / "topic"))
-    for text in (b"first", b"second"):
-        messages = [(bytes([n % 3]), text) for n in range(9)]
+def test_a_folder_topic_keeps_each_key_in_order_and_leaves_no_gap(spark, lake, any_slices):
+    topic = FolderTopic(spark, f"{lake.root}/topic")
+    for numbers in (range(20), range(20, 40)):
+        messages = [(bytes([n % 3]), bytes([n])) for n in numbers]
         topic.send(spark.createDataFrame(messages, ["key", "value"]))
-    sent = tuples(topic.read(), "msg_offset", "msg_value", "msg_key", "msg_partition")
-    assert [row[1] for row in sent] == [b"first"] * 9 + [b"second"] * 9
-    assert len({row[0] for row in sent}) == 18
-    assert len({row[2:] for row in sent}) == 3
+    sent = tuples(topic.read(), "msg_key", "msg_partition", "msg_offset", "msg_value")
+    assert [row[3][0] for row in sent] == sorted(range(40), key=lambda n: n % 3)
+    assert (len({row[:2] for row in sent}), len({row[1:3] for row in sent})) == (3, 40)
+    ingest(topic.stream(), lake).awaitTermination()
+    assert offset_gaps(lake.bronze.read(), topic.read()).isEmpty()
 
 
 def test_a_kafka_topic_reads_from_the_start_and_hides_its_options(spark):
