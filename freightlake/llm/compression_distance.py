@@ -21,7 +21,7 @@ from freightlake.llm.words import NOT_ALPHANUMERIC, Words
 _WINDOW_WORDS = 6
 _STEM_BYTES = range(4, 13)
 # A stem marks toxic text if it is this many times as frequent there.
-_MIN_LIFT = 10
+_MIN_LIFT = 20
 # More texts offer more stems that pass by chance, so the odds asked for grow with their number.
 _ODDS_PER_TEXT = 3
 _SHORTEST_MATCH = 4
@@ -49,9 +49,10 @@ class DictionaryPair:
         vocabulary = pc.binary_join_element_wise(vocabulary, space, nothing)
         places, owners = distinct_pairs(places, words.owners)
         stems = _toxic_stems(vocabulary, places, owners, is_toxic, words.counts)
+        markers = _markers(stems, vocabulary.take(np.unique(places[is_toxic[owners]])))
         ordinary_words = vocabulary.take(np.unique(places[~is_toxic[owners]]))
-        toxic = Counter({b" " + stem: count for stem, count in stems.items()})
-        return cls(_train(toxic), _train(_lookalikes(tuple(stems), ordinary_words)))
+        toxic = Counter({b" " + marker: count for marker, count in markers.items()})
+        return cls(_train(toxic), _train(_lookalikes(tuple(markers), ordinary_words)))
 
     def savings(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves on each window, and the bounds of each text's.
@@ -87,44 +88,62 @@ def _toxic_stems(
     owners: np.ndarray,
     is_toxic: np.ndarray,
     lengths: np.ndarray,
-) -> dict[bytes, int]:
-    """The word beginnings that mark toxic texts, with the number of those texts that have each."""
+) -> set[bytes]:
+    """The word beginnings that mark toxic texts, none of which begins with another.
+
+    A stem that ends in a space is a whole word. Any other stands for the longer words that it
+    begins, since alone it may be a harmless one.
+    """
     toxic_words, ordinary_words = lengths[is_toxic].sum(), lengths[~is_toxic].sum()
     if not toxic_words or not ordinary_words:
-        return {}
+        return set()
     expected = np.array([[toxic_words], [ordinary_words]]) / (toxic_words + ordinary_words)
     needed, candidates = np.log(_ODDS_PER_TEXT * np.count_nonzero(lengths[is_toxic])), {}
     for size in _STEM_BYTES:
-        stems = pc.binary_slice(vocabulary, 0, size).dictionary_encode()
+        is_longer = pc.greater(pc.binary_length(vocabulary), size + 1)
+        stems = pc.if_else(is_longer, pc.binary_slice(vocabulary, 0, size), vocabulary)
+        stems = stems.dictionary_encode()
         found, texts = distinct_pairs(stems.indices.to_numpy()[places], owners)
         kinds = (found[is_toxic[texts]], found[~is_toxic[texts]])
         counts = np.array([np.bincount(kind, minlength=len(stems.dictionary)) for kind in kinds])
         rates = counts / expected
         evidence = (counts * np.log(np.maximum(rates, 1e-9) / counts.sum(axis=0))).sum(axis=0)
         for at in np.flatnonzero((evidence > needed) & (rates[0] > _MIN_LIFT * rates[1])):
-            candidates[stems.dictionary[at].as_py()] = (evidence[at], size, int(counts[0, at]))
+            candidates[stems.dictionary[at].as_py()] = (evidence[at], size)
 
-    chosen, beginnings = {}, set()
+    chosen, beginnings = set(), set()
     for stem in sorted(candidates, key=candidates.get, reverse=True):
-        own_beginnings = {stem[:size] for size in _STEM_BYTES}
-        if stem not in beginnings and own_beginnings.isdisjoint(chosen):
-            chosen[stem] = candidates[stem][-1]
-            beginnings |= own_beginnings
+        if stem not in beginnings and chosen.isdisjoint(_beginnings(stem)):
+            chosen.add(stem)
+            beginnings |= _beginnings(stem)
     return chosen
 
 
-def _lookalikes(stems: tuple[bytes, ...], ordinary_words: pa.Array) -> Counter:
-    """The longest parts of the stems that harmless words have too, and how many words do."""
-    if not stems:
+def _beginnings(word: bytes) -> set[bytes]:
+    return {word[:size] for size in range(_STEM_BYTES.start, _STEM_BYTES.stop + 1)}
+
+
+def _markers(stems: set[bytes], toxic_words: pa.Array) -> Counter:
+    """Each stem with every next byte that it has in toxic text, and how many words have that."""
+    return Counter(
+        word[: len(stem) + 1]
+        for word in toxic_words.to_numpy(zero_copy_only=False)
+        for stem in stems & _beginnings(word)
+    )
+
+
+def _lookalikes(markers: tuple[bytes, ...], ordinary_words: pa.Array) -> Counter:
+    """The longest parts of the markers that harmless words have too, and how many words do."""
+    if not markers:
         return Counter()
     parts = ahocorasick.Automaton()
-    for stem in (b" " + stem for stem in stems):
-        for start in range(len(stem)):
-            for end in range(start + _SHORTEST_MATCH, len(stem) + 1):
-                parts.add_word(stem[start:end].decode("latin-1"), stem[start:end])
+    for marker in (b" " + marker for marker in markers):
+        for start in range(len(marker)):
+            for end in range(start + _SHORTEST_MATCH, len(marker) + 1):
+                parts.add_word(marker[start:end].decode("latin-1"), marker[start:end])
     parts.make_automaton()
     words = ordinary_words.to_numpy(zero_copy_only=False)
-    harmless = b" " + b"".join(word for word in words if not word.startswith(stems))
+    harmless = b" " + b"".join(word for word in words if not word.startswith(markers))
     found = Counter(part for _, part in parts.iter(harmless.decode("latin-1")))
     inner = {part[1:] for part in found} | {part[:-1] for part in found}
     return Counter({part: count for part, count in found.items() if part not in inner})
