@@ -7,17 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from freightlake.sources import datasets
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the data folder's datasets as views."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for dataset in datasets.ALL:
-            path = Path(dataset.path(data_dir))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(dataset.name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
