@@ -142,6 +142,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(scored, MIN_TOXICITY)
 
 
+REPORTS = (
+    warc_round_trip,
+    packed_sequences,
+    benchmark_overlap,
+    secret_findings,
+    quality_scores,
+    embedding_duplicates,
+    repeated_passages,
+    document_languages,
+    simhash_duplicates,
+    toxicity_scores,
+)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

@@ -6,23 +6,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from freightlake.llm import queries
+from freightlake.llm.__main__ import main
 from freightlake.llm.frames import store
 from tests.llm.corpus import bag, documents, odd_documents, stored, with_clashing_columns
 
 STAGES = dict(corpus_pipeline.STAGES)
-REPORTS = [
-    queries.warc_round_trip,
-    queries.packed_sequences,
-    queries.benchmark_overlap,
-    queries.secret_findings,
-    queries.quality_scores,
-    queries.embedding_duplicates,
-    queries.repeated_passages,
-    queries.document_languages,
-    queries.simhash_duplicates,
-    queries.toxicity_scores,
-    corpus_pipeline.run,
-]
+REPORTS = [*queries.REPORTS, corpus_pipeline.run]
 
 
 def test_each_planted_fault_is_handled_by_its_stage(spark, supplied_data):
@@ -69,3 +58,9 @@ def test_empty_tables_give_no_rows(spark, supplied_data, tmp_path, report):
         schema = pq.read_schema(f"{supplied_data(0.001)}/{name}.parquet")
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert report(spark, str(tmp_path)).collect() == []
+
+
+def test_a_report_is_run_from_the_command_line(spark, supplied_data, tmp_path):
+    main(["benchmark_overlap", f"--data={supplied_data(0.001)}", f"--output={tmp_path}/result"])
+    rows = stored(supplied_data(0.001), "documents", "doc_id")
+    assert pq.read_table(tmp_path / "result").num_rows == len(rows)

@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -11,6 +10,7 @@ from freightlake.llm import queries
 from freightlake.llm.substring_dedup import remove_repeated_passages
 from freightlake.llm.words import window_hashes
 from freightlake.sql_definitions import sql_for
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import bag, documents, odd_documents, with_clashing_columns
 
 
@@ -42,11 +42,9 @@ def test_a_rolled_hash_is_the_polynomial_of_its_window():
 
 
 def test_the_supplied_documents_agree_with_sql(spark, supplied_data):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{supplied_data(0.01)}/documents.parquet").create_view("documents")
-        expected = Counter(database.sql(sql_for(queries.repeated_passages)).fetchall())
-    assert any(removed for _, _, removed, _ in expected)
-    assert bag(queries.repeated_passages(spark, supplied_data(0.01))) == expected
+    expected = run_sql(sql_for(queries.repeated_passages), supplied_data(0.01))
+    assert any(expected["n_removed"].to_pylist())
+    assert_same_rows(queries.repeated_passages(spark, supplied_data(0.01)), expected)
 
 
 def test_odd_documents(spark):
