@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from freightlake.llm.frames import text_or_empty
+
 # Working arrays take a few dozen bytes per byte of text, so this bounds the memory of a task.
 CHUNK_BYTES = 2 * 2**20
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column, with the empty text for null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-
-
 def from_text(compute: Callable[..., Sequence], fields: str, *also: Column | str) -> Column:
     """A struct with the ``fields`` of a DDL list, which ``compute`` derives from ``text``.
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.llm.arrays import as_lists, covered, distinct_pairs, ranges, sums
-from freightlake.llm.batches import from_text, text_or_empty
-from freightlake.llm.frames import spare_name, spread, with_fields
+from freightlake.llm.batches import from_text
+from freightlake.llm.frames import spare_name, spread, text_or_empty, with_fields
 from freightlake.llm.words import NOT_ALPHANUMERIC, WORD_SPANS, Words
 from freightlake.llm.wu_manber import PatternSet
 from freightlake.runtime.scratch import Passes

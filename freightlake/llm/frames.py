@@ -5,7 +5,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.llm.batches import CHUNK_BYTES
 from freightlake.operators.skew import estimated_bytes
 from freightlake.runtime.scratch import materialize
 from freightlake.runtime.session import settings
@@ -19,6 +18,11 @@ _LITTLE_DISK = {
 }
 
 
+def text_or_empty() -> Column:
+    """The ``text`` column, with the empty text for null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows into the shared scratch folder, and free the shuffle files that this took."""
     with settings(rows.sparkSession, _LITTLE_DISK):
@@ -28,7 +32,7 @@ def store(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small to give each core a split. A larger one is not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if CHUNK_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
+    if _SMALLEST_SPLIT_BYTES / 2 < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.llm.arrays import as_binaries, bounds_of, owners_of
-from freightlake.llm.batches import chunks, text_or_empty
-from freightlake.llm.frames import spare_name, spread, store
+from freightlake.llm.batches import chunks
+from freightlake.llm.frames import spare_name, spread, store, text_or_empty
 from freightlake.llm.tokenization import TOKEN_ID, TextEncoder
 from freightlake.llm.words import flat_bytes
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlake.llm.arrays import as_lists
-from freightlake.llm.batches import from_text, text_or_empty
-from freightlake.llm.frames import spread
+from freightlake.llm.batches import from_text
+from freightlake.llm.frames import spread, text_or_empty
 from freightlake.llm.logistic import sigmoid
 from freightlake.llm.positive_unlabelled import Histogram
 from freightlake.llm.sampling import SampleSize, labelled_sample

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlake.llm.batches import text_or_empty
-from freightlake.llm.frames import store
+from freightlake.llm.frames import store, text_or_empty
 
 _MAX_LABELS = 1_000
 _FEWEST_TEXTS = 16

@@ -11,8 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightlake.llm.batches import text_or_empty
-from freightlake.llm.frames import spare_name, store
+from freightlake.llm.frames import spare_name, store, text_or_empty
 from freightlake.llm.secret_rules import DEFAULT_RULES, Rule
 from freightlake.operators.skew import lookup
 from freightlake.runtime.files import Folder

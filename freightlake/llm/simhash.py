@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from freightlake.llm.arrays import as_lists, bounds_of, owners_of, ranges
-from freightlake.llm.batches import from_text, text_or_empty
+from freightlake.llm.batches import from_text
 from freightlake.llm.bk_tree import BKTree
-from freightlake.llm.frames import spare_name, spread, store
+from freightlake.llm.frames import spare_name, spread, store, text_or_empty
 from freightlake.llm.groups import NODE, Forest, group_id, sortable_id, with_first_reachable
 from freightlake.llm.words import Words
 from freightlake.operators.skew import fits_broadcast, lookup

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlake.llm.arrays import as_lists, covered, is_among, sums
-from freightlake.llm.batches import chunks, from_text, text_or_empty
-from freightlake.llm.frames import spare_name, spread, store, with_fields
+from freightlake.llm.batches import chunks, from_text
+from freightlake.llm.frames import spare_name, spread, store, text_or_empty, with_fields
 from freightlake.llm.words import WORD_SPANS, Words, window_hashes
 from freightlake.operators.skew import shuffle_partitions
 

@@ -41,7 +41,7 @@ def odd_documents() -> list[Document]:
         (1, " \t\r\n\v\f"),
         (2, "Word"),
         (3, "two\twords"),
-        (4, "ÉCOLE İstanbul ΟΔΟΣ é ́x a b \x1c\x85 😀😀 \x00 12.5% it's ~ a~b"),
+        (4, "ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301x a\u00a0b \x1c\x85 😀😀 \x00 12.5% it's ~ a~b"),
         (5, prose(1)),
         (5, prose(1)),
         (5, prose(2)),

@@ -81,7 +81,8 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(spark):
     corpus = documents(spark, [(n, abusive(n) if n % 5 == 0 else prose(n)) for n in range(400)])
     labels = corpus.select("doc_id", F.expr("IF(doc_id < 390, int(doc_id % 5 = 0), NULL) toxic"))
     model = fit_toxicity_model(with_clashing_columns(corpus), with_clashing_columns(labels))
-    texts = [abusive(1000).upper(), f"{prose(1001, 50_000)} {abusive(1002, 150)}", prose(1003), None]
+    ends_badly = f"{prose(1001, 50_000)} {abusive(1002, 150)}"
+    texts = [abusive(1000).upper(), ends_badly, prose(1003), None]
     scores = [row.score for row in judged(spark, score_toxicity, model, texts)]
     assert min(scores[:2]) > 0.7 and max(scores[2:]) < 0.1
 
@@ -125,7 +126,7 @@ def test_models_without_examples_still_answer(spark):
         (queries.document_languages, "documents", "lang", "xx"),
     ],
 )
-def test_held_out_labels_change_nothing(spark, supplied_data, tmp_path, query, table, column, other):
+def test_held_out_labels_are_unused(spark, supplied_data, tmp_path, query, table, column, other):
     before = bag(query(spark, supplied_data(0.001)))
     held_out = [doc_id for doc_id, is_held_out, *_ in before if is_held_out]
     for name in ("documents", "labels"):

@@ -59,8 +59,8 @@ def test_every_occurrence_of_every_pattern_is_found(seed, length, alphabet, size
 def test_the_supplied_documents_are_judged_like_a_plain_search(spark, supplied_data):
     data = supplied_data(0.01)
     rows = stored(data, "documents", "doc_id", "text")
-    expected = Counter()
-    for doc_id, words, hit, ids in expected_findings(rows, stored(data, "benchmark", "item_id", "text")):
+    items, expected = stored(data, "benchmark", "item_id", "text"), Counter()
+    for doc_id, words, hit, ids in expected_findings(rows, items):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         expected[doc_id, words, len(hit), len(ids), digest, bool(hit)] += 1
     assert any(row[-1] for row in expected)

@@ -37,7 +37,8 @@ def test_the_supplied_pages_come_back(spark, supplied_data):
 
 
 def test_copies_revisit_the_smallest_id_even_if_most_pages_are_one(spark, tmp_path, tiny_slices):
-    pages = [(n, f"https://example/{-n}", [None, "", "hot", "hot", "hot"][n % 5]) for n in range(40)]
+    payloads = [None, "", "hot", "hot", "hot"] * 8
+    pages = [(n, f"https://example/{-n}", html) for n, html in enumerate(payloads)]
     spark.createDataFrame(pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = expected_records([(page_id, html) for page_id, _, html in pages])
     assert bag(queries.warc_round_trip(spark, str(tmp_path))) == Counter(expected)
