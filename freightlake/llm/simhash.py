@@ -2,7 +2,8 @@
 
 Fingerprints that differ in at most r bits agree in one of r + 1 bands. Each distinct fingerprint
 therefore goes to one shard per band, and is searched for only in those shards' trees, without
-missing any link. A crowded shard has several trees, none of which outgrows a task.
+missing any link. A crowded shard has several trees, none of which outgrows a task. One that would
+need too many, as with a huge family of near copies, is divided again by bands of the other bits.
 """
 
 import math
@@ -21,10 +22,13 @@ from freightlake.llm.bk_tree import BKTree
 from freightlake.llm.frames import spare_name, spread, store, text_or_empty
 from freightlake.llm.groups import NODE, Forest, group_id, sortable_id, with_first_reachable
 from freightlake.llm.words import Words
+from freightlake.operators.keyed import union_all
 from freightlake.operators.skew import fits_broadcast, lookup
 
 _SEED = 42
 _BITS = 64
+# Every tree of a shard meets every other, so beyond this many it is cheaper to divide the shard.
+_MAX_TREES = 8
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -114,25 +118,52 @@ def _fingerprints(texts: pa.Array, shingle: int) -> list[np.ndarray]:
 
 def _grow_trees(nodes: DataFrame, bands: int, tree_size: int) -> DataFrame:
     """One stored row per tree: its ``shard``, its ``number`` there, its nodes and their parents."""
-    shards = max(1, math.ceil(2 * bands * nodes.count() / tree_size))
-
-    def shard_of(band: int) -> Column:
-        low, high = band * _BITS // bands, (band + 1) * _BITS // bands
-        bits = F.shiftrightunsigned(F.shiftleft("node.key", _BITS - high), _BITS - high + low)
-        return F.pmod(F.xxhash64(F.lit(band), bits), F.lit(shards))
-
-    own_shards = F.array_distinct(F.array(*map(shard_of, range(bands))))
-    placed = nodes.withColumn("shard", F.explode(own_shards))
-    sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees"))
-    placed = lookup(placed, store(sizes.where(F.col("trees") > 1)), ["shard"], "left")
-    number = F.pmod(F.xxhash64("node.key"), F.coalesce("trees", F.lit(1)))
-    by_tree = placed.select("shard", number.alias("number"), "node").groupBy("shard", "number")
+    members = union_all(_shard_members(nodes, bands, tree_size))
+    number = F.pmod(F.xxhash64("node.key"), "trees").alias("number")
+    by_tree = members.select("shard", number, "node").groupBy("shard", "number")
     tree = f"shard long, number long, nodes array<{NODE}>, parents array<int>"
     return store(by_tree.applyInArrow(_grow_tree, tree))
 
 
+def _shard_members(nodes: DataFrame, bands: int, tree_size: int) -> Iterator[DataFrame]:
+    """For each level of division, every ``node`` with its ``shard`` and that one's ``trees``."""
+    pending = nodes.withColumns({"route": F.lit(0), "rest": F.col("node.key")})
+    width, first_shard = _BITS, 0
+    while True:
+        shards = max(1, math.ceil(2 * bands * pending.count() / tree_size))
+        ways = F.array(*(_fix_band(band, bands, width) for band in range(bands)))
+        placed = pending.select("node", F.inline(ways))
+        placed = placed.withColumn("shard", F.pmod("route", F.lit(shards)) + first_shard)
+        sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / tree_size).alias("trees"))
+        sizes = store(sizes.where(F.col("trees") > 1))
+        placed = lookup(placed, sizes, ["shard"], "left").fillna(1, "trees")
+
+        width, first_shard = width - width // bands, first_shard + shards
+        is_overfull = F.col("trees") > _MAX_TREES
+        if width < bands or sizes.where(is_overfull).isEmpty():
+            yield placed
+            return
+        yield placed.where(~is_overfull)
+        pending = store(placed.where(is_overfull))
+
+
+def _fix_band(band: int, bands: int, width: int) -> Column:
+    """Move one band of the ``width`` low bits of ``rest`` into the hash that is the ``route``."""
+    low, high = band * width // bands, (band + 1) * width // bands
+
+    def bits(start: int, end: int) -> Column:
+        if start == end:
+            return F.lit(0).cast("long")
+        return F.shiftrightunsigned(F.shiftleft("rest", _BITS - end), _BITS - end + start)
+
+    rest = F.shiftleft(bits(high, width), low).bitwiseOR(bits(0, low))
+    route = F.xxhash64("route", F.lit(band), bits(low, high))
+    return F.struct(route.alias("route"), rest.alias("rest"))
+
+
 def _grow_tree(members: pa.Table) -> pa.Table:
-    nodes = members["node"].combine_chunks().sort()
+    nodes = members["node"].combine_chunks()
+    nodes = nodes.take(np.unique(nodes.field("key"), return_index=True)[1]).sort()
     tree, whole = BKTree.of(nodes.field("key").to_numpy()), np.array([0, len(nodes)])
     names = members.select(["shard", "number"]).slice(0, 1)
     with_nodes = names.append_column("nodes", as_lists(nodes, whole))

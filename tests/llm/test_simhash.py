@@ -75,7 +75,7 @@ def test_crowded_shards_that_cannot_be_broadcast_lose_no_link(spark, tiny_slices
     prints = list(enumerate(drifting_fingerprints(500)))
     signed = [(doc_id, bits - (bits >> 63 << 64)) for doc_id, bits in prints]
     table = spark.createDataFrame(signed, "doc_id long, fingerprint long")
-    groups = group_fingerprints(table, distance, tree_size=16)
+    groups = group_fingerprints(table, distance, tree_size=8)
     assert found_groups(groups) == Counter(expected_groups(prints, distance))
 
 
