@@ -3,7 +3,8 @@
 A vector *lives* in its nearest cell and *visits* those that are nearly as near, so that pairs on
 either side of a border are found too. A cell's residents are compared with all its members, one
 bounded tile of the product at a time. A tile reports counts and a spanning forest, never its pairs.
-See also Abbas et al., "SemDeDup", 2023.
+Residents within half the linking angle of the centroid form the cell's *core*. They all link with
+each other, so they are only counted, however many there are. See also Abbas et al., "SemDeDup", 2023.
 """
 
 import math
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from freightlake.llm.frames import store
+from freightlake.llm.frames import store, with_fields
 from freightlake.llm.groups import NODE, Forest, group_id, sortable_id, with_first_reachable
 from freightlake.llm.sampling import uniform
 from freightlake.llm.spherical_kmeans import fit_centroids, nearby_cells, unit_vectors
@@ -24,8 +25,10 @@ BLOCK_ROWS = 2048
 
 _CONTENT = ["key", "second_key"]
 _CELL = ["label", "dimension", "cell"]
+_SIDES = ("left", "right")
 _SAMPLED_PER_CELL = 32
 _FEWEST_PER_CELL = 4
+_ROUNDING_ROOM = 1e-9
 # Linked vectors differ along a given direction by about their distance over the root of the
 # dimension. A vector visits the cells within this many times that.
 _MARGIN_DEVIATIONS = 2.5
@@ -52,10 +55,11 @@ def embedding_groups(
     """
     rows = _keyed(embeddings)
     vectors = _distinct_vectors(rows)
-    centroids = _fit_cells(vectors, cells, max_sample_values)
-    tiles = _tiles(_members(vectors, centroids, threshold), block_rows)
-    columns = f"a {NODE}, b {NODE}, links long"
-    found = store(tiles.applyInArrow(lambda tile: _compare(tile, threshold), columns))
+    placed = _place(vectors, _fit_cells(vectors, cells, max_sample_values, threshold), threshold)
+    compared = _tiles(_members(placed), [*_CELL, "for_core"], block_rows).applyInArrow(
+        lambda tile: _compare(tile, threshold), f"a {NODE}, b {NODE}, links long"
+    )
+    found = store(compared.union(_links_in_cores(placed)))
 
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     nodes = vectors.select("node", "copies", *_CONTENT).join(counts, "node", "left")
@@ -86,10 +90,10 @@ def link_recall(
     """
     is_query = F.coalesce(F.col("vec_id") % every == 0, F.lit(False))
     members = _keyed(embeddings).where(F.col("key").isNotNull())
-    members = members.withColumns({"node": F.col("vec_id"), "cell": F.lit(0), "lives": is_query})
-    tiles = _tiles(members, BLOCK_ROWS)
+    sides = {"node": F.col("vec_id"), "is_left": is_query, "is_right": F.lit(True)}
+    tiles = _tiles(members.withColumns(sides), ["label", "dimension"], BLOCK_ROWS)
     matches = tiles.applyInArrow(lambda tile: _count_links(tile, threshold), "links long")
-    true_links = (matches.agg(F.sum("links")).first()[0] or 0) - members.where("lives").count()
+    true_links = (matches.agg(F.sum("links")).first()[0] or 0) - members.where(is_query).count()
     found_links = groups.where(is_query).agg(F.sum("n_links")).first()[0]
     return found_links / true_links if true_links > 0 else 1.0
 
@@ -114,7 +118,9 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return store(contents.agg(node, F.count("*").alias("copies")))
 
 
-def _fit_cells(vectors: DataFrame, cells: int | None, max_values: int) -> dict[int, np.ndarray]:
+def _fit_cells(
+    vectors: DataFrame, cells: int | None, max_values: int, threshold: float
+) -> dict[int, np.ndarray]:
     """The centroids for each dimension that occurs in the sample."""
     count, values = vectors.agg(F.count("*"), F.sum("dimension")).first()
     if not count:
@@ -124,8 +130,8 @@ def _fit_cells(vectors: DataFrame, cells: int | None, max_values: int) -> dict[i
     sample = vectors.where(uniform("key") < share).select("key", "embedding").toArrow()
     sample = sample.sort_by("key")["embedding"].combine_chunks()
     return {
-        dimension: fit_centroids(points, min(cells, math.ceil(len(points) / _FEWEST_PER_CELL)))
-        for dimension, _, points in _by_dimension(sample)
+        size: fit_centroids(points, min(cells, 1 + len(points) // _FEWEST_PER_CELL), threshold)
+        for size, _, points in _by_dimension(sample)
     }
 
 
@@ -136,51 +142,71 @@ def _by_dimension(vectors: pa.ListArray) -> list[tuple[int, np.ndarray, np.ndarr
     return [(size, at, unit_vectors(vectors.take(at))) for size, at in rows.items()]
 
 
-def _members(vectors: DataFrame, centroids: dict[int, np.ndarray], threshold: float) -> DataFrame:
-    """One row for each vector and each ``cell`` that it lives in or visits."""
+def _place(vectors: DataFrame, centroids: dict[int, np.ndarray], threshold: float) -> DataFrame:
+    """Add each vector's ``cells``, the first of which is its ``home``, and if it is ``in_core``."""
     distance = math.sqrt(max(2 - 2 * threshold, 0))
+    core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_ROOM
 
     def place(batch: pa.Array) -> pa.Array:
-        cells = {}
+        found, in_core = {}, np.zeros(len(batch), bool)
         for dimension, rows, points in _by_dimension(batch):
             if dimension in centroids:
                 margin = distance * min(_MARGIN_DEVIATIONS / math.sqrt(dimension), 1)
-                cells.update(zip(rows.tolist(), nearby_cells(points, centroids[dimension], margin)))
-        return pa.array([cells.get(row, [0]) for row in range(len(batch))], pa.list_(pa.int32()))
+                nearby = nearby_cells(points, centroids[dimension], margin)
+                found.update(zip(rows.tolist(), nearby))
+                homes = centroids[dimension][[cells[0] for cells in nearby]]
+                in_core[rows] = (points * homes).sum(axis=1) >= core_cosine
+        cells = pa.array([found.get(row, [0]) for row in range(len(batch))], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([cells, in_core], ["cells", "in_core"])
+
+    placement = F.arrow_udf(place, "cells array<int>, in_core boolean")("embedding")
+    placed = with_fields(vectors, placement)
+    return store(placed.withColumn("home", F.get("cells", 0)).drop(*_CONTENT))
+
 
-    cells = F.arrow_udf(place, "array<int>")("embedding")
-    placed = store(vectors.drop(*_CONTENT).withColumn("cells", cells))
-    members = placed.select("*", F.get("cells", 0).alias("home"), F.explode("cells").alias("cell"))
+def _links_in_cores(placed: DataFrame) -> DataFrame:
+    """Each vector of a core, the core's first vector, and the rows of the core's other vectors."""
+    cores = placed.where("in_core").withColumnRenamed("home", "cell").drop("embedding", "cells")
+    totals = cores.groupBy(*_CELL).agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return lookup(cores, store(totals), _CELL).select("node", "root", F.expr("rows - copies"))
+
+
+def _members(placed: DataFrame) -> DataFrame:
+    """The sides of two products per cell: the core by the others, and other residents by all."""
+    members = placed.withColumn("cell", F.explode("cells"))
+    members = members.withColumn("for_core", F.explode(F.lit([False, True])))
     lives = F.col("cell") == F.col("home")
-    return members.withColumns({"lives": lives, "cells": F.when(lives, F.col("cells"))})
-
-
-def _tiles(members: DataFrame, block_rows: int) -> GroupedData:
-    """Groups of the residents of one block, ``is_left``, and the members of one, ``is_right``."""
-    sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    members = lookup(members, store(sizes.where(F.col("blocks") > 1)), _CELL, "left")
-    members = members.withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-
-    def tile(left: Column, right: Column) -> Column:
-        return F.struct(left.alias("left"), right.alias("right"))
-
-    block, blocks = F.col("block"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    as_right = F.transform(blocks, lambda other: tile(other, block))
-    as_left = F.transform(blocks, lambda other: tile(block, other))
-    own_tiles = F.when(F.col("lives"), F.array_union(as_left, as_right)).otherwise(as_right)
-    sides = {
-        "is_left": F.col("lives") & (block == F.col("left")),
-        "is_right": block == F.col("right"),
-    }
-    tiled = members.select("*", F.inline(own_tiles)).withColumns(sides)
-    return tiled.groupBy(*_CELL, "left", "right")
+    return members.withColumns(
+        {
+            "is_left": lives & (F.col("in_core") == F.col("for_core")),
+            "is_right": ~(lives & F.col("in_core") & F.col("for_core")),
+            "cells": F.when(lives, F.col("cells")),
+        }
+    )
+
+
+def _tiles(members: DataFrame, product: list[str], block_rows: int) -> GroupedData:
+    """Cut each product of its ``is_left`` rows by its ``is_right`` rows into bounded tiles."""
+    blocks = (F.ceil(F.count_if(f"is_{side}") / block_rows).alias(f"{side}s") for side in _SIDES)
+    sizes = members.groupBy(*product).agg(*blocks).where("lefts > 0 AND rights > 0")
+    left, right = (F.pmod(F.xxhash64("node"), f"{side}s") for side in _SIDES)
+    lefts, rights = (F.sequence(F.lit(0), F.col(f"{side}s") - 1) for side in _SIDES)
+    as_left = F.when(F.col("is_left"), F.transform(rights, lambda other: F.array(left, other)))
+    as_right = F.when(F.col("is_right"), F.transform(lefts, lambda other: F.array(other, right)))
+    own_tiles = F.array_union(as_left.otherwise(F.array()), as_right.otherwise(F.array()))
+    return (
+        lookup(members, store(sizes), product)
+        .withColumn("tile", F.explode(own_tiles))
+        .withColumn("is_left", F.col("is_left") & (F.col("tile")[0] == left))
+        .withColumn("is_right", F.col("is_right") & (F.col("tile")[1] == right))
+        .groupBy(*product, "tile")
+    )
 
 
 def _matches(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers of a tile's two sides, and which of their pairs reach the threshold."""
     points = unit_vectors(tile["embedding"].combine_chunks())
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+    left, right = (np.flatnonzero(tile[f"is_{side}"].to_numpy()) for side in _SIDES)
     return left, right, points[left] @ points[right].T >= threshold
 
 

@@ -19,11 +19,16 @@ def unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def fit_centroids(points: np.ndarray, cells: int) -> np.ndarray:
-    """At most ``cells`` unit centroids, moved until the points' mean cosine to them settles."""
+def fit_centroids(points: np.ndarray, cells: int, max_cosine: float) -> np.ndarray:
+    """At most ``cells`` unit centroids, moved until the points' mean cosine to them settles.
+
+    Centroids nearer than ``max_cosine`` merge, so a large group of near copies gets one cell.
+    """
     starts = np.random.default_rng(0).permutation(len(points))[:cells]
     centroids, earlier = points[starts], -np.inf
     while True:
+        twins = [(block >= max_cosine).argmax(axis=1) for block in _cosines(centroids, centroids)]
+        centroids = centroids[np.concatenate(twins) == np.arange(len(centroids))]
         homes = np.concatenate([block.argmax(axis=1) for block in _cosines(points, centroids)])
         totals = np.zeros_like(centroids)
         np.add.at(totals, homes, points)

@@ -59,6 +59,14 @@ def test_many_cells_find_nearly_all_links_and_none_twice(spark):
     assert math.isclose(link_recall(embeddings, halved), recall / 2)
 
 
+def test_a_core_is_counted_exactly_together_with_its_fringe(spark):
+    draw = np.random.default_rng(0)
+    vectors = 1 + draw.normal(size=(400, 32)) * draw.uniform(0, 0.2, size=(400, 1))
+    rows = [(n, vectors[n % 400].tolist(), 1) for n in range(450)]
+    groups = embedding_groups(spark.createDataFrame(rows, EMBEDDINGS), cells=1, block_rows=100)
+    assert bag(groups) == expected_groups(rows)
+
+
 def test_odd_vectors(spark):
     lonely = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(lonely * 2)]
