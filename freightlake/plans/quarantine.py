@@ -41,8 +41,8 @@ def replay(lake: Lakehouse, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
 
     A missing shipment id is taken from the message's key, and a fuel level or speed that was sent
     in quotes is read after all. Returns each message as repaired, with its ``outcome``: it is
-    ``REJECTED`` and stays in quarantine, ``INSERTED``, ``SUPERSEDED`` by a stored copy that was sent
-    later, or it has ``REPLACED`` the stored one. A second call changes nothing.
+    ``REJECTED`` and stays in quarantine, ``INSERTED``, ``SUPERSEDED`` by a stored copy that was
+    sent later, or it has ``REPLACED`` the stored one. A second call changes nothing.
     """
     repaired = quarantine_table(lake).read().withColumns(_repairs()).select(*BRONZE.names)
     stored = lake.silver.read().select("event_id", F.struct(*SEND_ORDER).alias("_stored"))
