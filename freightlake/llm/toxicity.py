@@ -43,12 +43,12 @@ class ToxicityModel:
         classes = _unseen_classes(words, is_toxic)
         evidence = _window_evidence(classes, is_toxic)
         weights = sample.weights * len(sample) / max(sample.weights.sum(), 1)
-        coefficients = fit_logistic(_summarise(classes, evidence), is_toxic, weights, _RIDGE)
+        coefficients = fit_logistic(_worst_runs(classes, evidence), is_toxic, weights, _RIDGE)
         return cls(DictionaryPair.train(words, is_toxic), evidence, coefficients)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each of a chunk of texts is toxic."""
-        features = _summarise(_classes(self.dictionaries, words_of(texts)), self.window_evidence)
+        features = _worst_runs(_classes(self.dictionaries, words_of(texts)), self.window_evidence)
         return sigmoid((features * self.coefficients).sum(axis=1))
 
 
@@ -102,14 +102,13 @@ def _window_evidence(classes: list[np.ndarray], is_toxic: np.ndarray) -> np.ndar
     return np.maximum.accumulate(np.log(toxic / ordinary))
 
 
-def _summarise(classes: list[np.ndarray], window_evidence: np.ndarray) -> np.ndarray:
-    """One feature per text, from the evidence in its worst passage and that in all of it."""
-    summaries = []
+def _worst_runs(classes: list[np.ndarray], window_evidence: np.ndarray) -> np.ndarray:
+    """Features for calibration: the most evidence that any run of a text's windows adds up to."""
+    worst = []
     for windows in classes:
         running = np.append(0, np.cumsum(window_evidence[windows]))
-        worst = (running - np.minimum.accumulate(running)).max()
-        summaries.append(np.sqrt(worst) + np.sqrt(max(running[-1], 0)))
-    return with_intercept(np.array(summaries))
+        worst.append((running - np.minimum.accumulate(running)).max())
+    return with_intercept(np.array(worst))
 
 
 def _is_first_of_its_kind(words: Words) -> np.ndarray:
