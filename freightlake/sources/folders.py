@@ -51,6 +51,8 @@ class AppendFolder:
     def read_recent(self, first_day: str) -> DataFrame:
         names = self._root.names("[^_.]*")
         recent = [name for name in names if not _UP_TO <= name < _UP_TO + first_day]
+        if recent == names:
+            return self.read()
         return _scan(self._spark, self._schema, [self._root.child(name) for name in recent])
 
     def stream(self) -> DataFrame:
