@@ -56,7 +56,7 @@ def embedding_groups(
     rows = _keyed(embeddings)
     vectors = _distinct_vectors(rows)
     placed = _place(vectors, _fit_cells(vectors, cells, max_sample_values, threshold), threshold)
-    compared = _tiles(_members(placed), [*_CELL, "for_core"], block_rows).applyInArrow(
+    compared = _cell_tiles(placed, block_rows).applyInArrow(
         lambda tile: _compare(tile, threshold), f"a {NODE}, b {NODE}, links long"
     )
     found = store(compared.union(_links_in_cores(placed)))
@@ -91,7 +91,8 @@ def link_recall(
     is_query = F.coalesce(F.col("vec_id") % every == 0, F.lit(False))
     members = _keyed(embeddings).where(F.col("key").isNotNull())
     sides = {"node": F.col("vec_id"), "is_left": is_query, "is_right": F.lit(True)}
-    tiles = _tiles(members.withColumns(sides), ["label", "dimension"], BLOCK_ROWS)
+    members, product = members.withColumns(sides), ["label", "dimension"]
+    tiles = _tiles(lookup(members, _count_blocks(members, product, BLOCK_ROWS), product), product)
     matches = tiles.applyInArrow(lambda tile: _count_links(tile, threshold), "links long")
     true_links = (matches.agg(F.sum("links")).first()[0] or 0) - members.where(is_query).count()
     found_links = groups.where(is_query).agg(F.sum("n_links")).first()[0]
@@ -171,34 +172,39 @@ def _links_in_cores(placed: DataFrame) -> DataFrame:
     return lookup(cores, store(totals), _CELL).select("node", "root", F.expr("rows - copies"))
 
 
-def _members(placed: DataFrame) -> DataFrame:
-    """The sides of two products per cell: the core by the others, and other residents by all."""
+def _cell_tiles(placed: DataFrame, block_rows: int) -> GroupedData:
+    """The tiles of two products per cell: the core by the others, and other residents by all."""
+    lives, product = F.col("cell") == F.col("home"), [*_CELL, "for_core"]
     members = placed.withColumn("cell", F.explode("cells"))
-    members = members.withColumn("for_core", F.explode(F.lit([False, True])))
-    lives = F.col("cell") == F.col("home")
-    return members.withColumns(
-        {
-            "is_left": lives & (F.col("in_core") == F.col("for_core")),
-            "is_right": ~(lives & F.col("in_core") & F.col("for_core")),
-            "cells": F.when(lives, F.col("cells")),
-        }
-    )
+    members = members.withColumn("cells", F.when(lives, F.col("cells")))
+    sides = {
+        "is_left": lives & (F.col("in_core") == F.col("for_core")),
+        "is_right": ~(lives & F.col("in_core") & F.col("for_core")),
+    }
+    in_both = members.withColumn("for_core", F.explode(F.lit([False, True])))
+    blocks = _count_blocks(in_both.withColumns(sides), product, block_rows)
+    return _tiles(lookup(members, blocks, _CELL).withColumns(sides), product)
 
 
-def _tiles(members: DataFrame, product: list[str], block_rows: int) -> GroupedData:
-    """Cut each product of its ``is_left`` rows by its ``is_right`` rows into bounded tiles."""
+def _count_blocks(members: DataFrame, product: list[str], block_rows: int) -> DataFrame:
+    """The blocks, ``lefts`` and ``rights``, that each product with rows on both sides needs."""
     blocks = (F.ceil(F.count_if(f"is_{side}") / block_rows).alias(f"{side}s") for side in _SIDES)
-    sizes = members.groupBy(*product).agg(*blocks).where("lefts > 0 AND rights > 0")
+    return store(members.groupBy(*product).agg(*blocks).where("lefts > 0 AND rights > 0"))
+
+
+def _tiles(members: DataFrame, product: list[str]) -> GroupedData:
+    """Bring each block of a product's ``is_left`` rows to each block of its ``is_right`` rows."""
     left, right = (F.pmod(F.xxhash64("node"), f"{side}s") for side in _SIDES)
     lefts, rights = (F.sequence(F.lit(0), F.col(f"{side}s") - 1) for side in _SIDES)
     as_left = F.when(F.col("is_left"), F.transform(rights, lambda other: F.array(left, other)))
     as_right = F.when(F.col("is_right"), F.transform(lefts, lambda other: F.array(other, right)))
     own_tiles = F.array_union(as_left.otherwise(F.array()), as_right.otherwise(F.array()))
     return (
-        lookup(members, store(sizes), product)
-        .withColumn("tile", F.explode(own_tiles))
+        members.withColumn("tile", F.explode(own_tiles))
         .withColumn("is_left", F.col("is_left") & (F.col("tile")[0] == left))
         .withColumn("is_right", F.col("is_right") & (F.col("tile")[1] == right))
+        # Spark would otherwise keep a join's partitioning, and give one task a whole product.
+        .repartition(*product, "tile")
         .groupBy(*product, "tile")
     )
 
