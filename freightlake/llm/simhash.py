@@ -120,9 +120,10 @@ def _grow_trees(nodes: DataFrame, bands: int, tree_size: int) -> DataFrame:
     """One stored row per tree: its ``shard``, its ``number`` there, its nodes and their parents."""
     members = union_all(_shard_members(nodes, bands, tree_size))
     number = F.pmod(F.xxhash64("node.key"), "trees").alias("number")
-    by_tree = members.select("shard", number, "node").groupBy("shard", "number")
+    # Spark would otherwise keep the join's partitioning, and give one task all trees of a shard.
+    dealt = members.select("shard", number, "node").repartition("shard", "number")
     tree = f"shard long, number long, nodes array<{NODE}>, parents array<int>"
-    return store(by_tree.applyInArrow(_grow_tree, tree))
+    return store(dealt.groupBy("shard", "number").applyInArrow(_grow_tree, tree))
 
 
 def _shard_members(nodes: DataFrame, bands: int, tree_size: int) -> Iterator[DataFrame]:
