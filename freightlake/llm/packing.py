@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from freightlake.llm.arrays import as_binaries, bounds_of, owners_of
 from freightlake.llm.batches import chunks
 from freightlake.llm.frames import spare_name, spread, store, text_or_empty
+from freightlake.llm.sampling import uniform
 from freightlake.llm.tokenization import TOKEN_ID, TextEncoder
 from freightlake.llm.words import flat_bytes
+from freightlake.operators.skew import shuffle_partitions
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, token_ids binary"
+_PARTS_PER_PARTITION = 16
+# This bounds the counts that are collected and broadcast, at 2 MiB for each bucket.
+_MAX_PARTS = 2**17
 
 
 def decompose(
@@ -42,20 +47,26 @@ def decompose(
     return texts.mapInArrow(cut, _PIECE)
 
 
-def bucket_sequences(pieces: DataFrame, shards: int = 1024) -> DataFrame:
+def bucket_sequences(pieces: DataFrame, parts: int | None = None) -> DataFrame:
     """Make each piece a sequence, adding its ``sequence_id`` and its ``offset`` there, which is 0.
 
     Ids count from 0 through one bucket after the other, longest first. Within a bucket the order
-    is pseudo-random and the same in every run. Each bucket is numbered as ``shards`` separate
-    parts, so no task gets a whole one; only a count per part is collected and broadcast.
+    is pseudo-random and the same in every run. So that no task gets a whole bucket, that order is
+    cut into ``parts`` ranges, which are numbered separately. By default they grow in number with
+    the shuffle partitions, and their number does not change any id.
     """
+    if parts is None:
+        parts = min(_PARTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession), _MAX_PARTS)
+    if not 1 <= parts <= _MAX_PARTS:
+        raise ValueError(f"parts must be from 1 to {_MAX_PARTS}")
     pieces, part, first_id = store(pieces), spare_name(), spare_name()
-    shard = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards))
-    pieces = pieces.withColumn(part, shard - F.col("length") * shards)
+    identity = ["doc_id", "start", "doc_tokens"]
+    place = uniform(*identity)
+    pieces = pieces.withColumn(part, F.floor(place * parts) - F.col("length") * parts)
 
     sizes = pieces.groupBy(part).count().toArrow().sort_by(part)
     starts = pa.table({part: sizes[part], first_id: bounds_of(sizes["count"].to_numpy())[:-1]})
-    rank = F.row_number().over(Window.partitionBy(part).orderBy("doc_id", "start", "doc_tokens"))
+    rank = F.row_number().over(Window.partitionBy(part).orderBy(place, *identity))
     return (
         pieces.join(F.broadcast(pieces.sparkSession.createDataFrame(starts)), part)
         .withColumns({"sequence_id": F.col(first_id) + rank - 1, "offset": F.lit(0).cast("long")})

@@ -49,12 +49,19 @@ def test_odd_documents_keep_every_id(spark, name):
 
 def test_sequence_ids_do_not_depend_on_partitioning(spark):
     texts = documents(spark, [(n, prose(n % 3, words=20)) for n in range(50)] + [(None, None)] * 2)
-    pieces = [queries.document_pieces(texts.repartition(parts)) for parts in (1, 5)]
-    one, other = (bucket_sequences(rows, shards=4) for rows in pieces)
-    assert bag(one) == bag(other)
+    one, other, finer = (
+        bucket_sequences(queries.document_pieces(texts.repartition(tasks)), parts)
+        for tasks, parts in [(1, 4), (5, 4), (5, 1000)]
+    )
+    assert bag(one) == bag(other) == bag(finer)
     assert set(bag(one, "sequence_id").values()) == {1}
 
 
+def test_a_bucket_does_not_follow_the_order_of_the_documents(spark):
+    pieces = spark.range(1000).selectExpr("id doc_id", "0L start", "8L length", "8L doc_tokens")
+    assert abs(bucket_sequences(pieces, parts=1).corr("doc_id", "sequence_id")) < 0.1
+
+
 def test_the_longest_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         decompose(documents(spark, []), tokenizer_file(), 1, max_length=1000)
