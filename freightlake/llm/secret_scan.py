@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightlake.llm.frames import spare_name, store, text_or_empty
 from freightlake.llm.secret_rules import DEFAULT_RULES, Rule
-from freightlake.operators.skew import lookup
+from freightlake.operators.skew import fits_broadcast, lookup
 from freightlake.runtime.files import Folder
 
 _ENTRY = (
@@ -39,23 +39,27 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """One row per ``blob`` and scan: the ``rules`` that it applied, and their ``findings``."""
-        return self._read(*self._folder.names("scan-*"))
+        return self._read(*self._scans())
 
-    def update(self, versions: DataFrame) -> DataFrame:
-        """Scan the pairs of blob and rule version that are new, and return their entries."""
-        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+    def pending(self, versions: DataFrame) -> DataFrame:
+        """Each ``blob`` that some ``rules`` have not scanned yet, once, with its ``text``.
+
+        Names are compared with the ledger first. If the pending ones are within Spark's broadcast
+        threshold, the texts of all others are left out before the shuffle.
+        """
         blobs = versions.select(_blob().alias("blob"), text_or_empty())
+        if self._scans():
+            names = store(self._with_due_rules(blobs.select("blob").distinct()).select("blob"))
+            if fits_broadcast(names):
+                blobs = blobs.join(F.broadcast(names), "blob", "left_semi")
         # Spark keeps one copy per task before the shuffle, so a much copied blob floods no task.
         copy = F.row_number().over(Window.partitionBy("blob").orderBy("blob"))
-        pending = (
-            blobs.withColumn("copy", copy)
-            .where(F.col("copy") == 1)
-            .join(seen, "blob", "left")
-            .withColumn("rules", F.array_except(self._versions, F.coalesce("seen", F.array())))
-            .where(F.size("rules") > 0)
-        )
+        return self._with_due_rules(blobs.withColumn("copy", copy).where("copy = 1").drop("copy"))
+
+    def update(self, versions: DataFrame) -> DataFrame:
+        """Scan the pairs of blob and rule version that are new, and return their entries."""
         draft, name = self._folder.draft_name(), f"scan-{uuid4().hex}"
-        self._scan(pending).write.parquet(self._folder.child(draft))
+        self._scan(self.pending(versions)).write.parquet(self._folder.child(draft))
         self._folder.rename(draft, name)
         return self._read(name)
 
@@ -85,27 +89,25 @@ class BlobLedger:
         A text without secrets stays as it is, even if null.
         """
         self.update(versions)
-        blob, kept, wide = spare_name(), spare_name(), spare_name()
+        blob, kept = spare_name(), spare_name()
         stretches = store(self._harmless_stretches().toDF(blob, kept))
         joined = lookup(versions.withColumn(blob, _blob()), stretches, [blob], "left")
+        redacted = F.array_join(_excerpts(F.col(kept)), placeholder)
+        text = F.when(F.col(kept).isNotNull(), redacted).otherwise(F.col("text"))
+        return joined.withColumn("text", text).drop(blob, kept)
 
-        # At four bytes per character, a stretch is found without counting from the text's start.
-        def excerpt(stretch: Column) -> Column:
-            end = F.coalesce(4 * stretch["end"], F.length(wide))
-            cut = F.substring(wide, 4 * stretch["start"] + 1, end - 4 * stretch["start"])
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
-
-        encoded = F.when(F.col(kept).isNotNull(), F.encode(F.make_valid_utf8("text"), "UTF-32"))
-        redacted = F.array_join(F.transform(kept, excerpt), placeholder)
-        return (
-            joined.withColumn(wide, encoded)
-            .withColumn("text", F.coalesce(redacted, "text"))
-            .drop(blob, kept, wide)
-        )
+    def _scans(self) -> list[str]:
+        return self._folder.names("scan-*")
 
     def _read(self, *scans: str) -> DataFrame:
         return self._spark.read.schema(_ENTRY).parquet(*map(self._folder.child, scans))
 
+    def _with_due_rules(self, blobs: DataFrame) -> DataFrame:
+        """The distinct blobs that a current rule has not scanned, with all such ``rules``."""
+        seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+        due = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules")
+        return blobs.join(seen, "blob", "left").select(*blobs.columns, due).where("size(rules) > 0")
+
     def _scan(self, pending: DataFrame) -> DataFrame:
         """Ledger entries for blobs with the ``rules`` to apply. This needs no further shuffle."""
         matches = F.concat(*map(_matches, self._rules))
@@ -138,6 +140,20 @@ def _blob() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256))
 
 
+def _excerpts(stretches: Column) -> Column:
+    """The stretches of ``text``. At four bytes per character, none is counted from the start."""
+
+    def excerpt(wide: Column, stretch: Column) -> Column:
+        end = F.coalesce(4 * stretch["end"], F.length(wide))
+        cut = F.substring(wide, 4 * stretch["start"] + 1, end - 4 * stretch["start"])
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
+
+    # A lambda's argument is computed once. A column would be inlined into a filter on the result,
+    # which would then encode the whole text again for each stretch.
+    encoded = F.array(F.encode(F.make_valid_utf8("text"), "UTF-32"))
+    return F.transform(encoded, lambda wide: F.transform(stretches, lambda s: excerpt(wide, s)))[0]
+
+
 def _matches(rule: Rule) -> Column:
     """A pending rule's matches in order, each with how far it ends after the one before.
 
