@@ -111,11 +111,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of an archive. Reading fails if one is damaged or missing.
+    """Every record of an archive. Reading fails if a file is not the one that the manifest lists.
 
     A revisit has no ``payload``; its ``original_record_id`` names the response that does.
     """
-    files = read_manifest(spark, folder).select("file", "records")
+    files = read_manifest(spark, folder).select("file", "sha256")
     read = partial(_read_files, uri=Folder(spark, folder).uri)
     tasks = min(max(1, files.count()), shuffle_partitions(spark))
     return files.repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORD))
@@ -236,7 +236,7 @@ def _write_file(uri: str, stem: str, records: Iterator[tuple[int, str, bytes]])
 def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        for row in _read_file(uri, entry["file"], entry["records"]):
+        for row in _read_file(uri, entry["file"], entry["sha256"]):
             rows.append(row)
             size += _HEADER_BYTES + len(row["payload"] or b"")
             if size >= CHUNK_BYTES:
@@ -245,12 +245,24 @@ def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
 
-def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
+class _HashingReader:
+    """Passes on a stream's bytes and keeps their ``checksum``."""
+
+    def __init__(self, stream: pa.NativeFile):
+        self._stream = stream
+        self.checksum = hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        content = self._stream.read(size)
+        self.checksum.update(content)
+        return content
+
+
+def _read_file(uri: str, name: str, sha256: str) -> Iterator[dict]:
     files, folder = FileSystem.from_uri(uri)
-    found = 0
     with files.open_input_stream(f"{folder}/{name}", compression=None) as stream:
-        for headers, body in decode_records(stream):
-            found += 1
+        reader = _HashingReader(stream)
+        for headers, body in decode_records(reader):
             page_id = headers.get("WARC-Page-ID")
             yield {
                 "record_id": headers["WARC-Record-ID"],
@@ -261,5 +273,6 @@ def _read_file(uri: str, name: str, expected: int) -> Iterator[dict]:
                 "original_record_id": headers.get("WARC-Refers-To"),
                 "payload": body if headers["WARC-Type"] == "response" else None,
             }
-    if found != expected:
-        raise DamagedArchive(f"{name} has {found} records instead of {expected}")
+    # A record's own digests cover neither its headers nor the loss of a whole record.
+    if reader.checksum.hexdigest() != sha256:
+        raise DamagedArchive(f"{name} does not match the manifest")

@@ -109,10 +109,14 @@ def test_only_the_manifest_commits_an_archive(spark, tmp_path):
     assert read_archive(spark, str(tmp_path)).count() == len(SITE)
 
 
-def test_a_changed_payload_is_noticed(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("written", "changed", "witness"),
+    [(b"true", b"fake", "its headers"), (b"Page-ID: 1", b"Page-ID: 2", "the manifest")],
+)
+def test_a_changed_payload_or_header_is_noticed(spark, tmp_path, written, changed, witness):
     write_archive(spark.createDataFrame([(1, "a", "true words")], PAGES), str(tmp_path))
     (file,) = tmp_path.glob("*.warc.gz")
     # The corruption is made up for the test.
-    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(b"true", b"fake")))
-    with pytest.raises(Exception, match="does not match its headers"):
+    file.write_bytes(gzip.compress(gzip.decompress(file.read_bytes()).replace(written, changed)))
+    with pytest.raises(Exception, match=f"does not match {witness}"):
         read_archive(spark, str(tmp_path)).collect()
