@@ -8,6 +8,7 @@ parts of ordinary texts that resemble those.
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,9 @@ _STEM_BYTES = range(4, 13)
 # A stem marks toxic text if it is this many times as frequent there.
 _MIN_LIFT = 20
 # More texts offer more stems that pass by chance, so the odds asked for grow with their number.
-_ODDS_PER_TEXT = 3
+_ODDS_PER_TEXT = 15
+# One text alone may simply be about a subject whose words share a stem.
+_FEWEST_TEXTS = 2
 _SHORTEST_MATCH = 4
 _MAX_DICTIONARY_BYTES = 110 * 2**10
 _HEADER_BYTES = 300
@@ -92,23 +95,26 @@ def _toxic_stems(
     """The word beginnings that mark toxic texts, none of which begins with another.
 
     A stem that ends in a space is a whole word. Any other stands for the longer words that it
-    begins, since alone it may be a harmless one.
+    begins, since alone it may be a harmless one. Each different word of a text counts once.
     """
     toxic_words, ordinary_words = lengths[is_toxic].sum(), lengths[~is_toxic].sum()
     if not toxic_words or not ordinary_words:
         return set()
     expected = np.array([[toxic_words], [ordinary_words]]) / (toxic_words + ordinary_words)
     needed, candidates = np.log(_ODDS_PER_TEXT * np.count_nonzero(lengths[is_toxic])), {}
+    in_toxic = is_toxic[owners]
     for size in _STEM_BYTES:
         is_longer = pc.greater(pc.binary_length(vocabulary), size + 1)
         stems = pc.if_else(is_longer, pc.binary_slice(vocabulary, 0, size), vocabulary)
         stems = stems.dictionary_encode()
-        found, texts = distinct_pairs(stems.indices.to_numpy()[places], owners)
-        kinds = (found[is_toxic[texts]], found[~is_toxic[texts]])
-        counts = np.array([np.bincount(kind, minlength=len(stems.dictionary)) for kind in kinds])
+        found = stems.indices.to_numpy()[places]
+        tally = partial(np.bincount, minlength=len(stems.dictionary))
+        counts = np.array([tally(found[in_toxic]), tally(found[~in_toxic])])
+        texts = tally(distinct_pairs(found[in_toxic], owners[in_toxic])[0])
         rates = counts / expected
         evidence = (counts * np.log(np.maximum(rates, 1e-9) / counts.sum(axis=0))).sum(axis=0)
-        for at in np.flatnonzero((evidence > needed) & (rates[0] > _MIN_LIFT * rates[1])):
+        is_telling = (evidence > needed) & (rates[0] > _MIN_LIFT * rates[1])
+        for at in np.flatnonzero(is_telling & (texts >= _FEWEST_TEXTS)):
             candidates[stems.dictionary[at].as_py()] = (evidence[at], size)
 
     chosen, beginnings = set(), set()

@@ -21,7 +21,7 @@ from freightlake.llm.words import Words, window_hashes
 
 _FOLDS = 3
 # A window's saving in bytes falls into one of the classes that these thresholds part.
-_SAVING_THRESHOLDS = (1, 2, 4)
+_SAVING_THRESHOLDS = (1, 2, 3, 4, 6)
 _RIDGE = 0.3
 _SKETCH_WORDS = 5
 _SKETCH_SIZE = 2
