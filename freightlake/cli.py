@@ -29,6 +29,7 @@ from freightlake.sources.targets import DatabaseTarget, FolderTarget
 from freightlake.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from freightlake.streaming import hourly, road_times, scoring, screening, shifts, tracking
 from freightlake.streaming.ingest import batch_log, batch_progress, ingest
+from freightlake.streaming.relay import relay_silver
 from freightlake.streaming.upsert import upsert_silver
 
 
@@ -67,8 +68,10 @@ class Invocation:
         return self.lake().bronze.stream()
 
     def events(self) -> DataFrame:
-        """The Silver files in ``--data`` as a stream."""
-        return datasets.SILVER.stream(self.spark, self.required("data"))
+        """Silver as a stream: the lakehouse's as it is now, or the files added to ``--data``."""
+        if self.args.data or self.args.every:
+            return datasets.SILVER.stream(self.spark, self.required("data"))
+        return relay_silver(self.lake(), self.args.job)
 
     def register(self) -> DataFrame:
         """The bookings in ``--data``."""

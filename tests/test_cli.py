@@ -10,6 +10,8 @@ from freightlake.cli import main
 from freightlake.plans.star import write_star
 from freightlake.schema import SILVER
 from freightlake.sql_definitions import sql_named
+from freightlake.streaming.road_times import road_times
+from freightlake.streaming.shifts import driver_shifts
 from tests.builders import frame, silver_row
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -54,6 +56,18 @@ def test_the_audit_fails_once_the_star_falls_behind_silver(spark, lake):
         main(["audit", f"--root={lake.root}"])
 
 
+def test_shifts_and_road_times_follow_silver_through_a_rewrite(spark, lake):
+    pickup, passing = silver_row("p", 0, status="PICKED_UP"), silver_row("t", 30)
+    for rows in ([pickup, passing], [passing, silver_row("d", 90, status="DELIVERED")]):
+        lake.silver.merge(frame(spark, rows, SILVER))
+        for job in ("shifts", "road-times"):
+            main(["stream", job, f"--root={lake.root}"])
+    assert tuples(driver_shifts(lake).read(), "events", "deliveries") == [(3, 1)]
+    assert tuples(road_times(lake).read(), "pickup_event_id", "road_minutes") == [("p", 90)]
+    with pytest.raises(SystemExit, match="--data"):
+        main(["stream", "shifts", f"--root={lake.root}", "--every=1 second"])
+
+
 def test_the_listed_paths_hold_a_repaired_star(spark, lake, odd_data, capsys):
     main(["repair", f"--root={lake.root}", f"--data={odd_data}"])
     capsys.readouterr()
