@@ -49,7 +49,7 @@ def refresh(
     published: dict[str, DataFrame] = {}
     work = {
         "silver": lambda: merge_bronze(lake, limits),
-        "star": lambda: write_star(lake, lake.silver.read(), date_match),
+        "star": lambda: write_star(lake, lake.silver.read(), date_match, by_day=True),
         "marts": lambda: write_marts(lake),
         "publish": lambda: published.update(publish(lake, target)),
     }

@@ -14,17 +14,25 @@ from freightlake.functions.rules import (
     is_valid,
     stage_number,
 )
+from freightlake.operators.bitmaps import mark, marked, with_places
 from freightlake.operators.keyed import keep_latest, present
 from freightlake.plans.lakehouse import Lakehouse
+from freightlake.runtime.scratch import scratch_scope
 from freightlake.schema import SEND_ORDER
 
 log = logging.getLogger(__name__)
 
 
-def newest_copies(bronze: DataFrame) -> DataFrame:
-    """The copy of each event that was sent last; of two that tie, the one ingested last."""
+def newest_copies(bronze: DataFrame, in_files: bool = False) -> DataFrame:
+    """The copy of each event that was sent last; of two that tie, the one ingested last.
+
+    ``in_files`` says that ``bronze`` is a scan of Parquet files, filtered at most. The copies are
+    then chosen at once, from their ids and order alone, and the messages stay out of that shuffle.
+    """
     order = [*SEND_ORDER, "ingestion_timestamp"]
-    return keep_latest(present(bronze, "event_id"), ["event_id"], order)
+    copies = with_places(bronze, "event_id", *order) if in_files else bronze
+    newest = keep_latest(present(copies, "event_id"), ["event_id"], order)
+    return marked(bronze, mark(newest)) if in_files else newest
 
 
 def classify(events: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
@@ -41,13 +49,16 @@ def classify(events: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFram
     )
 
 
-def refine(bronze: DataFrame, limits: RiskLimits = DEFAULT_LIMITS) -> DataFrame:
+def refine(
+    bronze: DataFrame, limits: RiskLimits = DEFAULT_LIMITS, in_files: bool = False
+) -> DataFrame:
     """Turn Bronze rows into Silver rows.
 
     The newest copy is chosen before it is validated. A sender's last word stands, so an invalid
     correction withdraws the event instead of reviving the copy that it was meant to replace.
+    For ``in_files``, see :func:`newest_copies`.
     """
-    return classify(newest_copies(bronze).where(is_valid()), limits)
+    return classify(newest_copies(bronze, in_files).where(is_valid()), limits)
 
 
 def merge_bronze(lake: Lakehouse, limits: RiskLimits = DEFAULT_LIMITS) -> int:
@@ -56,7 +67,7 @@ def merge_bronze(lake: Lakehouse, limits: RiskLimits = DEFAULT_LIMITS) -> int:
     Refined rows always win, and no stored event is deleted. Returns the number of refined rows.
     """
     action = "merged into" if lake.silver.exists() else "written as the first load of"
-    refined = lake.silver.merge(refine(lake.bronze.read(), limits))
+    refined = _merge_refined(lake, lake.bronze.read(), limits)
     log.info("%d refined rows %s Silver", refined, action)
     return refined
 
@@ -93,3 +104,12 @@ def ingested_after(rows: DataFrame, progress: str | None) -> DataFrame:
     if progress is None:
         return rows
     return rows.where(F.col("ingestion_timestamp") > F.timestamp_micros(F.lit(int(progress))))
+
+
+def _merge_refined(
+    lake: Lakehouse, bronze: DataFrame, limits: RiskLimits, progress: str | None = None
+) -> int:
+    with scratch_scope():
+        # A transactional format may move rows to other files between two reads.
+        refined = refine(bronze, limits, in_files=not lake.table_format)
+        return lake.silver.merge(refined, progress=progress)

@@ -98,20 +98,26 @@ def match_by_day(events: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def write_star(
-    lake: Lakehouse, events: DataFrame, date_match: DateMatch = "hour", progress: str | None = None
+    lake: Lakehouse,
+    events: DataFrame,
+    date_match: DateMatch = "hour",
+    progress: str | None = None,
+    by_day: bool = False,
 ) -> None:
     """Replace the seven tables with the star of ``events``, and note ``progress`` with the fact.
 
     Dimensions go first, so that a stored fact never has a key that is yet to be written.
     ``date_match="day"`` stores the fact of :func:`match_by_day`. Each table reads its own columns
-    of ``events``, so those should be a stored table.
+    of ``events``, so those should be a stored table. If that is laid out ``by_day``, as the
+    lakehouse's Silver is, the fact takes over its layout without a shuffle.
     """
     described = with_calendar(events)
     displaced = _store_dimensions(lake, lambda d, table: table.replace(d.members(described)))
     fact = build_fact(events, displaced)
     if date_match == "day":
         fact = match_by_day(fact, DATE.table(lake).read()).select(*fact.columns)
-    fact_table(lake).replace(fact, progress)
+    is_joined = bool(displaced) or date_match == "day"
+    fact_table(lake).replace(fact, progress, by_day=by_day and not is_joined)
 
 
 def update_star(lake: Lakehouse, events: DataFrame, progress: str | None = None) -> None:
@@ -135,7 +141,7 @@ def catch_up_star(lake: Lakehouse) -> None:
     """
     applied, goal = fact_table(lake).progress(), lake.silver.progress()
     if applied is None or goal is None:
-        write_star(lake, lake.silver.read(), progress=goal)
+        write_star(lake, lake.silver.read(), progress=goal, by_day=True)
     else:
         update_star(lake, ingested_after(lake.silver.read(), applied), progress=goal)
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from freightlake.functions.clock import utc_date
+from freightlake.operators.bitmaps import FILE, mark, sieve, unmarked, with_places
 from freightlake.operators.keyed import distinct_texts
+from freightlake.operators.skew import fits_broadcast
 from freightlake.runtime.files import Folder
-from freightlake.runtime.scratch import materialize, scratch_scope
+from freightlake.runtime.scratch import scratch_scope
 from freightlake.schema import extend
 from freightlake.sources.datasets import stream_parquet
 from freightlake.sources.tables import BatchId, Layout
@@ -28,6 +30,9 @@ _MARKER = f"{_ROWS}/_marker.json"
 _READY = "_ready"
 _OUTDATED = "outdated.json"
 
+# Spark underestimates the keys of wide, compressed rows, so their number limits a broadcast too.
+_MAX_BROADCAST_KEYS = 250_000
+
 
 class AppendFolder:
     """An :class:`~freightlake.sources.tables.AppendTable` with one subfolder per batch.
@@ -109,9 +114,9 @@ class KeyedFolder:
         dated = self._spark.read.schema(columns).parquet(self.location)
         return dated.where(F.col(_DAY).try_cast("date") >= first_day).drop(_DAY)
 
-    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: str | None = None, by_day: bool = False) -> None:
         draft = self._root.draft_name()
-        self._write(rows, draft)
+        self._write(rows, draft, by_day)
         if self._layout.day_of and not self._root.last_name(f"{draft}/{_ROWS}/{_DAY}=*"):
             # Other readers need at least one file to learn the columns from.
             rows.limit(0).write.parquet(self._root.child(f"{draft}/{_ROWS}/{_DAY}={_NO_DAY}"))
@@ -132,7 +137,7 @@ class KeyedFolder:
         if remove is not None:
             outdated = outdated.unionByName(remove.select(*self._layout.keys))
         with scratch_scope():
-            files = self._copy_without(outdated, draft)
+            files = self._copy_without(outdated, count, draft)
         self._publish(draft, schema, progress or self.progress(), [*files, _MARKER])
         return count
 
@@ -140,26 +145,28 @@ class KeyedFolder:
         marker = self._marker()
         return marker and marker["progress"]
 
-    def _copy_without(self, outdated: DataFrame, draft: str) -> list[str]:
+    def _copy_without(self, outdated: DataFrame, count: int, draft: str) -> list[str]:
         """Find the files that hold an outdated key, and add their other rows to the draft."""
         keys, day_of = list(self._layout.keys), self._layout.day_of
         stored = self.read(distinct_texts(outdated, utc_date(day_of)) if day_of in keys else None)
-        file = F.substring_index("_metadata.file_path", "/", -3 if day_of else -2).alias("_file")
-        matches = materialize(stored.select(*keys, file).join(outdated, keys, "left_semi"))
-        files = distinct_texts(matches, "_file")
+        candidates = with_places(stored, *keys)
+        if count > _MAX_BROADCAST_KEYS or not fits_broadcast(outdated):
+            candidates, outdated = sieve(candidates, outdated, keys), outdated.hint("merge")
+        marks = mark(candidates.join(outdated, keys, "left_semi"))
+        files = distinct_texts(marks, F.substring_index(FILE, "/", -3 if day_of else -2))
         if files:
-            others = self._scan(stored.schema, files).join(matches, keys, "left_anti")
-            self._write(others.select(*stored.columns), draft)
+            self._write(unmarked(self._scan(stored.schema, files), marks), draft, by_day=True)
         return files
 
-    def _write(self, rows: DataFrame, draft: str) -> None:
-        """Add rows to a draft, gathered so that each day gets as few files as its size allows."""
+    def _write(self, rows: DataFrame, draft: str, by_day: bool = False) -> None:
+        """Add rows to a draft. Unless they come ``by_day``, gather each day into few files."""
         if day_of := self._layout.day_of:
             day = F.coalesce(utc_date(day_of).cast("string"), F.lit(_NO_DAY))
-            writer = rows.withColumn(_DAY, day).hint("rebalance", _DAY).write.partitionBy(_DAY)
+            dated = rows.withColumn(_DAY, day)
+            writer = (dated if by_day else dated.hint("rebalance", _DAY)).write.partitionBy(_DAY)
         else:
             writer = rows.write
-        writer.mode("append").parquet(self._root.child(f"{draft}/{_ROWS}"))
+        writer.mode("append").parquet(self._root.child(f"{draft}/{_ROWS}"), compression="zstd")
 
     def _publish(
         self, draft: str, schema: StructType, progress: str | None, outdated: list[str]

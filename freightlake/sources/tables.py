@@ -74,8 +74,12 @@ class KeyedTable(Protocol):
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given days, written like ``2025-01-09``."""
 
-    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
-        """Make ``rows`` the whole content, and ``progress`` the note of how far it goes."""
+    def replace(self, rows: DataFrame, progress: str | None = None, by_day: bool = False) -> None:
+        """Make ``rows`` the whole content, and ``progress`` the note of how far it goes.
+
+        ``by_day`` says that the rows come straight from a table that is divided into the same days,
+        so that they need not be gathered again. It changes the number of files, never the content.
+        """
 
     def merge(
         self, rows: DataFrame, remove: DataFrame | None = None, progress: str | None = None
@@ -131,7 +135,7 @@ class CatalogTable:
         writer.saveAsTable(self.name, format=self.format, mode="append")
         return rows
 
-    def replace(self, rows: DataFrame, progress: str | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: str | None = None, by_day: bool = False) -> None:
         rows.write.saveAsTable(self.name, format=self.format, mode="overwrite")
         self._note(progress or "")
 
