@@ -85,7 +85,7 @@ def merge_new_bronze(
     weeks = sorted(by_week.agg(F.max(F.unix_micros(ingested_at))).collect())[:max_weeks]
     for monday, end in weeks:
         rows = pending_bronze(lake).where(ingested_at <= F.timestamp_micros(F.lit(end)))
-        lake.silver.merge(refine(rows, limits), progress=str(end))
+        _merge_refined(lake, rows, limits, progress=str(end))
         log.info("Bronze of the week of %s merged into Silver", monday)
     return len(weeks)
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from freightlake.plans.refresh import refresh
+from freightlake.plans.silver import merge_new_bronze
 from freightlake.plans.star import fact_table
 from freightlake.schema import BRONZE, SILVER
 from freightlake.sources.tables import BatchId
 from freightlake.sources.targets import FolderTarget
-from tests.builders import bronze_row, frame, payload, silver_row
+from tests.builders import DAY, bronze_row, frame, payload, silver_row
 from tests.compare import tuples
 
 
@@ -42,3 +43,16 @@ def test_a_refresh_shuffles_new_messages_once_and_no_stored_row(spark, lake, tmp
         fact = tuples(fact_table(lake).read(), "event_id", "fuel_level_pct")
         assert fact == [("corrected", 0), ("kept", 50), ("new", 2)]
         assert (shuffles_of("raw_json"), shuffles_of("temperature_c")) == (runs, runs)
+
+
+def test_a_weekly_merge_shuffles_only_its_own_messages_once(spark, lake, shuffles_of):
+    rows = [
+        bronze_row(2 * week + n, payload(event_id, fuel_level_pct=week), sent=week * 7 * DAY)
+        for week in (0, 1)
+        for n, event_id in enumerate(["corrected", f"week {week}"])
+    ]
+    lake.bronze.append(frame(spark, rows, BRONZE), BatchId.unique())
+    assert merge_new_bronze(lake) == 2
+    stored = tuples(lake.silver.read(), "event_id", "fuel_level_pct")
+    assert stored == [("corrected", 1), ("kept", 50), ("week 0", 0), ("week 1", 1)]
+    assert shuffles_of("raw_json") == 2
